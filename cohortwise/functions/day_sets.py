@@ -6,7 +6,9 @@ and merged later. One block covers days -64 to 319, which holds a whole course.
 in another block, so the sets are exact for every integer: group by ``BLOCK``, then add the counts.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "day_block"
@@ -42,3 +44,21 @@ def count_days() -> Column:
 def count_united_days() -> Column:
     """An aggregate: the number of days in the union of the sets of one block."""
     return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in WORDS))
+
+
+def unite_new_days(is_new: str) -> list[Column]:
+    """Aggregates that keep the days of a block's new sets that none of its other sets has."""
+    return [
+        F.expr(f"bit_or(if({is_new}, {word}, 0L)) & ~bit_or(if({is_new}, 0L, {word})) AS {word}") for word in WORDS
+    ]
+
+
+def one_row_per_day(sets: DataFrame, keep: Sequence[str], day: str) -> DataFrame:
+    """List the days of each row's set."""
+    return (
+        sets.selectExpr(*keep, BLOCK, f"posexplode(array({', '.join(WORDS)})) AS (word, bits)")
+        .where("bits != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(bits, bit) = 1")
+        .selectExpr(*keep, f"shiftleft({BLOCK} + word - 1, 6) + bit AS {day}")
+    )

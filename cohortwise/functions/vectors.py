@@ -1,10 +1,12 @@
 """Passing rows of numbers between Spark and NumPy. Model inputs live in columns named ``x_<feature>``."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import quoted
@@ -24,6 +26,28 @@ def input_array(features: Sequence[str]) -> Column:
     return number_array(input_columns(features))
 
 
+def map_rows(columns: Sequence[str], compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function from matrix to matrix to Arrow batches of some columns. Gives an array per row.
+
+    The function is broadcast with the model that it holds, whose size the caller must have bounded.
+    As part of the expression, the model would be hashed again by every optimiser rule.
+    """
+    payload = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(compute))
+
+    @F.arrow_udf("array<double>")
+    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = pickle.loads(payload.value)
+        for arrays in batches:
+            yield from_matrix(function(to_matrix(arrays, len(columns))))
+
+    return apply_model(number_array(columns))
+
+
+def each_element(array: str, place: str, value: str) -> str:
+    """Explode an array that a UDF computed. A plain explode would first test it for emptiness, in a second call."""
+    return f"posexplode_outer({array}) AS ({place}, {value})"
+
+
 def to_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """View an Arrow batch of equally long arrays as a matrix. Nulls become NaN."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)

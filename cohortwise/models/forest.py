@@ -8,6 +8,7 @@ merge sibling leaves that vote alike, and so blur the probabilities that rank st
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import array_literal
-from cohortwise.functions.vectors import from_matrix, input_array, input_columns, to_matrix
+from cohortwise.functions.vectors import from_matrix, input_array, input_columns, map_rows
 from cohortwise.models.leaves import PERMILLE, Leaves
 from cohortwise.runtime import scratch_folder
 
@@ -26,8 +27,8 @@ FOREST_SEED = 18
 # A forest is sent to every executor, so settings that allow more nodes than this (200 MB) are refused.
 MAX_NODES = 5_000_000
 
-# While it trains, MLlib keeps a count per row and tree. This bounds a partition at about 250 MB.
-MAX_ROW_TREES_PER_TASK = 60_000_000
+# While it trains, MLlib caches integers per row and tree. This bounds a cached block at 120 MB.
+MAX_ROW_TREES_PER_TASK = 30_000_000
 
 # How many of n features each split may choose from, before rounding down.
 FEATURE_SUBSETS = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda n: n / 3, "all": lambda n: n}
@@ -56,6 +57,11 @@ class ForestSettings:
     def features_per_split(self, n_features: int) -> int:
         return max(1, int(FEATURE_SUBSETS[self.feature_subset](n_features)))
 
+    def partitions_for(self, n_rows: int) -> int:
+        """Every partition sends a histogram for every node, so partitions grow in number and size together."""
+        balanced = round(math.sqrt(n_rows / (16 * self.n_slots)))
+        return max(1, balanced, math.ceil(n_rows * self.n_trees / MAX_ROW_TREES_PER_TASK))
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -112,12 +118,7 @@ class Forest:
 
     def prediction(self) -> Column:
         """The mean of the trees: a probability for a 0/1 label, and otherwise an estimate of the label."""
-
-        @F.arrow_udf("double")
-        def predict(arrays: pa.Array) -> pa.Array:
-            return pa.array(self.predict(to_matrix(arrays, len(self.features)), [self.settings])[:, 0])
-
-        return predict(input_array(self.features))
+        return map_rows(input_columns(self.features), partial(self.predict, variants=[self.settings]))[0]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, with every tree that splits weighing the same."""
@@ -164,16 +165,28 @@ class Forest:
         return np.nonzero(reached & ~splits)
 
 
+class _WholeForestModel(RandomForestRegressionModel):
+    """PySpark would wrap every tree in a Python model of its own, which takes longer than growing them."""
+
+    trees = None
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _WholeForestModel(java_model)
+
+
 def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED) -> Forest:
     """Grow a forest on all rows of ``df``. The same rows give the same forest. No rows predict 0."""
     training = training_vectors(df, problem, settings)
     if training is None:
         blank = np.zeros((settings.n_trees, settings.n_slots), np.int64)
         return Forest(problem.features, settings, blank, blank + np.inf, blank + 0.0, blank, blank + 0.0)
-    model = RandomForestRegressor(
+    model = _Regressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         bootstrap=settings.bootstrap,
+        cacheNodeIds=True,
         featureSubsetStrategy=str(settings.features_per_split(len(problem.features))),
         seed=seed,
     ).fit(training)
@@ -183,7 +196,6 @@ def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed:
 def training_vectors(df: DataFrame, problem: Problem, settings: ForestSettings) -> DataFrame | None:
     """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none.
 
-    Every partition sends a histogram for every node, so partitions grow in number and size together.
     Rows are sorted by the features that go most with the label. Neighbours then take the same paths
     through the trees, and training, which is bound by cache misses, runs markedly faster.
     """
@@ -193,12 +205,8 @@ def training_vectors(df: DataFrame, problem: Problem, settings: ForestSettings)
     if n_rows == 0:
         return None
     strongest = sorted(inputs, key=dict(zip(inputs, strength)).get, reverse=True)[:3]
-    n_partitions = max(
-        round(math.sqrt(n_rows / (8 * settings.n_slots))),
-        math.ceil(n_rows * settings.n_trees / MAX_ROW_TREES_PER_TASK),
-    )
     return (
-        df.repartition(n_partitions, *problem.key)
+        df.repartition(settings.partitions_for(n_rows), *problem.key)
         .sortWithinPartitions(*strongest, *problem.key)
         .select(array_to_vector(input_array(problem.features)).alias("features"), F.col(problem.label).alias("label"))
     )

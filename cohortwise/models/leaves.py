@@ -6,17 +6,16 @@ forest of any size can be sent to the executors in shards of bounded size, one p
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwise.functions.derived import predicted_class
-from cohortwise.functions.vectors import from_matrix, input_array, to_matrix
+from cohortwise.functions.vectors import input_columns, map_rows
 from cohortwise.runtime import materialise
 
 # A stored forest is fetched this many leaves at a time.
@@ -44,7 +43,10 @@ class Leaves(NamedTuple):
         return 2 ** len(self.features)
 
     def patterns(self, columns: np.ndarray) -> np.ndarray:
-        """For each leaf and row, one bit per feature: whether the row's value lies within the leaf's limits."""
+        """For each leaf and row, one bit per feature: whether the row's value lies within the leaf's limits.
+
+        ``columns`` is the transposed feature matrix.
+        """
         pattern = np.zeros((len(self.value), columns.shape[1]), np.min_scalar_type(self.n_patterns - 1))
         for bit, feature in enumerate(self.features):
             values = columns[feature]
@@ -72,11 +74,6 @@ class Leaves(NamedTuple):
             yield shard
 
 
-def feature_columns(arrays: pa.Array, width: int) -> np.ndarray:
-    """An Arrow batch of feature arrays as a matrix with a row per feature."""
-    return np.ascontiguousarray(to_matrix(arrays, width).T)
-
-
 def add_up(df: DataFrame, name: str, terms: Iterable[Column], width: int) -> DataFrame:
     """Add the column ``name``: the sum of arrays that each need one shard, in one pass per shard."""
     total = None
@@ -122,7 +119,7 @@ class StoredForest:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``risk_points``, ``probability`` and ``prediction``, without a shuffle."""
-        points = (_sum_of_reached(shard, self.features) for shard in self.shards())
+        points = (map_rows(input_columns(self.features), partial(_sum_of_reached, shard)) for shard in self.shards())
         return (
             add_up(df, "risk_points", points, width=1)
             .withColumn("risk_points", F.expr("bigint(risk_points[0])"))
@@ -143,11 +140,6 @@ class StoredForest:
         return Leaves(np.arange(len(place)), above, at_most, np.array([row.risk_permille * scale for row in rows]))
 
 
-def _sum_of_reached(shard: list[Leaves], features: Sequence[str]) -> Column:
-    @F.arrow_udf("array<double>")
-    def sum_of_reached(arrays: pa.Array) -> pa.Array:
-        columns = feature_columns(arrays, len(features))
-        total = sum(block.value @ (block.patterns(columns) == block.n_patterns - 1) for block in shard)
-        return from_matrix(total[:, None])
-
-    return sum_of_reached(input_array(features))
+def _sum_of_reached(shard: list[Leaves], rows: np.ndarray) -> np.ndarray:
+    columns = rows.T.copy()
+    return sum(block.value @ (block.patterns(columns) == block.n_patterns - 1) for block in shard)[:, None]

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import array_literal, literal
-from cohortwise.functions.vectors import from_matrix, input_array
-from cohortwise.models.leaves import Leaves, add_up, feature_columns
+from cohortwise.functions.vectors import each_element, input_array, input_columns, map_rows, to_matrix
+from cohortwise.models.leaves import Leaves, add_up
 from cohortwise.operators.quantiles import exact_quantiles, value_counts
 from cohortwise.runtime import materialise
 
@@ -47,12 +47,12 @@ def explain(
         for shard in shards:
             worth = _background_worth(background, features, shard)
             base_value += sum(block[:, -1].sum() for block in worth)
-            yield _look_up(shard, _lookup_tables(worth), features)
+            yield map_rows(input_columns(features), partial(_look_up, shard, _lookup_tables(worth)))
 
     explained = add_up(rows, "_shap", attributions(), len(features))
     return (
         explained.withColumn("_values", input_array(features))
-        .selectExpr("*", "posexplode(_shap) AS (_place, shap)")
+        .selectExpr("*", each_element("_shap", "_place", "shap"))
         .selectExpr(
             *key,
             f"{array_literal(features)}[_place] AS feature",
@@ -105,7 +105,7 @@ def _cells(block: Leaves, columns: np.ndarray) -> np.ndarray:
 def _count_patterns(batches: Iterable[pa.RecordBatch], shard: list[Leaves], width: int) -> Iterator[pa.RecordBatch]:
     counts = [np.zeros(len(block.value) * block.n_patterns, np.int64) for block in shard]
     for batch in batches:
-        columns = feature_columns(batch.column(0), width)
+        columns = to_matrix(batch.column(0), width).T.copy()
         for block, count in zip(shard, counts):
             count += np.bincount(_cells(block, columns).ravel(), minlength=len(count))
     counts = np.concatenate(counts)
@@ -160,13 +160,9 @@ def _shapley_table(worth: np.ndarray) -> np.ndarray:
     return table.T.reshape(worth.size, n_bits)
 
 
-def _look_up(shard: list[Leaves], tables: list[np.ndarray], features: Sequence[str]) -> Column:
-    @F.arrow_udf("array<double>")
-    def look_up(arrays: pa.Array) -> pa.Array:
-        columns = feature_columns(arrays, len(features))
-        total = np.zeros_like(columns)
-        for block, table in zip(shard, tables):
-            total[block.features] += table.take(_cells(block, columns), axis=0).sum(axis=0).T
-        return from_matrix(total.T)
-
-    return look_up(input_array(features))
+def _look_up(shard: list[Leaves], tables: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    columns = rows.T.copy()
+    total = np.zeros_like(columns)
+    for block, table in zip(shard, tables):
+        total[block.features] += table.take(_cells(block, columns), axis=0).sum(axis=0).T
+    return total.T

@@ -9,20 +9,19 @@ takes 10 fits instead of 720, and all candidates are scored in one pass over the
 import itertools
 import logging
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortwise.functions.vectors import from_matrix, input_array, to_matrix
+from cohortwise.functions.vectors import each_element, input_columns, map_rows
 from cohortwise.models.forest import ForestSettings, Problem, fit_forest
-from cohortwise.operators import metrics
+from cohortwise.operators.metrics import regression_summary, roc_auc
 from cohortwise.operators.sampling import N_FOLDS
-from cohortwise.runtime import materialise, run_together, small_table, task_count
+from cohortwise.runtime import heap_bytes, materialise, run_together, small_table, task_count
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +58,14 @@ class Search:
     best: ForestSettings
 
 
+class _Goal(NamedTuple):
+    """A column of the table that ``measure`` returns, and whether to ``pick`` its highest or lowest mean."""
+
+    metric: str
+    measure: Callable[..., DataFrame]
+    pick: Callable
+
+
 def candidates_of(grid: Grid) -> list[ForestSettings]:
     """Every combination of the grid's values, in the order listed. Other settings keep their defaults."""
     return [ForestSettings(**dict(zip(grid, values))) for values in itertools.product(*grid.values())]
@@ -69,6 +76,7 @@ def out_of_fold(
 ) -> DataFrame:
     """Add ``predictions``: for each candidate, that of its forest fitted without the row's ``fold``."""
     spark, folded, width = folded.sparkSession, materialise(folded), len(problem.features)
+    n_rows = folded.count()
     families: dict[tuple, list[int]] = {}
     for index, candidate in enumerate(candidates):
         families.setdefault((candidate.bootstrap, candidate.features_per_split(width)), []).append(index)
@@ -79,40 +87,39 @@ def out_of_fold(
         partial(fit_forest, folded.where(f"fold != {fold}"), problem, covering)
         for (fold, _), covering in zip(fits, settings)
     ]
-    forests = run_together(spark, growing, _fits_at_once(spark, settings))
+    forests = run_together(spark, growing, _fits_at_once(spark, settings, n_rows))
 
-    @F.arrow_udf("array<double>")
-    def predict_held_out(arrays: pa.Array, folds: pa.Array) -> pa.Array:
-        rows, predictions = to_matrix(arrays, width), np.zeros((len(arrays), len(candidates)))
+    def predict_held_out(rows: np.ndarray) -> np.ndarray:
+        predictions = np.zeros((len(rows), len(candidates)))
         for (fold, members), forest in zip(fits, forests):
-            if (held_out := folds.to_numpy() == fold).any():
+            if (held_out := rows[:, -1] == fold).any():
                 variants = [candidates[index] for index in members]
-                predictions[np.ix_(held_out, members)] = forest.predict(rows[held_out], variants)
-        return from_matrix(predictions)
+                predictions[np.ix_(held_out, members)] = forest.predict(rows[held_out, :-1], variants)
+        return predictions
 
-    n_tasks = task_count(spark, folded.count(), min_rows=250)
-    by_fold = folded.repartitionByRange(n_tasks, "fold", *problem.key)
-    return by_fold.withColumn("predictions", predict_held_out(input_array(problem.features), "fold"))
+    by_fold = folded.repartitionByRange(task_count(spark, n_rows, min_rows=250), "fold", *problem.key)
+    return by_fold.withColumn("predictions", map_rows([*input_columns(problem.features), "fold"], predict_held_out))
 
 
 def search_by_auc(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GRID, n_folds: int = N_FOLDS) -> Search:
     """Find the classifier with the highest mean ROC AUC over the folds."""
-    return _search(folded, problem, grid, n_folds, "auc")
+    folded = materialise(folded)
+    return _search(folded, problem, grid, n_folds, _Goal("auc", partial(roc_auc, max_group_rows=folded.count()), max))
 
 
 def search_by_mse(folded: DataFrame, problem: Problem, grid: Grid = SCORE_GRID, n_folds: int = N_FOLDS) -> Search:
     """Find the regressor with the lowest mean squared error over the folds."""
-    return _search(folded, problem, grid, n_folds, "mse")
+    return _search(folded, problem, grid, n_folds, _Goal("mse", regression_summary, min))
 
 
-def _search(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, metric: str) -> Search:
-    measure, pick = {"auc": (metrics.roc_auc, max), "mse": (metrics.regression_summary, min)}[metric]
+def _search(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, goal: _Goal) -> Search:
+    metric, measure, pick = goal
     candidates = candidates_of(grid)
     twins = _first_equivalents(candidates, len(problem.features))
     distinct = list(dict.fromkeys(twins))
 
     predictions = out_of_fold(folded, problem, distinct, n_folds).selectExpr(
-        "fold", problem.label, "posexplode(predictions) AS (candidate, prediction)"
+        "fold", problem.label, each_element("predictions", "candidate", "prediction")
     )
     measured = measure(predictions, problem.label, "prediction", ["candidate", "fold"]).collect()
     found = {(distinct[row.candidate], row.fold): row[metric] for row in measured}
@@ -146,11 +153,12 @@ def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
     )
 
 
-def _fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings]) -> int:
-    """Fits run side by side so that executors stay busy between tree levels, as far as the heap allows."""
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    largest = max(each.n_trees * each.n_slots for each in settings)
-    return max(1, heap // (largest * HEAP_BYTES_PER_NODE))
+def _fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
+    """Enough fits run side by side to keep all cores busy between tree levels, as far as the heap allows."""
+    largest = max(settings, key=lambda each: each.n_trees * each.n_slots)
+    wanted = max(2, 2 * spark.sparkContext.defaultParallelism // largest.partitions_for(n_rows))
+    room = heap_bytes(spark) // (largest.n_trees * largest.n_slots * HEAP_BYTES_PER_NODE)
+    return max(1, min(wanted, room))
 
 
 def _mean_of_known(values: Sequence[float | None]) -> float | None:

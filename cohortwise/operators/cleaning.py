@@ -24,11 +24,11 @@ def fill_gaps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def apply_caps(df: DataFrame, caps: Mapping[str, float]) -> DataFrame:
     """Lower the values above each column's cap to that cap. The columns become doubles, and nulls stay."""
-    return _replace(df, {name: _capped(quoted(name), literal(cap)) for name, cap in caps.items()})
-
-
-def _capped(value: str, cap: str) -> str:
-    return f"if({value} > {cap}, {cap}, double({value}))"
+    capped = {}
+    for name, cap in caps.items():
+        lowered = f"least(double({quoted(name)}), {literal(cap)})"
+        capped[name] = f"if({quoted(name)} IS NULL, NULL, {lowered})" if df.schema[name].nullable else lowered
+    return _replace(df, capped)
 
 
 def _replace(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -115,7 +115,7 @@ class Cleaning:
 
     def box_report(self) -> DataFrame:
         """Box statistics of each skewed column before and after capping, from one count of its values."""
-        after = _capped("value", _cap_of_variable(self.caps))
+        after = f"least(value, {_cap_of_variable(self.caps)})"
         stages = self._distribution().selectExpr(
             "variable", "n", f"stack(2, 'before', value, 'after', {after}) AS (stage, value)"
         )

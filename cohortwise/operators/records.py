@@ -58,18 +58,21 @@ def _one_row_per_record(chunks: DataFrame) -> DataFrame:
     return exploded.withColumn("record", F.expr("first_record + offset"))
 
 
-def validate(records: DataFrame, types: Mapping[str, str], required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split text records into accepted ones, typed, and rejected ones, as text with a ``reason``."""
-    parsed = {name: parse_as(F.col(name), sql_type) for name, sql_type in types.items() if sql_type != "string"}
-    missing = [F.when(F.isnull(name), f"{name} is missing") for name in required]
+def validate(records: DataFrame, types: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+    """Type text records. One that does not fit gets a ``reason``, and keeps its fields in ``as_delivered``."""
+    numeric = [name for name, sql_type in types.items() if sql_type != "string"]
+    parsed = records.withColumns({f"typed_{name}": parse_as(F.col(name), types[name]) for name in types})
+    missing = [f"WHEN {name} IS NULL THEN '{name} is missing'" for name in required]
     malformed = [
-        F.when(F.isnotnull(name) & value.isNull(), f"{name} is not a valid {types[name]}")
-        for name, value in parsed.items()
+        f"WHEN {name} IS NOT NULL AND typed_{name} IS NULL THEN '{name} is not a valid {types[name]}'"
+        for name in numeric
     ]
-    reason = F.coalesce(*missing, *malformed, F.lit(None).cast("string"))
-    accepted = records.where(reason.isNull()).withColumns(parsed)
-    rejected = records.withColumn("reason", reason).where("reason IS NOT NULL")
-    return accepted, rejected
+    return parsed.selectExpr("*", f"CASE {' '.join(missing + malformed)} END AS reason").selectExpr(
+        *ORIGIN,
+        *[f"typed_{name} AS {name}" for name in types],
+        "reason",
+        f"if(reason IS NULL, NULL, struct({', '.join(types)})) AS as_delivered",
+    )
 
 
 def coerce_to_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -70,14 +70,13 @@ def store_enrolments(store: Store, students: DataFrame) -> None:
 
 def apply_corrections(store: Store, archives: DataFrame) -> None:
     """Upsert the latest export of each enrolment. Rows remember their export, so order of arrival is irrelevant."""
-    stored, origin = store.read("enrolments"), F.struct(*PRECEDENCE)
+    origin = F.struct(*PRECEDENCE)
     with receive(store, archives, SAME_ID, [FILE_STEMS["student_info"]]) as delivery:
         changes = delivery.typed("student_info", required=ENROLMENT).join(delivery.archives, "archive_id")
-        winners = (
-            latest_per_key(changes.select(stored.columns), ENROLMENT, list(PRECEDENCE))
-            .join(stored.select(*ENROLMENT, origin.alias("standing")), ENROLMENT, "left")
-            .where(F.isnull("standing") | (origin > F.col("standing")))
-        )
+        latest = latest_per_key(changes.select(*TABLES["student_info"], *PRECEDENCE), ENROLMENT, list(PRECEDENCE))
+        stored = store.read("enrolments", matching=latest.select(ENROLMENT))
+        rivals = latest.join(stored.select(*ENROLMENT, origin.alias("standing")), ENROLMENT, "left")
+        winners = rivals.where(F.isnull("standing") | (origin > F.col("standing")))
         delivery.upsert("enrolments", winners.drop("standing"), ENROLMENT)
 
 
@@ -105,5 +104,5 @@ def merge_late_clicks(store: Store, archives: DataFrame, sites: DataFrame) -> No
         clicks = delivery.typed("student_vle", required=PRESENTATION)
         late = engagement.tally(engagement.student_clicks(clicks, sites), ENROLMENT)
         late = delivery.change.append("tallies", late.withColumn("n_late_records", F.col("n_records")))
-        touched = store.read("tallies").join(late, ENROLMENT, "left_semi").unionByName(late)
+        touched = store.read("tallies", matching=late.select(ENROLMENT)).unionByName(late)
         delivery.upsert("engagement", engagement.enrolment_totals(touched, ["n_late_records"]), ENROLMENT)

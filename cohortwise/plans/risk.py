@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_columns
 from cohortwise.models import shapley
@@ -70,8 +69,8 @@ def probability_auc(spark: SparkSession, source: str, model: str | None = None)
     scoring = _scoring(spark, source, model)
     rankers = {"probability": "forest", **dict(zip(input_columns(OUTCOME_FEATURES), OUTCOME_FEATURES))}
     wide = scoring.scored().select(LABEL, *rankers).toDF(LABEL, *rankers.values())
-    values = melt_numbers(wide, list(rankers.values()), keep=[LABEL]).select(
-        LABEL, F.col("variable").alias("ranker"), F.round("value", RANKING_DECIMALS).alias("value")
+    values = melt_numbers(wide, list(rankers.values()), keep=[LABEL]).selectExpr(
+        LABEL, "variable AS ranker", f"rint(value * 1e{RANKING_DECIMALS}) AS value"
     )
     aucs = metrics.roc_auc(values, LABEL, "value", ["ranker"], scoring.max_rows)
     names = small_table(spark, zip(rankers.values()), "ranker string")

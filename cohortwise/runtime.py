@@ -55,6 +55,15 @@ def materialise(df: DataFrame) -> DataFrame:
     return scan
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of a block. Streams use this, as they would pile up written tables."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
@@ -71,6 +80,11 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, busy_cores, math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most heap that the application's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -4,10 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These have to be known when the session starts.
+AT_START = {
+    # Most jobs share their first stages, and reusing the compiled code also keeps it warm in the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the call site of every expression costs more than planning a wide table.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's own configuration.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Click logs compress to a few bytes a record, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM only interprets longer methods, so very wide stages run faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state grows with the number of enrolments and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,10 +29,9 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's configuration win over the defaults."""
-    spark = SparkSession.builder.appName("cohortwise").config(map=dict(settings or {})).getOrCreate()
-    configured = spark.conf.getAll
+    """Start or join a session. ``settings`` win over everything else."""
+    spark = SparkSession.builder.appName("cohortwise").config(map={**AT_START, **(settings or {})}).getOrCreate()
     for key, value in DEFAULTS.items():
-        if key not in configured:
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

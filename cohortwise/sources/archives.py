@@ -16,8 +16,9 @@ from functools import partial
 from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 CHUNK_SCHEMA = pa.schema(
     {
@@ -52,9 +53,10 @@ DAMAGE = (
 )
 
 
-def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
+def read_zip_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read a ZIP file, or those in a folder, as a table of archives. Each may be up to 2 GB."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.format("binaryFile").schema(schema).option("pathGlobFilter", "*.zip").load(path)
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS archive_id",
         "substring_index(path, '/', -1) AS file_name",

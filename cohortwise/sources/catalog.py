@@ -53,7 +53,7 @@ class Catalog:
             return self._parse(name, text)
         if self.location.names("*.zip") or (self.location.path.endswith(".zip") and self.location.exists()):
             if name == "csv_archives":
-                return read_zip_files(self.spark, self.location.path)
+                return read_zip_files(self.spark.read, self.location.path)
             if name in FILE_STEMS:
                 return self._parse(name, self._read_zipped(name))
         raise self._absent(name)
@@ -95,7 +95,7 @@ class Catalog:
         with self._unzipping:
             if self._chunks is None:
                 stems = {*FILE_STEMS, *FILE_STEMS.values()}
-                chunks = materialise(unpack(read_zip_files(self.spark, self.location.path), stems))
+                chunks = materialise(unpack(read_zip_files(self.spark.read, self.location.path), stems))
                 if damaged := unreadable_archives(chunks).select("reason").first():
                     raise InputError(f"A ZIP file in {self.location.path} cannot be read ({damaged.reason})")
                 if ragged := bad_records(chunks).first():

@@ -6,14 +6,14 @@ their rows, so a load that is repeated, or stopped and started again, adds nothi
 
 import zlib
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators import records
-from cohortwise.runtime import run_together
+from cohortwise.runtime import cached, run_together
 from cohortwise.schemas import FILE_STEMS, TABLES
 from cohortwise.sources.archives import unpack
 from cohortwise.sources.store import Change, Store
@@ -37,10 +37,11 @@ def delivered(table_name: str) -> str:
 class Delivery:
     """The unpacked archives that are new to a store, and the change that takes them in."""
 
-    def __init__(self, chunks: DataFrame, archives: DataFrame, change: Change):
-        self.chunks = chunks
+    def __init__(self, chunks: DataFrame, archives: DataFrame, change: Change, caches: ExitStack):
+        self.chunks = caches.enter_context(cached(chunks))
         self.archives = archives
         self.change = change
+        self._caches = caches
         self._writes: list[Callable[[], object]] = []
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -53,9 +54,10 @@ class Delivery:
     def typed(self, table: str, required: Sequence[str]) -> DataFrame:
         """The delivered records of a raw table that fit its types. The others go to ``rejected_records``."""
         text = records.good_records(self.chunks.where(F.col("table_name") == FILE_STEMS[table]), list(TABLES[table]))
-        accepted, rejected = records.validate(text, TABLES[table], required)
+        checked = self._caches.enter_context(cached(records.validate(text, TABLES[table], required)))
+        rejected = checked.where("reason IS NOT NULL").select(*records.ORIGIN, "as_delivered.*", "reason")
         self.append("rejected_records", rejected)
-        return accepted
+        return checked.where("reason IS NULL").drop("reason", "as_delivered")
 
     def load_as_text(self) -> None:
         """Append every good record to the table that its member is named after, and list them in ``files``."""
@@ -88,15 +90,11 @@ def receive(
     )
     if "ledger" in store:
         fresh = fresh.join(store.read("ledger"), "identity", "left_anti")
-    with store.change() as change:
-        fresh = change.append("ledger", fresh)
-        chunks = unpack(archives.join(fresh, "archive_id", "left_semi"), tables).persist()
-        try:
-            delivery = Delivery(chunks, fresh.drop("identity"), change)
-            yield delivery
-            delivery.finish()
-        finally:
-            chunks.unpersist()
+    with store.change() as change, ExitStack() as caches:
+        fresh = change.append("ledger", fresh).drop("identity")
+        delivery = Delivery(unpack(archives.join(fresh, "archive_id", "left_semi"), tables), fresh, change, caches)
+        yield delivery
+        delivery.finish()
 
 
 def _unrepeated(headers: str) -> Column:

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,78 +18,107 @@ from pyspark.sql.types import StructType
 from cohortwise.operators.reshape import latest_per_key, stack
 from cohortwise.sources.files import Location
 
-# A keyed table is rewritten in one piece once readers would have to merge this many folders.
-MAX_FOLDERS_TO_MERGE = 16
+# Whenever a table has this many folders of about the same age, they are rewritten as one.
+FOLDERS_PER_MERGE = 16
 
 
-class Store:
-    """The published state of the tables in a folder."""
-
-    def __init__(self, folder: Location):
-        self.folder = folder
-        published = (folder / "versions").names("*.json")
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        self.tables: dict[str, dict] = json.loads(self._listing(self.version).read_text()) if published else {}
+class Table(NamedTuple):
+    """How to read a table. Without a ``key`` it has all rows of its folders, and with one the newest."""
 
-    def __contains__(self, table: str) -> bool:
-        return table in self.tables
+    key: Sequence[str] = ()
+    fields: Sequence[dict] = ()
+    folders: Sequence[str] = ()
+    n_writes: int = 0
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of an appended table, or the newest row of each key of an upserted one."""
-        return _scan(self.folder, self.tables[table])
-
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders that a table consists of, oldest first."""
-        return [(self.folder / part).path for part in self.tables[table]["folders"]]
-
-    @contextmanager
-    def change(self) -> Iterator["Change"]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        change = Change(self.folder, dict(self.tables))
-        yield change
-        self._listing(self.version + 1).create_text(json.dumps(change.tables))
-        self.version, self.tables = self.version + 1, change.tables
-
-    def _listing(self, version: int) -> Location:
-        return self.folder / "versions" / f"{version:010d}.json"
+    def scan(self, root: Location, matching: DataFrame | None = None) -> DataFrame:
+        reader = root.spark.read.schema(StructType.fromJson({"fields": self.fields}))
+        paths = [(root / folder).path for folder in self.folders]
+        has_versions = self.key and len(paths) > 1
+        if has_versions:
+            rows = stack(reader.parquet(path).withColumn("_version", F.lit(age)) for age, path in enumerate(paths))
+        else:
+            rows = reader.parquet(*paths)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return latest_per_key(rows, self.key, ["_version"]).drop("_version") if has_versions else rows
 
 
 class Change:
-    """Writes that are not published yet."""
+    """Writes that are not published yet. Different tables may be written side by side."""
 
-    def __init__(self, folder: Location, tables: dict[str, dict]):
-        self.folder = folder
+    def __init__(self, root: Location, tables: dict[str, Table]):
+        self.root = root
         self.tables = tables
 
-    def columns(self, table: str) -> list[str]:
+    def columns(self, name: str) -> list[str]:
         """The columns that a table has so far."""
-        return [field["name"] for field in self.tables.get(table, {}).get("fields", [])]
+        return [field["name"] for field in self.tables.get(name, Table()).fields]
 
-    def append(self, table: str, rows: DataFrame, **options) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Add rows and return a scan of just those. Columns are matched by name, and new ones are added."""
-        return self._write(table, rows, key=[], **options)
+        return self._add(name, rows, (), options)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows, one per key. Only they are written, and repeating them changes nothing."""
-        self._write(table, rows, key)
-        if len(self.tables[table]["folders"]) >= MAX_FOLDERS_TO_MERGE:
-            self._write(table, _scan(self.folder, self.tables.pop(table)), key)
-
-    def _write(self, table: str, rows: DataFrame, key: Sequence[str], **options) -> DataFrame:
-        label = "".join(char if char.isascii() and char.isalnum() else "_" for char in table)[:80]
-        part = f"tables/{label}/{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet((self.folder / part).path)
-        written = {"key": list(key), "fields": rows.schema.jsonValue()["fields"], "folders": [part]}
-        earlier = self.tables.get(table, {"fields": [], "folders": []})
-        fields = {field["name"]: field for field in earlier["fields"] + written["fields"]}
-        self.tables[table] = {**written, "fields": list(fields.values()), "folders": [*earlier["folders"], part]}
-        return _scan(self.folder, written)
-
-
-def _scan(folder: Location, table: dict) -> DataFrame:
-    reader = folder.spark.read.schema(StructType.fromJson(table))
-    paths = [(folder / part).path for part in table["folders"]]
-    if not table["key"] or len(paths) == 1:
-        return reader.parquet(*paths)
-    history = stack(reader.parquet(path).withColumn("_version", F.lit(index)) for index, path in enumerate(paths))
-    return latest_per_key(history, table["key"], ["_version"]).drop("_version")
+        self._add(name, rows, key, {})
+
+    def _add(self, name: str, rows: DataFrame, key: Sequence[str], options: dict) -> DataFrame:
+        earlier = self.tables.get(name, Table())
+        added = Table(key, rows.schema.jsonValue()["fields"], [self._write(name, rows, options)])
+        fields = {field["name"]: field for field in [*earlier.fields, *added.fields]}
+        table = Table(key, list(fields.values()), [*earlier.folders, *added.folders], earlier.n_writes + 1)
+        self.tables[name] = self._merge_newest(name, table)
+        return added.scan(self.root)
+
+    def _merge_newest(self, name: str, table: Table) -> Table:
+        """Carry folders like the digits of a counter. Few remain, and a row is rewritten only a few times."""
+        count = table.n_writes
+        while count % FOLDERS_PER_MERGE == 0:
+            older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
+            merged = self._write(name, table._replace(folders=newest).scan(self.root), {})
+            table, count = table._replace(folders=[*older, merged]), count // FOLDERS_PER_MERGE
+        return table
+
+    def _write(self, name: str, rows: DataFrame, options: dict) -> str:
+        label = "".join(char if char.isascii() and char.isalnum() else "_" for char in name)[:80]
+        folder = f"tables/{label}/{uuid.uuid4().hex}"
+        rows.write.options(**options).parquet((self.root / folder).path)
+        return folder
+
+
+class Store:
+    """The published state of the tables in a folder. ``last_batch`` is the newest batch they include."""
+
+    def __init__(self, root: Location):
+        self.root = root
+        published = (root / "versions").names("*.json")
+        self.version = int(published[-1].removesuffix(".json")) if published else 0
+        state = json.loads(self._listing(self.version).read_text()) if published else {}
+        self.tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
+        self.last_batch = state.get("last_batch", -1)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """Read a table, or only the rows that agree with a row of ``matching`` in its key columns."""
+        if name not in self:
+            raise KeyError(f"Nothing has been written to the table {name} in {self.root.path}")
+        return self.tables[name].scan(self.root, matching)
+
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that a table consists of, oldest first."""
+        return [(self.root / folder).path for folder in self.tables[name].folders]
+
+    @contextmanager
+    def change(self, batch: int = -1) -> Iterator[Change]:
+        """Collect writes, and publish them together if the block ends without an error."""
+        change = Change(self.root, dict(self.tables))
+        yield change
+        last_batch = max(batch, self.last_batch)
+        tables = {name: table._asdict() for name, table in change.tables.items()}
+        self._listing(self.version + 1).create_text(json.dumps({"last_batch": last_batch, "tables": tables}))
+        self.version, self.tables, self.last_batch = self.version + 1, change.tables, last_batch
+
+    def _listing(self, version: int) -> Location:
+        return self.root / "versions" / f"{version:010d}.json"

@@ -15,7 +15,7 @@ from cohortwise.streaming.feeds import CATCH_UP, Trigger
 def keep_deliveries_current(archives: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Append each archive's records to the store's tables. Its ledger turns away content seen before."""
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _number: int) -> None:
         with receive(store, batch, SAME_CONTENT) as delivery:
             delivery.load_as_text()
 

@@ -80,23 +80,45 @@ def _running_totals(clicks: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _running_features(clicks: DataFrame, sites: DataFrame, activities: Sequence[str]) -> DataFrame:
-    """The streaming form of ``engagement.wide_features``, which takes more aggregations than a stream allows."""
-    only = [f"FILTER (WHERE slot = {slot})" for slot in range(1, len(activities) + 1)]
-    cells = [
-        *[f"if(count(*) {activity} > 0, bigint(size(collect_set(date) {activity})), NULL)" for activity in only],
-        *[f"avg(sum_click) {activity}" for activity in only],
-        *_TOTALS,
-        "count(slot) > 0 AS is_typed",
-    ]
-    features = engagement.slotted_clicks(clicks, sites, activities).groupBy(ENROLMENT).agg(*map(F.expr, cells))
-    return features.where("is_typed").drop("is_typed").toDF(*ENROLMENT, *activity_columns(activities), *TOTAL_COLUMNS)
+    """The streaming form of ``engagement.wide_features``, which takes more aggregations than a stream allows.
+
+    One set of visits is much cheaper than a set of days per activity. A visit is a long, with the day
+    in its upper half and the activity's slot in the lower one.
+    """
+    slots = range(1, len(activities) + 1)
+    state = (
+        engagement.slotted_clicks(clicks, sites, activities)
+        .withColumn("visit", F.expr("shiftleft(bigint(date), 32) | coalesce(slot, 0)"))
+        .groupBy(ENROLMENT)
+        .agg(
+            F.expr("collect_set(visit) AS visits"),
+            F.expr("collect_set(slot) AS used"),
+            F.expr("avg(sum_click) AS mean"),
+            *[F.expr(f"avg(sum_click) FILTER (WHERE slot = {slot}) AS mean_{slot}") for slot in slots],
+        )
+    )
+    features = (
+        state.where("size(used) > 0")
+        .withColumn("visited", F.expr("transform(visits, visit -> int(visit & 4294967295))"))
+        .selectExpr(
+            *ENROLMENT,
+            *[
+                f"if(array_contains(used, {slot}), bigint(size(visited) - size(array_remove(visited, {slot}))), NULL)"
+                for slot in slots
+            ],
+            *[f"mean_{slot}" for slot in slots],
+            "bigint(size(array_distinct(transform(visits, visit -> shiftright(visit, 32)))))",
+            "mean",
+        )
+    )
+    return features.toDF(*ENROLMENT, *activity_columns(activities), *TOTAL_COLUMNS)
 
 
 def _start(
     running: DataFrame, store: Store, table: str, finish: Callable[[DataFrame], DataFrame], trigger: Trigger
 ) -> StreamingQuery:
     with session_settings(running.sparkSession, HASH_SMALL_SETS):
-        return feeds.start(running, store, lambda changed: _upsert(store, table, finish(changed)), trigger)
+        return feeds.start(running, store, lambda changed, _: _upsert(store, table, finish(changed)), trigger)
 
 
 def _upsert(store: Store, table: str, enrolments: DataFrame) -> None:

@@ -4,9 +4,10 @@ import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cohortwise.schemas import schema_of
+from cohortwise.sources.archives import read_zip_files
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.files import Location
 from cohortwise.sources.store import Store
@@ -23,33 +24,33 @@ MAX_FILES_PER_BATCH = 10_000
 def read_feed(catalog: Catalog, table: str, store: Store, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream an input table.
 
-    A folder of Parquet files is followed in place, so files that arrive later are picked up too.
-    Anything else, such as a single file, cannot be read in portions. It is copied once into the
-    store as smaller files, and replayed from there.
+    A folder of Parquet files, or of delivered ZIP files, is followed in place, so files that arrive
+    later are picked up too. Anything else, such as a single file, cannot be read in portions. It is
+    copied once into the store as smaller files, and replayed from there.
     """
-    spark, schema, path = catalog.spark, schema_of(table), catalog.find(table, "parquet")
-    if path is None or not Location(spark, path).is_folder():
-        path = _replay_copy(catalog, table, store, n_batches)
-    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(max(1, math.ceil(n_files / n_batches)), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    rows, path = catalog.table(table), catalog.find(table, "parquet")
+    if path is None and table == "csv_archives" and catalog.location.is_folder():
+        return read_zip_files(_in_batches(rows, n_batches), catalog.location.path)
+    if path is None or not Location(catalog.spark, path).is_folder():
+        if "feed" not in store:
+            n_files = n_batches * catalog.spark.sparkContext.defaultParallelism
+            with store.change() as change:
+                change.append("feed", rows, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+        rows, (path,) = store.read("feed"), store.paths("feed")
+    return _in_batches(rows, n_batches).schema(schema_of(table)).parquet(path)
 
 
-def _replay_copy(catalog: Catalog, table: str, store: Store, n_batches: int) -> str:
-    if "feed" not in store:
-        rows = catalog.table(table)
-        n_files = n_batches * catalog.spark.sparkContext.defaultParallelism
-        with store.change() as change:
-            change.append("feed", rows, maxRecordsPerFile=math.ceil(rows.count() / n_files))
-    return store.paths("feed")[0]
+def _in_batches(backlog: DataFrame, n_batches: int) -> DataStreamReader:
+    n_files = min(max(1, math.ceil(len(backlog.inputFiles()) / n_batches)), MAX_FILES_PER_BATCH)
+    return backlog.sparkSession.readStream.option("maxFilesPerTrigger", n_files)
 
 
-def start(stream: DataFrame, store: Store, write: Callable[[DataFrame], None], trigger: Trigger) -> StreamingQuery:
-    """Call ``write`` with the new or changed rows of each batch. After a stop it may see a batch again."""
+def start(stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], trigger: Trigger) -> StreamingQuery:
+    """Call ``write`` with each batch's new or changed rows and its number. After a stop it may see one again."""
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: write(batch))
-        .option("checkpointLocation", (store.folder / "checkpoint").path)
+        .foreachBatch(write)
+        .option("checkpointLocation", (store.root / "checkpoint").path)
         .trigger(**trigger)
         .start()
     )
