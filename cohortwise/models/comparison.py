@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from cohortwise.functions.vectors import input_array, input_columns
 from cohortwise.models.forest import FOREST_SEED, ForestSettings, Problem, fit_forest, training_vectors
 from cohortwise.models.linear import fit_logistic
-from cohortwise.operators.metrics import probability_summary
-from cohortwise.operators.reshape import stack
+from cohortwise.operators.metrics import CELLS, probability_summary
+from cohortwise.operators.reshape import stack, with_every_name
 from cohortwise.runtime import run_together
 
 # Adds the column ``probability`` to a table of model inputs.
 Scorer = Callable[[DataFrame], DataFrame]
 
-BOOSTING = ForestSettings(max_depth=3, n_trees=20)
-BOOSTING_STEP = 0.2
+BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.2}
 
 
 def compare_classifiers(train: DataFrame, test: DataFrame, problem: Problem, forest: ForestSettings) -> DataFrame:
@@ -33,7 +32,8 @@ def compare_classifiers(train: DataFrame, test: DataFrame, problem: Problem, for
         scorer(test).select(F.lit(name).alias("model"), problem.label, "probability")
         for name, scorer in zip(fits, run_together(train.sparkSession, fits.values()))
     )
-    return probability_summary(scored, problem.label, "probability", ["model"]).drop("n")
+    summary = probability_summary(scored, problem.label, "probability", ["model"]).drop("n")
+    return with_every_name(summary, "model", list(fits), zero=[*CELLS, "f1_score"])
 
 
 def _random_forest(train: DataFrame, problem: Problem, settings: ForestSettings) -> Scorer:
@@ -42,12 +42,10 @@ def _random_forest(train: DataFrame, problem: Problem, settings: ForestSettings)
 
 
 def _boosted_trees(train: DataFrame, problem: Problem) -> Scorer:
-    training = training_vectors(train, problem, BOOSTING)
+    training = training_vectors(train, problem)
     if training is None:
         return lambda rows: rows.withColumn("probability", F.lit(0.0))
-    model = GBTClassifier(
-        maxIter=BOOSTING.n_trees, maxDepth=BOOSTING.max_depth, stepSize=BOOSTING_STEP, seed=FOREST_SEED
-    ).fit(training)
+    model = GBTClassifier(**BOOSTING, seed=FOREST_SEED).fit(training)
 
     def score(rows: DataFrame) -> DataFrame:
         scored = model.transform(rows.withColumn("features", array_to_vector(input_array(problem.features))))

@@ -27,8 +27,8 @@ FOREST_SEED = 18
 # A forest is sent to every executor, so settings that allow more nodes than this (200 MB) are refused.
 MAX_NODES = 5_000_000
 
-# While it trains, MLlib caches integers per row and tree. This bounds a cached block at 120 MB.
-MAX_ROW_TREES_PER_TASK = 30_000_000
+# While it trains, MLlib caches integers per row and tree. With 600 trees, a partition's are 120 MB.
+MAX_TRAINING_ROWS_PER_TASK = 50_000
 
 # How many of n features each split may choose from, before rounding down.
 FEATURE_SUBSETS = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda n: n / 3, "all": lambda n: n}
@@ -57,11 +57,6 @@ class ForestSettings:
     def features_per_split(self, n_features: int) -> int:
         return max(1, int(FEATURE_SUBSETS[self.feature_subset](n_features)))
 
-    def partitions_for(self, n_rows: int) -> int:
-        """Every partition sends a histogram for every node, so partitions grow in number and size together."""
-        balanced = round(math.sqrt(n_rows / (16 * self.n_slots)))
-        return max(1, balanced, math.ceil(n_rows * self.n_trees / MAX_ROW_TREES_PER_TASK))
-
 
 @dataclass(frozen=True)
 class Problem:
@@ -178,7 +173,7 @@ class _Regressor(RandomForestRegressor):
 
 def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED) -> Forest:
     """Grow a forest on all rows of ``df``. The same rows give the same forest. No rows predict 0."""
-    training = training_vectors(df, problem, settings)
+    training = training_vectors(df, problem)
     if training is None:
         blank = np.zeros((settings.n_trees, settings.n_slots), np.int64)
         return Forest(problem.features, settings, blank, blank + np.inf, blank + 0.0, blank, blank + 0.0)
@@ -193,7 +188,12 @@ def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed:
     return read_trees(df.sparkSession, model, problem.features, settings)
 
 
-def training_vectors(df: DataFrame, problem: Problem, settings: ForestSettings) -> DataFrame | None:
+def training_partitions(n_rows: int) -> int:
+    """Every partition sends a histogram for every node, so partitions grow in number and size together."""
+    return max(1, round(math.sqrt(n_rows / 1_000)), math.ceil(n_rows / MAX_TRAINING_ROWS_PER_TASK))
+
+
+def training_vectors(df: DataFrame, problem: Problem) -> DataFrame | None:
     """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none.
 
     Rows are sorted by the features that go most with the label. Neighbours then take the same paths
@@ -206,7 +206,7 @@ def training_vectors(df: DataFrame, problem: Problem, settings: ForestSettings)
         return None
     strongest = sorted(inputs, key=dict(zip(inputs, strength)).get, reverse=True)[:3]
     return (
-        df.repartition(settings.partitions_for(n_rows), *problem.key)
+        df.repartition(training_partitions(n_rows), *problem.key)
         .sortWithinPartitions(*strongest, *problem.key)
         .select(array_to_vector(input_array(problem.features)).alias("features"), F.col(problem.label).alias("label"))
     )

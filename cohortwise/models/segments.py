@@ -25,8 +25,8 @@ N_CLUSTERS = 4
 SETTLED = 1e-3
 MAX_ITERATIONS = 300
 
-# Sampling passes of the first start, and of the more thorough ones that follow if a cluster stays empty.
-START_PASSES = [2, 8, 16]
+# A start that leaves a cluster empty is followed by another.
+MAX_STARTS = 5
 
 
 class Components(NamedTuple):
@@ -91,20 +91,28 @@ def k_means(df: DataFrame, columns: Sequence[str], keep: Sequence[str], order_by
 
 def _assign(points: DataFrame, n_axes: int, order_by: str, k: int) -> tuple[DataFrame, list[Row]]:
     """Run MLlib's k-means. Returns the points with their ``prediction``, and a row per cluster, in order."""
-    if points.isEmpty():
-        return points.withColumn("prediction", F.lit(0)), []
+    k = min(k, _count_distinct_if_few(points, few=25 * k))
     vectors = points.withColumn("features", array_to_vector("point"))
     summary = [
         F.expr("count(*) AS n"),
         F.expr(f"avg({order_by}) AS level"),
         F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(n_axes))}) AS centre"),
-        F.expr("min(xxhash64(point)) < max(xxhash64(point)) AS is_divisible"),
     ]
-    for seed, passes in enumerate(START_PASSES):
-        model = KMeans(k=k, initSteps=passes, maxIter=MAX_ITERATIONS, tol=SETTLED, seed=seed).fit(vectors)
-        assigned = model.transform(vectors)
+    for seed in range(MAX_STARTS):
+        if k < 2:
+            assigned = points.withColumn("prediction", F.lit(0))
+        else:
+            # Each sampling pass finds at least one new point, so k passes find enough however rare they are.
+            model = KMeans(k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=SETTLED, seed=seed).fit(vectors)
+            assigned = model.transform(vectors)
         clusters = assigned.groupBy("prediction").agg(*summary).collect()
-        if len(clusters) == k or not any(cluster.is_divisible for cluster in clusters):
+        if len(clusters) == k:
             break
         log.warning("Start %d filled only %d of %d clusters", seed + 1, len(clusters), k)
     return assigned, sorted(clusters, key=lambda cluster: (cluster.level, cluster.centre))
+
+
+def _count_distinct_if_few(points: DataFrame, few: int) -> int:
+    """The number of distinct points: exact if it is small, and otherwise an estimate that needs no shuffle."""
+    estimate = points.agg(F.approx_count_distinct(F.xxhash64("point"))).first()[0]
+    return estimate if estimate > few else points.select("point").distinct().count()

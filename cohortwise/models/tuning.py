@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.vectors import each_element, input_columns, map_rows
-from cohortwise.models.forest import ForestSettings, Problem, fit_forest
+from cohortwise.models.forest import ForestSettings, Problem, fit_forest, training_partitions
 from cohortwise.operators.metrics import regression_summary, roc_auc
 from cohortwise.operators.sampling import N_FOLDS
 from cohortwise.runtime import heap_bytes, materialise, run_together, small_table, task_count
@@ -155,9 +155,8 @@ def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
 
 def _fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
     """Enough fits run side by side to keep all cores busy between tree levels, as far as the heap allows."""
-    largest = max(settings, key=lambda each: each.n_trees * each.n_slots)
-    wanted = max(2, 2 * spark.sparkContext.defaultParallelism // largest.partitions_for(n_rows))
-    room = heap_bytes(spark) // (largest.n_trees * largest.n_slots * HEAP_BYTES_PER_NODE)
+    wanted = max(2, 3 * spark.sparkContext.defaultParallelism // training_partitions(n_rows))
+    room = heap_bytes(spark) // (HEAP_BYTES_PER_NODE * max(each.n_trees * each.n_slots for each in settings))
     return max(1, min(wanted, room))
 
 

@@ -100,34 +100,36 @@ def _reduce_task(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 
 def _moments(values: np.ndarray) -> _Moments:
-    """Columns with the same gaps are handled together, so complete data takes one matrix product."""
-    width = values.shape[1]
-    present = ~np.isnan(values)
-    same_gaps: dict[bytes, list[int]] = {}
-    for column in np.flatnonzero(present.any(axis=0)):
-        same_gaps.setdefault(present[:, column].tobytes(), []).append(column)
-
+    width, present = values.shape[1], ~np.isnan(values)
     moments = _Moments(*np.zeros((4, width, width)))
-    for columns in same_gaps.values():
-        chosen = present[:, columns[0]]
-        rows, filled = values[chosen], present[chosen]
-        n = filled.sum(axis=0)
-        first = np.nan_to_num(rows[filled.argmax(axis=0), np.arange(width)])
-        deviations = np.where(filled, rows - first, 0.0)
-        shift = deviations.sum(axis=0) / np.maximum(n, 1)
-        deviations -= filled * shift
-        moments.n[columns] = n
-        moments.mean[columns] = first + shift
-        moments.squares[columns] = np.einsum("rc,rc->c", deviations, deviations)
-        moments.products[columns] = deviations[:, columns].T @ deviations
+    if present.all():
+        moments.n[:], moments.mean[:], deviations = _centre(values, present)
+        moments.products[:] = deviations.T @ deviations
+        moments.squares[:] = np.diag(moments.products)
+        return moments
+    for i in np.flatnonzero(present.any(axis=0)):
+        rows, both = values[present[:, i]], present[present[:, i]]
+        moments.n[i], moments.mean[i], deviations = _centre(rows, both)
+        *_, own_deviations = _centre(np.broadcast_to(rows[:, [i]], rows.shape), both)
+        moments.squares[i] = np.einsum("rc,rc->c", deviations, deviations)
+        moments.products[i] = np.einsum("rc,rc->c", own_deviations, deviations)
     return moments
 
 
+def _centre(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each column's number and mean of counted cells, and their deviations. Other cells get 0."""
+    n = counted.sum(axis=0)
+    first = np.nan_to_num(values[counted.argmax(axis=0), np.arange(values.shape[1])])
+    deviations = np.where(counted, values - first, 0.0)
+    shift = deviations.sum(axis=0) / np.maximum(n, 1)
+    deviations -= counted * shift
+    return n, np.where(n > 0, first + shift, 0.0), deviations
+
+
 def _merge(a: _Moments, b: _Moments) -> _Moments:
     """Pool two sets of rows by the update of Chan, Golub and LeVeque (1979)."""
     n = a.n + b.n
     share, gap = b.n / np.maximum(n, 1), b.mean - a.mean
-    weight = a.n * share
-    return _Moments(
-        n, a.mean + gap * share, a.squares + b.squares + gap * gap * weight, a.products + b.products + gap * gap.T * weight
-    )
+    squares = a.squares + b.squares + gap * gap * a.n * share
+    products = a.products + b.products + gap * gap.T * a.n * share
+    return _Moments(n, a.mean + gap * share, squares, products)

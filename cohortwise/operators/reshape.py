@@ -44,6 +44,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
+def with_every_name(summary: DataFrame, column: str, names: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Give each of ``names`` a row even if it had no data. Such a row has 0 in ``zero`` and null elsewhere."""
+    listed = summary.sparkSession.sql(f"SELECT explode({array_literal(names)}) AS {quoted(column)}")
+    return listed.join(summary, column, "left").fillna(0, list(zero))
+
+
 def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each group's summary to its rows. As in ``groupBy``, null is a group of its own."""
     aliases = {column: f"_group_{index}" for index, column in enumerate(by)}

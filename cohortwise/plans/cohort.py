@@ -35,6 +35,12 @@ SUBMISSION_TABLES = ["student_assessment", "assessments"]
 # A row without one of these is removed rather than filled.
 REQUIRED = ["imd_band", "score"]
 
+DERIVED_FROM = {
+    "year": "code_presentation",
+    "semester": "code_presentation",
+    "overall_total_clicks": "avg_total_sum_clicks",
+}
+
 # The master columns that the outcome features and their label are made from.
 OUTCOME_SOURCES = [*DEMOGRAPHICS, *MAIN_NUMERIC, OUTCOME]
 
@@ -68,9 +74,8 @@ class Cohort(Cleaning):
         return self.codebook.encode(self.extended)
 
     def kept(self, columns: Iterable[str]) -> list[str]:
-        """The columns that were not dropped. A product goes with its factor."""
-        has_product = "avg_total_sum_clicks" not in self.dropped
-        return [column for column in super().kept(columns) if has_product or column != "overall_total_clicks"]
+        """The columns that were not dropped. A derived column goes with its origin."""
+        return [column for column in columns if DERIVED_FROM.get(column, column) not in self.dropped]
 
     def model_input(self, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
         """The unchanged columns ``keep``, then each feature as the double ``x_<feature>``, 0 if dropped."""

@@ -12,9 +12,9 @@ from cohortwise.functions.vectors import input_columns
 from cohortwise.models import shapley
 from cohortwise.models.leaves import StoredForest
 from cohortwise.operators import metrics, sampling
-from cohortwise.operators.reshape import melt_categories, melt_numbers
+from cohortwise.operators.reshape import melt_categories, melt_numbers, with_every_name
 from cohortwise.plans.cohort import OUTCOME_SOURCES, enrolment_cohort
-from cohortwise.runtime import materialise, run_together, small_table
+from cohortwise.runtime import materialise, run_together
 from cohortwise.schemas import DEMOGRAPHICS, ENROLMENT, GROUP_COLUMNS, LABEL, OUTCOME_FEATURES
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -73,8 +73,7 @@ def probability_auc(spark: SparkSession, source: str, model: str | None = None)
         LABEL, "variable AS ranker", f"rint(value * 1e{RANKING_DECIMALS}) AS value"
     )
     aucs = metrics.roc_auc(values, LABEL, "value", ["ranker"], scoring.max_rows)
-    names = small_table(spark, zip(rankers.values()), "ranker string")
-    return names.join(aucs, "ranker", "left").fillna(0, ["n_positive", "n_negative"])
+    return with_every_name(aucs, "ranker", list(rankers.values()), zero=["n_positive", "n_negative"])
 
 
 def roc_curve(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:

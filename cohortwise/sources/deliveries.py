@@ -103,7 +103,7 @@ def _unrepeated(headers: str) -> Column:
 
 
 def _largest_tables(chunks: DataFrame) -> dict[str, list[str]]:
-    """The headers of the tables that get columns of their own. Both limits apply before anything is fetched."""
+    """The headers of the tables that get columns, the most usual first. The limits apply before the fetch."""
     columns = (
         chunks.selectExpr("table_name", "posexplode(column_names) AS (place, header)")
         .groupBy("table_name", "header")
@@ -117,8 +117,8 @@ def _largest_tables(chunks: DataFrame) -> dict[str, list[str]]:
         .limit(MAX_TABLES)
     )
     layout: dict[str, list[str]] = {}
-    found = columns.join(chosen, "table_name", "left_semi").select("table_name", "place", "header").collect()
-    for name, _, header in sorted(found):
+    found = columns.join(chosen, "table_name", "left_semi").selectExpr("table_name", "-n_chunks", "place", "header")
+    for name, *_, header in sorted(found.collect()):
         layout.setdefault(name, []).append(header)
     return layout
 

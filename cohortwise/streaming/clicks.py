@@ -6,6 +6,7 @@ enrolment's state is its sums and the days it has seen, which the length of its
 There is no watermark, because a record must count however late it is.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from cohortwise.models.leaves import StoredForest
 from cohortwise.operators import engagement, joins
 from cohortwise.plans.cleaning import feature_matrix
 from cohortwise.plans.risk import load_forest
-from cohortwise.runtime import materialise, session_settings
+from cohortwise.runtime import cached, materialise, session_settings
 from cohortwise.schemas import ACTIVITY_TYPES, ENROLMENT, LABEL, TOTAL_COLUMNS, activity_columns
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -26,6 +27,8 @@ from cohortwise.sources.store import Store
 from cohortwise.streaming import feeds
 from cohortwise.streaming.feeds import CATCH_UP, Trigger
 
+log = logging.getLogger(__name__)
+
 CLICK_FEATURES = [*TOTAL_COLUMNS, "overall_total_clicks"]
 
 # Beyond 128 groups in a task, Spark would sort the records rather than keep sets in a hash table.
@@ -117,8 +120,14 @@ def _running_features(clicks: DataFrame, sites: DataFrame, activities: Sequence[
 def _start(
     running: DataFrame, store: Store, table: str, finish: Callable[[DataFrame], DataFrame], trigger: Trigger
 ) -> StreamingQuery:
+    def write(changed: DataFrame, _number: int) -> None:
+        # Counting updates all state even if a join needs none of it, and tells the join how small the batch is.
+        with cached(changed):
+            log.info("%d enrolments changed in %s", changed.count(), table)
+            _upsert(store, table, finish(changed))
+
     with session_settings(running.sparkSession, HASH_SMALL_SETS):
-        return feeds.start(running, store, lambda changed, _: _upsert(store, table, finish(changed)), trigger)
+        return feeds.start(running, store, write, trigger)
 
 
 def _upsert(store: Store, table: str, enrolments: DataFrame) -> None:

@@ -1,10 +1,13 @@
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from cohortwise import runtime
 from cohortwise.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import datasets, support
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,37 @@ def spark(tmp_path_factory) -> SparkSession:
 def small_tasks(monkeypatch):
     """Make a few dozen rows count as too many for one task, so that the paths for large inputs run."""
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+
+
+@pytest.fixture(scope="session")
+def sources(tmp_path_factory) -> dict[str, str]:
+    """Input locations by name."""
+    folder = tmp_path_factory.mktemp("sources")
+    return {
+        "small": support.data_folder("sf0.001"),
+        "medium": support.data_folder("sf0.01"),
+        "five": support.write_tables(folder / "five", **datasets.five_students()),
+        "awkward": support.write_tables(folder / "awkward", **datasets.awkward_college()),
+        "gaps": support.write_tables(folder / "gaps", **datasets.college_with_empty_columns()),
+        "empty": support.write_tables(folder / "empty"),
+    }
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, sources) -> Iterator[dict]:
+    """Start the jobs of a module's selected tests side by side, as a small job keeps only one core busy."""
+
+    def run(job, source):
+        return job(spark, sources[source]).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    wanted = dict.fromkeys((test.callspec.params["job"], test.callspec.params["source"]) for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, job, source) -> pa.Table:
+    """The rows of a test's ``job`` on its ``source``."""
+    return started_jobs[job, source].result()

@@ -1,10 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from cohortwise.schemas import TABLES
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 BOUNDS = pa.list_(pa.struct({"feature": pa.string(), "above": pa.float64(), "at_most": pa.float64()}))
 ARROW_TYPES = {
     "string": pa.string(),
@@ -60,10 +64,9 @@ def run_sql(sql: str, source: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Compare rows in any order. Doubles may differ by rounding, and everything else must be equal."""
-    rows = _tuples(actual.toArrow()) if isinstance(actual, DataFrame) else actual
-    rows, expected = sorted(map(tuple, rows), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    rows, expected = sorted(_tuples(actual), key=_sort_key), sorted(_tuples(expected), key=_sort_key)
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
     for row, wanted in zip(rows, expected):
         if row != wanted:
@@ -71,10 +74,10 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
             assert same, f"{row} instead of {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, source: str) -> None:
-    expected = run_sql(sql, source)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, _tuples(expected))
+def assert_near_quantile(estimate: float, values: Sequence[float], level: float, rank_error: float) -> None:
+    ordered, n = sorted(values), len(values)
+    lowest, highest = math.floor((level - rank_error) * n), math.ceil((level + rank_error) * n) + 1
+    assert ordered[max(lowest, 1) - 1] <= estimate <= ordered[min(highest, n) - 1]
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
@@ -83,9 +86,20 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
-def frame(df: DataFrame, index: Sequence[str] | None = None) -> pd.DataFrame:
-    rows = df.toArrow().to_pandas()
-    return rows.set_index(list(index)).sort_index() if index else rows
+def frame(rows: DataFrame | pa.Table, index: Sequence[str] | None = None) -> pd.DataFrame:
+    table = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+    return table.set_index(list(index), verify_integrity=True).sort_index() if index else table
+
+
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def runs(job: Callable, *sources: str):
+    """Give a test the ``result`` of a job on each of the named sources."""
+    return pytest.mark.parametrize(("job", "source"), [pytest.param(job, source, id=source) for source in sources])
 
 
 def read_output(folder: Path) -> pd.DataFrame:
@@ -93,8 +107,12 @@ def read_output(folder: Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part) for part in sorted(folder.glob("part-*.csv"))], ignore_index=True)
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _tuples(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
+    return list(map(tuple, rows))
 
 
 def _sort_key(row: tuple) -> tuple:
