@@ -60,11 +60,16 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Problem:
-    """What a model learns: ``label`` from the columns ``x_<feature>``, in rows that ``key`` identifies."""
+    """What a model learns: ``label`` from the columns ``x_<feature>``, in rows that ``key`` identifies.
+
+    Training rows are sorted by the ``leading`` features, those that trees are expected to split on most.
+    Neighbours then take the same paths, and training, which is bound by cache misses, runs faster.
+    """
 
     key: Sequence[str]
     features: Sequence[str]
     label: str
+    leading: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -194,20 +199,13 @@ def training_partitions(n_rows: int) -> int:
 
 
 def training_vectors(df: DataFrame, problem: Problem) -> DataFrame | None:
-    """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none.
-
-    Rows are sorted by the features that go most with the label. Neighbours then take the same paths
-    through the trees, and training, which is bound by cache misses, runs markedly faster.
-    """
-    inputs = input_columns(problem.features)
-    strengths = [f"abs(try_divide(covar_pop({column}, {problem.label}), stddev_pop({column})))" for column in inputs]
-    n_rows, *strength = df.selectExpr("count(*)", *[f"round(coalesce({term}, 0), 6)" for term in strengths]).first()
+    """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none."""
+    n_rows = df.count()
     if n_rows == 0:
         return None
-    strongest = sorted(inputs, key=dict(zip(inputs, strength)).get, reverse=True)[:3]
     return (
         df.repartition(training_partitions(n_rows), *problem.key)
-        .sortWithinPartitions(*strongest, *problem.key)
+        .sortWithinPartitions(*input_columns(problem.leading), *problem.key)
         .select(array_to_vector(input_array(problem.features)).alias("features"), F.col(problem.label).alias("label"))
     )
 

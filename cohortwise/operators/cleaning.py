@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import literal, quoted
 from cohortwise.operators import quantiles
-from cohortwise.operators.reshape import melt_numbers
+from cohortwise.operators.profiling import count_copies
+from cohortwise.operators.reshape import keep_columns, melt_numbers
 from cohortwise.runtime import materialise
 
 # Long-tailed columns are capped at their 98th percentile.
@@ -47,7 +48,8 @@ class Cleaning:
 
     Dropped columns stay in the schema as nulls, so that it does not depend on the data.
     ``without_dropped`` removes them. ``unique`` promises that the rows have a key, which saves
-    the shuffle that looks for repeats.
+    the shuffle that looks for repeats. ``shared_values`` hints that several rows agree in all
+    skewed columns, so that it pays to count those as one before the columns are taken apart.
     """
 
     def __init__(
@@ -56,6 +58,7 @@ class Cleaning:
         required: Sequence[str],
         skewed: Sequence[str],
         unique: bool = False,
+        shared_values: bool = False,
         cap_level: float = CAP_LEVEL,
     ):
         self.input = materialise(table)
@@ -67,6 +70,7 @@ class Cleaning:
         self._skewed_or_dropped = list(skewed)
         self._complete = self.input.dropna(subset=list(required))
         self._unique = unique
+        self._shared_values = shared_values
         self._cap_level = {"cap": cap_level}
 
     def kept(self, columns: Iterable[str]) -> list[str]:
@@ -122,7 +126,10 @@ class Cleaning:
         return quantiles.box_statistics(stages, ["stage", "variable"], self.n_input_rows)
 
     def _distribution(self) -> DataFrame:
-        return quantiles.value_counts(melt_numbers(self.filled, self.skewed), ["variable"])
+        if not self._shared_values:
+            return quantiles.value_counts(melt_numbers(self.filled, self.skewed), ["variable"])
+        counted = count_copies(keep_columns(self.filled, self.skewed))
+        return quantiles.value_counts(melt_numbers(counted, self.skewed, ["n_copies"]), ["variable"], "n_copies")
 
     def _exact_caps(self, counts: DataFrame) -> DataFrame:
         found = quantiles.exact_quantiles(counts, ["variable"], self._cap_level, self.n_input_rows)

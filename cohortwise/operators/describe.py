@@ -31,7 +31,11 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = N_BINS) -> D
         .agg(F.expr(f"array({at_or_above}, 0) AS at_or_above"))
         .selectExpr("*", edges, f"explode(sequence(0, {n_bins - 1})) AS bin")
         .selectExpr(
-            "variable", "bin", "edges[bin] AS lo", "edges[bin + 1] AS hi", "at_or_above[bin] - at_or_above[bin + 1] AS n"
+            "variable",
+            "bin",
+            "edges[bin] AS lo",
+            "edges[bin + 1] AS hi",
+            "at_or_above[bin] - at_or_above[bin + 1] AS n",
         )
     )
 

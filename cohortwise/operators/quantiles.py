@@ -22,9 +22,10 @@ WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
 
 
-def value_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def value_counts(df: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Count each non-null ``value`` per group, as ``n``. The exact statistics start from this table."""
-    return df.groupBy(*by, "value").agg(F.count("*").alias("n")).where("value IS NOT NULL")
+    n = F.sum(weight) if weight else F.count("*")
+    return df.groupBy(*by, "value").agg(n.alias("n")).where("value IS NOT NULL")
 
 
 def exact_quantiles(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql_text import literal, quoted
+from cohortwise.functions.sql_text import array_literal, quoted
 
 
 def choose_columns(df: DataFrame, names: Iterable[str] = (), prefixes: Iterable[str] = ()) -> list[str]:
@@ -34,9 +34,8 @@ def _melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str,
     if not columns:
         return df.where("false").selectExpr(*kept, "'' AS variable", f"{sql_type}(NULL) AS {name}")
     values = ", ".join(f"{sql_type}({quoted(column)})" for column in columns)
-    names = ", ".join(map(literal, columns))
     exploded = df.selectExpr(*kept, f"posexplode(array({values})) AS (_place, {name})")
-    return exploded.selectExpr(*kept, f"array({names})[_place] AS variable", name)
+    return exploded.selectExpr(*kept, f"{array_literal(columns)}[_place] AS variable", name)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -36,9 +36,8 @@ def weekly_engagement(enrolments: DataFrame, clicks: DataFrame, sites: DataFrame
         )
     )
     sizes = enrolled.groupBy(cohort).agg(F.count("*").alias("n_enrolled"))
-    return weeks.join(sizes, cohort).selectExpr(
-        *cohort, "week", "n_enrolled", "n_active", "n_active / n_enrolled AS active_share", "mean_days", "avg_sum_clicks"
-    )
+    shares = weeks.join(sizes, cohort).withColumn("active_share", F.expr("n_active / n_enrolled"))
+    return shares.select(*cohort, "week", "n_enrolled", "n_active", "active_share", "mean_days", "avg_sum_clicks")
 
 
 def activity_uptake(enrolments: DataFrame, clicks: DataFrame, sites: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ _TERM = r"regexp_replace(code_presentation, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$',
 
 
 def filled(master: str, columns: Sequence[str], is_complete: str) -> str:
-    gaps = ", ".join(f"CASE WHEN count({name}) OVER () > 0 THEN coalesce({name}, '0') END AS {name}" for name in columns)
+    gaps = ", ".join(f"if(count({name}) OVER () > 0, coalesce({name}, '0'), NULL) AS {name}" for name in columns)
     return f"SELECT DISTINCT * EXCLUDE (stays) FROM (SELECT {is_complete} AS stays, {gaps} FROM ({master})) WHERE stays"
 
 

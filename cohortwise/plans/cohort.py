@@ -50,7 +50,8 @@ class Cohort(Cleaning):
 
     def __init__(self, master: DataFrame, unique: bool = False):
         skewed = choose_columns(master, STUDY_COLUMNS, ACTIVITY_PREFIXES)
-        super().__init__(master, choose_columns(master, REQUIRED), skewed, unique)
+        has_submissions = "id_assessment" in master.columns
+        super().__init__(master, choose_columns(master, REQUIRED), skewed, unique, shared_values=has_submissions)
 
     @cached_property
     def readable(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training, evaluating and explaining models that predict failure or withdrawal."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cohortwise.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
-OUTCOME_PROBLEM = Problem(ENROLMENT, OUTCOME_FEATURES, LABEL)
+OUTCOME_PROBLEM = Problem(ENROLMENT, OUTCOME_FEATURES, LABEL, leading=["total_n_days", "overall_total_clicks"])
 
 # The forest that jobs grow when they do not search for one.
 DEFAULT_FOREST = ForestSettings()
@@ -165,7 +166,7 @@ def activity_feature_importances(
 
 
 def _rank_features(spark: SparkSession, source: str, extra: list[str], settings: ForestSettings) -> DataFrame:
-    problem = Problem(ENROLMENT, [*OUTCOME_FEATURES, *extra], LABEL)
+    problem = replace(OUTCOME_PROBLEM, features=[*OUTCOME_FEATURES, *extra])
     matrix = enrolment_cohort(spark, source, [*OUTCOME_SOURCES, *extra]).outcome_input(problem.features)
     return importance_ranking(spark, fit_forest(_training(sampling.with_split(matrix, ENROLMENT)), problem, settings))
 

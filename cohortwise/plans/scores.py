@@ -25,7 +25,7 @@ from cohortwise.schemas import (
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
-SCORE_PROBLEM = Problem(SUBMISSION, SCORE_FEATURES, "score")
+SCORE_PROBLEM = Problem(SUBMISSION, SCORE_FEATURES, "score", leading=["assessment_type", "overall_total_clicks"])
 SCORE_CATEGORIES = [*GROUP_COLUMNS, OUTCOME, "assessment_type"]
 SCORE_NUMERIC = [*MAIN_NUMERIC, "overall_total_clicks"]
 

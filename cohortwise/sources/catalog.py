@@ -13,6 +13,7 @@ from cohortwise.schemas import FILE_STEMS, TABLES
 from cohortwise.sources.archives import read_zip_files, unpack
 from cohortwise.sources.csv_files import read_exported_csv
 from cohortwise.sources.files import Location
+from cohortwise.sources.outputs import current_version
 
 # These tables hold only codes and numbers, so their large CSV files can be split at any line end.
 ONE_RECORD_PER_LINE = {"student_vle", "student_assessment"}
@@ -27,7 +28,7 @@ class Catalog:
 
     A table is a file or folder named ``<name>.parquet`` or ``<name>.csv``, or it is made of the
     ``<name>.csv`` members of the location's ZIP files. Export names such as ``studentInfo`` work as
-    well as ``student_info``. The location may also be a single ZIP file.
+    well as ``student_info``. The location may also be a single ZIP file, or another job's output folder.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -60,8 +61,11 @@ class Catalog:
 
     def find(self, name: str, suffix: str) -> str | None:
         """Return the path of a table that is stored in the given format, if there is one."""
-        candidates = (self.location / f"{stem}.{suffix}" for stem in _stems(name))
-        return next((candidate.path for candidate in candidates if candidate.exists()), None)
+        for stem in _stems(name):
+            if (table := self.location / f"{stem}.{suffix}").exists():
+                saved_by_a_job = current_version(table) if table.is_folder() else None
+                return (saved_by_a_job or table).path
+        return None
 
     def _read_parquet(self, name: str, path: str) -> DataFrame:
         df = self.spark.read.parquet(path)

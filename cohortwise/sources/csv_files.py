@@ -23,14 +23,14 @@ LINE_END = "\n"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder and return a typed scan of it.
 
     Null and empty text are both written as an empty field. Nested columns are written as JSON.
     """
     nested = [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)]
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested})
-    flat.write.options(**DIALECT).csv(path, mode=mode, lineSep=LINE_END, nullValue="", emptyValue="")
+    flat.write.options(**DIALECT).csv(path, lineSep=LINE_END, nullValue="", emptyValue="")
     return read_csv(df.sparkSession, path, flat.schema)
 
 

@@ -11,12 +11,23 @@ from cohortwise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_VERSION_DIGITS = 6
+_VERSIONS = "v" + "[0-9]" * _VERSION_DIGITS
+_COMPLETE = "_SUCCESS"
+
+
+def current_version(result: Location) -> Location | None:
+    """The folder that holds a result now: its newest version that was written to the end."""
+    versions = (result / name for name in reversed(result.names(_VERSIONS)))
+    return next((version for version in versions if (version / _COMPLETE).exists()), None)
+
 
 class Outputs:
-    """Named results, one subfolder each. Writing a name again replaces that result and nothing else.
+    """Named results. Writing a name again replaces that result, in one step.
 
-    A marker beside each result records that a job made it. A file or folder that has the name of a
-    result but no marker belongs to somebody else and is never written over. Without an ``output``
+    Each write goes to a new folder ``<name>/v000001``, ``v000002`` and so on, and takes the place of the
+    earlier one at the moment its ``_SUCCESS`` file appears. A job that stops half way therefore leaves
+    the earlier result whole, and nothing in the output folder is ever deleted. Without an ``output``
     folder, results go to a new one in the shared scratch space.
     """
 
@@ -24,28 +35,37 @@ class Outputs:
         self.spark = spark
         self.folder = scratch_folder(spark, "output") if output is None else Location(spark, output)
         self.written: dict[str, DataFrame] = {}
-        log.info("Writing to %s", self.folder.path)
+
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a result with CSV files that have headers, and return a scan of them."""
+        version = self._next_version(name)
+        return self._publish(name, version, write_csv(df, version.path))
+
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a result with a Parquet table, and return a scan of it."""
+        version = self._next_version(name)
+        df.write.parquet(version.path)
+        return self._publish(name, version, self.spark.read.schema(df.schema).parquet(version.path))
+
+    def path(self, name: str) -> str:
+        """Where to read a result that this or an earlier run wrote."""
+        version = current_version(self.folder / name)
+        if version is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no complete result named {name}")
+        return version.path
 
     def store(self, name: str) -> Store:
         """Open a result that is changed step by step instead of being replaced."""
-        return Store(Location(self.spark, self._claim(name)))
+        return Store(self.folder / name)
 
-    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Save ``df`` as CSV files with headers and return a scan of them."""
-        self.written[name] = write_csv(df, self._claim(name), mode="overwrite")
-        return self.written[name]
-
-    def write_table(self, name: str, df: DataFrame, **options) -> DataFrame:
-        """Save ``df`` as Parquet and return a scan of it."""
-        path = self._claim(name)
-        df.write.options(**options).parquet(path, mode="overwrite")
-        self.written[name] = self.spark.read.schema(df.schema).parquet(path)
-        return self.written[name]
-
-    def _claim(self, name: str) -> str:
-        target, marker = self.folder / name, self.folder / f".{name}.cohortwise"
-        if not marker.exists():
-            if target.exists():
-                raise FileExistsError(f"{target.path} was not written by a job; choose another output folder")
-            marker.create_text("")
-        return target.path
+    def _next_version(self, name: str) -> Location:
+        newest = max((int(version[1:]) for version in (self.folder / name).names(_VERSIONS)), default=0)
+        return self.folder / name / f"v{newest + 1:0{_VERSION_DIGITS}d}"
+
+    def _publish(self, name: str, version: Location, scan: DataFrame) -> DataFrame:
+        # Spark writes the marker itself unless the cluster has turned that off.
+        if not (version / _COMPLETE).exists():
+            (version / _COMPLETE).create_text("")
+        log.info("Wrote %s", version.path)
+        self.written[name] = scan
+        return scan

@@ -102,9 +102,14 @@ def runs(job: Callable, *sources: str):
     return pytest.mark.parametrize(("job", "source"), [pytest.param(job, source, id=source) for source in sources])
 
 
-def read_output(folder: Path) -> pd.DataFrame:
-    """Read a written CSV folder without Spark."""
-    return pd.concat([pd.read_csv(part) for part in sorted(folder.glob("part-*.csv"))], ignore_index=True)
+def current(result: Path) -> Path:
+    """The newest complete version of a saved result."""
+    return max(result.glob("v*/_SUCCESS")).parent
+
+
+def read_output(result: Path) -> pd.DataFrame:
+    """Read a saved CSV result without Spark."""
+    return pd.concat([pd.read_csv(part) for part in sorted(current(result).glob("part-*.csv"))], ignore_index=True)
 
 
 def _tuples(rows: Rows) -> list[tuple]:

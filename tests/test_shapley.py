@@ -63,8 +63,8 @@ def test_values_equal_enumerating_all_feature_sets(spark, monkeypatch, sharded):
     forest = StoredForest(spark.createDataFrame(table, schema_of("forest_leaves")), FEATURES)
     assert (len(list(forest.shards())) > 2) == sharded
 
-    explained, background = forest.score(rows.where("id < 8")), rows.where("id >= 5")
-    found = frame(shapley.explain(explained, background, FEATURES, forest.probability_shards(), ["id"], ["probability"]))
+    scored, background = forest.score(rows.where("id < 8")), rows.where("id >= 5")
+    found = frame(shapley.explain(scored, background, FEATURES, forest.probability_shards(), ["id"], ["probability"]))
     assert found.base_value.to_numpy() == pytest.approx(probabilities(table, matrix[5:]).mean())
     assert found.probability.to_numpy() == pytest.approx(probabilities(table, matrix[found.id]))
     values = found.pivot(index="id", columns="feature", values="shap")[FEATURES]

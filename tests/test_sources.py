@@ -14,7 +14,7 @@ from cohortwise.schemas import FILE_STEMS, TABLES
 from cohortwise.sources.catalog import Catalog, InputError
 from cohortwise.sources.outputs import Outputs
 from tests.datasets import five_students
-from tests.support import arrow_table, assert_rows, read_output, run_sql, write_tables, zipped
+from tests.support import arrow_table, assert_rows, current, read_output, run_sql, write_tables, zipped
 
 # Made-up text that CSV writers tend to damage: every pair of these pieces.
 PIECES = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "NA", "\0", "\ufeff", "霧😀", "'"]
@@ -48,7 +48,7 @@ def test_written_csv_reads_back_unchanged_with_spark_and_without(spark, tmp_path
     assert_rows(Outputs(spark, str(tmp_path)).write_csv("texts", table), [*rows, (None, None, None)])
 
     found = []
-    for part in (tmp_path / "texts").glob("part-*"):
+    for part in current(tmp_path / "texts").glob("part-*"):
         with part.open(newline="", encoding="utf-8") as file:
             header, *records = csv.reader(file, strict=True)
         assert header == table.columns
@@ -56,19 +56,25 @@ def test_written_csv_reads_back_unchanged_with_spark_and_without(spark, tmp_path
     assert_rows(found, [*[(first, str(index), last) for first, index, last in rows], ("", "", "")])
 
 
-def test_writing_again_replaces_only_that_output(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    Outputs(spark, str(tmp_path)).write_csv("numbers", spark.range(5))
-    assert_rows(Outputs(spark, str(tmp_path)).write_csv("numbers", spark.range(2)), [(0,), (1,)])
-    assert (tmp_path / "notes.txt").read_text() == "mine"
-
-
-def test_a_folder_that_no_job_made_is_not_written_over(spark, tmp_path):
-    (tmp_path / "master").mkdir()
-    (tmp_path / "master" / "thesis.txt").write_text("mine")
-    with pytest.raises(FileExistsError, match="another output folder"):
-        Outputs(spark, str(tmp_path)).write_table("master", spark.range(1))
-    assert (tmp_path / "master" / "thesis.txt").exists()
+def test_writing_again_replaces_a_result_and_deletes_nothing(spark, sources, tmp_path):
+    (tmp_path / "student_info.csv").mkdir()
+    (tmp_path / "student_info.csv" / "notes.txt").write_text("mine")
+    for source in ("small", "five"):
+        master.csv_table_sink(spark, sources[source], str(tmp_path))
+    assert_rows(Catalog(spark, str(tmp_path)).table("student_info"), five_students()["student_info"])
+    assert (tmp_path / "student_info.csv" / "notes.txt").read_text() == "mine"
+
+
+def test_a_write_that_fails_leaves_the_earlier_result_in_place(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        outputs.path("numbers")
+    outputs.write_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="broken"):
+        outputs.write_table("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) AS id"))
+    assert spark.read.parquet(outputs.path("numbers")).count() == 2
+    outputs.write_table("numbers", spark.range(3))
+    assert spark.read.parquet(outputs.path("numbers")).count() == 3
 
 
 @pytest.mark.parametrize("form", ["plain", "zip folder", "zip file"])

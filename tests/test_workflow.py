@@ -9,7 +9,7 @@ from cohortwise.plans import workflow
 from cohortwise.plans.cleaning_sql import ENCODED_ENROLMENTS
 from cohortwise.plans.master_sql import ENROLMENT_MASTER
 from cohortwise.plans.statistics_sql import ALL_STATISTICS, UTILISATION
-from tests.support import assert_rows, read_output, run_sql
+from tests.support import assert_rows, current, read_output, run_sql
 
 GRID = {"max_depth": [2, 3], "n_trees": [10]}
 
@@ -20,7 +20,8 @@ def test_a_stopped_run_is_started_again_and_ends_with_whole_outputs(spark, sourc
         patch.setattr(workflow, "run_statistics", lambda *_: 1 / 0)
         workflow.full_run(spark, source, str(tmp_path), GRID)
     # A made-up leftover of a write that was cut off.
-    (tmp_path / "encoded" / "part-99999.csv").write_text("code_module\n1\n")
+    (tmp_path / "encoded" / "v000002").mkdir()
+    (tmp_path / "encoded" / "v000002" / "part-00000.csv").write_text("code_module\n1\n")
 
     with caplog.at_level(logging.INFO, "cohortwise"):
         counts = workflow.full_run(spark, source, str(tmp_path), GRID)
@@ -31,7 +32,8 @@ def test_a_stopped_run_is_started_again_and_ends_with_whole_outputs(spark, sourc
         "utilisation": UTILISATION,
     }
     expected = {name: run_sql(sql, source).num_rows for name, sql in stated.items()}
-    assert_rows(counts, (expected | {"raw_profile": 7, "model_report": 20, "waterfall": 14, "top_features": 11}).items())
+    expected |= {"raw_profile": 7, "model_report": 20, "waterfall": 14, "top_features": 11}
+    assert_rows(counts, expected.items())
     assert "Started loading" in caplog.text and "Finished modelling in" in caplog.text
 
     report = read_output(tmp_path / "model_report").fillna({"item": ""}).set_index(["metric", "item"]).value
@@ -47,7 +49,7 @@ def test_a_stopped_run_is_started_again_and_ends_with_whole_outputs(spark, sourc
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, sources, tmp_path):
     arguments = ["--input", sources["small"], "--output", str(tmp_path), "--settings", json.dumps({"n_trees": 3})]
     assert cli.main(["forest_classifier", *arguments]) == 0
-    assert set(pd.read_parquet(tmp_path / "forest_classifier.parquet").tree_id) == {1, 2, 3}
+    assert set(pd.read_parquet(current(tmp_path / "forest_classifier.parquet")).tree_id) == {1, 2, 3}
     assert (tmp_path / "forest_leaves.parquet").is_dir()
 
 
