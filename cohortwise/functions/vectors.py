@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark import SparkContext, cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import quoted
@@ -32,7 +32,7 @@ def map_rows(columns: Sequence[str], compute: Callable[[np.ndarray], np.ndarray]
     The function is broadcast with the model that it holds, whose size the caller must have bounded.
     As part of the expression, the model would be hashed again by every optimiser rule.
     """
-    payload = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(compute))
+    payload = SparkContext.getOrCreate().broadcast(cloudpickle.dumps(compute))
 
     @F.arrow_udf("array<double>")
     def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ from cohortwise.operators import describe, joins, metrics, sampling
 from cohortwise.operators.correlation import correlations
 from cohortwise.operators.encoding import Indicators
 from cohortwise.operators.reshape import join_groups
-from cohortwise.plans.cohort import SUBMISSION_TABLES, submission_cohort
+from cohortwise.plans.cohort import SUBMISSION_TABLES, Cohort, submission_cohort
 from cohortwise.runtime import materialise
 from cohortwise.schemas import (
     ACTIVITY_COLUMNS,
@@ -28,6 +28,7 @@ from cohortwise.sources.outputs import Outputs
 SCORE_PROBLEM = Problem(SUBMISSION, SCORE_FEATURES, "score", leading=["assessment_type", "overall_total_clicks"])
 SCORE_CATEGORIES = [*GROUP_COLUMNS, OUTCOME, "assessment_type"]
 SCORE_NUMERIC = [*MAIN_NUMERIC, "overall_total_clicks"]
+CORRELATED = [*SCORE_NUMERIC, *ACTIVITY_COLUMNS]
 
 # The forest that jobs grow when they do not search for one.
 DEFAULT_FOREST = ForestSettings(max_depth=6, feature_subset="third", min_split_rows=20, n_trees=30)
@@ -43,24 +44,41 @@ def score_clean_job(spark: SparkSession, source: str, output: str | None = None)
     return cohort.extended
 
 
+def _boxes(cohort: Cohort) -> DataFrame:
+    return describe.boxes_by_category(cohort.filled, cohort.kept(SCORE_CATEGORIES), "score", cohort.n_input_rows)
+
+
+def _correlations(cohort: Cohort) -> DataFrame:
+    matrix = correlations(cohort.extended, [*cohort.kept(CORRELATED), "score"])
+    return matrix.where("y = 'score' AND x != 'score' AND n > 0").selectExpr("x AS variable", "n", "r")
+
+
+def _scatter_points(cohort: Cohort) -> DataFrame:
+    return describe.scatter_points(cohort.capped, cohort.kept(MAIN_NUMERIC), "score")
+
+
+def score_eda_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save every descriptive table of the scores from one cleaning, and count the rows of each."""
+    cohort, outputs = submission_cohort(spark, source), Outputs(spark, output)
+    outputs.write_table("score_box_stats", _boxes(cohort))
+    outputs.write_table("score_correlation", _correlations(cohort))
+    outputs.write_table("score_scatter_points", _scatter_points(cohort))
+    return outputs.row_counts()
+
+
 def score_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Give the box statistics of scores within each value of each categorical column."""
-    cohort = submission_cohort(spark, source, SCORE_CATEGORIES)
-    return describe.boxes_by_category(cohort.filled, cohort.kept(SCORE_CATEGORIES), "score", cohort.n_input_rows)
+    return _boxes(submission_cohort(spark, source, SCORE_CATEGORIES))
 
 
 def score_correlation(spark: SparkSession, source: str) -> DataFrame:
     """Correlate each numeric column with the score."""
-    columns = [*SCORE_NUMERIC, *ACTIVITY_COLUMNS]
-    cohort = submission_cohort(spark, source, columns)
-    matrix = correlations(cohort.extended, [*cohort.kept(columns), "score"])
-    return matrix.where("y = 'score' AND x != 'score' AND n > 0").selectExpr("x AS variable", "n", "r")
+    return _correlations(submission_cohort(spark, source, CORRELATED))
 
 
 def score_scatter_points(spark: SparkSession, source: str) -> DataFrame:
     """Give the whole point cloud of score against each main numeric column."""
-    cohort = submission_cohort(spark, source, MAIN_NUMERIC)
-    return describe.scatter_points(cohort.capped, cohort.kept(MAIN_NUMERIC), "score")
+    return _scatter_points(submission_cohort(spark, source, MAIN_NUMERIC))
 
 
 def one_hot_encode(spark: SparkSession, source: str) -> DataFrame:

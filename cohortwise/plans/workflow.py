@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.models.tuning import OUTCOME_GRID, Grid
-from cohortwise.operators.reshape import stack
 from cohortwise.plans.cleaning import run_cleaning
 from cohortwise.plans.master import run_etl
 from cohortwise.plans.outcomes import run_modelling
@@ -44,7 +43,7 @@ def full_run(spark: SparkSession, source: str, output: str | None = None, grid:
         run_statistics(cohort, outputs)
     with _stage("modelling"):
         run_modelling(cohort, outputs, grid)
-    return stack(outputs.written[name].selectExpr(f"'{name}' AS output", "count(*) AS n_rows") for name in MAIN_OUTPUTS)
+    return outputs.row_counts(MAIN_OUTPUTS)
 
 
 @contextmanager

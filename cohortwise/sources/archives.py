@@ -69,10 +69,12 @@ def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFr
     """Turn archives into chunks of CSV records, keeping only the members of ``tables`` if given.
 
     Every CSV member gives at least one chunk, with its header. An archive that is damaged anywhere
-    gives just one row, with the ``problem`` and the ``content`` as it came.
+    gives just one row, with the ``problem`` and the ``content`` as it came. One task has to inflate
+    a whole archive, so the chunks are then spread evenly, however large it was.
     """
     unpack_batches = partial(_unpack_batches, tables=tables)
-    return archives.select("archive_id", "content").mapInArrow(unpack_batches, from_arrow_schema(CHUNK_SCHEMA))
+    chunks = archives.select("archive_id", "content").mapInArrow(unpack_batches, from_arrow_schema(CHUNK_SCHEMA))
+    return chunks.hint("rebalance", "archive_id", "member", "first_record")
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch], tables: Collection[str] | None) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,8 @@ def receive(
         fresh = fresh.join(store.read("ledger"), "identity", "left_anti")
     with store.change() as change, ExitStack() as caches:
         fresh = change.append("ledger", fresh).drop("identity")
-        delivery = Delivery(unpack(archives.join(fresh, "archive_id", "left_semi"), tables), fresh, change, caches)
+        chunks = unpack(archives.join(fresh, "archive_id", "left_semi"), tables)
+        delivery = Delivery(chunks, fresh, change, caches)
         yield delivery
         delivery.finish()
 

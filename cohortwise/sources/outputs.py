@@ -1,9 +1,12 @@
 """The folder that a job writes its results to."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.sql_text import literal
+from cohortwise.operators.reshape import stack
 from cohortwise.runtime import scratch_folder
 from cohortwise.sources.csv_files import write_csv
 from cohortwise.sources.files import Location
@@ -47,6 +50,13 @@ class Outputs:
         df.write.parquet(version.path)
         return self._publish(name, version, self.spark.read.schema(df.schema).parquet(version.path))
 
+    def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
+        """Count the rows found in the files of some or all of the results written so far."""
+        return stack(
+            self.written[name].selectExpr(f"{literal(name)} AS output", "count(*) AS n_rows")
+            for name in names or self.written
+        )
+
     def path(self, name: str) -> str:
         """Where to read a result that this or an earlier run wrote."""
         version = current_version(self.folder / name)
