@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.sql_text import array_literal
 from cohortwise.functions.vectors import from_matrix, input_array, input_columns, map_rows
 from cohortwise.models.leaves import PERMILLE, Leaves
-from cohortwise.runtime import scratch_folder
+from cohortwise.sources.files import ScratchFolder
 
 FOREST_SEED = 18
 
@@ -214,9 +214,8 @@ def read_trees(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str], settings: ForestSettings
 ) -> Forest:
     """Fetch the nodes of an MLlib forest. Python can reach them only through the saved model."""
-    folder = scratch_folder(spark, "forest")
+    folder = ScratchFolder(spark, "forest")
     model.write().save(folder.path)
-    folder.discard_on_exit()
     nodes = (
         spark.read.parquet((folder / "data").path)
         .selectExpr("treeID AS tree", "nodeData.*")
@@ -234,6 +233,7 @@ def read_trees(
         .toArrow()
         .sort_by([("tree", "ascending"), ("id", "ascending")])
     )
+    folder.discard()
     node = {name: nodes[name].to_numpy() for name in nodes.column_names}
 
     roots = np.flatnonzero(node["id"] == 0)[:, None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import literal, quoted
 from cohortwise.operators import quantiles
-from cohortwise.operators.profiling import count_copies
+from cohortwise.operators.copies import COPIES, count_copies
 from cohortwise.operators.reshape import keep_columns, melt_numbers
 from cohortwise.runtime import materialise
 
@@ -57,6 +57,7 @@ class Cleaning:
         table: DataFrame,
         required: Sequence[str],
         skewed: Sequence[str],
+        *,
         unique: bool = False,
         shared_values: bool = False,
         cap_level: float = CAP_LEVEL,
@@ -82,7 +83,8 @@ class Cleaning:
 
     @cached_property
     def filled(self) -> DataFrame:
-        rows = fill_gaps(self._complete, self.kept(self.input.columns))
+        rows = self._complete.drop(COPIES)
+        rows = fill_gaps(rows, self.kept(rows.columns))
         return rows if self._unique else materialise(rows.distinct())
 
     @cached_property
@@ -95,8 +97,9 @@ class Cleaning:
         return apply_caps(self.filled, dict.fromkeys(self._skewed_or_dropped, float("inf")) | self.caps)
 
     def count_repeats(self) -> int:
-        """The number of rows that were removed as repeats."""
-        return self._complete.count() - self.filled.count()
+        """The number of rows that were removed as repeats, including the copies of a counted input."""
+        n_complete = self._complete.agg(F.sum(COPIES) if COPIES in self.input.columns else F.count("*")).first()[0]
+        return (n_complete or 0) - self.filled.count()
 
     def cap_report(self) -> DataFrame:
         """Per skewed column: the exact cap, the largest value, and how many values the cap cuts."""
@@ -129,7 +132,7 @@ class Cleaning:
         if not self._shared_values:
             return quantiles.value_counts(melt_numbers(self.filled, self.skewed), ["variable"])
         counted = count_copies(keep_columns(self.filled, self.skewed))
-        return quantiles.value_counts(melt_numbers(counted, self.skewed, ["n_copies"]), ["variable"], "n_copies")
+        return quantiles.value_counts(melt_numbers(counted, self.skewed, [COPIES]), ["variable"], COPIES)
 
     def _exact_caps(self, counts: DataFrame) -> DataFrame:
         found = quantiles.exact_quantiles(counts, ["variable"], self._cap_level, self.n_input_rows)

@@ -1,24 +1,26 @@
 """Joining the raw tables into master tables, and accounting for what those joins lose.
 
-Clicks are always aggregated before they meet students. No join carries a broadcast hint: Spark
-broadcasts a side only while it is small, and otherwise shuffles it and splits skewed partitions.
+Clicks are always aggregated before they meet students, and master tables are counted tables (see
+``copies``), so no enrolment is a hot key. No join carries a broadcast hint: Spark broadcasts a side
+only while it is small, and otherwise shuffles it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.operators.copies import COPIES, count_copies, join_counted
 from cohortwise.schemas import ENROLMENT, PRESENTATION, SITE, SUBMISSION
 
 SUBMISSION_COLUMNS = ["id_assessment", "assessment_type", "date_submitted", "score"]
 
 
 def registered_enrolments(students: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Add registration days to students. Each matching pair gives a row, so repeats multiply."""
-    return students.join(registrations, ENROLMENT)
+    """Students with their registration days, counted. Each matching pair is a copy, so repeats multiply."""
+    return join_counted(count_copies(students), count_copies(registrations), ENROLMENT)
 
 
 def enrolment_master(students: DataFrame, registrations: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Registered enrolments with their engagement. Those without any are dropped."""
+    """Registered enrolments with their engagement, counted. Those without any are dropped."""
     return registered_enrolments(students, registrations).join(engagement, ENROLMENT)
 
 
@@ -28,9 +30,10 @@ def placed_submissions(submissions: DataFrame, assessments: DataFrame) -> DataFr
 
 
 def submission_master(submissions: DataFrame, assessments: DataFrame, master: DataFrame) -> DataFrame:
-    """Each submission beside the master row of its enrolment."""
-    joined = placed_submissions(submissions, assessments).join(master, ENROLMENT)
-    return joined.selectExpr(*master.columns, *[column for column in SUBMISSION_COLUMNS if column in joined.columns])
+    """Each submission beside the row of its enrolment in ``enrolment_master``, counted."""
+    joined = join_counted(master, placed_submissions(count_copies(submissions), assessments), ENROLMENT)
+    columns = [column for column in [*master.columns, *SUBMISSION_COLUMNS] if column in joined.columns]
+    return joined.selectExpr(*[column for column in columns if column != COPIES], COPIES)
 
 
 def submission_engagement(submissions: DataFrame, assessments: DataFrame, engagement: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortwise.functions.sql_text import array_literal, literal, quoted
+from cohortwise.operators.copies import COPIES
 from cohortwise.operators.reshape import stack
 
 
@@ -29,10 +30,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def count_nulls(df: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row per column with its nulls. If ``weight`` names a column, a row stands for that many rows."""
-    columns = [column for column in df.columns if column != weight]
-    copies = quoted(weight) if weight else "1"
+def count_nulls(df: DataFrame) -> DataFrame:
+    """One row per column with its nulls. In a counted table every copy of a row counts."""
+    columns = [column for column in df.columns if column != COPIES]
+    copies = COPIES if COPIES in df.columns else "1"
     nulls = ", ".join(f"coalesce(sum(if({quoted(column)} IS NULL, {copies}, 0)), 0)" for column in columns)
     return (
         df.selectExpr(f"array({nulls}) AS nulls", f"coalesce(sum({copies}), 0) AS n_rows")
@@ -63,19 +64,14 @@ def describe_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
-    """The distinct rows, each with the number of times it came. Null equals null."""
-    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(name))
-
-
 def count_duplicates(counted: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per result of ``count_copies``: all rows, the distinct ones and the difference."""
+    """One row per counted table: all rows, the distinct ones and the difference."""
     return stack(
         df.selectExpr(
             f"{literal(name)} AS table_name",
-            "coalesce(sum(n_copies), 0) AS n_rows",
+            f"coalesce(sum({COPIES}), 0) AS n_rows",
             "count(*) AS n_distinct",
-            "coalesce(sum(n_copies), 0) - count(*) AS n_duplicates",
+            f"coalesce(sum({COPIES}), 0) - count(*) AS n_duplicates",
         )
         for name, df in counted.items()
     )

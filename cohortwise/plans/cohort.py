@@ -1,4 +1,8 @@
-"""The master tables and their cleaned forms, which most jobs start from."""
+"""The master tables and their cleaned forms, which most jobs start from.
+
+Raw rows of the same enrolment or submission are expected to be exact copies. Counting them therefore
+leaves one row per key.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -51,7 +55,7 @@ class Cohort(Cleaning):
     def __init__(self, master: DataFrame, unique: bool = False):
         skewed = choose_columns(master, STUDY_COLUMNS, ACTIVITY_PREFIXES)
         has_submissions = "id_assessment" in master.columns
-        super().__init__(master, choose_columns(master, REQUIRED), skewed, unique, shared_values=has_submissions)
+        super().__init__(master, choose_columns(master, REQUIRED), skewed, unique=unique, shared_values=has_submissions)
 
     @cached_property
     def readable(self) -> DataFrame:
@@ -112,30 +116,28 @@ def build_master(
     sites: DataFrame,
     activities: Sequence[str] = ACTIVITY_TYPES,
 ) -> DataFrame:
-    """The master table: registered enrolments with their demographics, outcome and engagement."""
+    """The counted master table: registered enrolments with their demographics, outcome and engagement."""
     return joins.enrolment_master(students, registrations, wide_features(clicks, sites, activities))
 
 
 def enrolment_cohort(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> Cohort:
     """The cleaned enrolments. Naming the needed master ``columns`` saves building and cleaning the others."""
-    master = _unique_master(Catalog(spark, source).tables(*MASTER_TABLES), columns)
+    master = _master_for(columns, *Catalog(spark, source).tables(*MASTER_TABLES))
     return Cohort(_narrowed(master, columns), unique=True)
 
 
 def submission_cohort(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> Cohort:
     """The cleaned scored submissions. Caps and codes come from these rows, each weighing the same."""
     submissions, assessments, *tables = Catalog(spark, source).tables(*SUBMISSION_TABLES, *MASTER_TABLES)
-    distinct = _narrowed(submissions.drop("is_banked"), columns).distinct()
-    master = joins.submission_master(distinct, assessments, _unique_master(tables, columns))
+    master = joins.submission_master(_narrowed(submissions, columns), assessments, _master_for(columns, *tables))
     return Cohort(_narrowed(master, columns), unique=True)
 
 
-def _unique_master(tables: Sequence[DataFrame], columns: Sequence[str] | None) -> DataFrame:
-    """Rows of the same enrolment are copies, so they are removed while narrow, before joins multiply them."""
-    students, registrations, clicks, sites = tables
+def _master_for(
+    columns: Sequence[str] | None, students: DataFrame, registrations: DataFrame, clicks: DataFrame, sites: DataFrame
+) -> DataFrame:
     needed = [name for name in ACTIVITY_TYPES if columns is None or set(activity_columns([name])) & set(columns)]
-    students, registrations = (_narrowed(table, columns).distinct() for table in (students, registrations))
-    return build_master(students, registrations, clicks, sites, needed)
+    return build_master(_narrowed(students, columns), _narrowed(registrations, columns), clicks, sites, needed)
 
 
 def _narrowed(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:

@@ -7,7 +7,7 @@ from cohortwise.operators import engagement, joins, usage
 from cohortwise.operators.correlation import correlations
 from cohortwise.operators.profiling import describe_cells
 from cohortwise.operators.quantiles import QUARTILES, approximate_quantiles
-from cohortwise.runtime import materialise, session_settings
+from cohortwise.runtime import materialise, side_session
 from cohortwise.schemas import ACTIVITY_COLUMNS, ENROLMENT, TOTAL_COLUMNS
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -40,11 +40,12 @@ def engagement_features(spark: SparkSession, source: str) -> DataFrame:
 
 def activity_pivot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save a wide table with columns for whichever activity types were used, and describe those columns."""
-    long = materialise(activity_engagement(spark, source))
     # Types that differ only in case are different types, and each needs its own columns.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        wide = Outputs(spark, output).write_table("activity_pivot", engagement.pivot_activities(long))
-        return materialise(describe_cells(wide, wide.columns[len(ENROLMENT) :]))
+    exact = side_session(spark, {"spark.sql.caseSensitive": "true"})
+    pivoted = engagement.pivot_activities(materialise(activity_engagement(exact, source)))
+    wide = Outputs(exact, output).write_table("activity_pivot", pivoted)
+    description = materialise(describe_cells(wide, wide.columns[len(ENROLMENT) :]))
+    return spark.read.schema(description.schema).parquet(*description.inputFiles())
 
 
 def assessment_engagement(spark: SparkSession, source: str) -> DataFrame:

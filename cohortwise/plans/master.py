@@ -3,28 +3,28 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortwise.operators import joins, profiling
+from cohortwise.operators.copies import count_copies, expand_copies
 from cohortwise.plans.cohort import MASTER_TABLES, SUBMISSION_TABLES, build_master
 from cohortwise.runtime import materialise, run_together
-from cohortwise.schemas import ACTIVITY_TYPES, RAW_TABLES, TABLES
+from cohortwise.schemas import RAW_TABLES, TABLES
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
 
 def etl_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Profile the raw tables, then build and save the master table of enrolments with their engagement."""
-    return run_etl(Catalog(spark, source), Outputs(spark, output))
+    return expand_copies(run_etl(Catalog(spark, source), Outputs(spark, output)))
 
 
 def run_etl(catalog: Catalog, outputs: Outputs) -> DataFrame:
-    """Write ``raw_profile`` and ``master``. All tables are checked before anything is written."""
+    """Check all tables, write ``raw_profile`` and ``master``, and return the counted master table."""
     raw = _raw_tables(catalog)
 
     def save_master() -> DataFrame:
         master = materialise(build_master(*[raw[name].selectExpr(*TABLES[name]) for name in MASTER_TABLES]))
-        outputs.write_csv("master", master)
+        outputs.write_csv("master", expand_copies(master))
         return master
 
     def save_profile() -> None:
@@ -37,14 +37,15 @@ def run_etl(catalog: Catalog, outputs: Outputs) -> DataFrame:
 def score_etl_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build and save the master table of submissions, each with its type, student and engagement."""
     submissions, assessments, *tables = Catalog(spark, source).tables(*SUBMISSION_TABLES, *MASTER_TABLES)
-    master = joins.submission_master(submissions, assessments, materialise(build_master(*tables)))
+    master = expand_copies(joins.submission_master(submissions, assessments, build_master(*tables)))
     Outputs(spark, output).write_csv("score_master", master)
     return master
 
 
 def enrolment_join(spark: SparkSession, source: str) -> DataFrame:
     """List the registered enrolments with their demographics, outcome and registration days."""
-    return joins.registered_enrolments(*Catalog(spark, source).tables("student_info", "student_registration"))
+    students, registrations = Catalog(spark, source).tables("student_info", "student_registration")
+    return expand_copies(joins.registered_enrolments(students, registrations))
 
 
 def raw_table_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -64,21 +65,21 @@ def csv_table_sink(
 def duplicate_count(spark: SparkSession, source: str) -> DataFrame:
     """Count the exactly repeated rows of each raw table and of the master table."""
     raw = dict(zip(RAW_TABLES, Catalog(spark, source).tables(*RAW_TABLES)))
-    counted = {name: profiling.count_copies(table) for name, table in raw.items()}
+    counted = {name: count_copies(table) for name, table in raw.items()}
     # Per-activity columns follow from the enrolment, so they cannot tell two master rows apart.
-    master = _counted_master(*[raw[name] for name in MASTER_TABLES], activities=[])
+    master = build_master(*[raw[name] for name in MASTER_TABLES], activities=[])
     return profiling.count_duplicates({**counted, "master": master})
 
 
 def null_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the nulls in each column of the master table, and flag the columns that hold nothing else."""
-    master = _counted_master(*Catalog(spark, source).tables(*MASTER_TABLES), activities=ACTIVITY_TYPES)
-    return profiling.count_nulls(master, weight="n_copies")
+    master = build_master(*Catalog(spark, source).tables(*MASTER_TABLES))
+    return profiling.count_nulls(master)
 
 
 def drop_duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the click log to its distinct rows, each with the number of times it came."""
-    return profiling.count_copies(Catalog(spark, source).table("student_vle"))
+    return count_copies(Catalog(spark, source).table("student_vle"))
 
 
 def join_loss_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -89,13 +90,3 @@ def join_loss_audit(spark: SparkSession, source: str) -> DataFrame:
 def _raw_tables(catalog: Catalog) -> dict[str, DataFrame]:
     reads = [partial(catalog.as_stored, name) for name in RAW_TABLES]
     return dict(zip(RAW_TABLES, run_together(catalog.spark, reads)))
-
-
-def _counted_master(
-    students: DataFrame, registrations: DataFrame, clicks: DataFrame, sites: DataFrame, activities: list[str]
-) -> DataFrame:
-    """The distinct master rows with ``n_copies``. Repeats are multiplied as counts rather than as rows."""
-    students = profiling.count_copies(students, "n_students")
-    registrations = profiling.count_copies(registrations, "n_registrations")
-    master = build_master(students, registrations, clicks, sites, activities)
-    return master.withColumn("n_copies", F.expr("n_students * n_registrations")).drop("n_students", "n_registrations")

@@ -1,8 +1,7 @@
-"""What jobs need from the cluster: shared scratch space, task sizing and concurrent actions."""
+"""What jobs need from the cluster: intermediate tables, task sizing and concurrent actions."""
 
 import math
-import tempfile
-import uuid
+import threading
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,27 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.sources.files import Location
+from cohortwise.sources.files import ScratchFolder
 
 # The number of narrow rows that one task sorts or scores comfortably.
 ROWS_PER_TASK = 500_000
 
 _materialised: weakref.WeakSet[DataFrame] = weakref.WeakSet()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave that setting out. It then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwise-"))
-        root = context.getCheckpointDir()
-    return Location(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+_changing_settings = threading.RLock()
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -47,21 +32,26 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     if df in _materialised:
         return df
-    folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder.path)
+    folder, scan = _write_step(df)
     folder.discard_on_exit()
-    scan = df.sparkSession.read.schema(df.schema).parquet(folder.path)
     _materialised.add(scan)
     return scan
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Streams use this, as they would pile up written tables."""
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, but the table lasts only for the block, so that a stream does not pile them up."""
+    folder, scan = _write_step(df)
     try:
-        yield df.persist()
+        yield scan
     finally:
-        df.unpersist()
+        folder.discard()
+
+
+def _write_step(df: DataFrame) -> tuple[ScratchFolder, DataFrame]:
+    folder = ScratchFolder(df.sparkSession, "step")
+    df.write.parquet(folder.path)
+    return folder, df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
@@ -85,20 +75,31 @@ def heap_bytes(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session on the same executors that differs from ``spark`` in some SQL settings."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for a short block, then put the earlier ones back. All threads see them meanwhile."""
+    with _changing_settings:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators import records
-from cohortwise.runtime import cached, run_together
+from cohortwise.runtime import run_together, staged
 from cohortwise.schemas import FILE_STEMS, TABLES
 from cohortwise.sources.archives import unpack
 from cohortwise.sources.store import Change, Store
@@ -37,11 +37,11 @@ def delivered(table_name: str) -> str:
 class Delivery:
     """The unpacked archives that are new to a store, and the change that takes them in."""
 
-    def __init__(self, chunks: DataFrame, archives: DataFrame, change: Change, caches: ExitStack):
-        self.chunks = caches.enter_context(cached(chunks))
+    def __init__(self, chunks: DataFrame, archives: DataFrame, change: Change, scratch: ExitStack):
+        self.chunks = scratch.enter_context(staged(chunks))
         self.archives = archives
         self.change = change
-        self._caches = caches
+        self._scratch = scratch
         self._writes: list[Callable[[], object]] = []
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -54,7 +54,7 @@ class Delivery:
     def typed(self, table: str, required: Sequence[str]) -> DataFrame:
         """The delivered records of a raw table that fit its types. The others go to ``rejected_records``."""
         text = records.good_records(self.chunks.where(F.col("table_name") == FILE_STEMS[table]), list(TABLES[table]))
-        checked = self._caches.enter_context(cached(records.validate(text, TABLES[table], required)))
+        checked = self._scratch.enter_context(staged(records.validate(text, TABLES[table], required)))
         rejected = checked.where("reason IS NOT NULL").select(*records.ORIGIN, "as_delivered.*", "reason")
         self.append("rejected_records", rejected)
         return checked.where("reason IS NULL").drop("reason", "as_delivered")
@@ -90,10 +90,10 @@ def receive(
     )
     if "ledger" in store:
         fresh = fresh.join(store.read("ledger"), "identity", "left_anti")
-    with store.change() as change, ExitStack() as caches:
+    with store.change() as change, ExitStack() as scratch:
         fresh = change.append("ledger", fresh).drop("identity")
         chunks = unpack(archives.join(fresh, "archive_id", "left_semi"), tables)
-        delivery = Delivery(chunks, fresh, change, caches)
+        delivery = Delivery(chunks, fresh, change, scratch)
         yield delivery
         delivery.finish()
 

@@ -1,5 +1,6 @@
 """Paths on the cluster's file system. All use of the Hadoop file API is confined to this module."""
 
+import tempfile
 import uuid
 from functools import cached_property
 
@@ -53,6 +54,27 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave that setting out. It then gets a temporary folder. Scratch folders
+    are the only locations that can be removed, and only through the object that named them.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        context = spark.sparkContext
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not root:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwise-"))
+            root = context.getCheckpointDir()
+        super().__init__(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._system.delete(self._handle, True)
+
     def discard_on_exit(self) -> None:
-        """Remove a scratch folder that this run has just written, once the application ends."""
+        """Have the folder, which must exist by now, removed when the application ends."""
         self._system.deleteOnExit(self._handle)

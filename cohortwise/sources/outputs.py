@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.sql_text import literal
 from cohortwise.operators.reshape import stack
-from cohortwise.runtime import scratch_folder
 from cohortwise.sources.csv_files import write_csv
-from cohortwise.sources.files import Location
+from cohortwise.sources.files import Location, ScratchFolder
 from cohortwise.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, output: str | None):
         self.spark = spark
-        self.folder = scratch_folder(spark, "output") if output is None else Location(spark, output)
+        self.folder = ScratchFolder(spark, "output") if output is None else Location(spark, output)
         self.written: dict[str, DataFrame] = {}
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ enrolment's state is its sums and the days it has seen, which the length of its
 There is no watermark, because a record must count however late it is.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,10 @@ from cohortwise.functions.derived import overall_total_clicks
 from cohortwise.functions.vectors import input_columns
 from cohortwise.models.leaves import StoredForest
 from cohortwise.operators import engagement, joins
+from cohortwise.operators.copies import COPIES
 from cohortwise.plans.cleaning import feature_matrix
 from cohortwise.plans.risk import load_forest
-from cohortwise.runtime import cached, materialise, session_settings
+from cohortwise.runtime import materialise, session_settings, staged
 from cohortwise.schemas import ACTIVITY_TYPES, ENROLMENT, LABEL, TOTAL_COLUMNS, activity_columns
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -27,8 +27,6 @@ from cohortwise.sources.store import Store
 from cohortwise.streaming import feeds
 from cohortwise.streaming.feeds import CATCH_UP, Trigger
 
-log = logging.getLogger(__name__)
-
 CLICK_FEATURES = [*TOTAL_COLUMNS, "overall_total_clicks"]
 
 # Beyond 128 groups in a task, Spark would sort the records rather than keep sets in a hash table.
@@ -42,7 +40,7 @@ def keep_totals_current(
     clicks: DataFrame, sites: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Maintain ``engagement_totals``: each enrolment's records, active days and mean clicks."""
-    return _start(_running_totals(clicks, sites), store, "engagement_totals", lambda changed: changed, trigger)
+    return _start(_running_totals(clicks, sites), store, "engagement_totals", None, trigger)
 
 
 def keep_master_current(
@@ -118,13 +116,15 @@ def _running_features(clicks: DataFrame, sites: DataFrame, activities: Sequence[
 
 
 def _start(
-    running: DataFrame, store: Store, table: str, finish: Callable[[DataFrame], DataFrame], trigger: Trigger
+    running: DataFrame, store: Store, table: str, finish: Callable[[DataFrame], DataFrame] | None, trigger: Trigger
 ) -> StreamingQuery:
     def write(changed: DataFrame, _number: int) -> None:
-        # Counting updates all state even if a join needs none of it, and tells the join how small the batch is.
-        with cached(changed):
-            log.info("%d enrolments changed in %s", changed.count(), table)
-            _upsert(store, table, finish(changed))
+        if finish is None:
+            _upsert(store, table, changed)
+            return
+        # Staging updates all state even if a join needs none of it, and tells the join how small the batch is.
+        with staged(changed) as rows:
+            _upsert(store, table, finish(rows))
 
     with session_settings(running.sparkSession, HASH_SMALL_SETS):
         return feeds.start(running, store, write, trigger)
@@ -148,7 +148,7 @@ def stream_master_refresh(spark: SparkSession, source: str, output: str | None =
     """Bring the wide master table up to date with the click log, instead of rebuilding it."""
     catalog, store = Catalog(spark, source), Outputs(spark, output).store("live_master")
     students, registrations, sites = catalog.tables("student_info", "student_registration", "vle")
-    enrolments = materialise(joins.registered_enrolments(students.distinct(), registrations.distinct()))
+    enrolments = materialise(joins.registered_enrolments(students, registrations).drop(COPIES))
     keep_master_current(feeds.read_feed(catalog, "student_vle", store), sites, enrolments, store).awaitTermination()
     return store.read("master")
 

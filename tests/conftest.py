@@ -47,14 +47,19 @@ def sources(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="module")
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of a ``result`` come last, so that no test changes a setting while their jobs run."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
+@pytest.fixture(scope="session")
 def started_jobs(request, spark, sources) -> Iterator[dict]:
-    """Start the jobs of a module's selected tests side by side, as a small job keeps only one core busy."""
+    """Start the jobs of all selected tests side by side, as a small job keeps only one core busy."""
 
     def run(job, source):
         return job(spark, sources[source]).toArrow()
 
-    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
     wanted = dict.fromkeys((test.callspec.params["job"], test.callspec.params["source"]) for test in tests)
     with ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(run, *case) for case in wanted}

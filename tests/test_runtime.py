@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from cohortwise import runtime
+from cohortwise.sources.files import ScratchFolder
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
@@ -14,10 +15,17 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert runtime.materialise(table) is table
 
 
+def test_a_staged_table_lasts_only_for_its_block(spark):
+    with runtime.staged(spark.range(3)) as table:
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert table.count() == 3
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+        ScratchFolder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
 def test_actions_return_in_order_and_their_errors_surface(spark):
@@ -26,6 +34,12 @@ def test_actions_return_in_order_and_their_errors_surface(spark):
         runtime.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
 
 
+def test_a_side_session_inherits_settings_and_changes_none(spark):
+    side = runtime.side_session(spark, {"spark.sql.caseSensitive": "true"})
+    assert side.conf.get("spark.sql.files.openCostInBytes") == spark.conf.get("spark.sql.files.openCostInBytes")
+    assert (side.conf.get("spark.sql.caseSensitive"), spark.conf.get("spark.sql.caseSensitive")) == ("true", "false")
+
+
 def test_settings_are_put_back(spark):
     with runtime.session_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.pivotMaxValues": 5}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
