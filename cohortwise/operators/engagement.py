@@ -33,6 +33,11 @@ def student_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     return tag_clicks(clicks, sites).where("id_student IS NOT NULL")
 
 
+def active_enrolments(clicks: DataFrame, sites: DataFrame) -> DataFrame:
+    """Just the keys of ``wide_features``, which are cheaper to find on their own."""
+    return student_clicks(clicks, sites).where("activity_type IS NOT NULL").select(ENROLMENT).distinct()
+
+
 def slotted_clicks(clicks: DataFrame, sites: DataFrame, activities: Sequence[str]) -> DataFrame:
     """``student_clicks`` with the type as a cheap integer ``slot``.
 

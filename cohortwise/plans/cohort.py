@@ -15,10 +15,11 @@ from cohortwise.functions.vectors import input_columns
 from cohortwise.operators import joins
 from cohortwise.operators.cleaning import Cleaning
 from cohortwise.operators.encoding import Codebook
-from cohortwise.operators.engagement import wide_features
+from cohortwise.operators.engagement import active_enrolments, wide_features
 from cohortwise.operators.reshape import choose_columns, keep_columns
 from cohortwise.runtime import run_together, task_count
 from cohortwise.schemas import (
+    ACTIVITY_COLUMNS,
     ACTIVITY_PREFIXES,
     ACTIVITY_TYPES,
     CODED_COLUMNS,
@@ -29,6 +30,7 @@ from cohortwise.schemas import (
     OUTCOME,
     OUTCOME_FEATURES,
     STUDY_COLUMNS,
+    TOTAL_COLUMNS,
     activity_columns,
 )
 from cohortwise.sources.catalog import Catalog
@@ -114,10 +116,19 @@ def build_master(
     registrations: DataFrame,
     clicks: DataFrame,
     sites: DataFrame,
-    activities: Sequence[str] = ACTIVITY_TYPES,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The counted master table: registered enrolments with their demographics, outcome and engagement."""
-    return joins.enrolment_master(students, registrations, wide_features(clicks, sites, activities))
+    """The counted master table: registered enrolments with their demographics, outcome and engagement.
+
+    Given the ``columns`` that will be read, it works out no more engagement than those need.
+    """
+    needed = set([*ACTIVITY_COLUMNS, *TOTAL_COLUMNS] if columns is None else columns)
+    activities = [name for name in ACTIVITY_TYPES if needed.intersection(activity_columns([name]))]
+    if activities or needed.intersection(TOTAL_COLUMNS):
+        engagement = wide_features(clicks, sites, activities)
+    else:
+        engagement = active_enrolments(clicks, sites)
+    return joins.enrolment_master(students, registrations, engagement)
 
 
 def enrolment_cohort(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> Cohort:
@@ -136,8 +147,7 @@ def submission_cohort(spark: SparkSession, source: str, columns: Sequence[str] |
 def _master_for(
     columns: Sequence[str] | None, students: DataFrame, registrations: DataFrame, clicks: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    needed = [name for name in ACTIVITY_TYPES if columns is None or set(activity_columns([name])) & set(columns)]
-    return build_master(_narrowed(students, columns), _narrowed(registrations, columns), clicks, sites, needed)
+    return build_master(_narrowed(students, columns), _narrowed(registrations, columns), clicks, sites, columns)
 
 
 def _narrowed(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:

@@ -66,8 +66,8 @@ def duplicate_count(spark: SparkSession, source: str) -> DataFrame:
     """Count the exactly repeated rows of each raw table and of the master table."""
     raw = dict(zip(RAW_TABLES, Catalog(spark, source).tables(*RAW_TABLES)))
     counted = {name: count_copies(table) for name, table in raw.items()}
-    # Per-activity columns follow from the enrolment, so they cannot tell two master rows apart.
-    master = build_master(*[raw[name] for name in MASTER_TABLES], activities=[])
+    # Engagement follows from the enrolment, so it cannot tell two master rows apart.
+    master = build_master(*[raw[name] for name in MASTER_TABLES], columns=[])
     return profiling.count_duplicates({**counted, "master": master})
 
 

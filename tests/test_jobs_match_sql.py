@@ -17,7 +17,7 @@ from cohortwise.plans import (
     statistics_sql,
 )
 from cohortwise.streaming import clicks, clicks_sql, daily, daily_sql
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, runs
 
 SQL = {
     master.etl_job: master_sql.ENROLMENT_MASTER,
@@ -88,3 +88,9 @@ def test_job_matches_sql(job, source, result, sources):
     assert result.column_names == expected.column_names
     assert [field.type.id for field in result.schema] == [field.type.id for field in expected.schema]
     assert_rows(result, expected)
+
+
+@runs(scores.score_eda_job, "awkward", "empty")
+def test_the_saved_score_tables_are_whole(job, source, result, sources):
+    saved = [scores.score_box_stats, scores.score_correlation, scores.score_scatter_points]
+    assert_rows(result, [(table.__name__, run_sql(SQL[table], sources[source]).num_rows) for table in saved])
