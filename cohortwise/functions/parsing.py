@@ -1,4 +1,4 @@
-"""Reading delivered text. Text that does not fit becomes null and never fails a job."""
+"""Reading numbers and missing values from text, the same way with and without Spark's ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The spellings of a missing value in delivered CSV files.
 NULL_WORDS = ["", "NA", "N/A", "NaN", "NULL", "null"]
 
+# Further spellings, in any case, that can only mean a missing value where a number belongs.
+NO_NUMBER_WORDS = ["", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "null", "none", "?"]
+
 # Stricter than Spark's casts, which also take tabs, "Infinity", "1d" and hexadecimal floats.
 INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -27,12 +30,26 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_as(text: Column, sql_type: str) -> Column:
-    """Read text as one of the column types of the raw tables."""
+    """Read text as one of the column types of the raw tables. Text that does not fit becomes null."""
     if sql_type == "string":
         return text
     return parse_decimal(text) if sql_type == "double" else parse_integer(text, sql_type)
 
 
+def parse_or_stop(text: Column, sql_type: str, description: str) -> Column:
+    """Read a number of a full export, where nothing may be lost silently: text that is no number fails the job.
+
+    Whole numbers may end in ``.0``, as tools write them so in columns with gaps.
+    """
+    complaint = F.concat(F.lit(f"{description} must be {sql_type} but holds: "), text)
+    number = F.coalesce(
+        text.try_cast(sql_type),
+        F.regexp_replace(text, r"\.0+\z", "").try_cast(sql_type),
+        F.when(~F.lower(F.trim(text)).isin(NO_NUMBER_WORDS), F.raise_error(complaint)),
+    )
+    return F.nanvl(number, F.lit(None)) if sql_type == "double" else number
+
+
 def strip_white_space(text: Column) -> Column:
     """Remove all Unicode white space from both ends. Spark's ``trim`` would leave tabs."""
     return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

@@ -17,8 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql_text import array_literal
-from cohortwise.functions.vectors import from_matrix, input_array, input_columns, map_rows
+from cohortwise.functions.vectors import input_array, input_columns, map_rows
 from cohortwise.models.leaves import PERMILLE, Leaves
 from cohortwise.sources.files import ScratchFolder
 
@@ -144,19 +143,20 @@ class Forest:
     def leaf_table(self, spark: SparkSession) -> DataFrame:
         """A classifier as the table that ``StoredForest`` reads, with each leaf's training rows as well."""
         (tree, slot), leaves = self._leaf_slots(), self.leaves()
-        boxes = {
+        leaf, feature = np.nonzero(leaves.tested())
+        limits = [leaves.above[leaf, feature], leaves.at_most[leaf, feature]]
+        bounds = pa.StructArray.from_arrays(
+            [pa.array(self.features).take(feature), *[pa.array(limit, mask=np.isinf(limit)) for limit in limits]],
+            ["feature", "above", "at_most"],
+        )
+        columns = {
             "leaf_id": np.arange(len(tree)) + 1,
             "tree_id": tree + 1,
-            "above": from_matrix(leaves.above),
-            "at_most": from_matrix(leaves.at_most),
+            "bounds": pa.ListArray.from_arrays(np.searchsorted(leaf, np.arange(len(tree) + 1)), bounds),
             "risk_permille": np.rint(self.value[tree, slot] * PERMILLE).astype(np.int32),
             "n_rows": self.n_rows[tree, slot],
         }
-        limits = "nullif(above[i], double('-inf')) AS above, nullif(at_most[i], double('inf')) AS at_most"
-        bounds = f"transform({array_literal(self.features)}, (name, i) -> struct(name AS feature, {limits}))"
-        tested = f"filter({bounds}, bound -> coalesce(bound.above, bound.at_most) IS NOT NULL) AS bounds"
-        table = spark.createDataFrame(pa.table(boxes))
-        return table.selectExpr("leaf_id", "tree_id", tested, "risk_permille", "n_rows")
+        return spark.createDataFrame(pa.table(columns))
 
     def _leaf_slots(self) -> tuple[np.ndarray, np.ndarray]:
         splits = np.isfinite(self.threshold)

@@ -42,6 +42,10 @@ class Leaves(NamedTuple):
     def n_patterns(self) -> int:
         return 2 ** len(self.features)
 
+    def tested(self) -> np.ndarray:
+        """For each leaf and feature, whether the leaf has a limit on it."""
+        return (self.above > -np.inf) | (self.at_most < np.inf)
+
     def patterns(self, columns: np.ndarray) -> np.ndarray:
         """For each leaf and row, one bit per feature: whether the row's value lies within the leaf's limits.
 
@@ -56,8 +60,7 @@ class Leaves(NamedTuple):
 
     def shards(self) -> Iterator[list["Leaves"]]:
         """Cut the leaves into shards, each a list of blocks whose leaves all test the same features."""
-        limited = (self.above > -np.inf) | (self.at_most < np.inf)
-        kinds, kind_of_leaf, sizes = np.unique(limited, axis=0, return_inverse=True, return_counts=True)
+        kinds, kind_of_leaf, sizes = np.unique(self.tested(), axis=0, return_inverse=True, return_counts=True)
         members = np.split(np.argsort(kind_of_leaf, kind="stable"), np.cumsum(sizes))
         shard, n_cells = [], 0
         for tested, leaves in zip(kinds, members):

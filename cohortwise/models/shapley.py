@@ -90,10 +90,18 @@ def strongest_features(values: DataFrame, top: int = TOP_FEATURES, max_rows: int
         F.expr(f"if({varies}, try_divide(covar_pop(x, value), stddev_pop(x) * stddev_pop(value)), NULL) AS r"),
     )
     spread = exact_quantiles(value_counts(values, ["feature"]), ["feature"], {"median_shap": 0.5}, max_rows)
-    order = [F.round("mean_abs_shap", DECIMALS).desc(), "feature"]
-    strongest = strength.join(spread, "feature").orderBy(order).limit(top)
-    return strongest.withColumn("rank", F.row_number().over(Window.orderBy(order))).selectExpr(
-        "feature", "rank", "mean_abs_shap", "min_value AS min_shap", "median_shap", "max_value AS max_shap", "r"
+    strongest = (
+        strength.join(spread, "feature")
+        .selectExpr(f"-round(mean_abs_shap, {DECIMALS}) AS weakness", "*")
+        .orderBy("weakness", "feature")
+        .limit(top)
+    )
+    return (
+        strongest.selectExpr("sort_array(collect_list(struct(*))) AS ranking")
+        .selectExpr("posexplode(ranking) AS (place, entry)")
+        .selectExpr("place + 1 AS rank", "entry.*")
+        .withColumnsRenamed({"min_value": "min_shap", "max_value": "max_shap"})
+        .select("feature", "rank", "mean_abs_shap", "min_shap", "median_shap", "max_shap", "r")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.sql_text import literal, quoted
 from cohortwise.operators import quantiles
 from cohortwise.operators.copies import COPIES, count_copies
-from cohortwise.operators.reshape import keep_columns, melt_numbers
+from cohortwise.operators.reshape import join_groups, keep_columns, melt_numbers
 from cohortwise.runtime import materialise
 
 # Long-tailed columns are capped at their 98th percentile.
@@ -105,7 +105,7 @@ class Cleaning:
         """Per skewed column: the exact cap, the largest value, and how many values the cap cuts."""
         counts = materialise(self._distribution())
         return (
-            counts.join(self._exact_caps(counts), "variable")
+            join_groups(counts, self._exact_caps(counts), ["variable"])
             .groupBy("variable", "cap")
             .agg(F.expr("max(value) AS max_value"), F.expr("sum(if(value > cap, n, 0)) AS n_capped"))
         )
@@ -114,8 +114,9 @@ class Cleaning:
         """Per skewed column: a cap from a sketch, which shuffles no values, and exactly how many it cuts."""
         values = melt_numbers(self.filled, self.skewed)
         estimates = quantiles.approximate_quantiles(values, ["variable"], self._cap_level, CAP_RANK_ERROR)
+        caps = dict(estimates.select("variable", "cap").collect())
         return (
-            values.selectExpr("*", f"{_cap_of_variable(dict(estimates.select('variable', 'cap').collect()))} AS cap")
+            values.selectExpr("*", f"{_cap_of_variable(caps)} AS cap")
             .groupBy("variable")
             .agg(F.expr("count(*) AS n"), F.expr("max(cap) AS cap"), F.expr("count_if(value > cap) AS n_capped"))
         )

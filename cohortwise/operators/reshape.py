@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import array_literal, quoted
+from cohortwise.runtime import materialise
 
 
 def choose_columns(df: DataFrame, names: Iterable[str] = (), prefixes: Iterable[str] = ()) -> list[str]:
@@ -50,10 +51,14 @@ def with_every_name(summary: DataFrame, column: str, names: Sequence[str], zero:
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each group's summary to its rows. As in ``groupBy``, null is a group of its own."""
+    """Add each group's summary to its rows. As in ``groupBy``, null is a group of its own.
+
+    The summary is written down first. If groups are few, and so large, Spark then sees that it is small
+    and leaves the rows where they are. Otherwise it shuffles them and splits any hot group.
+    """
     aliases = {column: f"_group_{index}" for index, column in enumerate(by)}
     same_group = " AND ".join(f"{quoted(column)} <=> {alias}" for column, alias in aliases.items())
-    return rows.join(summary.withColumnsRenamed(aliases), F.expr(same_group)).drop(*aliases.values())
+    return rows.join(materialise(summary).withColumnsRenamed(aliases), F.expr(same_group)).drop(*aliases.values())
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -94,7 +94,7 @@ def regression_metrics(spark: SparkSession, source: str) -> DataFrame:
     scored = submissions.where("abs(score) < double('inf')").select(*SUBMISSION, "score").distinct()
     placed = joins.placed_submissions(scored, assessments)
     scores = materialise(placed.select("code_module", "assessment_type", "score"))
-    baseline = materialise(scores.groupBy("assessment_type").agg(F.avg("score").alias("prediction")))
+    baseline = scores.groupBy("assessment_type").agg(F.avg("score").alias("prediction"))
     predicted = join_groups(scores, baseline, ["assessment_type"])
     summary = metrics.regression_summary(predicted, "score", "prediction", ["code_module"])
     return summary.select("code_module", "n", "mse", "r2")

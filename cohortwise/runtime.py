@@ -27,7 +27,7 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return a scan of it.
 
     Unlike a cache, the table outlives lost executors and lets later steps read single columns.
-    Spark also learns its true size, and so broadcasts it in a join only if it really is small.
+    Spark also learns its size on disk, and so broadcasts it in a join only if that is small.
     The table goes away when the application ends.
     """
     if df in _materialised:

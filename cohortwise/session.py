@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM only interprets longer methods, so very wide stages run faster in separate pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even if the aggregation that follows then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of enrolments and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

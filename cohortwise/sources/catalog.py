@@ -3,10 +3,10 @@
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.parsing import parse_as
+from cohortwise.functions.parsing import parse_or_stop
 from cohortwise.operators.records import bad_records, good_records, unreadable_archives
 from cohortwise.runtime import materialise, run_together
 from cohortwise.schemas import FILE_STEMS, TABLES
@@ -81,8 +81,12 @@ class Catalog:
 
     def _parse(self, name: str, text: DataFrame) -> DataFrame:
         self._require_columns(name, text.columns)
-        numeric = {column: sql_type for column, sql_type in TABLES[name].items() if sql_type != "string"}
-        return text.withColumns({column: _parse_or_stop(name, column, kind) for column, kind in numeric.items()})
+        numbers = {
+            column: parse_or_stop(F.col(column), sql_type, f"{name}.{column}")
+            for column, sql_type in TABLES[name].items()
+            if sql_type != "string"
+        }
+        return text.withColumns(numbers)
 
     def _read_zipped(self, name: str) -> DataFrame:
         columns = list(TABLES[name])
@@ -117,9 +121,3 @@ class Catalog:
 
 def _stems(name: str) -> list[str]:
     return list(dict.fromkeys([name, FILE_STEMS.get(name, name)]))
-
-
-def _parse_or_stop(table: str, column: str, sql_type: str) -> Column:
-    text = F.col(column)
-    complaint = F.concat(F.lit(f"{table}.{column} must be {sql_type} but holds: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse_as(text, sql_type), F.raise_error(complaint)))

@@ -31,7 +31,7 @@ CLICK_FEATURES = [*TOTAL_COLUMNS, "overall_total_clicks"]
 
 # Beyond 128 groups in a task, Spark would sort the records rather than keep sets in a hash table.
 # These sets are small, so far more of them fit.
-HASH_SMALL_SETS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 20_000}
+HASH_SMALL_SETS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 10_000}
 
 _TOTALS = ["bigint(size(collect_set(date))) AS total_n_days", "avg(sum_click) AS avg_total_sum_clicks"]
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.functions.parsing import parse_decimal, parse_integer
+from cohortwise.functions.parsing import parse_decimal, parse_integer, parse_or_stop
 from cohortwise.functions.sql_text import literal
 from cohortwise.plans import master
 from cohortwise.plans.master_sql import ENROLMENT_MASTER
@@ -124,6 +124,12 @@ def test_numbers_are_read_strictly(spark):
     assert_rows(texts.select("text", parse_integer(F.col("text"), "int"), parse_decimal(F.col("text"))), cases)
 
 
+def test_exports_may_spell_numbers_and_gaps_as_other_tools_do(spark):
+    cases = [("3.0", 3, 3.0), (" -7 ", -7, -7.0), *[(gap, None, None) for gap in ("nan", "None", "?", " ", None)]]
+    texts = spark.createDataFrame([case[:1] for case in cases], "text string")
+    assert_rows(texts.select("text", *[parse_or_stop(texts.text, kind, "text") for kind in ("int", "double")]), cases)
+
+
 def test_literals_read_back_exactly(spark):
     values = [*PIECES, "${env:HOME}", "", 0.1 + 0.2, -1e-300, 5e-324, float("inf"), float("-inf")]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
