@@ -57,6 +57,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="cohortwise", description="Learning analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

@@ -23,6 +23,7 @@ def number_array(columns: Sequence[str]) -> Column:
 
 
 def input_array(features: Sequence[str]) -> Column:
+    """Pack the input columns of some features into one ``array<double>``."""
     return number_array(input_columns(features))
 
 

@@ -51,6 +51,7 @@ class ForestSettings:
 
     @property
     def n_slots(self) -> int:
+        """The width of the arrays that hold one tree in a ``Forest``."""
         return 2 ** (self.max_depth + 1)
 
     def features_per_split(self, n_features: int) -> int:

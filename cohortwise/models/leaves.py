@@ -115,9 +115,11 @@ class StoredForest:
             yield from self._to_leaves(fetched, scale).shards()
 
     def probability_shards(self) -> Iterator[list[Leaves]]:
+        """The leaves, with values that add up to the probability."""
         return self.shards(1 / max(self.full_marks, 1))
 
     def probability(self, risk_points: str) -> Column:
+        """A column of risk points as a probability. It is null for a forest without trees."""
         return F.expr(f"try_divide({risk_points}, {self.full_marks})")
 
     def score(self, df: DataFrame) -> DataFrame:

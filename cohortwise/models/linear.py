@@ -74,9 +74,9 @@ def fit_least_squares(df: DataFrame, categories: Sequence[str], numeric: Sequenc
     intercept = mean[-1] - weights @ mean[:-1]
 
     def predict(rows: DataFrame) -> DataFrame:
-        terms = [f"{literal(weight)} * {quoted(name)}" for weight, name in zip(weights, predictors)]
-        estimate = f"{balanced_sum([literal(intercept), *terms])} AS prediction"
-        return indicators.with_columns(rows).selectExpr(*map(quoted, rows.columns), estimate)
+        terms = [f"{literal(weight)} * {quoted(name)}" for weight, name in zip(weights[indicators.count :], numeric)]
+        estimate = F.expr(balanced_sum([literal(intercept), "prediction", *terms]))
+        return indicators.with_weighted_sum(rows, weights, "prediction").withColumn("prediction", estimate)
 
     return LinearModel(indicators, numeric, intercept, weights, predict)
 

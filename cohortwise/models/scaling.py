@@ -10,6 +10,7 @@ from cohortwise.operators.reshape import melt_numbers
 
 
 def standard_score(column: str, mean: float, deviation: float) -> str:
+    """SQL for a column's distance from its mean, in standard deviations."""
     return f"(({quoted(column)} - {literal(mean)}) / {literal(deviation)})"
 
 

@@ -75,6 +75,7 @@ class Cleaning:
         self._cap_level = {"cap": cap_level}
 
     def kept(self, columns: Iterable[str]) -> list[str]:
+        """Those of the columns that were not dropped."""
         return [column for column in columns if column not in self.dropped]
 
     def without_dropped(self, df: DataFrame) -> DataFrame:
@@ -83,6 +84,7 @@ class Cleaning:
 
     @cached_property
     def filled(self) -> DataFrame:
+        """The complete, distinct rows with their gaps filled."""
         rows = self._complete.drop(COPIES)
         rows = fill_gaps(rows, self.kept(rows.columns))
         return rows if self._unique else materialise(rows.distinct())
@@ -94,6 +96,7 @@ class Cleaning:
 
     @cached_property
     def capped(self) -> DataFrame:
+        """``filled`` with the skewed columns capped, as doubles."""
         return apply_caps(self.filled, dict.fromkeys(self._skewed_or_dropped, float("inf")) | self.caps)
 
     def count_repeats(self) -> int:

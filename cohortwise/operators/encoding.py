@@ -103,6 +103,15 @@ class Indicators:
         ]
         return self._codebook.encode(df, self._codes).selectExpr(*map(quoted, df.columns), *flags)
 
+    def with_weighted_sum(self, df: DataFrame, weights: Sequence[float], name: str) -> DataFrame:
+        """Add up the weights of each row's indicators, with one lookup per column rather than per indicator."""
+        terms = ["0D"]
+        for column, size in self._sizes.items():
+            own = [0.0, *(weights[code + self._offsets[column]] for code in range(1, size))]
+            terms.append(f"{array_literal(own)}[coalesce({self._codes[column]}, 0)]")
+        coded = self._codebook.encode(df, self._codes)
+        return coded.selectExpr(*map(quoted, df.columns), f"{' + '.join(terms)} AS {name}")
+
     def with_vector(self, df: DataFrame, numeric: Sequence[str]) -> DataFrame:
         """Add the MLlib vector ``features``: the indicators, held sparsely, and then the ``numeric`` columns."""
         # MLlib leaves out the last category, so the first one is moved there.

@@ -19,6 +19,7 @@ _GOOD_RECORDS = f"filter(records, fields -> {_IS_GOOD})"
 
 
 def unreadable_archives(chunks: DataFrame) -> DataFrame:
+    """The archives that could not be read, as they came, each with the reason."""
     return chunks.where("problem IS NOT NULL").selectExpr("archive_id", "problem AS reason", "content")
 
 

@@ -17,6 +17,7 @@ def choose_columns(df: DataFrame, names: Iterable[str] = (), prefixes: Iterable[
 
 
 def keep_columns(df: DataFrame, names: Iterable[str] = (), prefixes: Iterable[str] = ()) -> DataFrame:
+    """Select what ``choose_columns`` lists."""
     return df.selectExpr(*map(quoted, choose_columns(df, names, prefixes)))
 
 

@@ -1,6 +1,6 @@
 """How the learning environment is used over time and across activities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators.engagement import by_activity, student_clicks
@@ -77,12 +77,18 @@ def estimated_reach(clicks: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy("code_module", "activity_type")
         .agg(
             F.count("*").alias("n_records"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("id_student", SKETCH_BITS)).alias("n_students"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("student_day", SKETCH_BITS)).alias("n_active_days"),
+            _estimate_distinct("id_student").alias("n_students"),
+            _estimate_distinct("student_day").alias("n_active_days"),
         )
     )
 
 
+def _estimate_distinct(column: str) -> Column:
+    """A sketch that was never merged estimates from the order of its input. Merged with itself, it does not."""
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def deadlines(submissions: DataFrame, assessments: DataFrame, courses: DataFrame) -> DataFrame:
     """Each distinct submission with its enrolment and ``due_day``. Undated work is due when the course ends."""
     due = assessments.join(courses, PRESENTATION, "left").selectExpr(

@@ -12,11 +12,13 @@ _TERM = r"regexp_replace(code_presentation, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$',
 
 
 def filled(master: str, columns: Sequence[str], is_complete: str) -> str:
+    """The distinct complete rows, with gaps filled in every column that has a value somewhere."""
     gaps = ", ".join(f"if(count({name}) OVER () > 0, coalesce({name}, '0'), NULL) AS {name}" for name in columns)
     return f"SELECT DISTINCT * EXCLUDE (stays) FROM (SELECT {is_complete} AS stays, {gaps} FROM ({master})) WHERE stays"
 
 
 def capped(rows: str) -> str:
+    """The rows with their long-tailed columns capped, and with year and semester."""
     caps = ", ".join(f"least({name}, quantile_cont({name}::DOUBLE, 0.98::DOUBLE) OVER ()) AS {name}" for name in SKEWED)
     return f"SELECT * REPLACE ({caps}), left({_TERM}, 4) AS year, right({_TERM}, 1) AS semester FROM ({rows})"
 
@@ -31,6 +33,7 @@ def melted(rows: str, columns: Sequence[str], sql_type: str = "DOUBLE", keep: st
 
 
 def boxes(values: str, by: str) -> str:
+    """Box statistics of ``value`` per group."""
     return f"""
     SELECT {by}, count(*) AS n, q1, median, q3,
         least(q1, min(value) FILTER (inside)) AS whisker_low,
@@ -50,6 +53,7 @@ def boxes(values: str, by: str) -> str:
 
 
 def code_of(column: str) -> str:
+    """A category's 0-based rank among the column's values."""
     return f"CASE WHEN {column} IS NOT NULL THEN (dense_rank() OVER (ORDER BY {column}) - 1)::INT END"
 
 

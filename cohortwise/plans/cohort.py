@@ -71,6 +71,7 @@ class Cohort(Cleaning):
 
     @cached_property
     def codebook(self) -> Codebook:
+        """The codes of the categories that remain after cleaning."""
         labelled = _with_term(self.filled)
         return Codebook(labelled, choose_columns(labelled, [*CODED_COLUMNS, "assessment_type"]))
 

@@ -34,10 +34,12 @@ class Scoring(NamedTuple):
         return self.forest.score(self.rows)
 
     def explained(self) -> DataFrame:
+        """Shapley values of every row, with all rows as the background."""
         return shapley.explain(self.rows, self.rows, OUTCOME_FEATURES, self.forest.probability_shards(), ENROLMENT)
 
 
 def load_forest(spark: SparkSession, model: str) -> StoredForest:
+    """Read the stored outcome forest from a folder."""
     return StoredForest(Catalog(spark, model).table("forest_leaves"), OUTCOME_FEATURES)
 
 

@@ -15,8 +15,8 @@ from cohortwise.plans.cohort import SUBMISSION_TABLES, Cohort, submission_cohort
 from cohortwise.runtime import materialise
 from cohortwise.schemas import (
     ACTIVITY_COLUMNS,
-    GROUP_COLUMNS,
     INDICATOR_COLUMNS,
+    MAIN_CATEGORIES,
     MAIN_NUMERIC,
     OUTCOME,
     SCORE_FEATURES,
@@ -26,7 +26,7 @@ from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
 SCORE_PROBLEM = Problem(SUBMISSION, SCORE_FEATURES, "score", leading=["assessment_type", "overall_total_clicks"])
-SCORE_CATEGORIES = [*GROUP_COLUMNS, OUTCOME, "assessment_type"]
+SCORE_CATEGORIES = [*MAIN_CATEGORIES, "assessment_type"]
 SCORE_NUMERIC = [*MAIN_NUMERIC, "overall_total_clicks"]
 CORRELATED = [*SCORE_NUMERIC, *ACTIVITY_COLUMNS]
 

@@ -13,10 +13,17 @@ from cohortwise.operators.correlation import correlations
 from cohortwise.operators.reshape import stack
 from cohortwise.plans.cohort import Cohort, enrolment_cohort
 from cohortwise.runtime import run_together
-from cohortwise.schemas import ACTIVITY_COLUMNS, GROUP_COLUMNS, MAIN_NUMERIC, OUTCOME, OUTCOMES, TOTAL_COLUMNS
+from cohortwise.schemas import (
+    ACTIVITY_COLUMNS,
+    GROUP_COLUMNS,
+    MAIN_CATEGORIES,
+    MAIN_NUMERIC,
+    OUTCOME,
+    OUTCOMES,
+    TOTAL_COLUMNS,
+)
 from cohortwise.sources.outputs import Outputs
 
-CATEGORIES = [*GROUP_COLUMNS, OUTCOME]
 NUMBERS_AND_OUTCOME = [*MAIN_NUMERIC, OUTCOME]
 ENGAGEMENT_COLUMNS = [*TOTAL_COLUMNS, *ACTIVITY_COLUMNS]
 
@@ -26,7 +33,7 @@ def _histogram(cohort: Cohort) -> DataFrame:
 
 
 def _category_counts(cohort: Cohort) -> DataFrame:
-    return describe.category_frequencies(cohort.readable, cohort.kept(CATEGORIES), cohort.n_input_rows)
+    return describe.category_frequencies(cohort.readable, cohort.kept(MAIN_CATEGORIES), cohort.n_input_rows)
 
 
 def _correlation_matrix(cohort: Cohort) -> DataFrame:
@@ -88,6 +95,7 @@ def run_statistics(cohort: Cohort, outputs: Outputs) -> DataFrame:
             f"stack({len(chart.statistics)}, {numbers}) AS (statistic, value)",
         )
 
+    # Asking for the readable table here finds the caps once, before the charts run side by side.
     parts = run_together(cohort.readable.sparkSession, [partial(save, *entry) for entry in CHARTS.items()])
     outputs.write_csv("utilisation", outputs.written["utilisation_summary"])
     return outputs.write_table("statistics", stack(parts))
@@ -120,7 +128,7 @@ def histogram(spark: SparkSession, source: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count and rank the values of each categorical column of the cleaned cohort."""
-    return _category_counts(enrolment_cohort(spark, source, CATEGORIES))
+    return _category_counts(enrolment_cohort(spark, source, MAIN_CATEGORIES))
 
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -130,7 +138,7 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def outcome_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """Show the shares of the final results within each course and demographic group."""
-    return _outcome_crosstab(enrolment_cohort(spark, source, CATEGORIES))
+    return _outcome_crosstab(enrolment_cohort(spark, source, MAIN_CATEGORIES))
 
 
 def grouped_box_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -146,7 +154,7 @@ def utilisation_summary(spark: SparkSession, source: str, output: str | None = N
 
 def outcome_chi_square(spark: SparkSession, source: str) -> DataFrame:
     """Test how strongly each categorical column is associated with the final result."""
-    cohort = enrolment_cohort(spark, source, CATEGORIES)
+    cohort = enrolment_cohort(spark, source, MAIN_CATEGORIES)
     return association.chi_square(cohort.filled, cohort.kept(GROUP_COLUMNS), OUTCOME)
 
 

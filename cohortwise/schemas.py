@@ -124,19 +124,27 @@ def activity_columns(activities: list[str]) -> list[str]:
     return [prefix + activity for prefix in ACTIVITY_PREFIXES for activity in activities]
 
 
-def schema_of(table: str) -> str:
-    """Return the schema of an input table as DDL text."""
-    return ", ".join(f"{column} {sql_type}" for column, sql_type in TABLES[table].items())
-
-
 ACTIVITY_COLUMNS = activity_columns(ACTIVITY_TYPES)
 TOTAL_COLUMNS = ["total_n_days", "avg_total_sum_clicks"]
 STUDY_COLUMNS = ["num_of_prev_attempts", "studied_credits"]
 
-# The numeric and categorical columns that the descriptive statistics cover.
-MAIN_NUMERIC = [*STUDY_COLUMNS, *TOTAL_COLUMNS]
-DEMOGRAPHICS = ["gender", "region", "highest_education", "imd_band", "age_band", "disability"]
-GROUP_COLUMNS = [*PRESENTATION, *DEMOGRAPHICS]
+# The numeric columns that the descriptive statistics cover.
+MAIN_NUMERIC = ["num_of_prev_attempts", "studied_credits", "total_n_days", "avg_total_sum_clicks"]
+
+# The categorical columns that they cover. All but the last divide students into groups.
+MAIN_CATEGORIES = [
+    "code_module",
+    "code_presentation",
+    "gender",
+    "region",
+    "highest_education",
+    "imd_band",
+    "age_band",
+    "disability",
+    "final_result",
+]
+GROUP_COLUMNS = MAIN_CATEGORIES[:-1]
+DEMOGRAPHICS = [column for column in GROUP_COLUMNS if column not in PRESENTATION]
 
 # The final results, and those that the classifiers learn to warn about.
 OUTCOME = "final_result"
@@ -144,8 +152,21 @@ OUTCOMES = ["Pass", "Fail", "Distinction", "Withdrawn"]
 ADVERSE_OUTCOMES = ["Fail", "Withdrawn"]
 LABEL = "dv"
 
-# The categories that become integer codes for trees, and 0/1 indicators for regression.
-ENCODED_CATEGORIES = [
+# The categories that become integer codes for trees.
+CODED_COLUMNS = [
+    "final_result",
+    "age_band",
+    "imd_band",
+    "disability",
+    "gender",
+    "region",
+    "highest_education",
+    "code_module",
+    "semester",
+]
+
+# The categories that become 0/1 indicators for regression.
+INDICATOR_COLUMNS = [
     "final_result",
     "age_band",
     "imd_band",
@@ -154,9 +175,8 @@ ENCODED_CATEGORIES = [
     "region",
     "highest_education",
     "code_module",
+    "assessment_type",
 ]
-CODED_COLUMNS = [*ENCODED_CATEGORIES, "semester"]
-INDICATOR_COLUMNS = [*ENCODED_CATEGORIES, "assessment_type"]
 
 # The inputs of the outcome models and of the score models.
 OUTCOME_FEATURES = [

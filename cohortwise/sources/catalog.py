@@ -48,7 +48,7 @@ class Catalog:
     def as_stored(self, name: str) -> DataFrame:
         """Read a table with all its columns in their stored order. NaN becomes null."""
         if path := self.find(name, "parquet"):
-            return self._read_parquet(name, path)
+            return self.typed(name, self.spark.read.parquet(path))
         if name in FILE_STEMS and (path := self.find(name, "csv")):
             text = read_exported_csv(self.spark, path, multi_line=name not in ONE_RECORD_PER_LINE)
             return self._parse(name, text)
@@ -67,8 +67,8 @@ class Catalog:
                 return (saved_by_a_job or table).path
         return None
 
-    def _read_parquet(self, name: str, path: str) -> DataFrame:
-        df = self.spark.read.parquet(path)
+    def typed(self, name: str, df: DataFrame) -> DataFrame:
+        """Check the columns of a batch or streaming scan of a table, and give them their declared types."""
         stored = dict(df.dtypes)
         self._require_columns(name, stored)
         changes = {}

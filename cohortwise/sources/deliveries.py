@@ -49,6 +49,7 @@ class Delivery:
         self._writes.append(partial(self.change.append, table, rows))
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like ``append``, but replacing the rows that have the same key."""
         self._writes.append(partial(self.change.upsert, table, rows, key))
 
     def typed(self, table: str, required: Sequence[str]) -> DataFrame:
@@ -71,6 +72,7 @@ class Delivery:
         self.append("other_records", records.good_records_as_maps(chunks.where(~F.col("table_name").isin(*layout))))
 
     def finish(self) -> None:
+        """Quarantine what could not be read, and carry out all writes."""
         self.append("unreadable_archives", records.unreadable_archives(self.chunks))
         self.append("bad_records", records.bad_records(self.chunks))
         run_together(self.chunks.sparkSession, self._writes)

@@ -31,6 +31,7 @@ class Table(NamedTuple):
     n_writes: int = 0
 
     def scan(self, root: Location, matching: DataFrame | None = None) -> DataFrame:
+        """Read the rows. ``matching`` narrows them before their versions are compared."""
         reader = root.spark.read.schema(StructType.fromJson({"fields": self.fields}))
         paths = [(root / folder).path for folder in self.folders]
         has_versions = self.key and len(paths) > 1

@@ -1,17 +1,20 @@
 """Reading an input table as a stream, and writing a stream to a store."""
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cohortwise.schemas import schema_of
+from cohortwise.schemas import TABLES
 from cohortwise.sources.archives import read_zip_files
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.files import Location
 from cohortwise.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # Arguments for ``DataStreamWriter.trigger``. A live query passes {"processingTime": "1 minute"} or the like.
 Trigger = Mapping[str, object]
 CATCH_UP = {"availableNow": True}
@@ -28,16 +31,25 @@ def read_feed(catalog: Catalog, table: str, store: Store, n_batches: int = N_BAT
     later are picked up too. Anything else, such as a single file, cannot be read in portions. It is
     copied once into the store as smaller files, and replayed from there.
     """
-    rows, path = catalog.table(table), catalog.find(table, "parquet")
-    if path is None and table == "csv_archives" and catalog.location.is_folder():
-        return read_zip_files(_in_batches(rows, n_batches), catalog.location.path)
+    path = catalog.find(table, "parquet")
+    if path is None and table == "csv_archives" and catalog.location.names("*.zip"):
+        return read_zip_files(_in_batches(catalog.table(table), n_batches), catalog.location.path)
     if path is None or not Location(catalog.spark, path).is_folder():
-        if "feed" not in store:
-            n_files = n_batches * catalog.spark.sparkContext.defaultParallelism
-            with store.change() as change:
-                change.append("feed", rows, maxRecordsPerFile=math.ceil(rows.count() / n_files))
-        rows, (path,) = store.read("feed"), store.paths("feed")
-    return _in_batches(rows, n_batches).schema(schema_of(table)).parquet(path)
+        path = _copy_in_portions(catalog, table, store, n_batches)
+    backlog = catalog.spark.read.parquet(path)
+    stream = _in_batches(backlog, n_batches).schema(backlog.schema).parquet(path)
+    return catalog.typed(table, stream).selectExpr(*TABLES[table])
+
+
+def _copy_in_portions(catalog: Catalog, table: str, store: Store, n_batches: int) -> str:
+    if "feed" in store:
+        log.warning("%s is not a folder of Parquet files, so changes since the first run are not seen", table)
+    else:
+        rows = catalog.table(table)
+        n_files = n_batches * catalog.spark.sparkContext.defaultParallelism
+        with store.change() as change:
+            change.append("feed", rows, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+    return store.paths("feed")[0]
 
 
 def _in_batches(backlog: DataFrame, n_batches: int) -> DataStreamReader:

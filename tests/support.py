@@ -36,6 +36,10 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def schema_of(name: str) -> str:
+    return ", ".join(f"{column} {sql_type}" for column, sql_type in TABLES[name].items())
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in TABLES[name].items()})
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

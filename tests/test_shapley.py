@@ -10,8 +10,8 @@ from cohortwise.models import leaves, shapley
 from cohortwise.models.leaves import StoredForest
 from cohortwise.plans import risk
 from cohortwise.plans.risk_sql import SHAPLEY_VALUES
-from cohortwise.schemas import ENROLMENT, schema_of
-from tests.support import assert_rows, frame, plan_of, run_sql, runs
+from cohortwise.schemas import ENROLMENT
+from tests.support import assert_rows, frame, plan_of, run_sql, runs, schema_of
 
 FEATURES = ["a", "b", "c", "d", "constant", "unused"]
 

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from cohortwise.plans.engagement_sql import ENGAGEMENT_TOTALS
 from cohortwise.schemas import TABLES
+from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.deliveries import delivered
 from cohortwise.sources.files import Location
 from cohortwise.sources.outputs import Outputs
-from cohortwise.streaming import archives, clicks, daily
+from cohortwise.streaming import archives, clicks, daily, feeds
 from cohortwise.streaming.clicks_sql import CURRENT_MASTER, CURRENT_RISKS
 from cohortwise.streaming.daily_sql import DAILY_ACTIVITY
 from tests.datasets import COURSE, awkward_college, five_students
@@ -38,7 +39,9 @@ def with_click_folder(folder: Path, tables: dict[str, list], n_files: int) -> st
 
 
 def add_clicks(folder: Path, number: int, rows: list) -> None:
-    pq.write_table(arrow_table("student_vle", rows), folder / "student_vle.parquet" / f"{number}.parquet")
+    """Let a file appear whole, as a running stream requires."""
+    pq.write_table(arrow_table("student_vle", rows), folder / "arriving")
+    (folder / "arriving").rename(folder / "student_vle.parquet" / f"{number}.parquet")
 
 
 def stop_in_second_batch(patch, output: Path, once_published: bool) -> None:
@@ -75,6 +78,31 @@ def test_a_later_file_rewrites_only_the_enrolments_in_it(spark, tmp_path):
     assert_rows(spark.read.parquet(newest), [(*COURSE, 2, 4, 2, 2.0, 4.0)])
 
 
+def test_a_live_query_follows_new_files_without_being_restarted(spark, tmp_path):
+    catalog = Catalog(spark, with_click_folder(tmp_path / "in", five_students(), n_files=1))
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    feed = feeds.read_feed(catalog, "student_vle", outputs.store("days"))
+    query = daily.keep_days_current(feed, catalog.table("vle"), outputs.store("days"), {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        add_clicks(tmp_path / "in", 1, [(*COURSE, 2, 3, -2, 5), (*COURSE, 4, 3, -2, None), (*COURSE, None, 3, -2, 1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    day = outputs.store("days").read("daily_activity").where("date = -2")
+    assert_rows(day, [(*COURSE, "homepage", -2, 5, 8, 2)])
+
+
+def test_a_partitioned_click_log_with_wider_types_is_followed_in_place(spark, sources, tmp_path):
+    log, sites = Catalog(spark, sources["five"]).tables("student_vle", "vle")
+    sites.write.parquet(str(tmp_path / "in" / "vle.parquet"))
+    wider = log.withColumn("sum_click", log.sum_click.cast("bigint"))
+    wider.write.partitionBy("date").parquet(str(tmp_path / "in" / "student_vle.parquet"))
+    totals = clicks.stream_engagement_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(totals, run_sql(ENGAGEMENT_TOTALS, sources["five"]))
+    assert "feed" not in Outputs(spark, str(tmp_path / "out")).store("live_engagement")
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, sources, tmp_path):
     clicks.stream_engagement_totals(spark, sources["small"], str(tmp_path))
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 3
