@@ -19,19 +19,24 @@ def running_totals(
     order: Sequence[str | Column],
     weights: Sequence[str],
     max_group_rows: int | None = None,
+    only: str = "true",
 ) -> DataFrame:
     """Add ``<weight>_before``, summed over the group's earlier rows, and ``<weight>_total``.
 
     An input too large for one task is cut into ranges of the sort order, wherever its values lie.
     Each range is summed alone and then offset by the totals of the earlier ranges. The input is
     counted to decide this, unless ``max_group_rows`` already shows that every group is small.
+
+    ``only`` picks rows by their weights and totals. It must hold for the sums of a range whenever it
+    holds for one of its rows, because ranges that fail it are skipped without being sorted.
     """
     if max_group_rows is None or max_group_rows > runtime.ROWS_PER_TASK:
         df = runtime.materialise(df)
         n_rows = df.count()
         if n_rows > runtime.ROWS_PER_TASK:
-            return _sum_in_ranges(df, by, order, weights, runtime.task_count(df.sparkSession, n_rows, 1))
-    return _sum_in_windows(df, by, order, weights)
+            n_ranges = runtime.task_count(df.sparkSession, n_rows, min_rows=1)
+            return _sum_in_ranges(df, by, order, weights, n_ranges, only).where(only)
+    return _sum_in_windows(df, by, order, weights).where(only)
 
 
 def ranked(
@@ -51,7 +56,7 @@ def _sum_in_windows(df: DataFrame, by: Sequence[str], order: Sequence, weights:
 
 
 def _sum_in_ranges(
-    df: DataFrame, by: Sequence[str], order: Sequence, weights: Sequence[str], n_ranges: int
+    df: DataFrame, by: Sequence[str], order: Sequence, weights: Sequence[str], n_ranges: int, only: str
 ) -> DataFrame:
     # Spark samples the range limits, so the rows are written down before their ranges are used twice.
     ranges = df.repartitionByRange(n_ranges, *by, *order).withColumn("_range", F.spark_partition_id())
@@ -59,7 +64,7 @@ def _sum_in_ranges(
     piece = [*by, "_range"]
 
     subtotals = ranges.groupBy(piece).agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = _sum_in_windows(subtotals, by, ["_range"], weights).drop(*weights)
+    offsets = _sum_in_windows(subtotals, by, ["_range"], weights).where(only).drop(*weights)
 
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {

@@ -35,17 +35,23 @@ def exact_quantiles(
 
     Level p is interpolated linearly at the 0-based position p * (n - 1) of the sorted values.
     """
-    placed = running_totals(counts, by, ["value"], ["n"], max_group_rows)
+    positions = map(_position, [0, *levels.values(), 1])
+    is_needed = " OR ".join(f"(n_before <= ceil({at}) AND n_before + n > floor({at}))" for at in positions)
+    placed = running_totals(counts, by, ["value"], ["n"], max_group_rows, only=is_needed)
     return placed.groupBy(*by).agg(
-        F.sum("n").alias("n"),
+        F.max("n_total").alias("n"),
         F.min("value").alias("min_value"),
         *[_interpolated(level).alias(name) for name, level in levels.items()],
         F.max("value").alias("max_value"),
     )
 
 
+def _position(level: float) -> str:
+    return f"{literal(level)} * (n_total - 1)"
+
+
 def _interpolated(level: float) -> Column:
-    position = f"{literal(level)} * (n_total - 1)"
+    position = _position(level)
     below = f"max(if(n_before <= floor({position}), value, NULL))"
     above = f"max(if(n_before <= ceil({position}), value, NULL))"
     fraction = f"max({position} - floor({position}))"
