@@ -177,9 +177,11 @@ class _Regressor(RandomForestRegressor):
         return _WholeForestModel(java_model)
 
 
-def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED) -> Forest:
+def fit_forest(
+    df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED, alone: bool = True
+) -> Forest:
     """Grow a forest on all rows of ``df``. The same rows give the same forest. No rows predict 0."""
-    training = training_vectors(df, problem)
+    training = training_vectors(df, problem, alone)
     if training is None:
         blank = np.zeros((settings.n_trees, settings.n_slots), np.int64)
         return Forest(problem.features, settings, blank, blank + np.inf, blank + 0.0, blank, blank + 0.0)
@@ -194,18 +196,22 @@ def fit_forest(df: DataFrame, problem: Problem, settings: ForestSettings, seed:
     return read_trees(df.sparkSession, model, problem.features, settings)
 
 
-def training_partitions(n_rows: int) -> int:
-    """Every partition sends a histogram for every node, so partitions grow in number and size together."""
-    return max(1, round(math.sqrt(n_rows / 1_000)), math.ceil(n_rows / MAX_TRAINING_ROWS_PER_TASK))
+def training_partitions(n_rows: int, alone: bool) -> int:
+    """Every partition sends a histogram for every node, so partitions grow in number and size together.
+
+    A fit that does not run ``alone`` shares the cores with others, and saves work by taking half as many.
+    """
+    balanced = math.sqrt(n_rows / 1_000) / (1 if alone else 2)
+    return max(1, round(balanced), math.ceil(n_rows / MAX_TRAINING_ROWS_PER_TASK))
 
 
-def training_vectors(df: DataFrame, problem: Problem) -> DataFrame | None:
+def training_vectors(df: DataFrame, problem: Problem, alone: bool = True) -> DataFrame | None:
     """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none."""
     n_rows = df.count()
     if n_rows == 0:
         return None
     return (
-        df.repartition(training_partitions(n_rows), *problem.key)
+        df.repartition(training_partitions(n_rows, alone), *problem.key)
         .sortWithinPartitions(*input_columns(problem.leading), *problem.key)
         .select(array_to_vector(input_array(problem.features)).alias("features"), F.col(problem.label).alias("label"))
     )

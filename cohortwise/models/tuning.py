@@ -84,7 +84,7 @@ def out_of_fold(
     fits = [(fold, members) for fold in range(n_folds) for members in families.values()]
     settings = [_covering([candidates[index] for index in members]) for _, members in fits]
     growing = [
-        partial(fit_forest, folded.where(f"fold != {fold}"), problem, covering)
+        partial(fit_forest, folded.where(f"fold != {fold}"), problem, covering, alone=False)
         for (fold, _), covering in zip(fits, settings)
     ]
     forests = run_together(spark, growing, _fits_at_once(spark, settings, n_rows))
@@ -155,7 +155,7 @@ def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
 
 def _fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
     """Enough fits run side by side to keep all cores busy between tree levels, as far as the heap allows."""
-    wanted = max(2, 3 * spark.sparkContext.defaultParallelism // training_partitions(n_rows))
+    wanted = max(2, 3 * spark.sparkContext.defaultParallelism // training_partitions(n_rows, alone=False))
     room = heap_bytes(spark) // (HEAP_BYTES_PER_NODE * max(each.n_trees * each.n_slots for each in settings))
     return max(1, min(wanted, room))
 
