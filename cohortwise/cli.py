@@ -6,10 +6,10 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortwise.models.forest import ForestSettings
 from cohortwise.plans import (
     cleaning,
     deliveries,
@@ -35,10 +35,7 @@ OPTIONS = {
     "model": {"help": "folder that holds forest_leaves.parquet (default: the input)"},
     "table": {"help": "name of the raw table"},
     "grid": {"type": json.loads, "help": 'settings to try, as JSON: {"max_depth": [3, 5], "n_trees": [100]}'},
-    "settings": {
-        "type": lambda text: ForestSettings(**json.loads(text)),
-        "help": 'forest settings, as JSON: {"max_depth": 7, "n_trees": 600}',
-    },
+    "settings": {"type": json.loads, "help": 'forest settings to change, as JSON: {"max_depth": 7, "n_trees": 600}'},
     "tune_on_all_rows": {"action": argparse.BooleanOptionalAction, "help": "let the search see the test rows"},
 }
 
@@ -80,7 +77,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cohortwise").setLevel(logging.INFO)
 
     job = jobs()[args.job]
-    options = {name: value for name, value in vars(args).items() if name in inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name, value in vars(args).items() if name in parameters}
+    if "settings" in options:
+        options["settings"] = replace(parameters["settings"].default, **options["settings"])
     spark = build_session({key: value for key, _, value in (setting.partition("=") for setting in args.conf)})
     try:
         result = job(spark, args.input, **options)
