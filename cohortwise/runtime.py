@@ -76,12 +76,17 @@ def heap_bytes(spark: SparkSession) -> int:
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
-    """A session on the same executors that differs from ``spark`` in some SQL settings."""
+    """A session on the same executors that differs from ``spark`` in some SQL settings.
+
+    Start-up settings are not copied: they belong to the application, whatever ``spark`` was told later.
+    """
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value and (session.conf.isModifiable(key) or not key.startswith("spark.")):
             session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 

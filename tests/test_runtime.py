@@ -3,8 +3,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cohortwise import runtime
+from cohortwise.plans.engagement import activity_pivot
 from cohortwise.sources.files import ScratchFolder
 
 
@@ -45,3 +47,11 @@ def test_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
+def test_a_side_session_ignores_start_up_settings_given_to_a_running_application(spark, sources):
+    SparkSession.builder.config("spark.driver.memory", "3g").getOrCreate()
+    side = runtime.side_session(spark, {"spark.sql.caseSensitive": "true"})
+    assert side.conf.get("spark.sql.caseSensitive") == "true" and spark.conf.get("spark.sql.caseSensitive") == "false"
+    assert side.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert activity_pivot(spark, sources["five"]).count() > 0
