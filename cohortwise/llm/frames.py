@@ -56,10 +56,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Pickled(payload))
 
 
-def in_portions(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches down to ``PORTION_BYTES`` of text."""
+def in_portions(
+    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches down to ``limit`` bytes of text."""
     for batch in batches:
-        for rows in portions(byte_lengths(batch[text]), PORTION_BYTES):
+        for rows in portions(byte_lengths(batch[text]), limit):
             yield batch[rows]
 
 

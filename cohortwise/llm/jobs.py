@@ -10,11 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import bpe, language, pii, urls
+from cohortwise.llm import bpe, decontamination, embeddings, jaccard, language, pii, quality, repeats, toxicity, urls
 from cohortwise.runtime import small_table
 
 log = logging.getLogger(__name__)
 
+# The score from which a classifier's prediction is 1.
+SCORE_THRESHOLD = 0.3
+# For each model, the number of folds and the one that is held out.
+LANGUAGE_FOLD = (4, 2)
+QUALITY_FOLD = (5, 0)
+TOXICITY_FOLD = (4, 2)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 PSEUDONYM_KEY_SETTING = "spark.cohortwise.pseudonyms.secret"
 TRIAL_KEY = "for trials only"
@@ -58,6 +65,33 @@ def pseudonym_key(spark: SparkSession) -> str:
     return TRIAL_KEY
 
 
+def toxicity_classifier(docs: DataFrame, source: str) -> toxicity.ToxicityClassifier:
+    """Train on those of the documents that have a label and are not held out."""
+    labels = read_table(docs.sparkSession, source, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~held_out(*TOXICITY_FOLD)))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every document whether it holds passages of benchmark items, of how many, and how closely."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    flagged = decontamination.flag_contamination(docs, read_table(spark, source, "benchmark"))
+    summary = ["size(overlaps) AS n_items", "coalesce(array_max(overlaps.agreeing), 0) AS agreeing_words"]
+    return flagged.selectExpr("doc_id", "contaminated", *summary)
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return jaccard.link_near_duplicates(docs, threshold=0.85, shingle_size=4).drop("text")
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut repeats of 100 bytes or more from all documents, and tell how much went and what is left."""
+    cut = repeats.remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"), min_length=100)
+    summary = ["bigint(size(removed_spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *summary)
+
+
 def token_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both results, by which two runs can be compared."""
     tokenizer_file = tokenizer_file or default_tokenizer()
@@ -68,11 +102,31 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer_file: str | Non
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict the language of every document, learning from three quarters of them."""
-    docs, is_held_out = read_table(spark, source, "documents").select("doc_id", "text", "lang"), held_out(4, 2)
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
+    is_held_out = held_out(*LANGUAGE_FOLD)
     predicted = language.fit_languages(docs.where(~is_held_out)).identify(docs)
     return predicted.select("doc_id", is_held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is 0.98 or more, and mark the one of each group that stays."""
+    linked = embeddings.link_similar_vectors(read_table(spark, source, "embeddings"), threshold=0.98, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score the quality of every document, learning from the labels of four fifths of them."""
+    docs, is_held_out = read_table(spark, source, "documents").select("doc_id", "text"), held_out(*QUALITY_FOLD)
+    classifier = quality.fit_quality(docs, read_table(spark, source, "labels").where(~is_held_out))
+    return _with_decisions(classifier.score(docs), is_held_out)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score the toxicity of every document, learning from the labels of three quarters of them."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return _with_decisions(toxicity_classifier(docs, source).score(docs), held_out(*TOXICITY_FOLD))
+
+
 def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
     """Replace the personal data in every document with pseudonyms of the same format."""
     return pii.pseudonymise(read_table(spark, source, "documents").select("doc_id", "text"), pseudonym_key(spark))
@@ -82,3 +136,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page by its URL. Pages that no rule fits are allowed."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(read_table(spark, source, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def _with_decisions(scored: DataFrame, is_held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out.eqNullSafe(True).alias("held_out"), "score", predicted)

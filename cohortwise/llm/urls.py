@@ -9,11 +9,11 @@ any length. One sweep finds a URL's listed domains, and a second the listed path
 import itertools
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise import runtime
 from cohortwise.llm.frames import attach, column
+from cohortwise.llm.sorting import running_sums
 from cohortwise.llm.steps import Steps
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +78,9 @@ def prefix_join(steps: Steps, points: DataFrame, prefixes: DataFrame) -> DataFra
     position = F.col("key").cast("binary")
     events = interval_ends(position, 1).union(interval_ends(F.concat(position, F.lit(b"\xff")), -1))
     events = events.unionByName(points.select(position.alias("position"), "target"), allowMissingColumns=True)
-    swept = _sweep(steps, events.fillna(0, list(stack)), list(stack)).where(F.col("target").isNotNull())
+    # The target spreads a hot host over many ranges. Interval ends have none, which puts them before the points.
+    swept = running_sums(steps, events.fillna(0, list(stack)), ["position", "target"], list(stack))
+    swept = swept.where(F.col("target").isNotNull())
 
     def on_stack(name: str) -> Column:
         return F.filter(stack[name], lambda _, place: F.bit_get(name, place) == 1)
@@ -87,27 +89,6 @@ def prefix_join(steps: Steps, points: DataFrame, prefixes: DataFrame) -> DataFra
     return active.select("target", F.left(F.col("position").cast("string"), "length").alias("prefix"), "tag")
 
 
-def _sweep(steps: Steps, events: DataFrame, stack: list[str]) -> DataFrame:
-    """Turn the ``stack`` columns into running sums, in ranges that each start from the sums of the earlier ones.
-
-    The target is part of the order, so the points of a hot host spread over many ranges. Interval ends have
-    no target, which puts them before the points at the same position.
-    """
-    events, order = steps.write(events), ["position", "target"]
-    n_ranges = runtime.task_count(steps.spark, events.count(), min_rows=1)
-    # Spark samples the range limits, so the rows are written down before their ranges are used twice.
-    ranges = steps.write(events.repartitionByRange(n_ranges, *order).withColumn("range", F.spark_partition_id()))
-    steps.drop(events)
-
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranges.groupBy("range").agg(*[F.sum(name).alias(name) for name in stack])
-    carried = sums.select("range", *[F.sum(name).over(earlier).alias(name) for name in stack])
-    # What a range inherits is an event without a position, which sorts first.
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = ranges.unionByName(carried, allowMissingColumns=True)
-    return opened.withColumns({name: F.sum(name).over(so_far) for name in stack})
-
-
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
