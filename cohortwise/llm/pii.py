@@ -23,6 +23,13 @@ FEISTEL_ROUNDS = 10
 START = r"(?<![A-Za-z0-9])(?<!\d\.(?=\d))"
 END = r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
 
+# North American numbers, and international ones with and without an area code in brackets.
+PHONE_PATTERNS = (
+    r"(?:\+[1-9]\d{0,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+[1-9]\d{0,2} ?\(\d{1,4}\)(?:[ .-]?\d){6,11}",
+    r"\+[1-9](?:[ .-]?\d){7,14}",
+)
+
 # The 73,049 days of the years 1900 to 2099 are exactly the combinations of two cells.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
@@ -188,12 +195,7 @@ FORMATS = (
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _read_address, _write_address),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
     *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),
-    Format(
-        "phone",
-        r"(?:\+[1-9]\d{0,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        _read_phone,
-        _write_phone,
-    ),
+    Format("phone", "|".join(PHONE_PATTERNS), _read_phone, _write_phone),
 )
 
 
