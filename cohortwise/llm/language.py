@@ -57,7 +57,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        words = Words.folded(texts, NOT_LETTER)
+        words = _words(texts)
         by_language = self._word_scores(words.vocabulary).T
         totals = np.stack([reduce_rows(np.add, row[words.codes], words.offsets, float) for row in by_language], 1)
         # Words are not independent witnesses, so confidence grows only with the root of their number.
@@ -116,9 +116,14 @@ def fit_languages(
     return LanguageModel(languages.tolist(), frequencies(WHOLE_WORD), grams)
 
 
+def _words(texts: pa.Array) -> Words:
+    """Runs of letters. A compatibility form would turn symbols such as the trade mark sign into letters."""
+    return Words.folded(texts, NOT_LETTER, "NFD")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
-        words, languages = Words.folded(batch["text"], NOT_LETTER), batch["lang"].dictionary_encode()
+        words, languages = _words(batch["text"]), batch["lang"].dictionary_encode()
         n_languages = len(languages.dictionary)
         pairs = words.codes.astype(np.int64) * n_languages + np.repeat(languages.indices.to_numpy(), words.lengths)
         pairs, counts = np.unique(pairs, return_counts=True)

@@ -34,10 +34,10 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(filled)[lists.offsets.to_numpy()])
 
     @classmethod
-    def folded(cls, texts: pa.Array, separator: str = NOT_LETTER_OR_DIGIT) -> Self:
-        """Split at a pattern, in lower case and Unicode form NFKC, so that typography makes no difference."""
+    def folded(cls, texts: pa.Array, separator: str = NOT_LETTER_OR_DIGIT, form: str = "NFKD") -> Self:
+        """Split at a pattern, in lower case and one Unicode normal form, so that typography makes no difference."""
         raw = cls.split(pc.ascii_lower(texts))
-        spelt = _update(raw.vocabulary, pc.string_is_ascii, lambda s: pc.utf8_lower(pc.utf8_normalize(s, "NFKC")))
+        spelt = _update(raw.vocabulary, pc.string_is_ascii, lambda s: pc.utf8_lower(pc.utf8_normalize(s, form)))
         parts = cls.split(_update(spelt, pc.utf8_is_alpha, lambda s: pc.replace_substring_regex(s, separator, " ")))
         n_parts = parts.lengths[raw.codes]
         codes = parts.codes[ranges(parts.offsets[raw.codes], n_parts)]
