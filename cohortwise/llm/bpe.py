@@ -8,21 +8,25 @@ import itertools
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cohortwise.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from cohortwise.llm.arrays import binary_array, byte_lengths, flat_bytes, list_array, offsets_of
 from cohortwise.llm.frames import attach, column, digest_of, in_portions, share, text_of, with_computed
+from cohortwise.llm.steps import Steps
 from cohortwise.llm.words import Words
-from cohortwise.runtime import materialise
 
 TOKEN = np.dtype("<u4")
 ENCODED = "token_ids binary, n_tokens bigint"
+DECODED = "decoded string"
+LEAF_SIZE = 32_768
 
 # The characters on either side of a join that are encoded again at first, and the tokens that must then agree.
 FIRST_RADIUS = 64
@@ -32,7 +36,7 @@ MEMO_BYTES = 64 << 20
 ENTRY_BYTES = 130
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_size: int = 32_768) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, as the tokenizer gives them for each whole text.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. No special tokens are added, and nothing
@@ -42,26 +46,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_size:
     falls, until its pieces have ``leaf_size`` characters at most. These leaves are encoded in different tasks
     and then joined pairwise, see ``Codec.join``. Copies of a long text are encoded once.
     """
-    if leaf_size < 1:
-        raise ValueError("leaf_size must be positive")
-    codec = Codec(Path(tokenizer_file).read_text(encoding="utf-8"))
-    is_long = F.coalesce(F.octet_length(column(text).cast("string")), F.lit(0)) > leaf_size
-    short = with_computed(docs.where(~is_long), text_of(text), codec.encode_texts, ENCODED)
-
-    long = materialise(docs.where(is_long))
-    texts = long.select(text_of(text).alias("text")).distinct().withColumn("digest", digest_of(F.col("text")))
-    leaves = texts.mapInArrow(partial(_cut_leaves, leaf_size), "digest binary, leaf bigint, text string")
-    leaves = with_computed(leaves.repartition("digest", "leaf"), F.col("text"), codec.encode_texts, ENCODED)
-    shared = share(docs.sparkSession, codec)
-
-    def concatenate(group: pa.Table) -> pa.Table:
-        group = group.sort_by("leaf")
-        tokens = [np.frombuffer(ids, TOKEN) for ids in group["token_ids"].to_pylist()]
-        _, ids = shared.value.concatenate(list(zip(group["text"].to_pylist(), tokens)))
-        return pa.table({"digest": group["digest"][:1], "token_ids": [ids.tobytes()], "n_tokens": [len(ids)]})
-
-    joined = leaves.groupBy("digest").applyInArrow(concatenate, f"digest binary, {ENCODED}")
-    return short.union(attach(long, digest_of(text_of(text)), joined, "digest"))
+    return _encode(docs, Codec.load(tokenizer_file), text, leaf_size, also_decode=False)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -70,8 +55,41 @@ def decode(docs: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
     Null ids give the empty text, and ids outside the vocabulary are skipped. A tokenizer that folds case
     or drops white space does not give back the original text.
     """
-    codec = Codec(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return with_computed(docs, column(token_ids), codec.decode_texts, "decoded string")
+    return with_computed(docs, column(token_ids), Codec.load(tokenizer_file).decode_texts, DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, which needs one Python worker for a task instead of two."""
+    return _encode(docs, Codec.load(tokenizer_file), text, leaf_size, also_decode=True)
+
+
+def _encode(docs: DataFrame, codec: "Codec", text: str, leaf_size: int, also_decode: bool) -> DataFrame:
+    if leaf_size < 1:
+        raise ValueError("leaf_size must be positive")
+    schema, shared = f"{ENCODED}, {DECODED}" if also_decode else ENCODED, share(docs.sparkSession, codec)
+    names = StructType.fromDDL(schema).names
+
+    def results(codec: Codec, token_ids: pa.Array) -> list:
+        n_tokens = byte_lengths(token_ids) // TOKEN.itemsize
+        return [token_ids, n_tokens, *(codec.decode_texts(token_ids) if also_decode else [])]
+
+    def concatenate(leaves: pa.Table) -> pa.Table:
+        pieces = [(leaf["text"], np.frombuffer(leaf["ids"], TOKEN)) for leaf in leaves.sort_by("leaf").to_pylist()]
+        _, ids = shared.value.concatenate(pieces)
+        return pa.table([leaves["digest"][:1], *results(shared.value, pa.array([ids.tobytes()]))], ["digest", *names])
+
+    is_long = F.coalesce(F.octet_length(column(text).cast("string")), F.lit(0)) > leaf_size
+    with Steps(docs.sparkSession) as steps:
+        long = steps.keep(docs.where(is_long))
+        texts = long.select(text_of(text).alias("text")).distinct().withColumn("digest", digest_of(F.col("text")))
+        leaves = texts.mapInArrow(partial(_cut_leaves, leaf_size), "digest binary, leaf bigint, text string")
+        leaves = leaves.repartition("digest", "leaf")
+        leaves = with_computed(leaves, F.col("text"), lambda texts: [codec.encode_texts(texts)], "ids binary")
+        joined = steps.keep(leaves.groupBy("digest").applyInArrow(concatenate, f"digest binary, {schema}"))
+
+    short = docs.where(~is_long)
+    short = with_computed(short, text_of(text), lambda texts: results(codec, codec.encode_texts(texts)), schema)
+    return short.union(attach(long, digest_of(text_of(text)), joined, "digest"))
 
 
 # A stretch of text and its tokens.
@@ -86,6 +104,10 @@ class Codec:
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
+    @classmethod
+    def load(cls, tokenizer_file: str) -> Self:
+        return cls(Path(tokenizer_file).read_text(encoding="utf-8"))
+
     @cached_property
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -96,15 +118,15 @@ class Codec:
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
 
-    def encode_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The packed ids of each text, and their number."""
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         if self._keeps_words_apart:
             words = Words.split(texts)
             data, word_offsets = flat_bytes(self._encode_words(words.vocabulary).take(words.codes))
             offsets = word_offsets[words.offsets]
         else:
             data, offsets = flat_bytes(pa.array([self.encode_text(text).tobytes() for text in texts.to_pylist()]))
-        return binary_array(data, offsets), np.diff(offsets) // TOKEN.itemsize
+        return binary_array(data, offsets)
 
     def decode_texts(self, packed: pa.Array) -> tuple[pa.Array]:
         data, offsets = flat_bytes(packed)

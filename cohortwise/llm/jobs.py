@@ -94,10 +94,9 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both results, by which two runs can be compared."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    encoded = bpe.encode(read_table(spark, source, "documents").select("doc_id", "text"), tokenizer_file)
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
-    return bpe.decode(encoded, tokenizer_file).select("doc_id", "n_tokens", *digests)
+    return bpe.round_trip(docs, tokenizer_file or default_tokenizer()).select("doc_id", "n_tokens", *digests)
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
