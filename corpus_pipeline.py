@@ -45,7 +45,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids`` and ``n_tokens``, and as ``decoded`` the text that a model would see."""
     jobs.use_small_batches(spark)
-    return bpe.decode(bpe.encode(docs, jobs.default_tokenizer()), jobs.default_tokenizer())
+    return bpe.round_trip(docs, jobs.default_tokenizer())
 
 
 STAGES = [
