@@ -5,6 +5,8 @@ so it also reacts to forms that it has never seen. A text is as toxic as its wor
 whole texts, so training alternates between finding each text's worst window and learning from those windows.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import offsets_of, portions, ranges, reduce_rows, rows_of
-from cohortwise.llm.frames import text_of, with_computed
+from cohortwise.llm.arrays import byte_lengths, offsets_of, portions, ranges, reduce_rows, rows_of
+from cohortwise.llm.frames import PORTION_BYTES, text_of, with_computed
 from cohortwise.llm.recurrent import Adam, RecurrentNetwork
 from cohortwise.llm.steps import Steps
 from cohortwise.llm.training import draw_sample, in_draw_order, sigmoid
@@ -25,6 +27,8 @@ TABLE_ROWS = 1 << 20
 GRAM_SIZE = 5
 # The windows that are scored in one pass, few enough to stay in the processor's cache.
 WINDOWS_AT_ONCE = 512
+# Recurrent gradients can explode, so longer ones than this are cut down.
+MAX_GRADIENT_NORM = 0.5
 
 
 @dataclass(frozen=True)
@@ -92,6 +96,13 @@ class Windows:
         mask = steps < self.lengths[chosen]
         return self.words.codes[self.starts[chosen] + steps * mask], mask
 
+    def measure(self, compute: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """A number for every window, computed from the ``codes`` of a few at a time."""
+        values = np.empty(len(self.starts))
+        for chosen in portions(np.ones(len(values), int), WINDOWS_AT_ONCE):
+            values[chosen] = compute(*self.codes(chosen))
+        return values
+
 
 @dataclass
 class ToxicityClassifier:
@@ -122,11 +133,7 @@ class ToxicityClassifier:
 
     def window_evidence(self, windows: Windows, vectors: np.ndarray) -> np.ndarray:
         """The network's log odds for every window, as if both classes were equally frequent."""
-        evidence = np.empty(len(windows.starts))
-        for chosen in portions(np.ones(len(evidence), int), WINDOWS_AT_ONCE):
-            codes, mask = windows.codes(chosen)
-            evidence[chosen], _ = self.network.forward(vectors.take(codes, 0), mask)
-        return evidence
+        return windows.measure(lambda codes, mask: self.network.forward(vectors.take(codes, 0), mask)[0])
 
 
 def fit_toxicity(
@@ -158,7 +165,8 @@ def train_network(
     texts: pa.Array, labels: np.ndarray, prior_log_odds: float, settings: NetworkSettings = NetworkSettings()
 ) -> ToxicityClassifier:
     """Fit the network to a sample, in batches that hold both classes in equal numbers."""
-    words, rng = Words.folded(texts), np.random.default_rng(settings.seed)
+    words = Words.joined([Words.folded(texts[rows]) for rows in portions(byte_lengths(texts), PORTION_BYTES)])
+    rng = np.random.default_rng(settings.seed)
     classes = [np.flatnonzero((labels == value) & (words.lengths > 0)) for value in (0, 1)]
     if not all(map(len, classes)):
         return ToxicityClassifier(settings, prior_log_odds)
@@ -169,8 +177,8 @@ def train_network(
     optimiser, n_steps = Adam(network.weights), settings.n_searches * settings.steps_per_search
 
     # Before the network knows anything, the worst window is the one with the most telling words.
-    running = np.append(0, np.cumsum(model.embed(spellings).sum(1)[words.codes], dtype=float))
-    evidence = running[windows.starts + windows.lengths] - running[windows.starts]
+    typicality = model.embed(spellings).sum(1)
+    evidence = windows.measure(lambda codes, mask: (typicality[codes] * mask).sum(0))
     for search in range(settings.n_searches):
         if search:
             evidence = model.window_evidence(windows, model.embed(spellings))
@@ -196,25 +204,28 @@ def _learn_embeddings(
     gradients, d_inputs = model.network.backward(trace, ((sigmoid(log_odds) - labels) / len(labels)).astype("f4"))
 
     d_vectors = np.stack([np.bincount(places.ravel(), d.ravel()) for d in np.moveaxis(d_inputs, 2, 0)], 1)
-    by_word, by_grams = np.split(model.settings.embedding_rate * d_vectors.astype("f4"), 2, axis=1)
+    norm = math.sqrt(sum(np.square(gradient).sum() for gradient in [d_vectors, *gradients.values()]))
+    scale = MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
+    by_word, by_grams = np.split(model.settings.embedding_rate * scale * d_vectors.astype("f4"), 2, axis=1)
     by_gram = (by_grams / np.maximum(spellings.n_grams, 1)[:, None]).astype("f4")
     np.subtract.at(model.word_table, spellings.word_rows, by_word)
     np.subtract.at(model.gram_table, spellings.gram_rows, np.repeat(by_gram, spellings.n_grams, 0))
-    return gradients
+    return {name: scale * gradient for name, gradient in gradients.items()}
 
 
 def _first_tables(words: Words, spellings: Spellings, labels: np.ndarray, settings: NetworkSettings) -> np.ndarray:
     """Embeddings start at zero, except that the first number tells how clearly a row is typical of toxic texts.
 
     A few hundred labelled texts are too few for gradients to find the telling words among all the others.
+    A word counts once in a text, and an n-gram once for each distinct word that holds it.
     """
-    n_texts = np.zeros((2, 2, TABLE_ROWS), np.int32)
+    counts = np.zeros((2, 2, TABLE_ROWS), np.int32)
     for codes, label in zip(np.split(words.codes, words.offsets[1:-1]), labels):
-        in_text = spellings.take(codes)
-        n_texts[0, label, in_text.word_rows] += 1
-        n_texts[1, label, in_text.gram_rows] += 1
+        in_text = spellings.take(np.unique(codes))
+        counts[0, label, in_text.word_rows] += 1
+        np.add.at(counts[1, label], in_text.gram_rows, np.int32(1))
     tables = np.zeros((2, TABLE_ROWS, settings.embedding_size), np.float32)
-    for table, (clean, toxic) in zip(tables, n_texts):
+    for table, (clean, toxic) in zip(tables, counts):
         seen = np.flatnonzero(toxic)
         table[seen, 0] = _typicality(clean[seen], toxic[seen], (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2))
     return tables

@@ -43,6 +43,15 @@ class Words:
         codes = parts.codes[ranges(parts.offsets[raw.codes], n_parts)]
         return cls(parts.vocabulary, codes, offsets_of(n_parts)[raw.offsets])
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The texts of several batches under one vocabulary."""
+        parts = [cls.split(pa.array([], pa.string())), *parts]
+        united = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        new_codes = np.split(united.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts]))
+        codes = np.concatenate([new[part.codes] for new, part in zip(new_codes, parts)])
+        return cls(united.dictionary, codes, offsets_of(np.concatenate([part.lengths for part in parts])))
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words in each text."""
