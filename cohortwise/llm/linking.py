@@ -20,6 +20,7 @@ from cohortwise.llm.steps import Steps
 # A slice has about this many items and this many numbers in their payloads at most.
 SLICE_ITEMS = 768
 SLICE_NUMBERS = 500_000
+TILE = ["block", "low_slice", "high_slice"]
 
 # Takes two arrays of payloads and a matrix of the pairs to judge. Gives a matrix of the pairs that link.
 Compare = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
@@ -36,7 +37,8 @@ def similarity_groups(steps: Steps, items: DataFrame, keys: DataFrame, compare:
     def judge(tile: pa.Table) -> pa.Table:
         return _judge_tile(tile, compare)
 
-    tiles = _tiles(steps, items, keys).groupBy("block", "low_slice", "high_slice")
+    # Left to itself, Spark would reuse the partitioning by block and put all tiles of a block in one task.
+    tiles = _tiles(steps, items, keys).repartition(*TILE).groupBy(*TILE)
     links = steps.write(tiles.applyInArrow(judge, "node bigint, neighbour bigint, n_linked bigint"))
     roots = connected_components(steps, links.select("node", "neighbour"))
 
