@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import quoted
+from cohortwise.runtime import free_with_scope
+
+MAX_MODEL_BYTES = 512 << 20
 
 
 def input_columns(features: Sequence[str]) -> list[str]:
@@ -30,10 +33,14 @@ def input_array(features: Sequence[str]) -> Column:
 def map_rows(columns: Sequence[str], compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a function from matrix to matrix to Arrow batches of some columns. Gives an array per row.
 
-    The function is broadcast with the model that it holds, whose size the caller must have bounded.
+    The function is broadcast with the model that it holds, after a check of their size.
     As part of the expression, the model would be hashed again by every optimiser rule.
     """
-    payload = SparkContext.getOrCreate().broadcast(cloudpickle.dumps(compute))
+    pickled = cloudpickle.dumps(compute)
+    if len(pickled) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {len(pickled):,} bytes is too large to send to every executor")
+    payload = SparkContext.getOrCreate().broadcast(pickled)
+    free_with_scope(payload.destroy)
 
     @F.arrow_udf("array<double>")
     def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators import profiling
 from cohortwise.operators.reshape import keep_columns, melt_numbers
 from cohortwise.plans.cohort import MASTER_TABLES, OUTCOME_SOURCES, Cohort, build_master, enrolment_cohort
-from cohortwise.runtime import run_together, small_table
+from cohortwise.runtime import freeing_intermediates, run_together, small_table
 from cohortwise.schemas import ACTIVITY_COLUMNS, CODED_COLUMNS, ENROLMENT, STUDY_COLUMNS
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -28,7 +28,7 @@ def run_cleaning(master: DataFrame, outputs: Outputs) -> Cohort:
 
     The returned cohort also holds the unencoded table, which the statistics describe.
     """
-    cohort = Cohort(master)
+    cohort = Cohort(master, unique=True)
     encoded = cohort.without_dropped(cohort.encoded)
 
     def report_repeats() -> None:
@@ -82,6 +82,7 @@ def melt_numeric(spark: SparkSession, source: str) -> DataFrame:
     return melt_numbers(cohort.filled, cohort.skewed, keep=ENROLMENT)
 
 
+@freeing_intermediates()
 def drop_duplicate_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find cleaned columns that repeat an earlier one in every row, and save the table without them."""
     cohort = enrolment_cohort(spark, source)

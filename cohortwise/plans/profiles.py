@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.models.segments import k_means, principal_components
 from cohortwise.plans.cohort import enrolment_cohort
+from cohortwise.runtime import freeing_intermediates
 from cohortwise.schemas import ACTIVITY_COLUMNS, ENROLMENT
 from cohortwise.sources.outputs import Outputs
 
 
+@freeing_intermediates()
 def engagement_pca(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find five principal components of the per-activity columns, and save each enrolment's scores."""
     cohort = enrolment_cohort(spark, source, ACTIVITY_COLUMNS)

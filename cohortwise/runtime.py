@@ -5,7 +5,7 @@ import threading
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -23,17 +23,49 @@ _materialised: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _changing_settings = threading.RLock()
 
 
+class _Scope(threading.local):
+    """The innermost ``freeing_intermediates`` block of each thread."""
+
+    block: ExitStack | None = None
+
+    def __reduce__(self):
+        """Models travel to tasks with all that their methods refer to. There, no block is open."""
+        return _Scope, ()
+
+
+_scope = _Scope()
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """Free the tables and broadcasts that a block, or a decorated function, made, as soon as it ends.
+
+    What it hands on must not read them. A scan of a saved result and a table of collected rows are fine.
+    """
+    with ExitStack() as block:
+        block.callback(setattr, _scope, "block", _scope.block)
+        _scope.block = block
+        yield
+
+
+def free_with_scope(free: Callable[[], Any]) -> None:
+    """Have the innermost ``freeing_intermediates`` block, if there is one, call ``free`` at its end."""
+    if _scope.block is not None:
+        _scope.block.callback(free)
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return a scan of it.
 
     Unlike a cache, the table outlives lost executors and lets later steps read single columns.
     Spark also learns its size on disk, and so broadcasts it in a join only if that is small.
-    The table goes away when the application ends.
+    The table goes away at the end of a ``freeing_intermediates`` block, or else of the application.
     """
     if df in _materialised:
         return df
     folder, scan = _write_step(df)
     folder.discard_on_exit()
+    free_with_scope(folder.discard)
     _materialised.add(scan)
     return scan
 
@@ -56,7 +88,7 @@ def _write_step(df: DataFrame) -> tuple[ScratchFolder, DataFrame]:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once, initializer=setattr, initargs=(_scope, "block", _scope.block)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
@@ -75,6 +107,11 @@ def heap_bytes(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory in which all executors together can cache data."""
+    return sum(status.maxMem() for status in spark._jsc.sc().env().blockManager().master().getStorageStatus())
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     """A session on the same executors that differs from ``spark`` in some SQL settings.
 

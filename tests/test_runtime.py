@@ -55,3 +55,14 @@ def test_a_side_session_ignores_start_up_settings_given_to_a_running_application
     assert side.conf.get("spark.sql.caseSensitive") == "true" and spark.conf.get("spark.sql.caseSensitive") == "false"
     assert side.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert activity_pivot(spark, sources["five"]).count() > 0
+
+
+def test_a_block_frees_what_it_and_its_threads_made_and_nothing_else(spark):
+    def folder_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    outside = runtime.materialise(spark.range(1))
+    with runtime.freeing_intermediates():
+        making = [lambda: runtime.materialise(spark.range(2)), lambda: runtime.materialise(outside)]
+        folders = [folder_of(table) for table in runtime.run_together(spark, making)]
+    assert [folder.exists() for folder in folders] == [False, True]
