@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_array, input_columns, map_rows
 from cohortwise.models.leaves import PERMILLE, Leaves
+from cohortwise.operators.sampling import uniform_sample
 from cohortwise.sources.files import ScratchFolder
 
 FOREST_SEED = 18
 
-# A forest is sent to every executor, so settings that allow more nodes than this (200 MB) are refused.
+# A forest is sent to every executor, so one that has grown more nodes than this (400 MB) is refused.
 MAX_NODES = 5_000_000
+# The deepest trees that MLlib grows.
+MAX_DEPTH = 30
 
 # While it trains, MLlib caches integers per row and tree. With 600 trees, a partition's are 120 MB.
 MAX_TRAINING_ROWS_PER_TASK = 50_000
@@ -35,24 +38,28 @@ FEATURE_SUBSETS = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda n: n /
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow a forest. Nodes with fewer than ``min_split_rows`` rows are never split."""
+    """How to grow a forest. Nodes with fewer than ``min_split_rows`` rows are never split.
+
+    A feature is split only at the limits of ``max_bins`` ranges of about equal size. With a bin for every
+    distinct value the splits are exact, and training takes longer in proportion.
+    """
 
     bootstrap: bool = True
     max_depth: int = 5
     feature_subset: str = "sqrt"
     min_split_rows: int = 10
     n_trees: int = 400
+    max_bins: int = 32
 
     def __post_init__(self):
         if self.feature_subset not in FEATURE_SUBSETS:
             raise ValueError(f"feature_subset must be one of {', '.join(FEATURE_SUBSETS)}")
-        if not 0 < self.n_trees * self.n_slots <= MAX_NODES:
-            raise ValueError(f"A forest needs one tree at least, and room for at most {MAX_NODES} nodes")
+        if self.n_trees < 1 or self.max_bins < 2 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {MAX_DEPTH}")
 
-    @property
-    def n_slots(self) -> int:
-        """The width of the arrays that hold one tree in a ``Forest``."""
-        return 2 ** (self.max_depth + 1)
+    def most_nodes(self, n_rows: int) -> int:
+        """The most nodes that such a forest can grow on some rows."""
+        return self.n_trees * 2 * min(2**self.max_depth, max(n_rows, 1))
 
     def features_per_split(self, n_features: int) -> int:
         return max(1, int(FEATURE_SUBSETS[self.feature_subset](n_features)))
@@ -64,24 +71,32 @@ class Problem:
 
     Training rows are sorted by the ``leading`` features, those that trees are expected to split on most.
     Neighbours then take the same paths, and training, which is bound by cache misses, runs faster.
+
+    With ``max_fit_rows``, each forest is fitted on a uniform sample of at most that many of its training rows.
+    All rows are still predicted and measured. By default there is no such bound.
     """
 
     key: Sequence[str]
     features: Sequence[str]
     label: str
     leading: Sequence[str] = ()
+    max_fit_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees. Each array has a row per tree, with the root in slot 1 and k's children in 2k and 2k + 1.
+    """Fitted trees. Each array has an entry per node, tree after tree, and ``children`` has a left and a right one.
 
-    A row goes right if its value exceeds the threshold. A slot that does not split has an infinite
-    threshold and passes its value down, so every row can simply descend to the bottom level.
+    A row goes right if its value exceeds the threshold. A leaf has an infinite threshold and is its own child,
+    so every row can simply take as many steps as the forest is deep. A root is its own parent.
     """
 
     features: Sequence[str]
     settings: ForestSettings
+    tree: np.ndarray
+    depth: np.ndarray
+    parent: np.ndarray
+    children: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
@@ -90,31 +105,34 @@ class Forest:
 
     def trimmed(self, settings: ForestSettings) -> "Forest":
         """The forest that stricter settings give: the first trees, cut off at shallower or fuller nodes."""
-        part = np.s_[: settings.n_trees, : settings.n_slots]
-        splits = np.isfinite(self.threshold[part]) & (self.n_rows[part] >= settings.min_split_rows)
-        splits[:, settings.n_slots // 2 :] = False
-        value = self.value[part].copy()
-        for children in _levels(settings)[1:]:
-            value[:, children] = np.where(splits[:, children // 2], value[:, children], value[:, children // 2])
-        threshold, gain = np.where(splits, self.threshold[part], np.inf), np.where(splits, self.gain[part], 0.0)
-        return Forest(self.features, settings, self.feature[part], threshold, value, self.n_rows[part], gain)
+        splits = self._splits(settings)
+        kept = (self.tree < settings.n_trees) & ((self.depth == 0) | splits[self.parent])
+        number = np.cumsum(kept) - 1
+        nodes = {name: getattr(self, name) for name in ("tree", "depth", "feature", "value", "n_rows")}
+        nodes["parent"] = number[self.parent]
+        nodes["children"] = np.where(splits[:, None], number[self.children], number[:, None])
+        nodes["threshold"] = np.where(splits, self.threshold, np.inf)
+        nodes["gain"] = np.where(splits, self.gain, 0.0)
+        return Forest(self.features, settings, **{name: values[kept] for name, values in nodes.items()})
 
     def predict(self, rows: np.ndarray, variants: Sequence[ForestSettings]) -> np.ndarray:
         """Predict with several trimmed variants at once, a column for each. Every tree is descended once."""
-        width = self.settings.n_slots // 2
-        bottom = np.zeros((self.settings.n_trees, len(variants), width))
-        for index, variant in enumerate(variants):
-            values = self.trimmed(variant).value[:, variant.n_slots // 2 :]
-            bottom[: variant.n_trees, index] = values.repeat(width // values.shape[1], axis=1)
+        n_trees = [variant.n_trees for variant in variants]
+        values = self.value[:, None] * (self.tree[:, None] < n_trees)
+        splits = np.column_stack([self._splits(variant) for variant in variants])
+        for depth in range(1, self.settings.max_depth + 1):
+            level = np.flatnonzero(self.depth == depth)
+            values[level] = np.where(splits[self.parent[level]], values[level], values[self.parent[level]])
 
         flat, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         total = np.zeros((len(rows), len(variants)))
-        for feature, threshold, values in zip(self.feature, self.threshold, bottom):
-            slot = np.ones(len(rows), np.intp)
+        for root in np.flatnonzero(self.depth == 0):
+            node = np.full(len(rows), root)
             for _ in range(self.settings.max_depth):
-                slot += slot + (flat.take(starts + feature.take(slot)) > threshold.take(slot))
-            total += values.T.take(slot - width, axis=0)
-        return total / [variant.n_trees for variant in variants]
+                goes_right = flat.take(starts + self.feature.take(node)) > self.threshold.take(node)
+                node = self.children.take(node + node + goes_right)
+            total += values.take(node, axis=0)
+        return total / n_trees
 
     def prediction(self) -> Column:
         """The mean of the trees: a probability for a 0/1 label, and otherwise an estimate of the label."""
@@ -123,27 +141,29 @@ class Forest:
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, with every tree that splits weighing the same."""
         decrease = self.gain * self.n_rows
-        per_tree = decrease.sum(axis=1, keepdims=True)
+        per_tree = np.bincount(self.tree, decrease)[self.tree]
         shares = decrease / np.where(per_tree > 0, per_tree, 1)
-        total = np.bincount(self.feature.ravel(), shares.ravel(), len(self.features))
+        total = np.bincount(self.feature, shares, len(self.features))
         return dict(zip(self.features, (total / (total.sum() or 1)).tolist()))
 
     def leaves(self) -> Leaves:
         """The leaves as boxes whose values add up to the prediction."""
-        tree, slot = self._leaf_slots()
-        value = self.value[tree, slot] / self.settings.n_trees
-        above = np.full((len(tree), len(self.features)), -np.inf)
+        node = np.flatnonzero(np.isinf(self.threshold))
+        value = self.value[node] / self.settings.n_trees
+        above = np.full((len(node), len(self.features)), -np.inf)
         at_most = -above
         for _ in range(self.settings.max_depth):
-            slot, went_right = slot // 2, (slot % 2 == 1) & (slot > 1)
-            cell, limit = (np.arange(len(tree)), self.feature[tree, slot]), self.threshold[tree, slot]
+            went_left, went_right = (self.children[self.parent[node]].T == node) & (self.depth[node] > 0)
+            node = self.parent[node]
+            cell, limit = (np.arange(len(node)), self.feature[node]), self.threshold[node]
             above[cell] = np.maximum(above[cell], np.where(went_right, limit, -np.inf))
-            at_most[cell] = np.minimum(at_most[cell], np.where(went_right, np.inf, limit))
+            at_most[cell] = np.minimum(at_most[cell], np.where(went_left, limit, np.inf))
         return Leaves(np.arange(len(self.features)), above, at_most, value)
 
     def leaf_table(self, spark: SparkSession) -> DataFrame:
         """A classifier as the table that ``StoredForest`` reads, with each leaf's training rows as well."""
-        (tree, slot), leaves = self._leaf_slots(), self.leaves()
+        is_leaf, leaves = np.isinf(self.threshold), self.leaves()
+        tree = self.tree[is_leaf]
         leaf, feature = np.nonzero(leaves.tested())
         limits = [leaves.above[leaf, feature], leaves.at_most[leaf, feature]]
         bounds = pa.StructArray.from_arrays(
@@ -154,16 +174,15 @@ class Forest:
             "leaf_id": np.arange(len(tree)) + 1,
             "tree_id": tree + 1,
             "bounds": pa.ListArray.from_arrays(np.searchsorted(leaf, np.arange(len(tree) + 1)), bounds),
-            "risk_permille": np.rint(self.value[tree, slot] * PERMILLE).astype(np.int32),
-            "n_rows": self.n_rows[tree, slot],
+            "risk_permille": np.rint(self.value[is_leaf] * PERMILLE).astype(np.int32),
+            "n_rows": self.n_rows[is_leaf],
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def _leaf_slots(self) -> tuple[np.ndarray, np.ndarray]:
-        splits = np.isfinite(self.threshold)
-        reached = splits[:, np.arange(self.settings.n_slots) // 2]
-        reached[:, 1] = True
-        return np.nonzero(reached & ~splits)
+    def _splits(self, settings: ForestSettings) -> np.ndarray:
+        """Which nodes split under stricter settings. If one does not, neither does any below it."""
+        is_allowed = (self.depth < settings.max_depth) & (self.n_rows >= settings.min_split_rows)
+        return np.isfinite(self.threshold) & is_allowed
 
 
 class _WholeForestModel(RandomForestRegressionModel):
@@ -180,14 +199,17 @@ class _Regressor(RandomForestRegressor):
 def fit_forest(
     df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED, alone: bool = True
 ) -> Forest:
-    """Grow a forest on all rows of ``df``. The same rows give the same forest. No rows predict 0."""
+    """Grow a forest on the rows of ``df``. The same rows give the same forest. No rows predict 0."""
     training = training_vectors(df, problem, alone)
     if training is None:
-        blank = np.zeros((settings.n_trees, settings.n_slots), np.int64)
-        return Forest(problem.features, settings, blank, blank + np.inf, blank + 0.0, blank, blank + 0.0)
+        own, zero = np.arange(settings.n_trees), np.zeros(settings.n_trees, np.int64)
+        shape = {"tree": own, "depth": zero, "parent": own, "children": np.column_stack([own, own])}
+        content = {"feature": zero, "threshold": zero + np.inf, "value": zero + 0.0, "n_rows": zero, "gain": zero + 0.0}
+        return Forest(problem.features, settings, **shape, **content)
     model = _Regressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
         bootstrap=settings.bootstrap,
         cacheNodeIds=True,
         featureSubsetStrategy=str(settings.features_per_split(len(problem.features))),
@@ -210,6 +232,8 @@ def training_vectors(df: DataFrame, problem: Problem, alone: bool = True) -> Dat
     n_rows = df.count()
     if n_rows == 0:
         return None
+    if problem.max_fit_rows is not None and n_rows > problem.max_fit_rows:
+        df, n_rows = uniform_sample(df, problem.key, problem.max_fit_rows), problem.max_fit_rows
     return (
         df.repartition(training_partitions(n_rows, alone), *problem.key)
         .sortWithinPartitions(*input_columns(problem.leading), *problem.key)
@@ -221,11 +245,13 @@ def read_trees(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str], settings: ForestSettings
 ) -> Forest:
     """Fetch the nodes of an MLlib forest. Python can reach them only through the saved model."""
+    if model.totalNumNodes > MAX_NODES:
+        raise ValueError(f"The forest has grown {model.totalNumNodes:,} nodes, and only {MAX_NODES:,} can be applied")
     folder = ScratchFolder(spark, "forest")
     model.write().save(folder.path)
     nodes = (
         spark.read.parquet((folder / "data").path)
-        .selectExpr("treeID AS tree", "nodeData.*")
+        .selectExpr("bigint(treeID) AS tree", "nodeData.*")
         .selectExpr(
             "tree",
             "id",
@@ -243,18 +269,12 @@ def read_trees(
     folder.discard()
     node = {name: nodes[name].to_numpy() for name in nodes.column_names}
 
-    roots = np.flatnonzero(node["id"] == 0)[:, None]
-    source = np.full((settings.n_trees, settings.n_slots), -1)
-    source[:, [1]] = roots
-    for children in _levels(settings)[1:]:
-        parent = source[:, children // 2]
-        child = np.where(children % 2 == 1, node["right_id"][parent], node["left_id"][parent])
-        source[:, children] = np.where((parent >= 0) & (child >= 0), roots + child, -1)
-
-    unused = {"feature": 0, "threshold": np.inf, "value": 0.0, "n_rows": 0, "gain": 0.0}
-    arrays = {name: np.where(source >= 0, node[name][source], filler) for name, filler in unused.items()}
-    return Forest(features, settings, **arrays).trimmed(settings)
-
-
-def _levels(settings: ForestSettings) -> list[np.ndarray]:
-    return [np.arange(2**depth, 2 ** (depth + 1)) for depth in range(settings.max_depth + 1)]
+    own, ids = np.arange(nodes.num_rows), node.pop("id")
+    child_ids = np.column_stack([node.pop("left_id"), node.pop("right_id")])
+    splits = child_ids[:, 0] >= 0
+    children = np.where(splits[:, None], (own - ids)[:, None] + child_ids, own[:, None])
+    parent, depth = own.copy(), np.zeros_like(own)
+    parent[children[splits]] = own[splits, None]
+    for _ in range(settings.max_depth):
+        depth = depth[parent] + (parent != own)
+    return Forest(features, settings, depth=depth, parent=parent, children=children, **node).trimmed(settings)

@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.sql_text import literal
 from cohortwise.models.forest import Forest
-from cohortwise.runtime import materialise, small_table
+from cohortwise.runtime import small_table
 
 
 def importance_ranking(spark: SparkSession, forest: Forest) -> DataFrame:
@@ -21,7 +20,7 @@ def model_report(forest: Forest, summary: DataFrame, figures: Mapping[str, tuple
 
     ``figures`` gives the metric and item under which each of those columns is reported.
     """
-    cells = [("importance", feature, literal(share)) for feature, share in forest.importances().items()]
-    cells += [(metric, item, f"double({column})") for column, (metric, item) in figures.items()]
-    rows = ", ".join(f"{literal(metric)}, {literal(item)}, {value}" for metric, item, value in cells)
-    return materialise(summary.selectExpr(f"stack({len(cells)}, {rows}) AS (metric, item, value)"))
+    values = summary.selectExpr(*[f"double({column})" for column in figures]).first()
+    rows = [("importance", feature, share) for feature, share in forest.importances().items()]
+    rows += [(metric, item, value) for (metric, item), value in zip(figures.values(), values)]
+    return small_table(summary.sparkSession, rows, "metric string, item string, value double")

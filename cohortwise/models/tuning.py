@@ -1,27 +1,32 @@
 """Cross-validation and grid search for forests.
 
-Most candidates of a grid are parts of one another. Fewer trees are the first trees of a larger
-forest, and a depth or node-size limit only cuts trees short. So one forest per fold is grown for
-each way of drawing rows and features, and every candidate is trimmed out of it. The default grid
-takes 10 fits instead of 720, and all candidates are scored in one pass over the rows.
+Most candidates of a grid are parts of one another. The first trees of a forest are a smaller forest,
+and a depth or node-size limit only cuts trees short. So one forest per fold is grown for each way of
+drawing rows and features, and every candidate is trimmed out of it. The default grid takes 10 fits
+instead of 720, and all candidates are scored in one pass over each fold.
+
+Those first trees are drawn like a smaller forest, but are not the very trees that MLlib would grow for it
+with the same seed. A candidate's score therefore varies with the rest of the grid, as it does with the seed.
 """
 
 import itertools
 import logging
+import math
 import statistics
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from cohortwise import runtime
 from cohortwise.functions.vectors import each_element, input_columns, map_rows
-from cohortwise.models.forest import ForestSettings, Problem, fit_forest, training_partitions
-from cohortwise.operators.metrics import regression_summary, roc_auc
+from cohortwise.models.forest import Forest, ForestSettings, Problem, fit_forest, training_partitions
+from cohortwise.operators.metrics import probability_summary, regression_summary
+from cohortwise.operators.reshape import stack
 from cohortwise.operators.sampling import N_FOLDS
-from cohortwise.runtime import heap_bytes, materialise, run_together, small_table, task_count
+from cohortwise.runtime import freeing_intermediates, materialise, run_together, small_table, task_count
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +49,28 @@ SCORE_GRID = {
     "n_trees": [15, 30],
 }
 
-SETTINGS_SCHEMA = "bootstrap boolean, max_depth int, feature_subset string, min_split_rows int, n_trees int"
+# The settings that result tables always show. Others are shown if the grid varies them.
+SETTING_TYPES = {
+    "bootstrap": "boolean",
+    "max_depth": "int",
+    "feature_subset": "string",
+    "min_split_rows": "int",
+    "n_trees": "int",
+}
 
-# While MLlib grows a forest, each possible node takes about this much of the application's heap.
+# For each metric: its column in a summary, its short name in result tables, and how the best value is picked.
+METRICS = {
+    "roc_auc": ("auc", "auc", max),
+    "accuracy": ("accuracy", "accuracy", max),
+    "f1": ("f1_score", "f1", max),
+    "mse": ("mse", "mse", min),
+}
+CLASSIFIER_METRICS = ["roc_auc", "accuracy", "f1"]
+
+# While MLlib grows a forest, each node takes about this much of the application's heap,
+# and executors cache a bag count and a node id for each row and tree.
 HEAP_BYTES_PER_NODE = 4_000
+CACHED_BYTES_PER_ROW_AND_TREE = 8
 
 
 @dataclass(frozen=True)
@@ -58,12 +81,44 @@ class Search:
     best: ForestSettings
 
 
-class _Goal(NamedTuple):
-    """A column of the table that ``measure`` returns, and whether to ``pick`` its highest or lowest mean."""
+@dataclass(frozen=True)
+class Trials:
+    """How every candidate of a grid did: a summary for each fold, or None where the fold is empty."""
+
+    spark: SparkSession
+    grid: Grid
+    summaries: dict[ForestSettings, list[Row | None]]
+
+    def by_fold(self, candidate: ForestSettings, metric: str) -> list[float | None]:
+        return [summary and summary[METRICS[metric][0]] for summary in self.summaries[candidate]]
+
+    def mean(self, candidate: ForestSettings, metric: str) -> float | None:
+        known = [value for value in self.by_fold(candidate, metric) if value is not None]
+        return statistics.fmean(known) if known else None
+
+    def best(self, metric: str) -> ForestSettings:
+        """The candidate with the best mean. Ties, and a lack of any mean, go to the first of the grid."""
+        measured = [candidate for candidate in self.summaries if self.mean(candidate, metric) is not None]
+        return METRICS[metric][2](measured, key=partial(self.mean, metric=metric), default=next(iter(self.summaries)))
 
-    metric: str
-    measure: Callable[..., DataFrame]
-    pick: Callable
+    def search(self, metric: str) -> Search:
+        best, name = self.best(metric), METRICS[metric][1]
+        log.info("The best setting is %s, with a mean %s of %s", asdict(best), name, self.mean(best, metric))
+        rows = [(each, self.by_fold(each, metric), self.mean(each, metric), each == best) for each in self.summaries]
+        return Search(self._table(rows, f"fold_{name}s array<double>, mean_{name} double, is_best boolean"), best)
+
+    def winners(self, metrics: Sequence[str]) -> DataFrame:
+        """For each metric, its best candidate with that candidate's means of all the metrics."""
+        rows = [(self.best(own), *[self.mean(self.best(own), metric) for metric in metrics], own) for own in metrics]
+        means = ", ".join(f"mean_{METRICS[metric][1]} double" for metric in metrics)
+        table = self._table(rows, f"{means}, metric string")
+        return table.select("metric", *table.columns[:-1])
+
+    def _table(self, rows: Sequence[tuple], schema: str) -> DataFrame:
+        """Rows that each start with a candidate, which is spread over a column per setting."""
+        shown = SETTING_TYPES | {name: "int" for name in self.grid if name not in SETTING_TYPES}
+        rows = [(*[getattr(candidate, name) for name in shown], *rest) for candidate, *rest in rows]
+        return small_table(self.spark, rows, "".join(f"{name} {kind}, " for name, kind in shown.items()) + schema)
 
 
 def candidates_of(grid: Grid) -> list[ForestSettings]:
@@ -78,42 +133,53 @@ def out_of_fold(
     spark, folded, width = folded.sparkSession, materialise(folded), len(problem.features)
     n_rows = folded.count()
     families: dict[tuple, list[int]] = {}
-    for index, candidate in enumerate(candidates):
-        families.setdefault((candidate.bootstrap, candidate.features_per_split(width)), []).append(index)
+    for index, each in enumerate(candidates):
+        families.setdefault((each.bootstrap, each.features_per_split(width), each.max_bins), []).append(index)
 
-    fits = [(fold, members) for fold in range(n_folds) for members in families.values()]
-    settings = [_covering([candidates[index] for index in members]) for _, members in fits]
+    settings = [_covering([candidates[index] for index in members]) for members in families.values()]
     growing = [
         partial(fit_forest, folded.where(f"fold != {fold}"), problem, covering, alone=False)
-        for (fold, _), covering in zip(fits, settings)
+        for fold in range(n_folds)
+        for covering in settings
     ]
-    forests = run_together(spark, growing, _fits_at_once(spark, settings, n_rows))
+    forests = run_together(spark, growing, fits_at_once(spark, settings, min(n_rows, problem.max_fit_rows or n_rows)))
 
-    def predict_held_out(rows: np.ndarray) -> np.ndarray:
+    def predict(own: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
         predictions = np.zeros((len(rows), len(candidates)))
-        for (fold, members), forest in zip(fits, forests):
-            if (held_out := rows[:, -1] == fold).any():
-                variants = [candidates[index] for index in members]
-                predictions[np.ix_(held_out, members)] = forest.predict(rows[held_out, :-1], variants)
+        for members, forest in zip(families.values(), own):
+            predictions[:, members] = forest.predict(rows, [candidates[index] for index in members])
         return predictions
 
-    by_fold = folded.repartitionByRange(task_count(spark, n_rows, min_rows=250), "fold", *problem.key)
-    return by_fold.withColumn("predictions", map_rows([*input_columns(problem.features), "fold"], predict_held_out))
+    # Each fold is scored by a job of its own, so a task holds only that fold's forests.
+    def held_out(fold: int, own: Sequence[Forest]) -> DataFrame:
+        n_tasks = math.ceil(task_count(spark, n_rows, min_rows=250) / n_folds)
+        rows = folded.where(f"fold = {fold}").repartition(n_tasks, *problem.key)
+        predictions = map_rows(input_columns(problem.features), partial(predict, own))
+        return materialise(rows.withColumn("predictions", predictions).drop(*input_columns(problem.features)))
+
+    scoring = [partial(held_out, *each) for each in enumerate(itertools.batched(forests, len(families)))]
+    return stack(run_together(spark, scoring))
+
+
+def try_classifiers(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GRID, n_folds: int = N_FOLDS) -> Trials:
+    """Measure every candidate on every fold by all of ``CLASSIFIER_METRICS``."""
+    with freeing_intermediates():
+        folded = materialise(folded)
+        return _try(folded, problem, grid, n_folds, partial(probability_summary, max_group_rows=folded.count()))
 
 
 def search_by_auc(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GRID, n_folds: int = N_FOLDS) -> Search:
     """Find the classifier with the highest mean ROC AUC over the folds."""
-    folded = materialise(folded)
-    return _search(folded, problem, grid, n_folds, _Goal("auc", partial(roc_auc, max_group_rows=folded.count()), max))
+    return try_classifiers(folded, problem, grid, n_folds).search("roc_auc")
 
 
 def search_by_mse(folded: DataFrame, problem: Problem, grid: Grid = SCORE_GRID, n_folds: int = N_FOLDS) -> Search:
     """Find the regressor with the lowest mean squared error over the folds."""
-    return _search(folded, problem, grid, n_folds, _Goal("mse", regression_summary, min))
+    with freeing_intermediates():
+        return _try(folded, problem, grid, n_folds, regression_summary).search("mse")
 
 
-def _search(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, goal: _Goal) -> Search:
-    metric, measure, pick = goal
+def _try(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, measure: Callable[..., DataFrame]) -> Trials:
     candidates = candidates_of(grid)
     twins = _first_equivalents(candidates, len(problem.features))
     distinct = list(dict.fromkeys(twins))
@@ -122,16 +188,9 @@ def _search(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, goal:
         "fold", problem.label, each_element("predictions", "candidate", "prediction")
     )
     measured = measure(predictions, problem.label, "prediction", ["candidate", "fold"]).collect()
-    found = {(distinct[row.candidate], row.fold): row[metric] for row in measured}
-
-    per_fold = [[found.get((twin, fold)) for fold in range(n_folds)] for twin in twins]
-    means = [_mean_of_known(values) for values in per_fold]
-    best = pick((index for index, mean in enumerate(means) if mean is not None), key=means.__getitem__, default=0)
-    log.info("Best of %d settings: %s, mean %s %s", len(candidates), asdict(candidates[best]), metric, means[best])
-
-    rows = [(*astuple(each), per_fold[index], means[index], index == best) for index, each in enumerate(candidates)]
-    schema = f"{SETTINGS_SCHEMA}, fold_{metric}s array<double>, mean_{metric} double, is_best boolean"
-    return Search(small_table(folded.sparkSession, rows, schema), candidates[best])
+    found = {(distinct[row.candidate], row.fold): row for row in measured}
+    summaries = {each: [found.get((twin, fold)) for fold in range(n_folds)] for each, twin in zip(candidates, twins)}
+    return Trials(folded.sparkSession, grid, summaries)
 
 
 def _first_equivalents(candidates: Sequence[ForestSettings], n_features: int) -> list[ForestSettings]:
@@ -153,13 +212,9 @@ def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
     )
 
 
-def _fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
-    """Enough fits run side by side to keep all cores busy between tree levels, as far as the heap allows."""
+def fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
+    """Enough fits run side by side to keep all cores busy between tree levels, as far as heap and caches allow."""
     wanted = max(2, 3 * spark.sparkContext.defaultParallelism // training_partitions(n_rows, alone=False))
-    room = heap_bytes(spark) // (HEAP_BYTES_PER_NODE * max(each.n_trees * each.n_slots for each in settings))
-    return max(1, min(wanted, room))
-
-
-def _mean_of_known(values: Sequence[float | None]) -> float | None:
-    known = [value for value in values if value is not None]
-    return statistics.fmean(known) if known else None
+    in_heap = HEAP_BYTES_PER_NODE * max(each.most_nodes(n_rows) for each in settings)
+    in_caches = CACHED_BYTES_PER_ROW_AND_TREE * max(n_rows, 1) * max(each.n_trees for each in settings)
+    return max(1, min(wanted, runtime.heap_bytes(spark) // in_heap, runtime.storage_bytes(spark) // in_caches))
