@@ -29,6 +29,10 @@ L2_PENALTY = 0.01
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-12
 
+# Least squares is at its optimum once no single predictor could move the fit by this share of the label's deviation.
+# The loss changes with the square of that, so doubles cannot resolve much less.
+OPTIMALITY = 1e-7
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -58,7 +62,7 @@ def fit_least_squares(df: DataFrame, categories: Sequence[str], numeric: Sequenc
     """Fit ordinary least squares. The model's ``predict`` adds ``prediction``.
 
     Constant and collinear predictors are fine: of the equally good solutions the shortest is taken.
-    Beyond ``MAX_DENSE_PREDICTORS``, MLlib iterates over sparse vectors instead.
+    Beyond ``MAX_DENSE_PREDICTORS``, MLlib iterates over sparse vectors until the optimum is verified.
     """
     indicators = Indicators(df, categories)
     predictors = [*(f"indicator_{position}" for position in range(indicators.count)), *numeric]
@@ -71,8 +75,10 @@ def fit_least_squares(df: DataFrame, categories: Sequence[str], numeric: Sequenc
     scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
     inverse = np.linalg.pinv(covariance[:-1, :-1] * np.outer(scale, scale), rcond=COLLINEARITY, hermitian=True)
     weights = scale * (inverse @ (scale * covariance[:-1, -1]))
-    intercept = mean[-1] - weights @ mean[:-1]
+    return _regression(indicators, numeric, mean[-1] - weights @ mean[:-1], weights)
+
 
+def _regression(indicators: Indicators, numeric: Sequence[str], intercept: float, weights: np.ndarray) -> LinearModel:
     def predict(rows: DataFrame) -> DataFrame:
         terms = [f"{literal(weight)} * {quoted(name)}" for weight, name in zip(weights[indicators.count :], numeric)]
         estimate = F.expr(balanced_sum([literal(intercept), "prediction", *terms]))
@@ -82,14 +88,27 @@ def fit_least_squares(df: DataFrame, categories: Sequence[str], numeric: Sequenc
 
 
 def _iterate_least_squares(df: DataFrame, indicators: Indicators, numeric: Sequence[str], label: str) -> LinearModel:
-    regression = LinearRegression(labelCol=label, solver="l-bfgs", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    model = regression.fit(indicators.with_vector(df, numeric))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        return model.transform(indicators.with_vector(rows, numeric)).drop("features")
-
-    weights = model.coefficients.toArray()
-    return LinearModel(indicators, numeric, model.intercept, weights, predict, model.summary.totalIterations)
+    """Fit the residuals again and again, with more patience each time, until no predictor explains any of them."""
+    mean, deviation = df.agg(F.avg(label), F.stddev_pop(label)).fillna(0).first()
+    model = _regression(indicators, numeric, mean, np.zeros(indicators.count + len(numeric)))
+    for patience in (MAX_ITERATIONS << doublings for doublings in range(12)):
+        rows = model.predict(df).withColumn("residual", F.col(label) - F.col("prediction")).drop("prediction")
+        if not deviation or _largest_pull(rows, indicators, numeric) <= OPTIMALITY * deviation:
+            return model
+        regression = LinearRegression(labelCol="residual", solver="l-bfgs", maxIter=patience, tol=OPTIMALITY**2 / 100)
+        step = regression.fit(indicators.with_vector(rows, numeric))
+        weights = model.weights + step.coefficients.toArray()
+        model = _regression(indicators, numeric, model.intercept + step.intercept, weights)
+    raise ArithmeticError(f"The least-squares fit of {label} did not reach its optimum")
+
+
+def _largest_pull(rows: DataFrame, indicators: Indicators, numeric: Sequence[str]) -> float:
+    """The most, as a root mean square, that the best change of a single weight would move the fitted values."""
+    pulls = [f"abs(try_divide(covar_pop(residual, {name}), stddev_pop({name})))" for name in map(quoted, numeric)]
+    n_rows, *by_number = rows.selectExpr("count(*)", *pulls).first()
+    hot = indicators.with_lists(rows).select("residual", F.explode("hot_positions").alias("position"))
+    by_indicator = hot.groupBy("position").agg(F.expr(f"abs(sum(residual)) / sqrt(count(*) * {n_rows}D) AS pull"))
+    return max(pull or 0 for pull in [*by_number, by_indicator.agg(F.max("pull")).first()[0]])
 
 
 def fit_logistic(

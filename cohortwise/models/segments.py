@@ -1,13 +1,12 @@
 """Structure without labels: principal components and k-means clusters of standardised columns."""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import array_literal, balanced_sum, literal
@@ -16,8 +15,6 @@ from cohortwise.models.scaling import means_and_deviations, standard_score
 from cohortwise.operators.correlation import mean_and_covariance
 from cohortwise.runtime import materialise, small_table
 
-log = logging.getLogger(__name__)
-
 N_COMPONENTS = 5
 N_CLUSTERS = 4
 
@@ -25,8 +22,8 @@ N_CLUSTERS = 4
 SETTLED = 1e-3
 MAX_ITERATIONS = 300
 
-# A start that leaves a cluster empty is followed by another.
-MAX_STARTS = 5
+# A clustering has settled if at most this share of the points is nearer to another cluster's mean than to its own.
+MAX_UNSETTLED = 0.01
 
 
 class Components(NamedTuple):
@@ -90,26 +87,42 @@ def k_means(df: DataFrame, columns: Sequence[str], keep: Sequence[str], order_by
 
 
 def _assign(points: DataFrame, n_axes: int, order_by: str, k: int) -> tuple[DataFrame, list[Row]]:
-    """Run MLlib's k-means. Returns the points with their ``prediction``, and a row per cluster, in order."""
+    """Cluster the points. Returns them with their ``prediction``, and a row per cluster, in order.
+
+    MLlib's k-means gives the start. Further steps follow for as long as a cluster is empty, which then starts
+    anew from the point farthest from all centres, or the clustering has not settled. Every step lowers the
+    sum of squared distances, so this ends.
+    """
     k = min(k, _count_distinct_if_few(points, few=25 * k))
-    vectors = points.withColumn("features", array_to_vector("point"))
+    centres = [[0.0] * n_axes]
+    if k > 1:
+        # Each sampling pass finds at least one new point, so k passes find enough however rare they are.
+        start = KMeans(k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=SETTLED, seed=0)
+        centres = start.fit(points.select(array_to_vector("point").alias("features"))).clusterCenters()
     summary = [
         F.expr("count(*) AS n"),
         F.expr(f"avg({order_by}) AS level"),
         F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(n_axes))}) AS centre"),
     ]
-    for seed in range(MAX_STARTS):
-        if k < 2:
-            assigned = points.withColumn("prediction", F.lit(0))
-        else:
-            # Each sampling pass finds at least one new point, so k passes find enough however rare they are.
-            model = KMeans(k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=SETTLED, seed=seed).fit(vectors)
-            assigned = model.transform(vectors)
-        clusters = assigned.groupBy("prediction").agg(*summary).collect()
-        if len(clusters) == k:
-            break
-        log.warning("Start %d filled only %d of %d clusters", seed + 1, len(clusters), k)
-    return assigned, sorted(clusters, key=lambda cluster: (cluster.level, cluster.centre))
+    while True:
+        assigned = points.withColumn("prediction", _nearest(centres)["index"])
+        clusters = assigned.groupBy("prediction").agg(*summary).orderBy("prediction").collect()
+        centres = [cluster.centre for cluster in clusters]
+        if len(clusters) < k:
+            centres.append(points.agg(F.max_by("point", _nearest(centres)["squares"])).first()[0])
+        elif k < 2 or _unsettled_share(assigned, centres) <= MAX_UNSETTLED:
+            return assigned, sorted(clusters, key=lambda cluster: (cluster.level, cluster.centre))
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The ``index`` of the centre that is nearest to ``point``, and the sum of ``squares`` between them."""
+    squares = "aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
+    listed = f"array({', '.join(map(array_literal, centres))})"
+    return F.expr(f"array_min(transform({listed}, (centre, i) -> named_struct('squares', {squares}, 'index', i)))")
+
+
+def _unsettled_share(assigned: DataFrame, centres: Sequence[Sequence[float]]) -> float:
+    return assigned.agg(F.avg((_nearest(centres)["index"] != F.col("prediction")).cast("int"))).first()[0]
 
 
 def _count_distinct_if_few(points: DataFrame, few: int) -> int:

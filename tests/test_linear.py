@@ -57,3 +57,15 @@ def test_a_single_label_is_predicted_with_certainty(spark):
     model = linear.fit_logistic(table, ["kind"], ["x"], "y")
     assert model.converged
     assert_rows(model.predict(table).select("probability"), [(1.0,), (1.0,)])
+
+
+def test_an_iteration_that_stops_early_is_carried_on_to_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_DENSE_PREDICTORS", 1)
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"kind": rng.choice(list("abcdef"), 90), "x": rng.normal(size=90), "y": rng.normal(size=90)})
+    rows["near_x"] = rows.x + rng.normal(size=90) / 100
+    model = linear.fit_least_squares(spark.createDataFrame(rows), ["kind"], ["x", "near_x"], "y")
+    x = design(rows[["kind"]], rows[["x", "near_x"]])
+    expected = x @ np.linalg.lstsq(x, rows.y.to_numpy())[0]
+    assert frame(model.predict(spark.createDataFrame(rows))).prediction.to_numpy() == pytest.approx(expected, abs=1e-6)

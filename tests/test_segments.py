@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from cohortwise.models.segments import k_means, principal_components
 from cohortwise.plans import profiles
@@ -49,3 +50,10 @@ def test_few_distinct_points_get_a_cluster_each(spark, n_points):
     members = k_means(table, ["level"], ["id"], order_by="level").members
     expected = [(n, min(n, n_points - 1), 0.0) for n in range(30)]
     assert_rows(members.select("id", "cluster", "distance"), expected)
+
+
+def test_a_start_with_empty_and_unsettled_clusters_is_mended(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [[-1.7], [50.0], [60.0], [70.0]])
+    table = spark.range(40).selectExpr("id", "id div 10 * 100 + id % 10 AS level")
+    members = k_means(table, ["level"], ["id"], order_by="level").members
+    assert_rows(members.select("id", "cluster"), [(n, n // 10) for n in range(40)])
