@@ -1,7 +1,7 @@
 """Covariances and correlations of many columns in one pass.
 
-As SQL aggregates, 42 columns would need thousands of buffers, far beyond what Spark compiles. So
-each task reduces its rows to a few square matrices with NumPy, and Spark merges those per pair.
+A few pairs are plain SQL aggregates. All pairs of 42 columns would need thousands of buffers, far beyond what Spark
+compiles. So each task reduces its rows to a few square matrices with NumPy, and Spark merges those per pair.
 Sums are taken about the means, which keeps them accurate and makes those of a constant exactly 0.
 """
 
@@ -14,9 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql_text import array_literal
+from cohortwise.functions.sql_text import array_literal, quoted
 from cohortwise.functions.vectors import number_array, to_matrix
+from cohortwise.operators.reshape import melt_numbers
 
+# The matrix of up to this many columns is computed without leaving the JVM.
+MAX_SQL_WIDTH = 8
+
+# In Spark, NaN is greater than every number, so the upper limit rules out NaN as well as infinity.
+_PEARSON = (
+    "if(least(sxx, syy) > 0 AND greatest(sxx, syy, abs(sxy)) < double('inf'),"
+    " greatest(-1, least(1, sxy / sqrt(sxx) / sqrt(syy))), NULL) AS r"
+)
 _PARTIAL_SCHEMA = "i int, j int, n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
 
 
@@ -57,12 +66,16 @@ def pair_moments(vectors: DataFrame, width: int) -> DataFrame:
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns ``x`` and ``y``, over the ``n`` rows that have both.
 
-    It is null if either column is constant there.
+    It is null if either column is constant there, or has an infinite value.
     """
     width, names = len(columns), f"CAST({array_literal(columns)} AS array<string>)"
-    found = pair_moments(df.select(number_array(columns)), width).selectExpr(
-        "i", "j", "n", "if(sxx > 0 AND syy > 0, greatest(-1, least(1, sxy / sqrt(sxx * syy))), NULL) AS r"
-    )
+    vectors = df.select(number_array(columns).alias("numbers"))
+    if width <= MAX_SQL_WIDTH:
+        pairs = vectors.selectExpr("posexplode(numbers) AS (i, x)", "posexplode(numbers) AS (j, y)")
+        moments = _grouped_moments(pairs.where("i <= j"), ["i", "j"])
+    else:
+        moments = pair_moments(vectors, width)
+    found = moments.selectExpr("i", "j", "n", _PEARSON)
     cells = (
         df.sparkSession.range(width * width, numPartitions=1)
         .selectExpr(f"int(id DIV {max(width, 1)}) AS a", f"int(id % {max(width, 1)}) AS b")
@@ -71,6 +84,19 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.join(found, ["i", "j"], "left").selectExpr("x", "y", "coalesce(n, 0) AS n", "r")
 
 
+def correlations_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Like ``correlations``, for each ``variable`` against one target. One without a complete row is left out."""
+    pairs = melt_numbers(df, columns, keep=[target]).selectExpr("variable", "value AS x", f"{quoted(target)} AS y")
+    return _grouped_moments(pairs, ["variable"]).selectExpr("variable", "n", _PEARSON)
+
+
+def _grouped_moments(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rounding can leave the squares of a constant slightly above 0, so its extremes decide."""
+    squares = [f"if(min({axis}) < max({axis}), regr_s{axis * 2}(y, x), 0) AS s{axis * 2}" for axis in "xy"]
+    moments = map(F.expr, ["count(*) AS n", *squares, "regr_sxy(y, x) AS sxy"])
+    return pairs.dropna(subset=["x", "y"]).groupBy(*by).agg(*moments)
+
+
 def mean_and_covariance(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean vector and population covariance matrix of a table of arrays without nulls."""
     moments = pair_moments(vectors, width).selectExpr("i", "j", "mean_x", "sxy / n").toArrow()

@@ -87,3 +87,11 @@ def test_correlations_equal_those_of_pandas_however_rows_are_divided(spark, with
         varies = both[x].nunique() > 1 and both[y].nunique() > 1
         assert row.n == len(both)
         assert row.r == pytest.approx(both[x].corr(both[y]) if varies else np.nan, abs=1e-9, nan_ok=True)
+
+
+@pytest.mark.parametrize("sql_width", [0, 8], ids=["numpy", "sql"])
+def test_an_infinite_value_gives_no_correlation(spark, monkeypatch, sql_width):
+    monkeypatch.setattr("cohortwise.operators.correlation.MAX_SQL_WIDTH", sql_width)
+    table = spark.range(9).selectExpr("id AS a", "if(id = 4, double('inf'), -id) AS b")
+    found = correlations(table, ["a", "b"]).where("x <= y").select("x", "y", "r")
+    assert_rows(found, [("a", "a", 1.0), ("a", "b", None), ("b", "b", None)])
