@@ -7,6 +7,11 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark's readers would read at a path."""
+    return spark.read.format("binaryFile").load(path).inputFiles()
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -31,6 +36,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._handle).isDirectory()
 
+    def stamp(self) -> str:
+        """The name, size and time of last change, which together tell one state of a file from another."""
+        status = self._system.getFileStatus(self._handle)
+        return f"{self._handle.getName()} {status.getLen()} {status.getModificationTime()}"
+
     def names(self, pattern: str) -> list[str]:
         """List the names in this folder that match a glob pattern, sorted."""
         matches = self._system.globStatus((self / pattern)._handle) or []
@@ -43,14 +53,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if the file exists."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._handle, False)
+    def write_text(self, text: str) -> None:
+        """Set the text of a small file in place."""
+        stream = self._system.create(self._handle, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. Fails if the file exists."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 _VERSION_DIGITS = 6
 _VERSIONS = "v" + "[0-9]" * _VERSION_DIGITS
 _COMPLETE = "_SUCCESS"
+_POINTER = "_CURRENT"
 
 
 def current_version(result: Location) -> Location | None:
@@ -31,6 +32,8 @@ class Outputs:
     earlier one at the moment its ``_SUCCESS`` file appears. A job that stops half way therefore leaves
     the earlier result whole, and nothing in the output folder is ever deleted. Without an ``output``
     folder, results go to a new one in the shared scratch space.
+
+    For readers without this library, the file ``<name>/_CURRENT`` holds the name of the current version.
     """
 
     def __init__(self, spark: SparkSession, output: str | None):
@@ -75,6 +78,7 @@ class Outputs:
         # Spark writes the marker itself unless the cluster has turned that off.
         if not (version / _COMPLETE).exists():
             (version / _COMPLETE).create_text("")
+        (self.folder / name / _POINTER).write_text(version.path.rpartition("/")[2])
         log.info("Wrote %s", version.path)
         self.written[name] = scan
         return scan

@@ -33,18 +33,22 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
 
 
+class Sources(dict):
+    """Input locations by name. The sample folders are looked up only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        return support.data_folder({"small": "sf0.001", "medium": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
-def sources(tmp_path_factory) -> dict[str, str]:
-    """Input locations by name."""
+def sources(tmp_path_factory) -> Sources:
     folder = tmp_path_factory.mktemp("sources")
-    return {
-        "small": support.data_folder("sf0.001"),
-        "medium": support.data_folder("sf0.01"),
-        "five": support.write_tables(folder / "five", **datasets.five_students()),
-        "awkward": support.write_tables(folder / "awkward", **datasets.awkward_college()),
-        "gaps": support.write_tables(folder / "gaps", **datasets.college_with_empty_columns()),
-        "empty": support.write_tables(folder / "empty"),
-    }
+    return Sources(
+        five=support.write_tables(folder / "five", **datasets.five_students()),
+        awkward=support.write_tables(folder / "awkward", **datasets.awkward_college()),
+        gaps=support.write_tables(folder / "gaps", **datasets.college_with_empty_columns()),
+        empty=support.write_tables(folder / "empty"),
+    )
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:

@@ -33,6 +33,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -63,8 +65,8 @@ def zipped(members: Mapping[str, str | bytes] | Iterable[tuple[str, str | bytes]
 
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        for file in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -107,8 +109,8 @@ def runs(job: Callable, *sources: str):
 
 
 def current(result: Path) -> Path:
-    """The newest complete version of a saved result."""
-    return max(result.glob("v*/_SUCCESS")).parent
+    """The current version of a saved result, found as a reader without the library would."""
+    return result / (result / "_CURRENT").read_text()
 
 
 def read_output(result: Path) -> pd.DataFrame:
