@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions import day_sets
 from cohortwise.functions.sql_text import array_literal
-from cohortwise.schemas import ACTIVITY_TYPES, ENROLMENT, SITE, TOTAL_COLUMNS, activity_columns
-
-# A table with more activity types than this is better kept in long form.
-MAX_PIVOT_TYPES = 2_000
+from cohortwise.operators.ordering import ranked
+from cohortwise.schemas import (
+    ACTIVITY_TYPES,
+    CLICKS_PREFIX,
+    DAYS_PREFIX,
+    ENROLMENT,
+    SITE,
+    TOTAL_COLUMNS,
+    activity_columns,
+)
 
 _MEAN_CLICKS = "try_divide(sum(clicks), sum(n_counted))"
 
@@ -124,12 +130,31 @@ def wide_features(clicks: DataFrame, sites: DataFrame, activities: Sequence[str]
     return features.where("is_typed").drop("is_typed").toDF(*ENROLMENT, *activity_columns(activities), *TOTAL_COLUMNS)
 
 
-def pivot_activities(engagement: DataFrame) -> DataFrame:
-    """Spread the rows of ``by_activity`` over two columns for each type that occurs. Reads them twice."""
-    found = engagement.select("activity_type").distinct().limit(MAX_PIVOT_TYPES + 1).collect()
-    if len(found) > MAX_PIVOT_TYPES:
-        raise ValueError(f"More than {MAX_PIVOT_TYPES} activity types do not fit a wide table; use the long form")
-    activities = sorted(row.activity_type for row in found)
+def activity_totals(engagement: DataFrame) -> DataFrame:
+    """Reduce the rows of ``by_activity`` to one per type, with its ``rank`` and the count and sum of both measures."""
+    cells = [
+        F.expr(f"struct(count({column}) AS n, double(sum({column})) AS total) AS {name}")
+        for name, column in {"days": "n_days", "clicks": "avg_sum_clicks"}.items()
+    ]
+    return ranked(engagement.groupBy("activity_type").agg(*cells), [], ["activity_type"])
+
+
+def describe_pivot(totals: DataFrame, n_types: int, n_enrolments: int, keep: Sequence[str] = ()) -> DataFrame:
+    """From ``activity_totals``, a row per wide column: its position from 1, filled and null cells, and their sum."""
+    of_days = f"rank, '{DAYS_PREFIX}', days"
+    of_clicks = f"rank + {n_types}, '{CLICKS_PREFIX}', clicks"
+    return totals.selectExpr("*", f"stack(2, {of_days}, {of_clicks}) AS (place, prefix, cells)").selectExpr(
+        "int(place) AS position",
+        "prefix || activity_type AS column_name",
+        "cells.n AS n_filled",
+        f"{n_enrolments} - cells.n AS n_nulls",
+        "cells.total",
+        *keep,
+    )
+
+
+def pivot_activities(engagement: DataFrame, activities: Sequence[str]) -> DataFrame:
+    """Spread the rows of ``by_activity`` over two columns for each of some types. Every enrolment gets a row."""
     slots = range(1, len(activities) + 1)
     wide = (
         engagement.selectExpr("*", f"int(array_position({array_literal(activities)}, activity_type)) AS slot")

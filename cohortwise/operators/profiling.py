@@ -1,15 +1,19 @@
 """Sizes, gaps and repeats of tables. Each operator covers all columns in one aggregation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortwise.functions.sql_text import array_literal, literal, quoted
 from cohortwise.operators.copies import COPIES
 from cohortwise.operators.reshape import stack
 
+_COLUMN_FIGURES = (
+    "struct<position int, column_name string, inferred_type string, n_nulls bigint,"
+    " min_value double, max_value double, max_length int>"
+)
+
 
 def _is_missing(column: str, sql_type: str) -> str:
     name = quoted(column)
@@ -44,24 +48,24 @@ def count_nulls(df: DataFrame) -> DataFrame:
     )
 
 
-def describe_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column: its position from 1, its filled and null cells, and their total."""
-    # Addressed by position, since names that come from data may differ only in case.
-    places = {column: f"c{index}" for index, column in enumerate(df.columns)}
-    values = f"CAST(array({', '.join(places[column] for column in columns)}) AS array<double>)"
-    return (
-        df.toDF(*places.values())
-        .selectExpr(f"posexplode({values}) AS (place, value)")
-        .groupBy("place")
-        .agg(F.count("value").alias("n_filled"), F.count("*").alias("n_cells"), F.sum("value").alias("total"))
-        .selectExpr(
-            "place + 1 AS position",
-            f"string({array_literal(columns)}[place]) AS column_name",
-            "n_filled",
-            "n_cells - n_filled AS n_nulls",
-            "total",
-        )
-    )
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its type, nulls, and a number's extremes or a text's greatest length."""
+
+    def figures(position: int, column: str, sql_type: str) -> str:
+        number, text = ("NULL", quoted(column)) if sql_type == "string" else (quoted(column), "NULL")
+        nulls, extremes = f"count_if({quoted(column)} IS NULL)", f"double(min({number})), double(max({number}))"
+        values = f"{position}, {literal(column)}, '{sql_type}', {nulls}, {extremes}, max(length({text}))"
+        return f"CAST(struct({values}) AS {_COLUMN_FIGURES})"
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        columns = ", ".join(figures(position, *column) for position, column in enumerate(df.dtypes, start=1))
+        has_gap = " OR ".join(["false", *(_is_missing(*column) for column in df.dtypes)])
+        sizes = [f"{literal(name)} AS table_name", "count(*) AS n_rows", f"count_if({has_gap}) AS n_missing_rows"]
+        return df.selectExpr(*sizes, f"CAST(array({columns}) AS array<{_COLUMN_FIGURES}>) AS columns")
+
+    rows = stack(profile(name, df) for name, df in tables.items()).selectExpr("*", "inline(columns)")
+    identity = ["table_name", "position", "column_name", "inferred_type"]
+    return rows.select(*identity, "n_rows", "n_missing_rows", "n_nulls", "min_value", "max_value", "max_length")
 
 
 def count_duplicates(counted: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Reports on how students use the virtual learning environment."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.derived import overall_total_clicks
 from cohortwise.operators import engagement, joins, usage
 from cohortwise.operators.correlation import correlations
-from cohortwise.operators.profiling import describe_cells
 from cohortwise.operators.quantiles import QUARTILES, approximate_quantiles
-from cohortwise.runtime import materialise, side_session
+from cohortwise.runtime import freeing_intermediates, materialise, side_session
 from cohortwise.schemas import ACTIVITY_COLUMNS, ENROLMENT, TOTAL_COLUMNS
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -15,6 +16,9 @@ from cohortwise.sources.outputs import Outputs
 CLICK_TABLES = ["student_vle", "vle"]
 QUARTILE_RANK_ERROR = 1e-3
 
+# A pivot of more activity types than this is saved as several tables that share the enrolment key.
+TYPES_PER_TABLE = 500
+
 
 def click_activity_join(spark: SparkSession, source: str) -> DataFrame:
     """Tag every click record of a known site with that site's activity type."""
@@ -38,14 +42,25 @@ def engagement_features(spark: SparkSession, source: str) -> DataFrame:
     return engagement.wide_features(*Catalog(spark, source).tables(*CLICK_TABLES))
 
 
+@freeing_intermediates()
 def activity_pivot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Save a wide table with columns for whichever activity types were used, and describe those columns."""
+    """Save a wide table with columns for whichever activity types were used, and describe those columns.
+
+    Very many types go on in ``activity_pivot_1``, ``activity_pivot_2`` and so on. The description is saved as
+    ``activity_pivot_columns``, with the number of the ``part`` that holds each column.
+    """
     # Types that differ only in case are different types, and each needs its own columns.
     exact = side_session(spark, {"spark.sql.caseSensitive": "true"})
-    pivoted = engagement.pivot_activities(materialise(activity_engagement(exact, source)))
-    wide = Outputs(exact, output).write_table("activity_pivot", pivoted)
-    description = materialise(describe_cells(wide, wide.columns[len(ENROLMENT) :]))
-    return spark.read.schema(description.schema).parquet(*description.inputFiles())
+    outputs, long = Outputs(exact, output), materialise(activity_engagement(exact, source))
+    types = engagement.activity_totals(long).selectExpr("*", f"(rank - 1) div {TYPES_PER_TABLE} AS part")
+    types = materialise(types)
+    n_types = types.count()
+    for part in range(max(1, math.ceil(n_types / TYPES_PER_TABLE))):
+        activities = sorted(row.activity_type for row in types.where(f"part = {part}").collect())
+        name = f"activity_pivot_{part}" if part else "activity_pivot"
+        wide = outputs.write_table(name, engagement.pivot_activities(long, activities))
+    outputs.write_table("activity_pivot_columns", engagement.describe_pivot(types, n_types, wide.count(), ["part"]))
+    return spark.read.parquet(outputs.path("activity_pivot_columns")).drop("part")
 
 
 def assessment_engagement(spark: SparkSession, source: str) -> DataFrame:
