@@ -36,6 +36,13 @@ def parse_as(text: Column, sql_type: str) -> Column:
     return parse_decimal(text) if sql_type == "double" else parse_integer(text, sql_type)
 
 
+def narrowest_type(text: Column) -> Column:
+    """Aggregate text to the first of bigint, double and string that holds all of it. Without any, that is double."""
+    width = F.when(F.isnotnull(parse_integer(text)), 1).when(F.isnotnull(parse_decimal(text)), 2)
+    width = width.when(text.isNotNull(), 3)
+    return F.elt(F.coalesce(F.max(width), F.lit(2)), *map(F.lit, ["bigint", "double", "string"]))
+
+
 def parse_or_stop(text: Column, sql_type: str, description: str) -> Column:
     """Read a number of a full export, where nothing may be lost silently: text that is no number fails the job.
 

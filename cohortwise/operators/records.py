@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.parsing import NULL_WORDS, parse_as, parse_decimal, parse_integer
+from cohortwise.functions.parsing import NULL_WORDS, narrowest_type, parse_as, parse_decimal
 from cohortwise.functions.sql_text import array_literal, literal
 
 # Where a record came from. Within an archive, member_index and record give the order of records.
@@ -20,7 +20,7 @@ _GOOD_RECORDS = f"filter(records, fields -> {_IS_GOOD})"
 
 def unreadable_archives(chunks: DataFrame) -> DataFrame:
     """The archives that could not be read, as they came, each with the reason."""
-    return chunks.where("problem IS NOT NULL").selectExpr("archive_id", "problem AS reason", "content")
+    return chunks.where("problem IS NOT NULL").selectExpr("archive_id", "problem AS reason", "content", "path")
 
 
 def bad_records(chunks: DataFrame) -> DataFrame:
@@ -99,20 +99,14 @@ def account_for_files(chunks: DataFrame) -> DataFrame:
 
 def infer_column_types(chunks: DataFrame) -> DataFrame:
     """Give each column of each file the narrowest of bigint, double and string that holds all its values."""
-    text = F.col("text")
-    width = (
-        F.when(parse_integer(text).isNotNull(), 1)
-        .when(parse_decimal(text).isNotNull(), 2)
-        .when(text.isNotNull(), 3)
-    )
     cells = (
         chunks.selectExpr("*", f"explode_outer({_GOOD_RECORDS}) AS fields")
         .selectExpr("*", "posexplode(column_names) AS (place, column_name)")
         .withColumn("text", F.expr(_unless_null_word("get(fields, place)")))
-        .withColumns({"position": F.col("place") + 1, "width": width})
+        .withColumn("position", F.col("place") + 1)
     )
     return cells.groupBy("archive_id", "member", "position", "table_name", "column_name").agg(
-        F.expr("elt(coalesce(max(width), 2), 'bigint', 'double', 'string') AS inferred_type"),
+        narrowest_type(F.col("text")).alias("inferred_type"),
         F.expr("count(text) AS n_values"),
         F.expr("count(fields) - count(text) AS n_nulls"),
     )

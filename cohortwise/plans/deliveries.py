@@ -2,6 +2,7 @@
 
 Deliveries are the table ``csv_archives``, or the ZIP files in the input location. Each job keeps a
 ``Store`` in the output folder. Running it on that folder again takes only the archives that are new.
+Tables that a delivery has to look into are split by presentation, so it reads only those it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cohortwise.operators.reshape import latest_per_key
 from cohortwise.schemas import ENROLMENT, FILE_STEMS, PRESENTATION, SUBMISSION, TABLES
 from cohortwise.sources.archives import unpack
 from cohortwise.sources.catalog import Catalog
-from cohortwise.sources.deliveries import SAME_CONTENT, SAME_ID, receive
+from cohortwise.sources.deliveries import receive, same_content, same_id
 from cohortwise.sources.outputs import Outputs
 from cohortwise.sources.store import Store
 
@@ -23,7 +24,7 @@ PRECEDENCE = {"exported_at": "timestamp", "archive_id": "bigint", "member_index"
 def zip_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load every delivered CSV file into the table that its name gives, and account for each file."""
     store = Outputs(spark, output).store("deliveries")
-    with receive(store, Catalog(spark, source).table("csv_archives"), SAME_ID) as delivery:
+    with receive(store, Catalog(spark, source).table("csv_archives"), same_id) as delivery:
         delivery.load_as_text()
     return store.read("files")
 
@@ -32,7 +33,7 @@ def archive_click_load(spark: SparkSession, source: str, output: str | None = No
     """Load delivered click files as typed records, and quarantine those that do not fit, with the reason."""
     store = Outputs(spark, output).store("delivered_clicks")
     archives = Catalog(spark, source).table("csv_archives")
-    with receive(store, archives, SAME_ID, [FILE_STEMS["student_vle"]]) as delivery:
+    with receive(store, archives, same_id, [FILE_STEMS["student_vle"]]) as delivery:
         clicks = delivery.typed("student_vle", required=PRESENTATION)
         delivery.append("clicks", clicks.select("archive_id", *TABLES["student_vle"]))
     return store.read("clicks")
@@ -65,13 +66,13 @@ def store_enrolments(store: Store, students: DataFrame) -> None:
     """Start the table ``enrolments``. Its rows come from no archive, so any correction beats them."""
     no_origin = {name: F.lit(None).cast(sql_type) for name, sql_type in PRECEDENCE.items()}
     with store.change() as change:
-        change.upsert("enrolments", students.distinct().withColumns(no_origin), ENROLMENT)
+        change.upsert("enrolments", students.distinct().withColumns(no_origin), ENROLMENT, split_by=PRESENTATION)
 
 
 def apply_corrections(store: Store, archives: DataFrame) -> None:
     """Upsert the latest export of each enrolment. Rows remember their export, so order of arrival is irrelevant."""
     origin = F.struct(*PRECEDENCE)
-    with receive(store, archives, SAME_ID, [FILE_STEMS["student_info"]]) as delivery:
+    with receive(store, archives, same_id, [FILE_STEMS["student_info"]]) as delivery:
         changes = delivery.typed("student_info", required=ENROLMENT).join(delivery.archives, "archive_id")
         latest = latest_per_key(changes.select(*TABLES["student_info"], *PRECEDENCE), ENROLMENT, list(PRECEDENCE))
         stored = store.read("enrolments", matching=latest.select(ENROLMENT))
@@ -94,13 +95,13 @@ def store_engagement(store: Store, clicks: DataFrame, sites: DataFrame) -> None:
     """Start the table ``engagement``, and the ``tallies`` that remember which days each enrolment has had."""
     tallies = engagement.tally(engagement.student_clicks(clicks, sites), ENROLMENT)
     with store.change() as change:
-        tallies = change.append("tallies", tallies.withColumn("n_late_records", F.lit(0).cast("bigint")))
+        tallies = change.append("tallies", tallies.withColumn("n_late_records", F.expr("0L")), split_by=PRESENTATION)
         change.upsert("engagement", engagement.enrolment_totals(tallies, ["n_late_records"]), ENROLMENT)
 
 
 def merge_late_clicks(store: Store, archives: DataFrame, sites: DataFrame) -> None:
     """Update the enrolments that new archives have records for. Archives with the same content count once."""
-    with receive(store, archives, SAME_CONTENT, [FILE_STEMS["student_vle"]]) as delivery:
+    with receive(store, archives, same_content, [FILE_STEMS["student_vle"]]) as delivery:
         clicks = delivery.typed("student_vle", required=PRESENTATION)
         late = engagement.tally(engagement.student_clicks(clicks, sites), ENROLMENT)
         late = delivery.change.append("tallies", late.withColumn("n_late_records", F.col("n_records")))

@@ -10,6 +10,7 @@ from cohortwise.plans.cohort import MASTER_TABLES, SUBMISSION_TABLES, build_mast
 from cohortwise.runtime import materialise, run_together
 from cohortwise.schemas import RAW_TABLES, TABLES
 from cohortwise.sources.catalog import Catalog
+from cohortwise.sources.csv_folder import load_csv_folder
 from cohortwise.sources.outputs import Outputs
 
 
@@ -55,6 +56,13 @@ def raw_table_profile(spark: SparkSession, source: str, output: str | None = Non
     return profile
 
 
+def csv_folder_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load every CSV in a folder, whatever its name, with inferred column types, and save a profile of each column."""
+    profile = materialise(profiling.profile_columns(load_csv_folder(spark, source)))
+    Outputs(spark, output).write_csv("column_profile", profile)
+    return profile
+
+
 def csv_table_sink(
     spark: SparkSession, source: str, output: str | None = None, table: str = "student_info"
 ) -> DataFrame:

@@ -1,41 +1,48 @@
-"""Unpacking ZIP archives of CSV files on the executors.
+"""Unpacking ZIP archives of CSV files on the executors, since Spark cannot open a ZIP file.
 
-Python only inflates the members and splits them into fields, since Spark cannot open a ZIP file.
-Checking, counting and typing the records is left to ``operators.records``.
+A compressed member can only be read from its start. So the task that has an archive does no more than inflate
+and check it, and hands on small pieces that end with a record. Those are spread over all tasks to be split into
+fields. Counting and typing the records is left to ``operators.records``.
+
+An archive is a row with its ``content``, or with the ``path`` of a file, which is streamed and may have any size.
 """
 
-import csv
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count, islice
+from typing import BinaryIO
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-CHUNK_SCHEMA = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "member": pa.string(),
-        "member_index": pa.int32(),
-        "table_name": pa.string(),
-        "column_names": pa.list_(pa.string()),
-        "first_record": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
-        "n_bytes": pa.int64(),
-        "problem": pa.string(),
-        "content": pa.binary(),
-    }
-)
-
-RECORDS_PER_CHUNK = 1_000
+from cohortwise.functions import csv_text
+
+_PLACE = {
+    "archive_id": pa.int64(),
+    "member": pa.string(),
+    "member_index": pa.int32(),
+    "table_name": pa.string(),
+    "column_names": pa.list_(pa.string()),
+    "first_record": pa.int64(),
+}
+_QUARANTINE = {"problem": pa.string(), "content": pa.binary(), "path": pa.string()}
+PIECE_SCHEMA = pa.schema(_PLACE | _QUARANTINE | {"text": pa.binary()})
+CHUNK_SCHEMA = pa.schema(_PLACE | _QUARANTINE | {"records": pa.list_(pa.list_(pa.string()))})
+
+PIECE_BYTES = 128 * 2**10
 BYTES_IN_MEMORY = 4 * 2**20
 
 # What cut-off, corrupt, encrypted or wrongly encoded archives raise.
@@ -44,7 +51,6 @@ DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     struct.error,
-    csv.Error,
     EOFError,
     OSError,
     OverflowError,
@@ -54,81 +60,132 @@ DAMAGE = (
 
 
 def read_zip_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a ZIP file, or those in a folder, as a table of archives. Each may be up to 2 GB."""
+    """List a ZIP file, or those in a folder, as a table of archives. Executors open them through PyArrow."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = reader.format("binaryFile").schema(schema).option("pathGlobFilter", "*.zip").load(path)
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS archive_id",
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS exported_at",
-        "content",
+        "path",
     )
 
 
-def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
-    """Turn archives into chunks of CSV records, keeping only the members of ``tables`` if given.
+def content_digest(archives: DataFrame) -> Column:
+    """The SHA-256 of each archive's bytes, or null if it has none."""
+
+    @F.udf("string")
+    def digest_of_file(path: str) -> str:
+        with _open_file(path) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
+    return digest_of_file("path") if "path" in archives.columns else F.sha2("content", 256)
 
-    Every CSV member gives at least one chunk, with its header. An archive that is damaged anywhere
-    gives just one row, with the ``problem`` and the ``content`` as it came. One task has to inflate
-    a whole archive, so the chunks are then spread evenly, however large it was.
+
+def inflate(archives: DataFrame, tables: Collection[str] | None = None, all_or_nothing: bool = True) -> DataFrame:
+    """Turn archives into pieces of checked CSV ``text``, keeping only the members of ``tables`` if given.
+
+    Every CSV member gives at least one piece, which carries its header. A damaged archive gives a row with
+    the ``problem`` and the archive as it came. With ``all_or_nothing`` that is its only row, at the price
+    that a large archive is inflated twice.
     """
-    unpack_batches = partial(_unpack_batches, tables=tables)
-    chunks = archives.select("archive_id", "content").mapInArrow(unpack_batches, from_arrow_schema(CHUNK_SCHEMA))
-    return chunks.hint("rebalance", "archive_id", "member", "first_record")
+    inflate_batches = partial(_inflate_batches, tables=tables, all_or_nothing=all_or_nothing)
+    archives = archives.select("archive_id", "path" if "path" in archives.columns else "content")
+    pieces = archives.mapInArrow(inflate_batches, from_arrow_schema(PIECE_SCHEMA))
+    return pieces.hint("rebalance", "archive_id", "member", "first_record")
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch], tables: Collection[str] | None) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    pending, pending_bytes = [], 0
+def unpack(archives: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
+    """Like ``inflate``, but giving chunks: pieces whose text is split into ``records``, each a list of fields."""
+    return inflate(archives, tables).mapInArrow(_split_into_records, from_arrow_schema(CHUNK_SCHEMA))
+
+
+def split_into_columns(pieces: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """A text column for each of some headers that all pieces have. A short record ends in nulls; a long one fails."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            records, names = csv_text.split_records(piece["text"]), piece["column_names"]
+            starts, widths = records.offsets.to_numpy()[:-1], records.value_lengths().to_numpy()
+            if (widths > len(names)).any():
+                number = piece["first_record"] + np.argmax(widths > len(names))
+                raise ValueError(f"Record {number} of {piece['member']} has more fields than the header")
+            places = [pa.array(starts + place, mask=widths <= place) for place in map(names.index, headers)]
+            yield pa.record_batch([records.values.take(own) for own in places], list(headers))
+
+    return pieces.mapInArrow(split, from_arrow_schema(pa.schema(dict.fromkeys(headers, pa.string()))))
+
+
+def _split_into_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
-            for chunk in _all_or_nothing(content.as_py()):
-                if tables is None or "problem" in chunk or chunk["table_name"] in tables:
-                    pending.append({"archive_id": archive_id, **chunk})
-                    pending_bytes += chunk["n_bytes"]
-                if pending_bytes >= BYTES_IN_MEMORY:
-                    yield pa.RecordBatch.from_pylist(pending, CHUNK_SCHEMA)
-                    pending, pending_bytes = [], 0
+        for pieces in pa.table(batch).to_batches(max(1, BYTES_IN_MEMORY // PIECE_BYTES)):
+            chunks = [csv_text.split_records(text or b"") for text in pieces["text"].to_pylist()]
+            offsets = np.cumsum([0, *map(len, chunks)], dtype=np.int32)
+            records = pa.ListArray.from_arrays(offsets, pa.concat_arrays(chunks), mask=pieces["text"].is_null())
+            yield pieces.drop_columns(["text"]).append_column("records", records)
+
+
+def _open_file(path: str) -> BinaryIO:
+    """Open a file by its Hadoop path. PyArrow calls Hadoop's ``s3a`` plain ``s3``."""
+    system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    return system.open_input_file(name)
+
+
+def _inflate_batches(
+    batches: Iterable[pa.RecordBatch], tables: Collection[str] | None, all_or_nothing: bool
+) -> Iterator[pa.RecordBatch]:
+    pending, pending_bytes = [], 0
+    for archive in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        for piece in _pieces_or_problem(archive, all_or_nothing):
+            if tables is None or "problem" in piece or piece["table_name"] in tables:
+                pending.append({"archive_id": archive["archive_id"], **piece})
+                pending_bytes += len(piece.get("text") or piece.get("content") or piece["member"])
+            if pending_bytes >= BYTES_IN_MEMORY:
+                yield pa.RecordBatch.from_pylist(pending, PIECE_SCHEMA)
+                pending, pending_bytes = [], 0
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, CHUNK_SCHEMA)
+        yield pa.RecordBatch.from_pylist(pending, PIECE_SCHEMA)
+
+
+def _pieces_or_problem(archive: dict, all_or_nothing: bool) -> Iterator[dict]:
+    with _open_file(archive["path"]) if "path" in archive else io.BytesIO(archive["content"]) as file:
+        try:
+            yield from _checked_to_the_end(file) if all_or_nothing else _read_pieces(file)
+        except DAMAGE as error:
+            yield {**archive, "member": "", "problem": f"{type(error).__name__}: {error}"}
 
 
-def _all_or_nothing(content: bytes | None) -> Iterable[dict]:
+def _checked_to_the_end(file: BinaryIO) -> Iterable[dict]:
     """Read an archive to its end before handing anything on. One too large to hold is read twice."""
-    try:
-        chunks, held, held_bytes = _read_chunks(content), [], 0
-        for chunk in chunks:
-            held.append(chunk)
-            held_bytes += chunk["n_bytes"]
-            if held_bytes > BYTES_IN_MEMORY:
-                deque(chunks, maxlen=0)
-                return _read_chunks(content)
-        return held
-    except DAMAGE as error:
-        problem = f"{type(error).__name__}: {error}"
-        return [{"member": "", "problem": problem, "content": content, "n_bytes": len(content or problem)}]
-
-
-def _read_chunks(content: bytes | None) -> Iterator[dict]:
-    if content is None:
-        raise ValueError("the archive has no content")
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    pieces, held, held_bytes = _read_pieces(file), [], 0
+    for piece in pieces:
+        held.append(piece)
+        held_bytes += len(piece["text"])
+        if held_bytes > BYTES_IN_MEMORY:
+            deque(pieces, maxlen=0)
+            return _read_pieces(file)
+    return held
+
+
+def _read_pieces(file: BinaryIO) -> Iterator[dict]:
+    with zipfile.ZipFile(file) as archive:
         last_of_name = {entry.filename: (index, entry) for index, entry in enumerate(archive.infolist())}
         for name, (index, entry) in last_of_name.items():
             if name.endswith(".csv"):
                 table = name.rpartition("/")[2].removesuffix(".csv")
                 with archive.open(entry) as stream:
-                    for chunk in _read_member(stream):
-                        yield {"member": name, "member_index": index, "table_name": table, **chunk}
-
-
-def _read_member(stream: io.BufferedIOBase) -> Iterator[dict]:
-    lines = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    rows = filter(None, csv.reader(lines, strict=True))
-    header, start = next(rows, []), 0
-    for first_record in count(1, RECORDS_PER_CHUNK):
-        records, end = list(islice(rows, RECORDS_PER_CHUNK)), stream.tell()
-        yield {"column_names": header, "first_record": first_record, "records": records, "n_bytes": end - start}
-        if len(records) < RECORDS_PER_CHUNK:
-            return
-        start = end
+                    for piece in _read_member(stream):
+                        yield {"member": name, "member_index": index, "table_name": table, **piece}
+
+
+def _read_member(stream: BinaryIO) -> Iterator[dict]:
+    header, first_record = [], 1
+    for text in csv_text.read_pieces(stream, PIECE_BYTES):
+        ends = csv_text.checked_record_ends(text)
+        if not header and len(ends):
+            header, text, ends = csv_text.split_records(text[: ends[0]])[0].as_py(), text[ends[0] :], ends[1:]
+        if len(ends):
+            yield {"column_names": header, "first_record": first_record, "text": text}
+            first_record += len(ends)
+    if first_record == 1:
+        yield {"column_names": header, "first_record": first_record, "text": b""}

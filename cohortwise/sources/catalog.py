@@ -6,16 +6,16 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.parsing import parse_or_stop
-from cohortwise.operators.records import bad_records, good_records, unreadable_archives
+from cohortwise.functions.parsing import parse_or_stop, without_null_words
+from cohortwise.operators.records import unreadable_archives
 from cohortwise.runtime import materialise, run_together
 from cohortwise.schemas import FILE_STEMS, TABLES
-from cohortwise.sources.archives import read_zip_files, unpack
+from cohortwise.sources.archives import inflate, read_zip_files, split_into_columns
 from cohortwise.sources.csv_files import read_exported_csv
 from cohortwise.sources.files import Location
 from cohortwise.sources.outputs import current_version
 
-# These tables hold only codes and numbers, so their large CSV files can be split at any line end.
+# These tables hold only codes and numbers, so their large CSV files need no scan for line breaks in values.
 ONE_RECORD_PER_LINE = {"student_vle", "student_assessment"}
 
 
@@ -35,10 +35,12 @@ class Catalog:
         self.spark = spark
         self.location = Location(spark, source)
         self._unzipping = Lock()
-        self._chunks: DataFrame | None = None
+        self._pieces: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
-        """Read the declared columns of a table."""
+        """Read the declared columns of a table. Archives that are files have a ``path`` instead of a ``content``."""
+        if name == "csv_archives" and not self.find(name, "parquet") and self.zip_files():
+            return read_zip_files(self.spark.read, self.location.path)
         return self.as_stored(name).selectExpr(*TABLES[name])
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -50,13 +52,10 @@ class Catalog:
         if path := self.find(name, "parquet"):
             return self.typed(name, self.spark.read.parquet(path))
         if name in FILE_STEMS and (path := self.find(name, "csv")):
-            text = read_exported_csv(self.spark, path, multi_line=name not in ONE_RECORD_PER_LINE)
-            return self._parse(name, text)
-        if self.location.names("*.zip") or (self.location.path.endswith(".zip") and self.location.exists()):
-            if name == "csv_archives":
-                return read_zip_files(self.spark.read, self.location.path)
-            if name in FILE_STEMS:
-                return self._parse(name, self._read_zipped(name))
+            text = read_exported_csv(self.spark, path, multi_line=False if name in ONE_RECORD_PER_LINE else None)
+            return self.parsed(name, text)
+        if name in FILE_STEMS and self.zip_files():
+            return self.parsed(name, self._read_zipped(name))
         raise self._absent(name)
 
     def find(self, name: str, suffix: str) -> str | None:
@@ -67,6 +66,11 @@ class Catalog:
                 return (saved_by_a_job or table).path
         return None
 
+    def zip_files(self) -> list[Location]:
+        """The location's ZIP files, or the location itself if it is one."""
+        is_zip = self.location.path.endswith(".zip") and self.location.exists()
+        return [self.location / name for name in self.location.names("*.zip")] or [self.location] * is_zip
+
     def typed(self, name: str, df: DataFrame) -> DataFrame:
         """Check the columns of a batch or streaming scan of a table, and give them their declared types."""
         stored = dict(df.dtypes)
@@ -79,7 +83,8 @@ class Catalog:
                 changes[column] = F.col(column).cast(sql_type)
         return df.withColumns(changes) if changes else df
 
-    def _parse(self, name: str, text: DataFrame) -> DataFrame:
+    def parsed(self, name: str, text: DataFrame) -> DataFrame:
+        """Like ``typed``, for a scan whose columns are all text."""
         self._require_columns(name, text.columns)
         numbers = {
             column: parse_or_stop(F.col(column), sql_type, f"{name}.{column}")
@@ -90,26 +95,25 @@ class Catalog:
 
     def _read_zipped(self, name: str) -> DataFrame:
         columns = list(TABLES[name])
-        chunks = self._unzipped().where(F.col("table_name").isin(_stems(name)))
+        pieces = self._unzipped().where(F.col("table_name").isin(_stems(name)))
         checks = [F.bool_and(F.array_contains("column_names", column)) for column in columns]
-        n_chunks, *everywhere = chunks.agg(F.count("*"), *checks).first()
-        if n_chunks == 0:
+        n_pieces, *everywhere = pieces.agg(F.count("*"), *checks).first()
+        if n_pieces == 0:
             raise self._absent(name)
         self._require_columns(name, [column for column, found in zip(columns, everywhere) if found])
-        return good_records(chunks, columns).select(columns)
+        text = materialise(split_into_columns(pieces, columns))
+        return text.select([without_null_words(F.col(column)).alias(column) for column in columns])
 
     def _unzipped(self) -> DataFrame:
-        """Unpack the ZIP files once for all tables. A full load must not skip anything, so damage stops it."""
+        """Inflate the ZIP files once for all tables. A full load must not skip anything, so damage stops it."""
         with self._unzipping:
-            if self._chunks is None:
-                stems = {*FILE_STEMS, *FILE_STEMS.values()}
-                chunks = materialise(unpack(read_zip_files(self.spark.read, self.location.path), stems))
-                if damaged := unreadable_archives(chunks).select("reason").first():
-                    raise InputError(f"A ZIP file in {self.location.path} cannot be read ({damaged.reason})")
-                if ragged := bad_records(chunks).first():
-                    raise InputError(f"Record {ragged.record} of {ragged.member} has more fields than the header")
-                self._chunks = chunks
-            return self._chunks
+            if self._pieces is None:
+                archives = read_zip_files(self.spark.read, self.location.path)
+                pieces = materialise(inflate(archives, {*FILE_STEMS, *FILE_STEMS.values()}, all_or_nothing=False))
+                if damaged := unreadable_archives(pieces).first():
+                    raise InputError(f"The ZIP file {damaged.path} cannot be read ({damaged.reason})")
+                self._pieces = pieces
+            return self._pieces
 
     def _require_columns(self, name: str, found) -> None:
         if absent := [column for column in TABLES[name] if column not in found]:

@@ -1,11 +1,15 @@
 """CSV folders with headers and RFC 4180 quoting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import AtomicType, StructType
 
 from cohortwise.functions.parsing import without_null_words
 from cohortwise.functions.sql_text import quoted
+from cohortwise.sources.files import data_files
 
 # Spark's defaults escape with a backslash and trim what they write, and both lose data.
 DIALECT = {
@@ -17,6 +21,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 # With any other line end, Spark also rewrites the line breaks inside values.
 LINE_END = "\n"
@@ -40,14 +45,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, lineSep=LINE_END, multiLine=True, mode="FAILFAST")
 
 
-def read_exported_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_exported_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read another system's export as text columns, with its words for a missing value as null.
 
-    Spark can split a file between tasks only if ``multi_line`` is off. Ragged records, and files
-    whose headers disagree, stop the job.
+    Spark can split a file between tasks only if no record is ``multi_line``. Unless the caller knows, a scan
+    for lines with an open quote tells. Ragged records, and files whose headers disagree, stop the job.
     """
-    reader = spark.read.options(**DIALECT)
-    df = reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return _as_text(spark.read.options(**DIALECT, **STRICT).csv(path, multiLine=multi_line))
+
+
+def follow_exported_csv(spark: SparkSession, reader: DataStreamReader, folder: str, header: Sequence[str]) -> DataFrame:
+    """``read_exported_csv`` as a stream of one-line records. Files that are there already overrule the ``header``."""
+    header = spark.read.options(**DIALECT).csv(folder).columns if data_files(spark, folder) else header
+    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    return _as_text(reader.schema(schema).options(**DIALECT, **STRICT).csv(folder))
+
+
+def _as_text(df: DataFrame) -> DataFrame:
     return df.select([without_null_words(F.col(quoted(name))).alias(_header(name)) for name in df.columns])
 
 

@@ -12,26 +12,35 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.sql_text import literal
 from cohortwise.operators import records
-from cohortwise.runtime import run_together, staged
+from cohortwise.runtime import run_together, small_table, staged
 from cohortwise.schemas import FILE_STEMS, TABLES
-from cohortwise.sources.archives import unpack
+from cohortwise.sources.archives import content_digest, unpack
 from cohortwise.sources.store import Change, Store
 
-# What makes two archives the same delivery.
-SAME_ID = "string(archive_id)"
-SAME_CONTENT = "coalesce(sha2(content, 256), string(archive_id))"
+_PROVENANCE = [f"_{column}" for column in records.ORIGIN]
+_BY_TABLE = ["table_name"]
 
-# A load writes up to this many tables of up to this many columns. Other records go to ``other_records``.
-MAX_TABLES = 64
-MAX_COLUMNS = 1_000
 
-_PROVENANCE = [f"_{column}" for column in records.ORIGIN]
+def same_id(archives: DataFrame) -> Column:
+    """Archives are the same delivery if they have the same id."""
+    return archives["archive_id"].cast("string")
+
 
+def same_content(archives: DataFrame) -> Column:
+    """Archives are the same delivery if they have the same bytes."""
+    return F.coalesce(content_digest(archives), same_id(archives))
 
-def delivered(table_name: str) -> str:
-    """The name under which a store keeps the records of the CSV members called ``table_name``."""
-    return f"delivered.{table_name}"
+
+def read_delivered(store: Store, table_name: str) -> DataFrame:
+    """All records of the CSV members of one name: where each came from, and a text column for each header."""
+    wanted = small_table(store.root.spark, [(table_name,)], "table_name string")
+    places = store.read("headers", matching=wanted).groupBy("header").agg(F.min("place").alias("place"))
+    headers = [row.header for row in places.orderBy("place", "header").collect()]
+    fields = [f"try_element_at(fields, {literal(header)})" for header in headers]
+    rows = store.read("records", matching=wanted).selectExpr(*records.ORIGIN, *fields)
+    return rows.toDF(*_PROVENANCE, *_distinct_names(headers))
 
 
 class Delivery:
@@ -44,13 +53,13 @@ class Delivery:
         self._scratch = scratch
         self._writes: list[Callable[[], object]] = []
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Add rows to a table. All such writes run side by side when the delivery ends."""
-        self._writes.append(partial(self.change.append, table, rows))
+        self._writes.append(partial(self.change.append, table, rows, split_by))
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str] = ()) -> None:
         """Like ``append``, but replacing the rows that have the same key."""
-        self._writes.append(partial(self.change.upsert, table, rows, key))
+        self._writes.append(partial(self.change.upsert, table, rows, key, split_by))
 
     def typed(self, table: str, required: Sequence[str]) -> DataFrame:
         """The delivered records of a raw table that fit its types. The others go to ``rejected_records``."""
@@ -61,15 +70,16 @@ class Delivery:
         return checked.where("reason IS NULL").drop("reason", "as_delivered")
 
     def load_as_text(self) -> None:
-        """Append every good record to the table that its member is named after, and list them in ``files``."""
+        """Append every good record to the table that its member is named after, and list the members in ``files``.
+
+        One job writes all tables, however many and wide they are, each to its own split of ``records``.
+        Fields are kept by header, and ``read_delivered`` gives them as columns.
+        """
         self.append("files", records.account_for_files(self.chunks))
         chunks = self.chunks.where("size(column_names) > 0").withColumn("column_names", _unrepeated("column_names"))
-        layout = _largest_tables(chunks)
-        for name, headers in layout.items():
-            columns = _storable_names(headers, self.change.columns(delivered(name)))
-            rows = records.good_records(chunks.where(F.col("table_name") == name), headers)
-            self.append(delivered(name), rows.toDF(*_PROVENANCE, *columns))
-        self.append("other_records", records.good_records_as_maps(chunks.where(~F.col("table_name").isin(*layout))))
+        headers = chunks.selectExpr("table_name", "posexplode(column_names) AS (place, header)")
+        self.append("headers", headers.distinct())
+        self.append("records", records.good_records_as_maps(chunks), _BY_TABLE)
 
     def finish(self) -> None:
         """Quarantine what could not be read, and carry out all writes."""
@@ -80,14 +90,14 @@ class Delivery:
 
 @contextmanager
 def receive(
-    store: Store, archives: DataFrame, identity: str, tables: Collection[str] | None = None
+    store: Store, archives: DataFrame, identity: Callable[[DataFrame], Column], tables: Collection[str] | None = None
 ) -> Iterator[Delivery]:
     """Unpack the archives that the store has not seen, and publish what the block makes of them.
 
     Unreadable archives and bad records are quarantined in the store, and never stop a load.
     """
     # Only ids and digests are grouped, so many copies of one archive cost no more than reading them.
-    fresh = archives.groupBy(F.expr(identity).alias("identity")).agg(
+    fresh = archives.withColumn("identity", identity(archives)).groupBy("identity").agg(
         F.min("archive_id").alias("archive_id"), F.min_by("exported_at", "archive_id").alias("exported_at")
     )
     if "ledger" in store:
@@ -105,30 +115,9 @@ def _unrepeated(headers: str) -> Column:
     return F.expr(f"transform({headers}, (name, i) -> if(array_position({headers}, name) > i, name, name || '#' || i))")
 
 
-def _largest_tables(chunks: DataFrame) -> dict[str, list[str]]:
-    """The headers of the tables that get columns, the most usual first. The limits apply before the fetch."""
-    columns = (
-        chunks.selectExpr("table_name", "posexplode(column_names) AS (place, header)")
-        .groupBy("table_name", "header")
-        .agg(F.avg("place").alias("place"), F.count("*").alias("n_chunks"))
-    )
-    chosen = (
-        columns.groupBy("table_name")
-        .agg(F.count("*").alias("width"), F.max("n_chunks").alias("size"))
-        .where(f"width <= {MAX_COLUMNS}")
-        .orderBy(F.desc("size"), "table_name")
-        .limit(MAX_TABLES)
-    )
-    layout: dict[str, list[str]] = {}
-    found = columns.join(chosen, "table_name", "left_semi").selectExpr("table_name", "-n_chunks", "place", "header")
-    for name, *_, header in sorted(found.collect()):
-        layout.setdefault(name, []).append(header)
-    return layout
-
-
-def _storable_names(headers: Sequence[str], stored: Sequence[str]) -> list[str]:
-    """Name columns after their headers. One that is empty or clashes with another gets a checksum added."""
-    taken = {name.lower(): name for name in stored} | dict.fromkeys([*_PROVENANCE, ""])
+def _distinct_names(headers: Sequence[str]) -> list[str]:
+    """Name columns after their headers. One that is empty or clashes with an earlier one gets a checksum added."""
+    taken = dict.fromkeys([*_PROVENANCE, ""])
     return [
         header if taken.setdefault(header.lower(), header) == header else f"{header}#{zlib.crc32(header.encode()):08x}"
         for header in headers

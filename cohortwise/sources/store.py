@@ -3,6 +3,9 @@
 Plain Parquet has no transactions. So a change writes its rows to new folders and then publishes one
 small file that lists the folders of every table. A job that stops before that leaves nothing that
 is ever read, and all tables of a change appear together. A store has one writer at a time.
+
+A table can be *split* by some columns. Each of their values then has its own subfolder, and a read for
+some values opens no file of the others.
 """
 
 import json
@@ -11,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +23,13 @@ from cohortwise.sources.files import Location
 
 # Whenever a table has this many folders of about the same age, they are rewritten as one.
 FOLDERS_PER_MERGE = 16
+# A read that matches more splits than this goes through all of them.
+MAX_CHOSEN_SPLITS = 1_000
+
+
+def _split_of(columns: Sequence[str]) -> Column:
+    """A name for the values of some columns that is safe in a path."""
+    return F.md5(F.to_json(F.struct(*columns)))
 
 
 class Table(NamedTuple):
@@ -29,19 +39,32 @@ class Table(NamedTuple):
     fields: Sequence[dict] = ()
     folders: Sequence[str] = ()
     n_writes: int = 0
+    split_by: Sequence[str] = ()
 
     def scan(self, root: Location, matching: DataFrame | None = None) -> DataFrame:
         """Read the rows. ``matching`` narrows them before their versions are compared."""
-        reader = root.spark.read.schema(StructType.fromJson({"fields": self.fields}))
-        paths = [(root / folder).path for folder in self.folders]
-        has_versions = self.key and len(paths) > 1
-        if has_versions:
-            rows = stack(reader.parquet(path).withColumn("_version", F.lit(age)) for age, path in enumerate(paths))
-        else:
-            rows = reader.parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return latest_per_key(rows, self.key, ["_version"]).drop("_version") if has_versions else rows
+        schema, chosen = StructType.fromJson({"fields": self.fields}), self._splits_in(matching)
+
+        def read(*folders: str) -> DataFrame:
+            places = [root / folder for folder in folders]
+            if chosen is not None:
+                places = [place / name for place in places for name in place.names("_split=*") if name in chosen]
+            rows = root.spark.read.schema(schema).parquet(*[place.path for place in places], recursiveFileLookup=True)
+            return rows if matching is None else rows.join(matching, matching.columns, "semi").select(rows.columns)
+
+        if not self.key or len(self.folders) == 1:
+            return read(*self.folders)
+        # The oldest folder is the large one. It only loses the keys of the others, and is not sorted for that.
+        oldest, *others = map(read, self.folders)
+        newer = stack(rows.withColumn("_version", F.lit(age)) for age, rows in enumerate(others))
+        unchanged = oldest.join(newer.select(*self.key), list(self.key), "anti").select(oldest.columns)
+        return unchanged.union(latest_per_key(newer, self.key, ["_version"]).drop("_version"))
+
+    def _splits_in(self, matching: DataFrame | None) -> set[str] | None:
+        if matching is None or not self.split_by:
+            return None
+        found = matching.select(*self.split_by).distinct().select(_split_of(self.split_by)).take(MAX_CHOSEN_SPLITS + 1)
+        return {f"_split={name}" for (name,) in found} if len(found) <= MAX_CHOSEN_SPLITS else None
 
 
 class Change:
@@ -51,39 +74,37 @@ class Change:
         self.root = root
         self.tables = tables
 
-    def columns(self, name: str) -> list[str]:
-        """The columns that a table has so far."""
-        return [field["name"] for field in self.tables.get(name, Table()).fields]
-
-    def append(self, name: str, rows: DataFrame, **options) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **options) -> DataFrame:
         """Add rows and return a scan of just those. Columns are matched by name, and new ones are added."""
-        return self._add(name, rows, (), options)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows, one per key. Only they are written, and repeating them changes nothing."""
-        self._add(name, rows, key, {})
-
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str], options: dict) -> DataFrame:
-        earlier = self.tables.get(name, Table())
-        added = Table(key, rows.schema.jsonValue()["fields"], [self._write(name, rows, options)])
-        fields = {field["name"]: field for field in [*earlier.fields, *added.fields]}
-        table = Table(key, list(fields.values()), [*earlier.folders, *added.folders], earlier.n_writes + 1)
+        return self._add(name, rows, Table(split_by=split_by), options)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str] = ()) -> None:
+        """Insert or replace rows, one per non-null key. Only they are written, and repeating them changes nothing."""
+        self._add(name, rows, Table(key, split_by=split_by), {})
+
+    def _add(self, name: str, rows: DataFrame, layout: Table, options: dict) -> DataFrame:
+        """A table keeps the ``layout`` of its first write."""
+        earlier, own_fields = self.tables.get(name, layout), rows.schema.jsonValue()["fields"]
+        folder = self._write(name, rows, earlier.split_by, options)
+        fields = list({field["name"]: field for field in [*earlier.fields, *own_fields]}.values())
+        table = earlier._replace(fields=fields, folders=[*earlier.folders, folder], n_writes=earlier.n_writes + 1)
         self.tables[name] = self._merge_newest(name, table)
-        return added.scan(self.root)
+        return Table(fields=own_fields, folders=[folder]).scan(self.root)
 
     def _merge_newest(self, name: str, table: Table) -> Table:
         """Carry folders like the digits of a counter. Few remain, and a row is rewritten only a few times."""
         count = table.n_writes
         while count % FOLDERS_PER_MERGE == 0:
             older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
-            merged = self._write(name, table._replace(folders=newest).scan(self.root), {})
+            merged = self._write(name, table._replace(folders=newest).scan(self.root), table.split_by, {})
             table, count = table._replace(folders=[*older, merged]), count // FOLDERS_PER_MERGE
         return table
 
-    def _write(self, name: str, rows: DataFrame, options: dict) -> str:
-        label = "".join(char if char.isascii() and char.isalnum() else "_" for char in name)[:80]
-        folder = f"tables/{label}/{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet((self.root / folder).path)
+    def _write(self, name: str, rows: DataFrame, split_by: Sequence[str], options: dict) -> str:
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        if split_by:
+            rows = rows.withColumn("_split", _split_of(split_by)).hint("rebalance", "_split")
+        rows.write.options(**options).parquet((self.root / folder).path, partitionBy="_split" if split_by else None)
         return folder
 
 
@@ -102,7 +123,7 @@ class Store:
         return name in self.tables
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """Read a table, or only the rows that agree with a row of ``matching`` in its key columns."""
+        """Read a table, or its rows that agree with one of ``matching``: key columns, among them any that split it."""
         if name not in self:
             raise KeyError(f"Nothing has been written to the table {name} in {self.root.path}")
         return self.tables[name].scan(self.root, matching)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortwise.runtime import small_table
 from cohortwise.sources.catalog import Catalog
-from cohortwise.sources.deliveries import SAME_CONTENT, receive
+from cohortwise.sources.deliveries import receive, same_content
 from cohortwise.sources.outputs import Outputs
 from cohortwise.sources.store import Store
 from cohortwise.streaming import feeds
@@ -16,7 +17,7 @@ def keep_deliveries_current(archives: DataFrame, store: Store, trigger: Trigger
     """Append each archive's records to the store's tables. Its ledger turns away content seen before."""
 
     def load(batch: DataFrame, _number: int) -> None:
-        with receive(store, batch, SAME_CONTENT) as delivery:
+        with receive(store, batch, same_content) as delivery:
             delivery.load_as_text()
 
     return feeds.start(archives, store, load, trigger)
@@ -24,7 +25,11 @@ def keep_deliveries_current(archives: DataFrame, store: Store, trigger: Trigger
 
 def loaded_profile(store: Store) -> DataFrame:
     """The files and records that each delivered table has received so far."""
-    counts = [F.sum(column).alias(column) for column in ("n_rows", "n_missing_rows", "n_bad_rows")]
+    columns = ["n_rows", "n_missing_rows", "n_bad_rows"]
+    if "files" not in store:
+        schema = ", ".join(["table_name string", *(f"{column} bigint" for column in ["n_files", *columns])])
+        return small_table(store.root.spark, [], schema)
+    counts = [F.sum(column).alias(column) for column in columns]
     return store.read("files").where("readable").groupBy("table_name").agg(F.count("*").alias("n_files"), *counts)
 
 

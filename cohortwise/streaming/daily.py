@@ -3,15 +3,17 @@
 Counting a day's students exactly means remembering who was there. As streaming state per day, that
 would put all students of a large course in one row. It is kept the other way about instead: a small
 set of days per student and activity, in the table ``visits``. A batch adds to a day only the
-students who have not visited on it before.
+students who have not visited on it before. Both tables are split by presentation, and a batch reads
+only the presentations that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.functions import day_sets
 from cohortwise.operators.engagement import tag_clicks
+from cohortwise.runtime import materialise
 from cohortwise.schemas import ENROLMENT, PRESENTATION
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
@@ -24,9 +26,6 @@ DAY = [*ACTIVITY, "date"]
 COUNTS = ["n_records", "n_clicks", "n_students"]
 VISITOR = [*ENROLMENT, "activity_type"]
 
-# A batch with more presentation codes than this reads the stored tables unfiltered.
-MAX_FILTER_CODES = 1_000
-
 
 def keep_days_current(clicks: DataFrame, sites: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Maintain ``daily_activity``. A late record corrects its own day, however old that is."""
@@ -42,22 +41,18 @@ def add_batch(store: Store, clicks: DataFrame, sites: DataFrame, number: int) ->
     visits = named.groupBy(*VISITOR, day_sets.block_of("date")).agg(*day_sets.collect_days("date"))
     with store.change(number) as change:
         if "visits" not in store:
-            change.upsert("daily_activity", _count_days(records, change.append("visits", visits)), DAY)
+            visits = change.append("visits", visits, split_by=PRESENTATION)
+            change.upsert("daily_activity", _count_days(records, visits), DAY, split_by=PRESENTATION)
             return
-        is_current = _same_presentations(clicks)
-        earlier = store.read("visits", matching=clicks.select("id_student").distinct()).where(is_current)
-        added = _count_days(records, change.append("visits", _first_visits(visits, earlier)))
-        stored = store.read("daily_activity").where(is_current).toDF(*DAY, *[f"stored_{name}" for name in COUNTS])
+        visits = materialise(visits)
+        earlier = store.read("visits", matching=visits.select(ENROLMENT))
+        added = materialise(_count_days(records, change.append("visits", _first_visits(visits, earlier))))
+        stored = store.read("daily_activity", matching=added.select(DAY))
+        stored = stored.toDF(*DAY, *[f"stored_{name}" for name in COUNTS])
         totals = [f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in COUNTS]
         change.upsert("daily_activity", added.join(stored, DAY, "left").selectExpr(*DAY, *totals), DAY)
 
 
-def _same_presentations(clicks: DataFrame) -> Column:
-    """A filter that lets Parquet skip the stored history of courses that the batch does not touch."""
-    codes = clicks.select("code_presentation").distinct().limit(MAX_FILTER_CODES + 1).collect()
-    return F.col("code_presentation").isin([code for (code,) in codes]) | F.lit(len(codes) > MAX_FILTER_CODES)
-
-
 def _first_visits(visits: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
         visits.withColumn("is_new", F.lit(True))
@@ -78,5 +73,7 @@ def _count_days(records: DataFrame, first_visits: DataFrame) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Bring the daily records, clicks and students of each presentation and activity type up to date."""
     catalog, store = Catalog(spark, source), Outputs(spark, output).store("live_days")
-    keep_days_current(feeds.read_feed(catalog, "student_vle", store), catalog.table("vle"), store).awaitTermination()
-    return store.read("daily_activity")
+    clicks, sites = feeds.read_feed(catalog, "student_vle", store), catalog.table("vle")
+    keep_days_current(clicks, sites, store).awaitTermination()
+    counts = [f"0L AS {name}" for name in COUNTS]
+    return feeds.table_so_far(store, "daily_activity", like=lambda: tag_clicks(clicks, sites).selectExpr(*DAY, *counts))

@@ -1,20 +1,19 @@
 """Reading an input table as a stream, and writing a stream to a store."""
 
-import logging
 import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from cohortwise.runtime import freeing_intermediates, small_table
 from cohortwise.schemas import TABLES
 from cohortwise.sources.archives import read_zip_files
-from cohortwise.sources.catalog import Catalog
-from cohortwise.sources.files import Location
+from cohortwise.sources.catalog import ONE_RECORD_PER_LINE, Catalog, InputError
+from cohortwise.sources.csv_files import follow_exported_csv
+from cohortwise.sources.files import Location, data_files
 from cohortwise.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 # Arguments for ``DataStreamWriter.trigger``. A live query passes {"processingTime": "1 minute"} or the like.
 Trigger = Mapping[str, object]
 CATCH_UP = {"availableNow": True}
@@ -24,45 +23,64 @@ N_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_feed(catalog: Catalog, table: str, store: Store, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream an input table.
+def read_feed(catalog: Catalog, table: str, store: Store, trigger: Trigger = CATCH_UP) -> DataFrame:
+    """Stream an input table for a query with the given trigger.
 
-    A folder of Parquet files, or of delivered ZIP files, is followed in place, so files that arrive
-    later are picked up too. Anything else, such as a single file, cannot be read in portions. It is
-    copied once into the store as smaller files, and replayed from there.
+    A folder of Parquet, CSV or delivered ZIP files is followed in place, so files that arrive later are
+    picked up too, and it may be empty at first. Anything else, such as a single file, cannot be read in
+    portions. It is copied once into the store as smaller files, and it is an error if it changes after that.
     """
-    path = catalog.find(table, "parquet")
-    if path is None and table == "csv_archives" and catalog.location.names("*.zip"):
-        return read_zip_files(_in_batches(catalog.table(table), n_batches), catalog.location.path)
-    if path is None or not Location(catalog.spark, path).is_folder():
-        path = _copy_in_portions(catalog, table, store, n_batches)
-    backlog = catalog.spark.read.parquet(path)
-    stream = _in_batches(backlog, n_batches).schema(backlog.schema).parquet(path)
-    return catalog.typed(table, stream).selectExpr(*TABLES[table])
-
-
-def _copy_in_portions(catalog: Catalog, table: str, store: Store, n_batches: int) -> str:
-    if "feed" in store:
-        log.warning("%s is not a folder of Parquet files, so changes since the first run are not seen", table)
-    else:
+    spark, path = catalog.spark, catalog.find(table, "parquet") or catalog.find(table, "csv")
+    if path is None and table == "csv_archives" and catalog.location.exists() and catalog.location.is_folder():
+        return read_zip_files(_reader(catalog, len(catalog.zip_files()), trigger), catalog.location.path)
+
+    is_folder = path is not None and Location(spark, path).is_folder()
+    if is_folder and path.endswith(".csv") and table in ONE_RECORD_PER_LINE:
+        reader = _reader(catalog, len(data_files(spark, path)), trigger)
+        return catalog.parsed(table, follow_exported_csv(spark, reader, path, TABLES[table])).select(*TABLES[table])
+    if not (is_folder and path.endswith(".parquet")):
+        path = _copy_in_portions(catalog, table, store, [Location(spark, path)] if path else catalog.zip_files())
+        return _reader(catalog, len(data_files(spark, path)), trigger).schema(store.read("feed").schema).parquet(path)
+
+    backlog = data_files(spark, path)
+    declared = ", ".join(f"{column} {sql_type}" for column, sql_type in TABLES[table].items())
+    reader = _reader(catalog, len(backlog), trigger).schema(spark.read.parquet(path).schema if backlog else declared)
+    return catalog.typed(table, reader.parquet(path)).select(*TABLES[table])
+
+
+def _copy_in_portions(catalog: Catalog, table: str, store: Store, origins: list[Location]) -> str:
+    stamps = [origin.stamp() for origin in origins]
+    if "feed" not in store:
         rows = catalog.table(table)
-        n_files = n_batches * catalog.spark.sparkContext.defaultParallelism
+        n_files = N_BATCHES * catalog.spark.sparkContext.defaultParallelism
         with store.change() as change:
             change.append("feed", rows, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+            change.append("feed_origin", small_table(catalog.spark, [(stamps,)], "stamps array<string>"))
+    elif store.read("feed_origin").first().stamps != stamps:
+        raise InputError(
+            f"{table} has changed since {store.root.path} took it in, and only a folder of files can be followed. "
+            "Deliver it as such a folder, or start again with a new output folder"
+        )
     return store.paths("feed")[0]
 
 
-def _in_batches(backlog: DataFrame, n_batches: int) -> DataStreamReader:
-    n_files = min(max(1, math.ceil(len(backlog.inputFiles()) / n_batches)), MAX_FILES_PER_BATCH)
-    return backlog.sparkSession.readStream.option("maxFilesPerTrigger", n_files)
+def _reader(catalog: Catalog, n_waiting: int, trigger: Trigger) -> DataStreamReader:
+    """Only a query that ends once it has caught up sizes its batches by the files that are waiting."""
+    n_files = max(1, math.ceil(n_waiting / N_BATCHES)) if trigger == CATCH_UP else MAX_FILES_PER_BATCH
+    return catalog.spark.readStream.option("maxFilesPerTrigger", min(n_files, MAX_FILES_PER_BATCH))
 
 
 def start(stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], trigger: Trigger) -> StreamingQuery:
     """Call ``write`` with each batch's new or changed rows and its number. After a stop it may see one again."""
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(freeing_intermediates()(write))
         .option("checkpointLocation", (store.root / "checkpoint").path)
         .trigger(**trigger)
         .start()
     )
+
+
+def table_so_far(store: Store, name: str, like: Callable[[], DataFrame]) -> DataFrame:
+    """Read a table that a stream maintains. Before its first batch it has no rows, and the columns ``like`` gives."""
+    return store.read(name) if name in store else store.root.spark.createDataFrame([], like().schema)

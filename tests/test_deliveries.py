@@ -14,10 +14,11 @@ import pytest
 from cohortwise.operators import records
 from cohortwise.plans import deliveries
 from cohortwise.plans.engagement_sql import ENGAGEMENT_TOTALS
+from cohortwise.runtime import session_settings
 from cohortwise.schemas import ENROLMENT, PRESENTATION, TABLES
 from cohortwise.sources import archives
 from cohortwise.sources import deliveries as loading
-from cohortwise.sources.deliveries import delivered
+from cohortwise.sources.deliveries import read_delivered
 from cohortwise.sources.outputs import Outputs
 from cohortwise.streaming.archives import stream_archive_ingest
 from tests.datasets import COURSE, five_students
@@ -186,24 +187,49 @@ def test_damage_is_quarantined_and_the_rest_is_loaded_by_column_name(spark, tmp_
         assert_rows(deliveries.zip_csv_ingest(spark, source, output), expected)
 
     store = Outputs(spark, output).store("deliveries")
-    notes = store.read(delivered("notes"))
+    notes = read_delivered(store, "notes")
     assert_rows(notes.select("id", "text"), [("1", "a\r\nb"), ("2", None), ("3", None), ("6", " NA")])
     assert {"5", "6", "7", "8"} <= set(notes.where("_archive_id = 2").first())
     assert_rows(store.read("bad_records").select("archive_id", "record", "fields"), [(1, 4, ["4", "x", "extra"])])
-    assert_rows(store.read("unreadable_archives").drop("reason"), [(row[0], row[3]) for row in rows[2:6]])
+    assert_rows(store.read("unreadable_archives").drop("reason", "path"), [(row[0], row[3]) for row in rows[2:6]])
 
 
-def test_tables_beyond_the_limit_are_kept_as_maps(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_TABLES", 1)
-    source = write_tables(tmp_path / "in", csv_archives=[archive(1, zipped({"a.csv": "x\n1\n", "b.csv": "y,z\n2\n"}))])
+def test_a_hundred_tables_and_a_very_wide_one_each_load_under_their_own_name(spark, tmp_path):
+    header, values = ([f"{prefix}{number}" for number in range(1_500)] for prefix in "cv")
+    members = {f"t{number}.csv": f"x{number}\n{number}\n" for number in range(100)}
+    members["wide.csv"] = f"{','.join(header)}\n{','.join(values)}\n"
+    source = write_tables(tmp_path / "in", csv_archives=[archive(1, zipped(members))])
     deliveries.zip_csv_ingest(spark, source, str(tmp_path / "out"))
+
     store = Outputs(spark, str(tmp_path / "out")).store("deliveries")
-    assert_rows(store.read(delivered("a")).select("x"), [("1",)])
-    assert_rows(store.read("other_records").select("table_name", "fields").collect(), [("b", {"y": "2", "z": None})])
+    assert_rows(store.read("records").select("table_name"), [(name.removesuffix(".csv"),) for name in members])
+    for number in (0, 64, 99):
+        table = read_delivered(store, f"t{number}")
+        assert len(table.inputFiles()) == 1
+        assert_rows(table.select(f"x{number}"), [(str(number),)])
+    assert list(read_delivered(store, "wide").first().asDict().items())[4:] == list(zip(header, values))
+
+
+def test_a_stray_quote_is_damage_and_a_lone_carriage_return_is_data(spark, tmp_path):
+    texts = ['a"b,c', '"a"b,c', 'a""b,c', ' "a",c', "a\rb,c"]
+    rows = [archive(number, zipped({"t.csv": f"x,y\n{text}\n"})) for number, text in enumerate(texts)]
+    files = deliveries.zip_csv_ingest(spark, write_tables(tmp_path / "in", csv_archives=rows), str(tmp_path / "out"))
+    assert_rows(files.select("archive_id", "n_rows"), [(0, None), (1, None), (2, None), (3, None), (4, 1)])
+    loaded = read_delivered(Outputs(spark, str(tmp_path / "out")).store("deliveries"), "t")
+    assert_rows(loaded.select("x", "y"), [("a\rb", "c")])
+
+
+def test_zip_files_are_streamed_rather_than_held_as_one_value(spark, tmp_path):
+    (tmp_path / "100% whole #1.zip").write_bytes(zipped({"t.csv": "x\n1\n"}))
+    (tmp_path / "cut.zip").write_bytes(b"PK")
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        files = deliveries.zip_csv_ingest(spark, str(tmp_path))
+    assert_rows(files.select("readable", "n_rows"), [(True, 1), (False, None)])
 
 
 def test_a_large_member_comes_in_chunks_unless_its_very_end_is_damaged(spark, monkeypatch):
     monkeypatch.setattr(archives, "BYTES_IN_MEMORY", 10_000)
+    monkeypatch.setattr(archives, "PIECE_BYTES", 3_000)
     text = "n\n" + "".join(f"{number}\n" for number in range(1, 20_001))
     rows = [archive(1, zipped({"a.csv": text})), archive(2, zipped({"a.csv": text + '"'}))]
     rows.append(archive(3, zipped({"a.csv": "n\n" + "x" * 500_000})))

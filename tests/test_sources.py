@@ -10,8 +10,11 @@ from cohortwise.functions.parsing import parse_decimal, parse_integer, parse_or_
 from cohortwise.functions.sql_text import literal
 from cohortwise.plans import master
 from cohortwise.plans.master_sql import ENROLMENT_MASTER
+from cohortwise.runtime import session_settings
 from cohortwise.schemas import FILE_STEMS, TABLES
+from cohortwise.sources import archives
 from cohortwise.sources.catalog import Catalog, InputError
+from cohortwise.sources.csv_folder import load_csv_folder
 from cohortwise.sources.outputs import Outputs
 from tests.datasets import five_students
 from tests.support import arrow_table, assert_rows, current, read_output, run_sql, write_tables, zipped
@@ -72,9 +75,9 @@ def test_a_write_that_fails_leaves_the_earlier_result_in_place(spark, tmp_path):
     outputs.write_table("numbers", spark.range(2))
     with pytest.raises(Exception, match="broken"):
         outputs.write_table("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) AS id"))
-    assert spark.read.parquet(outputs.path("numbers")).count() == 2
+    assert spark.read.parquet(outputs.path("numbers")).count() == len(pq.read_table(current(tmp_path / "numbers"))) == 2
     outputs.write_table("numbers", spark.range(3))
-    assert spark.read.parquet(outputs.path("numbers")).count() == 3
+    assert spark.read.parquet(outputs.path("numbers")).count() == len(pq.read_table(current(tmp_path / "numbers"))) == 3
 
 
 @pytest.mark.parametrize("form", ["plain", "zip folder", "zip file"])
@@ -133,3 +136,37 @@ def test_exports_may_spell_numbers_and_gaps_as_other_tools_do(spark):
 def test_literals_read_back_exactly(spark):
     values = [*PIECES, "${env:HOME}", "", 0.1 + 0.2, -1e-300, 5e-324, float("inf"), float("-inf")]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+
+
+def test_one_large_member_is_split_into_fields_by_many_tasks(spark, tmp_path):
+    text = "a,b\n" + "".join(f'{n},"x\n{n}"\n' for n in range(99_999))
+    (tmp_path / "export.zip").write_bytes(zipped({"log.csv": text}))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = archives.split_into_columns(archives.inflate(archives.read_zip_files(spark.read, str(tmp_path))), ["b"])
+        found = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(set(found["task"].to_pylist())) > 3
+    assert_rows(found.select(["b"]), [(f"x\n{n}",) for n in range(99_999)])
+
+
+def test_any_csv_in_a_folder_is_loaded_with_types_from_all_its_parts(spark, tmp_path):
+    (tmp_path / "in" / "room list.csv").mkdir(parents=True)
+    files = {
+        "room list.csv/1.csv": "id,size.m2,note,gap\n1, 7 ,1,NA\n",
+        "room list.csv/2.csv": 'id,size.m2,note,gap\n-9223372036854775808,9223372036854775808," 😀\r\n",\n',
+        "empty.csv": "only\n",
+        "notes.txt": "ignored",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    tables = load_csv_folder(spark, str(tmp_path / "in"))
+    assert_rows(tables["room list"], [(1, 7.0, "1", None), (-(2**63), 2.0**63, " 😀\r\n", None)])
+
+    expected = [
+        ("empty", 1, "only", "double", 0, 0, 0, None, None, None),
+        ("room list", 1, "id", "bigint", 2, 2, 0, -(2.0**63), 1.0, None),
+        ("room list", 2, "size.m2", "double", 2, 2, 0, 7.0, 2.0**63, None),
+        ("room list", 3, "note", "string", 2, 2, 0, None, None, 4),
+        ("room list", 4, "gap", "double", 2, 2, 2, None, None, None),
+    ]
+    assert_rows(master.csv_folder_profile(spark, str(tmp_path / "in"), str(tmp_path / "out")), expected)
+    assert len(read_output(tmp_path / "out" / "column_profile")) == len(expected)

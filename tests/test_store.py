@@ -3,7 +3,7 @@ import pytest
 from cohortwise.sources import store as stores
 from cohortwise.sources.files import Location
 from cohortwise.sources.store import Store
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -54,3 +54,18 @@ def test_a_second_writer_is_turned_away(spark, root):
     with pytest.raises(FileExistsError), second.change() as change:
         change.append("numbers", spark.range(3))
     assert Store(root).read("numbers").count() == 1
+
+
+def test_a_read_opens_only_the_matching_splits_and_does_not_sort_the_oldest_folder(spark, root):
+    store = Store(root)
+    for rows in (spark.range(3_000).selectExpr("*", "'old' AS value"), spark.sql("SELECT 4L AS id, 'new' AS value")):
+        with store.change() as change:
+            change.upsert("latest", rows.selectExpr("string(id % 3) AS course", "*"), ["course", "id"], ["course"])
+
+    chosen = store.read("latest", matching=spark.sql("SELECT '1' AS course, explode(array(1L, 4L)) AS id"))
+    assert len(chosen.inputFiles()) == 2 and len(store.read("latest").inputFiles()) == 4
+    assert_rows(chosen, [("1", 1, "old"), ("1", 4, "new")])
+    assert store.read("latest", matching=spark.sql("SELECT 'none' AS course")).count() == 0
+
+    oldest_branch = plan_of(store.read("latest")).partition("FileScan")[0]
+    assert "LeftAnti" in oldest_branch and "Sort" not in oldest_branch and "Exchange" not in oldest_branch
