@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from cohortwise.models.tuning import CLASSIFIER_METRICS
 from cohortwise.plans import (
     cleaning,
     deliveries,
@@ -17,6 +18,7 @@ from cohortwise.plans import (
     master,
     outcomes,
     profiles,
+    progress,
     risk,
     scores,
     statistics,
@@ -27,7 +29,8 @@ from cohortwise.sources.catalog import InputError
 from cohortwise.sources.outputs import Outputs
 from cohortwise.streaming import archives, clicks, daily
 
-BATCH_MODULES = [workflow, master, deliveries, engagement, cleaning, statistics, outcomes, risk, scores, profiles]
+DATA_MODULES = [workflow, master, deliveries, engagement, cleaning, statistics, progress]
+MODEL_MODULES = [outcomes, risk, scores, profiles]
 STREAMING_MODULES = [clicks, daily, archives]
 
 # How to read the optional parameters that jobs have.
@@ -37,6 +40,9 @@ OPTIONS = {
     "grid": {"type": json.loads, "help": 'settings to try, as JSON: {"max_depth": [3, 5], "n_trees": [100]}'},
     "settings": {"type": json.loads, "help": 'forest settings to change, as JSON: {"max_depth": 7, "n_trees": 600}'},
     "tune_on_all_rows": {"action": argparse.BooleanOptionalAction, "help": "let the search see the test rows"},
+    "metric": {"choices": CLASSIFIER_METRICS, "help": "what the forest is tuned for"},
+    "max_fit_rows": {"type": int, "help": "fit each forest on a sample of this many rows (default: all)"},
+    "cutoff_days": {"type": int, "nargs": "+", "help": "the days of the course up to which clicks count"},
 }
 
 
@@ -44,7 +50,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input location."""
     return {
         name: function
-        for module in [*BATCH_MODULES, *STREAMING_MODULES]
+        for module in [*DATA_MODULES, *MODEL_MODULES, *STREAMING_MODULES]
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

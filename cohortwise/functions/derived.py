@@ -27,6 +27,11 @@ def overall_total_clicks() -> Column:
     return F.expr("total_n_days * avg_total_sum_clicks")
 
 
+def if_finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def adverse_outcome(result: Column) -> Column:
     """1 for failure or withdrawal, else 0. It reads the text, as codes shift when a result is absent."""
     return F.when(result.isin(ADVERSE_OUTCOMES), 1).otherwise(0)

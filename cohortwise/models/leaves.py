@@ -108,6 +108,10 @@ class StoredForest:
             return PERMILLE * self._table.select("tree_id").distinct().count()
         return PERMILLE * len({row.tree_id for row in self._all_rows})
 
+    @cached_property
+    def digest(self) -> str:
+        return digest_of_leaves(self._table)
+
     def shards(self, scale: float = 1.0) -> Iterator[list[Leaves]]:
         """The leaves, with their risk points times ``scale`` as values."""
         rows = self._table.toLocalIterator() if self._all_rows is None else iter(self._all_rows)
@@ -145,6 +149,12 @@ class StoredForest:
         return Leaves(np.arange(len(place)), above, at_most, np.array([row.risk_permille * scale for row in rows]))
 
 
+def digest_of_leaves(table: DataFrame) -> str:
+    """Tells a forest from others, whatever the order of its leaves."""
+    total = "sum(CAST(xxhash64(tree_id, string(bounds), risk_permille) AS decimal(28, 0)))"
+    return table.selectExpr(f"string(coalesce({total}, 0))").first()[0]
+
+
 def _sum_of_reached(shard: list[Leaves], rows: np.ndarray) -> np.ndarray:
     columns = rows.T.copy()
     return sum(block.value @ (block.patterns(columns) == block.n_patterns - 1) for block in shard)[:, None]

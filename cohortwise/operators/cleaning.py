@@ -124,13 +124,16 @@ class Cleaning:
             .agg(F.expr("count(*) AS n"), F.expr("max(cap) AS cap"), F.expr("count_if(value > cap) AS n_capped"))
         )
 
-    def box_report(self) -> DataFrame:
-        """Box statistics of each skewed column before and after capping, from one count of its values."""
+    def values_by_stage(self) -> DataFrame:
+        """The values of each skewed column before and after capping, counted once. A cap may have several rows."""
         after = f"least(value, {_cap_of_variable(self.caps)})"
-        stages = self._distribution().selectExpr(
+        return self._distribution().selectExpr(
             "variable", "n", f"stack(2, 'before', value, 'after', {after}) AS (stage, value)"
         )
-        return quantiles.box_statistics(stages, ["stage", "variable"], self.n_input_rows)
+
+    def box_report(self) -> DataFrame:
+        """Box statistics of each skewed column before and after capping."""
+        return quantiles.box_statistics(self.values_by_stage(), ["stage", "variable"], self.n_input_rows)
 
     def _distribution(self) -> DataFrame:
         if not self._shared_values:

@@ -72,18 +72,26 @@ def crosstabs(df: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
     )
 
 
+def values_by_outcome(df: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
+    """Count the values of several numeric columns within each outcome."""
+    values = melt_numbers(df.withColumn("outcome", F.col(quoted(outcome))), columns, keep=["outcome"])
+    return value_counts(values.dropna(subset="outcome"), ["variable", "outcome"])
+
+
+def values_by_category(df: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:
+    """Count the values of one numeric column within each category of several others."""
+    values = melt_categories(df.withColumn("value", F.col(quoted(measure)).cast("double")), columns, keep=["value"])
+    return value_counts(values.dropna(subset="category"), ["variable", "category"])
+
+
 def boxes_by_outcome(df: DataFrame, columns: Sequence[str], outcome: str, max_rows: int | None = None) -> DataFrame:
     """Box statistics of several numeric columns within each outcome."""
-    by = ["variable", "outcome"]
-    values = melt_numbers(df.withColumn("outcome", F.col(quoted(outcome))), columns, keep=["outcome"])
-    return box_statistics(value_counts(values.dropna(subset="outcome"), by), by, max_rows)
+    return box_statistics(values_by_outcome(df, columns, outcome), ["variable", "outcome"], max_rows)
 
 
 def boxes_by_category(df: DataFrame, columns: Sequence[str], measure: str, max_rows: int | None = None) -> DataFrame:
     """Box statistics of one numeric column within each category of several others."""
-    by = ["variable", "category"]
-    values = melt_categories(df.withColumn("value", F.col(quoted(measure)).cast("double")), columns, keep=["value"])
-    return box_statistics(value_counts(values.dropna(subset="category"), by), by, max_rows)
+    return box_statistics(values_by_category(df, columns, measure), ["variable", "category"], max_rows)
 
 
 def scatter_points(df: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:

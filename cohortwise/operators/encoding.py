@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
+from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
@@ -20,9 +21,15 @@ MAX_INLINE_CATEGORIES = 1_000
 class Codebook:
     """Codes each category of some text columns by its 0-based rank in code point order."""
 
-    def __init__(self, df: DataFrame, columns: Sequence[str]):
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str]) -> Self:
+        """The codes of the categories that occur in a table."""
+        return cls(melt_categories(df, columns), columns)
+
+    def __init__(self, categories: DataFrame, columns: Sequence[str]):
+        """``categories`` lists each ``variable`` and ``category`` at least once, as ``table`` does."""
         self.columns = list(columns)
-        self._distinct = melt_categories(df, columns).where("category IS NOT NULL").distinct()
+        self._distinct = categories.select("variable", "category").where("category IS NOT NULL").distinct()
         found = self._distinct.limit(MAX_INLINE_CATEGORIES + 1).collect()
         self._inline: dict[str, list[str]] | None = None
         if len(found) <= MAX_INLINE_CATEGORIES:
@@ -68,7 +75,7 @@ class Indicators:
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
-        self._codebook = Codebook(df, columns)
+        self._codebook = Codebook.of(df, columns)
         self._sizes = {column: size for column, size in self._codebook.sizes.items() if size > 1}
         self._codes = {column: f"_code_{index}" for index, column in enumerate(self._sizes)}
         *firsts, self.count = accumulate((size - 1 for size in self._sizes.values()), initial=0)

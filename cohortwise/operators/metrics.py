@@ -81,6 +81,24 @@ def probability_summary(
     return counted.selectExpr(*by, "tn + fp + fn + tp AS n", *CELLS, _ACCURACY, _F1_SCORE, "auc")
 
 
+def calibration(df: DataFrame, label: str, points: str, full_marks: int, n_bands: int = 10) -> DataFrame:
+    """Predicted and observed rates in equal bands of the probability ``points / full_marks``, empty bands included.
+
+    Whole points make the band exact: an edge belongs to the higher one, and the outer bands take what lies beyond.
+    ``gap`` is positive where the probabilities understate the rate.
+    """
+    band = f"int(greatest(0, least({n_bands - 1}, {points} * {n_bands} div {max(full_marks, 1)}))) AS band"
+    found = df.groupBy(F.expr(band)).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"count_if({label} = 1) AS n_positive"),
+        F.expr(f"try_divide(avg({points}), {full_marks}) AS mean_probability"),
+    )
+    bands = df.sparkSession.range(n_bands, numPartitions=1)
+    bands = bands.selectExpr("int(id) AS band", f"id / {n_bands} AS lo", f"(id + 1) / {n_bands} AS hi")
+    rates = found.selectExpr("*", "n_positive / n AS observed_rate", "n_positive / n - mean_probability AS gap")
+    return bands.join(rates, "band", "left").fillna(0, ["n", "n_positive"])
+
+
 def regression_summary(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """``n``, the label's mean and variance, the mean prediction and residual, ``mse`` and ``r2``."""
     mse = f"avg(({label} - {prediction}) * ({label} - {prediction}))"

@@ -80,18 +80,29 @@ def approximate_quantiles(
 
 def box_statistics(counts: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """The numbers behind a box plot: quartiles, whiskers and the count of outliers of each group."""
-    counts = materialise(counts)
-    quartiles = exact_quantiles(counts, by, QUARTILES, max_group_rows).select(*by, *QUARTILES)
-    reach, slack = f"{literal(WHISKER_REACH)} * (q3 - q1)", literal(FENCE_SLACK)
-    inside = f"value BETWEEN q1 - {reach} - {slack} AND q3 + {reach} + {slack}"
     boxes = (
-        join_groups(counts, quartiles, by)
+        _against_fences(counts, by, max_group_rows)
         .groupBy(*by, *QUARTILES)
         .agg(
             F.expr("sum(n) AS n"),
-            F.expr(f"least(q1, min(if({inside}, value, NULL))) AS whisker_low"),
-            F.expr(f"greatest(q3, max(if({inside}, value, NULL))) AS whisker_high"),
-            F.expr(f"sum(if({inside}, 0, n)) AS n_outliers"),
+            F.expr("least(q1, min(if(inside, value, NULL))) AS whisker_low"),
+            F.expr("greatest(q3, max(if(inside, value, NULL))) AS whisker_high"),
+            F.expr("sum(if(inside, 0, n)) AS n_outliers"),
         )
     )
     return boxes.select(*by, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+
+
+def box_outliers(counts: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
+    """The points that a box plot draws beyond its whiskers: each distinct ``value``, its ``side`` and its count."""
+    outside = _against_fences(counts, by, max_group_rows).where("NOT inside")
+    return outside.select(*by, "value", F.expr("if(value < q1, 'low', 'high') AS side"), "n")
+
+
+def _against_fences(counts: DataFrame, by: Sequence[str], max_group_rows: int | None) -> DataFrame:
+    """Add its group's quartiles to each value, and whether it lies ``inside`` the fences."""
+    counts = materialise(counts)
+    quartiles = exact_quantiles(counts, by, QUARTILES, max_group_rows).select(*by, *QUARTILES)
+    reach, slack = f"{literal(WHISKER_REACH)} * (q3 - q1)", literal(FENCE_SLACK)
+    inside = f"value BETWEEN q1 - {reach} - {slack} AND q3 + {reach} + {slack}"
+    return join_groups(counts, quartiles, by).withColumn("inside", F.expr(inside))

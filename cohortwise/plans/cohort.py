@@ -4,8 +4,9 @@ Raw rows of the same enrolment or submission are expected to be exact copies. Co
 leaves one row per key.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions import derived
 from cohortwise.functions.vectors import input_columns
 from cohortwise.operators import joins
-from cohortwise.operators.cleaning import Cleaning
+from cohortwise.operators.cleaning import Cleaning, apply_caps, fill_gaps
 from cohortwise.operators.encoding import Codebook
 from cohortwise.operators.engagement import active_enrolments, wide_features
 from cohortwise.operators.reshape import choose_columns, keep_columns
@@ -47,9 +48,47 @@ DERIVED_FROM = {
     "overall_total_clicks": "avg_total_sum_clicks",
 }
 
+CATEGORIES = [*CODED_COLUMNS, "assessment_type"]
+
 # The master columns that the outcome features and their label are made from.
 OUTCOME_SOURCES = [*DEMOGRAPHICS, *MAIN_NUMERIC, OUTCOME]
 
+# The code of a category that did not occur when the codes were fixed.
+UNSEEN_CODE = -1
+
+
+class Encoding(NamedTuple):
+    """The category codes and caps that turn cleaned rows into model input. A model is valid only with its own."""
+
+    codebook: Codebook
+    caps: Mapping[str, float]
+
+    def model_input(self, filled: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """The unchanged columns ``keep``, then each feature as the double ``x_<feature>``. No row affects another.
+
+        A category without a code gets ``UNSEEN_CODE``. A column without any codes, or without values, gives 0.
+        """
+        inputs, types = dict(zip(features, input_columns(features))), dict(filled.dtypes)
+        rows = _with_term(apply_caps(filled, {name: cap for name, cap in self.caps.items() if name in types}))
+        values = {"year": derived.year_number(F.col("year")), "overall_total_clicks": derived.overall_total_clicks()}
+        values |= {feature: F.lit(0) for feature in CATEGORIES if not self.codebook.sizes.get(feature)}
+        coded = {feature: name for feature, name in inputs.items() if feature in CATEGORIES and feature not in values}
+
+        rows = fill_gaps(rows.withColumn("_kept", F.struct(*keep)), coded)
+        numbers = self.codebook.encode(rows, coded).withColumns(values)
+        doubles = [
+            f"double(coalesce({coded.get(feature, feature)}, {UNSEEN_CODE if feature in coded else 0})) AS {name}"
+            for feature, name in inputs.items()
+        ]
+        return numbers.selectExpr("_kept.*", *doubles)
+
+    def outcome_input(
+        self, filled: DataFrame, features: Sequence[str] = OUTCOME_FEATURES, keep: Sequence[str] = ENROLMENT
+    ) -> DataFrame:
+        """``model_input`` with the label ``dv``: 1 for failure or withdrawal."""
+        matrix = self.model_input(filled, features, [*keep, OUTCOME])
+        return matrix.withColumn(LABEL, derived.adverse_outcome(F.col(OUTCOME))).drop(OUTCOME)
+
 
 class Cohort(Cleaning):
     """A cleaned master table of enrolments or submissions, in the forms that statistics and models read."""
@@ -73,39 +112,34 @@ class Cohort(Cleaning):
     def codebook(self) -> Codebook:
         """The codes of the categories that remain after cleaning."""
         labelled = _with_term(self.filled)
-        return Codebook(labelled, choose_columns(labelled, [*CODED_COLUMNS, "assessment_type"]))
+        return Codebook.of(labelled, choose_columns(labelled, CATEGORIES))
+
+    @cached_property
+    def encoding(self) -> Encoding:
+        """The cohort's own codes and caps, which are found side by side."""
+        return Encoding(*run_together(self.filled.sparkSession, [lambda: self.codebook, lambda: self.caps]))
 
     @cached_property
     def encoded(self) -> DataFrame:
         """``extended`` with categories as integer codes."""
-        self._find_caps_and_codes()
-        return self.codebook.encode(self.extended)
+        return self.encoding.codebook.encode(self.extended)
 
     def kept(self, columns: Iterable[str]) -> list[str]:
         """The columns that were not dropped. A derived column goes with its origin."""
         return [column for column in columns if DERIVED_FROM.get(column, column) not in self.dropped]
 
     def model_input(self, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        """The unchanged columns ``keep``, then each feature as the double ``x_<feature>``, 0 if dropped."""
-        self._find_caps_and_codes()
-        inputs = dict(zip(features, input_columns(features)))
-        coded = {feature: name for feature, name in inputs.items() if feature in self.codebook.columns}
-        numbers = self.codebook.encode(self.extended, coded).withColumn("year", derived.year_number(F.col("year")))
-        doubles = [f"coalesce(double({coded.get(feature, feature)}), 0) AS {name}" for feature, name in inputs.items()]
-        return numbers.selectExpr(*keep, *doubles)
+        """The model input under the cohort's own encoding."""
+        return self.encoding.model_input(self.filled, features, keep)
 
     def outcome_input(self, features: Sequence[str] = OUTCOME_FEATURES, keep: Sequence[str] = ENROLMENT) -> DataFrame:
-        """``model_input`` with the label ``dv``: 1 for failure or withdrawal."""
-        matrix = self.model_input(features, [*keep, OUTCOME])
-        return matrix.withColumn(LABEL, derived.adverse_outcome(F.col(OUTCOME))).drop(OUTCOME)
+        """The labelled model input under the cohort's own encoding."""
+        return self.encoding.outcome_input(self.filled, features, keep)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Partition the cohort's enrolments by their number, for work that costs far more than reading them."""
         return rows.repartition(task_count(rows.sparkSession, self.n_input_rows, min_rows=2_000), *ENROLMENT)
 
-    def _find_caps_and_codes(self) -> None:
-        run_together(self.filled.sparkSession, [lambda: self.caps, lambda: self.codebook])
-
 
 def _with_term(df: DataFrame) -> DataFrame:
     code = F.col("code_presentation")
@@ -139,8 +173,9 @@ def enrolment_cohort(spark: SparkSession, source: str, columns: Sequence[str] |
 
 
 def submission_cohort(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> Cohort:
-    """The cleaned scored submissions. Caps and codes come from these rows, each weighing the same."""
+    """The cleaned submissions with a finite score. Caps and codes come from these rows, each weighing the same."""
     submissions, assessments, *tables = Catalog(spark, source).tables(*SUBMISSION_TABLES, *MASTER_TABLES)
+    submissions = submissions.withColumn("score", derived.if_finite(F.col("score")))
     master = joins.submission_master(_narrowed(submissions, columns), assessments, _master_for(columns, *tables))
     return Cohort(_narrowed(master, columns), unique=True)
 

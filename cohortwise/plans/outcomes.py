@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.derived import adverse_outcome, predicted_class
+from cohortwise.functions.derived import adverse_outcome, predicted_class, presentation_year, year_number
 from cohortwise.functions.vectors import input_columns
 from cohortwise.models import shapley, tuning
 from cohortwise.models.comparison import compare_classifiers
@@ -16,7 +16,8 @@ from cohortwise.models.reports import importance_ranking, model_report
 from cohortwise.operators import metrics, sampling
 from cohortwise.plans.cleaning import feature_matrix
 from cohortwise.plans.cohort import OUTCOME_SOURCES, Cohort, enrolment_cohort
-from cohortwise.runtime import materialise, run_together, small_table
+from cohortwise.plans.risk_model import load_model, save_model
+from cohortwise.runtime import freeing_intermediates, materialise, run_together, small_table
 from cohortwise.schemas import ACTIVITY_COLUMNS, ENROLMENT, LABEL, OUTCOME, OUTCOME_FEATURES
 from cohortwise.sources.outputs import Outputs
 
@@ -28,38 +29,59 @@ OUTCOME_PROBLEM = Problem(ENROLMENT, OUTCOME_FEATURES, LABEL, leading=["total_n_
 DEFAULT_FOREST = ForestSettings()
 
 
+@freeing_intermediates()
 def model_job(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     grid: tuning.Grid = tuning.OUTCOME_GRID,
     tune_on_all_rows: bool = True,
+    metric: str = "roc_auc",
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
-    """Tune, train, evaluate and explain the outcome forest, and save its predictions and report."""
+    """Tune, train, evaluate and explain the outcome forest, and save its predictions and report.
+
+    It is tuned for ``metric``: ``roc_auc``, ``accuracy`` or ``f1``. ``max_fit_rows`` bounds the sample that each
+    forest is fitted on; by default it gets all its training rows. All rows are scored either way.
+    """
     cohort = enrolment_cohort(spark, source, OUTCOME_SOURCES)
-    return run_modelling(cohort, Outputs(spark, output), grid, tune_on_all_rows)
+    return run_modelling(cohort, Outputs(spark, output), grid, tune_on_all_rows, metric, max_fit_rows)
 
 
-def run_modelling(cohort: Cohort, outputs: Outputs, grid: tuning.Grid, tune_on_all_rows: bool = True) -> DataFrame:
+def run_modelling(
+    cohort: Cohort,
+    outputs: Outputs,
+    grid: tuning.Grid,
+    tune_on_all_rows: bool = True,
+    metric: str = "roc_auc",
+    max_fit_rows: int | None = None,
+) -> DataFrame:
     """Write ``grid_search``, ``predictions``, ``model_report``, the forest and its explanations.
 
     The search sees the test rows too, which flatters the report slightly. Turn ``tune_on_all_rows``
     off to keep them out of everything but the evaluation.
     """
+    _check_metric(metric)
+    problem = replace(OUTCOME_PROBLEM, max_fit_rows=max_fit_rows)
     rows = materialise(sampling.with_split(cohort.spread(cohort.outcome_input()), ENROLMENT))
     folded = sampling.with_stratified_folds(rows if tune_on_all_rows else _training(rows), ENROLMENT, LABEL)
-    search = tuning.search_by_auc(folded, OUTCOME_PROBLEM, grid)
-    forest = fit_forest(_training(rows), OUTCOME_PROBLEM, search.best)
+    search = tuning.try_classifiers(folded, problem, grid).search(metric)
+    forest = fit_forest(_training(rows), problem, search.best)
     steps = [
         lambda: _evaluate(forest, rows, outputs),
         lambda: _explain_sample(forest, rows, outputs),
         lambda: outputs.write_csv("grid_search", search.table),
-        lambda: outputs.write_table("forest_leaves.parquet", forest.leaf_table(outputs.spark)),
+        lambda: save_model(outputs, forest, cohort.encoding),
     ]
     report, *_ = run_together(outputs.spark, steps)
     return report
 
 
+def _check_metric(metric: str) -> None:
+    if metric not in tuning.CLASSIFIER_METRICS:
+        raise ValueError(f"metric must be one of {', '.join(tuning.CLASSIFIER_METRICS)}")
+
+
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'")
 
@@ -109,15 +131,39 @@ def fixed_size_sample(spark: SparkSession, source: str) -> DataFrame:
 
 
 def grid_search(
-    spark: SparkSession, source: str, output: str | None = None, grid: tuning.Grid = tuning.OUTCOME_GRID
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    grid: tuning.Grid = tuning.OUTCOME_GRID,
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Score every forest setting of a grid by five-fold ROC AUC, and save the best one."""
-    folded = sampling.with_stratified_folds(feature_matrix(spark, source), ENROLMENT, LABEL)
-    search = tuning.search_by_auc(folded, OUTCOME_PROBLEM, grid)
+    search = _try_grid(spark, source, grid, max_fit_rows).search("roc_auc")
     Outputs(spark, output).write_csv("best_parameters", search.table.where("is_best").drop("is_best"))
     return search.table
 
 
+def tuning_metric_choice(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    grid: tuning.Grid = tuning.OUTCOME_GRID,
+    metric: str = "roc_auc",
+    max_fit_rows: int | None = None,
+) -> DataFrame:
+    """Show which forest setting ROC AUC, accuracy and F1 each pick, and save the one that ``metric`` picks."""
+    _check_metric(metric)
+    winners = _try_grid(spark, source, grid, max_fit_rows).winners(tuning.CLASSIFIER_METRICS)
+    Outputs(spark, output).write_csv("best_parameters", winners.where(F.col("metric") == metric))
+    return winners
+
+
+@freeing_intermediates()
+def _try_grid(spark: SparkSession, source: str, grid: tuning.Grid, max_fit_rows: int | None) -> tuning.Trials:
+    folded = sampling.with_stratified_folds(feature_matrix(spark, source), ENROLMENT, LABEL)
+    return tuning.try_classifiers(folded, replace(OUTCOME_PROBLEM, max_fit_rows=max_fit_rows), grid)
+
+
 def cross_validate_outcome(
     spark: SparkSession, source: str, output: str | None = None, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -130,16 +176,40 @@ def cross_validate_outcome(
     return risks
 
 
+@freeing_intermediates()
 def forest_classifier(
     spark: SparkSession, source: str, output: str | None = None, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Fit the outcome forest on the training rows and save its leaves.
+    """Fit the outcome forest on the training rows and save its leaves with their category codes and caps.
 
     The jobs that score and explain with a stored forest take the output folder as their ``model``.
     """
-    rows = sampling.with_split(feature_matrix(spark, source), ENROLMENT)
-    forest = fit_forest(_training(rows), OUTCOME_PROBLEM, settings)
-    return Outputs(spark, output).write_table("forest_leaves.parquet", forest.leaf_table(spark))
+    cohort = enrolment_cohort(spark, source, OUTCOME_SOURCES)
+    forest = fit_forest(_training(sampling.with_split(cohort.outcome_input(), ENROLMENT)), OUTCOME_PROBLEM, settings)
+    return save_model(Outputs(spark, output), forest, cohort.encoding)
+
+
+@freeing_intermediates()
+def new_cohort_risk_job(
+    spark: SparkSession, source: str, output: str | None = None, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Train and save the outcome forest on all past years, and score the newest year from the saved model.
+
+    Codes and caps come from the past alone, so a category that is new this year gets the code -1.
+    Without a past year there is no model, and nobody is scored.
+    """
+    everyone, outputs = enrolment_cohort(spark, source, OUTCOME_SOURCES), Outputs(spark, output)
+    year = year_number(presentation_year(F.col("code_presentation")))
+    is_new = year == F.lit(everyone.filled.agg(F.max(year)).first()[0])
+    history = Cohort(everyone.filled.where(~is_new), unique=True)
+    if history.n_input_rows == 0:
+        nobody = history.outcome_input().selectExpr("*", "0D AS probability", "0 AS prediction")
+        return outputs.write_table("new_cohort_risks", nobody)
+    save_model(outputs, fit_forest(history.outcome_input(), OUTCOME_PROBLEM, settings), history.encoding)
+
+    saved = load_model(spark, outputs.folder.path)
+    rows = everyone.spread(saved.encoding.outcome_input(everyone.filled.where(is_new)))
+    return outputs.write_table("new_cohort_risks", saved.forest.score(rows).drop("risk_points"))
 
 
 def predict_outcome(
@@ -165,6 +235,7 @@ def activity_feature_importances(
     return _rank_features(spark, source, ACTIVITY_COLUMNS, settings)
 
 
+@freeing_intermediates()
 def _rank_features(spark: SparkSession, source: str, extra: list[str], settings: ForestSettings) -> DataFrame:
     problem = replace(OUTCOME_PROBLEM, features=[*OUTCOME_FEATURES, *extra])
     matrix = enrolment_cohort(spark, source, [*OUTCOME_SOURCES, *extra]).outcome_input(problem.features)

@@ -1,6 +1,7 @@
 """Scoring enrolments with a stored forest, checking those scores and explaining them.
 
 ``model`` is the folder that holds the table ``forest_leaves``. By default it is the input location.
+A forest that this library saved brings its category codes and caps along, see ``risk_model``.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,9 @@ from cohortwise.models.leaves import StoredForest
 from cohortwise.operators import metrics, sampling
 from cohortwise.operators.reshape import melt_categories, melt_numbers, with_every_name
 from cohortwise.plans.cohort import OUTCOME_SOURCES, enrolment_cohort
-from cohortwise.runtime import materialise, run_together
+from cohortwise.plans.risk_model import load_model
+from cohortwise.runtime import freeing_intermediates, materialise, run_together
 from cohortwise.schemas import DEMOGRAPHICS, ENROLMENT, GROUP_COLUMNS, LABEL, OUTCOME_FEATURES
-from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
 # Values that agree to this many decimals rank as ties, so that rounding noise decides nothing.
@@ -38,17 +39,14 @@ class Scoring(NamedTuple):
         return shapley.explain(self.rows, self.rows, OUTCOME_FEATURES, self.forest.probability_shards(), ENROLMENT)
 
 
-def load_forest(spark: SparkSession, model: str) -> StoredForest:
-    """Read the stored outcome forest from a folder."""
-    return StoredForest(Catalog(spark, model).table("forest_leaves"), OUTCOME_FEATURES)
-
-
 def _scoring(spark: SparkSession, source: str, model: str | None, keep: Sequence[str] = ENROLMENT) -> Scoring:
-    loads = [lambda: enrolment_cohort(spark, source, OUTCOME_SOURCES), lambda: load_forest(spark, model or source)]
-    cohort, forest = run_together(spark, loads)
-    return Scoring(forest, cohort.spread(cohort.outcome_input(keep=keep)), cohort.n_input_rows)
+    loads = [lambda: enrolment_cohort(spark, source, OUTCOME_SOURCES), lambda: load_model(spark, model or source)]
+    cohort, stored = run_together(spark, loads)
+    rows = stored.encoding_for(cohort).outcome_input(cohort.filled, keep=keep)
+    return Scoring(stored.forest, cohort.spread(rows), cohort.n_input_rows)
 
 
+@freeing_intermediates()
 def forest_scoring(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Score every cleaned enrolment for its risk of failure or withdrawal, and save the scores."""
     scores = _scoring(spark, source, model).scored().drop(*input_columns(OUTCOME_FEATURES))
@@ -86,6 +84,12 @@ def roc_curve(spark: SparkSession, source: str, model: str | None = None) -> Dat
     return points.select("risk_points", threshold, "tp", "fp", "tpr", "fpr")
 
 
+def risk_calibration(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Compare the stored forest's probabilities with the observed rate of failure or withdrawal, in ten bands."""
+    scoring = _scoring(spark, source, model)
+    return metrics.calibration(scoring.scored(), LABEL, "risk_points", scoring.forest.full_marks)
+
+
 def metrics_by_group(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Check how well the stored forest predicts within each course and demographic group."""
     scoring = _scoring(spark, source, model, keep=[*ENROLMENT, *DEMOGRAPHICS])

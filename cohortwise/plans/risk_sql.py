@@ -89,6 +89,15 @@ FROM scores
 WINDOW flagged AS (ORDER BY risk_points DESC)
 """
 
+RISK_CALIBRATION = f"""{_WITH_SCORES}
+SELECT band::INT AS band, band / 10 AS lo, (band + 1) / 10 AS hi,
+    count(dv) AS n, count(*) FILTER (dv = 1) AS n_positive,
+    avg(probability) AS mean_probability, avg(dv) AS observed_rate, avg(dv) - avg(probability) AS gap
+FROM range(10) AS bands(band)
+LEFT JOIN (SELECT *, least(9, greatest(0, risk_points * 10 // (FROM scale))) AS band FROM scores) USING (band)
+GROUP BY band
+"""
+
 METRICS_BY_GROUP = f"""
 {_WITH_SCORES}
 SELECT variable, value AS category, {_ACCURACY_AND_F1}, {_AUC}

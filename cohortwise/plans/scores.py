@@ -8,17 +8,17 @@ from cohortwise.models.forest import ForestSettings, Problem, fit_forest
 from cohortwise.models.linear import fit_least_squares
 from cohortwise.models.reports import model_report
 from cohortwise.operators import describe, joins, metrics, sampling
-from cohortwise.operators.correlation import correlations
+from cohortwise.operators.correlation import correlations_with
 from cohortwise.operators.encoding import Indicators
 from cohortwise.operators.reshape import join_groups
 from cohortwise.plans.cohort import SUBMISSION_TABLES, Cohort, submission_cohort
-from cohortwise.runtime import materialise
+from cohortwise.runtime import freeing_intermediates, materialise
 from cohortwise.schemas import (
     ACTIVITY_COLUMNS,
     INDICATOR_COLUMNS,
-    MAIN_CATEGORIES,
     MAIN_NUMERIC,
     OUTCOME,
+    SCORE_CATEGORIES,
     SCORE_FEATURES,
     SUBMISSION,
 )
@@ -26,7 +26,6 @@ from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
 SCORE_PROBLEM = Problem(SUBMISSION, SCORE_FEATURES, "score", leading=["assessment_type", "overall_total_clicks"])
-SCORE_CATEGORIES = [*MAIN_CATEGORIES, "assessment_type"]
 SCORE_NUMERIC = [*MAIN_NUMERIC, "overall_total_clicks"]
 CORRELATED = [*SCORE_NUMERIC, *ACTIVITY_COLUMNS]
 
@@ -37,7 +36,7 @@ DEFAULT_FOREST = ForestSettings(max_depth=6, feature_subset="third", min_split_r
 def score_clean_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the cleaned submissions that all score statistics and models read.
 
-    They are cleaned like the enrolments. Unscored submissions are removed, and scores are never capped.
+    They are cleaned like the enrolments. Those without a finite score are removed, and scores are never capped.
     """
     cohort = submission_cohort(spark, source)
     Outputs(spark, output).write_csv("score_cleaned", cohort.without_dropped(cohort.extended))
@@ -49,14 +48,14 @@ def _boxes(cohort: Cohort) -> DataFrame:
 
 
 def _correlations(cohort: Cohort) -> DataFrame:
-    matrix = correlations(cohort.extended, [*cohort.kept(CORRELATED), "score"])
-    return matrix.where("y = 'score' AND x != 'score' AND n > 0").selectExpr("x AS variable", "n", "r")
+    return correlations_with(cohort.extended, cohort.kept(CORRELATED), "score")
 
 
 def _scatter_points(cohort: Cohort) -> DataFrame:
     return describe.scatter_points(cohort.capped, cohort.kept(MAIN_NUMERIC), "score")
 
 
+@freeing_intermediates()
 def score_eda_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save every descriptive table of the scores from one cleaning, and count the rows of each."""
     cohort, outputs = submission_cohort(spark, source), Outputs(spark, output)

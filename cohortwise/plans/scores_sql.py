@@ -9,7 +9,7 @@ _COLUMNS = [*MASTER_COLUMNS, "id_assessment", "assessment_type", "date_submitted
 
 CLEANED_SUBMISSIONS = f"""
 SELECT *, total_n_days * avg_total_sum_clicks AS overall_total_clicks
-FROM ({capped(filled(SUBMISSION_MASTER, _COLUMNS, "imd_band IS NOT NULL AND score IS NOT NULL"))})
+FROM ({capped(filled(SUBMISSION_MASTER, _COLUMNS, "imd_band IS NOT NULL AND isfinite(score)"))})
 """
 
 SCORE_BOXES = boxes(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.parsing import parse_decimal
-from cohortwise.operators import association, describe
+from cohortwise.operators import association, describe, quantiles
 from cohortwise.operators.correlation import correlations
 from cohortwise.operators.reshape import stack
-from cohortwise.plans.cohort import Cohort, enrolment_cohort
-from cohortwise.runtime import run_together
+from cohortwise.plans.cohort import Cohort, enrolment_cohort, submission_cohort
+from cohortwise.runtime import freeing_intermediates, run_together
 from cohortwise.schemas import (
     ACTIVITY_COLUMNS,
     GROUP_COLUMNS,
@@ -20,6 +20,7 @@ from cohortwise.schemas import (
     MAIN_NUMERIC,
     OUTCOME,
     OUTCOMES,
+    SCORE_CATEGORIES,
     TOTAL_COLUMNS,
 )
 from cohortwise.sources.outputs import Outputs
@@ -76,6 +77,7 @@ CHARTS = {
 }
 
 
+@freeing_intermediates()
 def eda_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save every descriptive table of the cleaned cohort, and return them all as one row per number."""
     return run_statistics(enrolment_cohort(spark, source), Outputs(spark, output))
@@ -146,6 +148,22 @@ def grouped_box_stats(spark: SparkSession, source: str) -> DataFrame:
     return _grouped_box_stats(enrolment_cohort(spark, source, NUMBERS_AND_OUTCOME))
 
 
+def box_outlier_points(spark: SparkSession, source: str) -> DataFrame:
+    """List the points beyond the whiskers of all box plots: around capping, by final result, and of scores."""
+    cleanings = [partial(enrolment_cohort, spark, source), partial(submission_cohort, spark, source, SCORE_CATEGORIES)]
+    enrolments, submissions = run_together(spark, cleanings)
+    by_outcome = describe.values_by_outcome(enrolments.readable, enrolments.kept(MAIN_NUMERIC), OUTCOME)
+    of_scores = describe.values_by_category(submissions.filled, submissions.kept(SCORE_CATEGORIES), "score")
+    plots = [
+        enrolments.values_by_stage().selectExpr("stage AS plot", "variable", "'' AS category", "value", "n"),
+        by_outcome.selectExpr("'outcome' AS plot", "variable", "outcome AS category", "value", "n"),
+        of_scores.withColumn("plot", F.lit("score")),
+    ]
+    box, max_rows = ["plot", "variable", "category"], max(enrolments.n_input_rows, submissions.n_input_rows)
+    return quantiles.box_outliers(quantiles.value_counts(stack(plots), box, weight="n"), box, max_rows)
+
+
+@freeing_intermediates()
 def utilisation_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the mean of each engagement column and the fraction of enrolments that used it."""
     summary = _utilisation_summary(enrolment_cohort(spark, source, ENGAGEMENT_COLUMNS))

@@ -12,6 +12,7 @@ from cohortwise.plans.cleaning import run_cleaning
 from cohortwise.plans.master import run_etl
 from cohortwise.plans.outcomes import run_modelling
 from cohortwise.plans.statistics import run_statistics
+from cohortwise.runtime import freeing_intermediates
 from cohortwise.sources.catalog import Catalog
 from cohortwise.sources.outputs import Outputs
 
@@ -29,10 +30,18 @@ MAIN_OUTPUTS = [
 ]
 
 
-def full_run(spark: SparkSession, source: str, output: str | None = None, grid: Grid = OUTCOME_GRID) -> DataFrame:
+@freeing_intermediates()
+def full_run(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    grid: Grid = OUTCOME_GRID,
+    max_fit_rows: int | None = None,
+) -> DataFrame:
     """Load, clean, describe and model the raw tables, and count the rows found in the main outputs.
 
     Every stage is repeatable and replaces its own outputs. A run that was stopped is simply started again.
+    ``max_fit_rows`` bounds the sample that each forest is fitted on; by default it gets all its training rows.
     """
     outputs = Outputs(spark, output)
     with _stage("loading"):
@@ -42,7 +51,7 @@ def full_run(spark: SparkSession, source: str, output: str | None = None, grid:
     with _stage("statistics"):
         run_statistics(cohort, outputs)
     with _stage("modelling"):
-        run_modelling(cohort, outputs, grid)
+        run_modelling(cohort, outputs, grid, max_fit_rows=max_fit_rows)
     return outputs.row_counts(MAIN_OUTPUTS)
 
 

@@ -17,18 +17,25 @@ from cohortwise.functions.vectors import input_columns
 from cohortwise.models.leaves import StoredForest
 from cohortwise.operators import engagement, joins
 from cohortwise.operators.copies import COPIES
-from cohortwise.plans.cleaning import feature_matrix
-from cohortwise.plans.risk import load_forest
-from cohortwise.runtime import materialise, session_settings, staged
-from cohortwise.schemas import ACTIVITY_TYPES, ENROLMENT, LABEL, TOTAL_COLUMNS, activity_columns
+from cohortwise.plans.cohort import OUTCOME_SOURCES, Cohort, enrolment_cohort
+from cohortwise.plans.risk_model import load_model
+from cohortwise.runtime import freeing_intermediates, session_settings, small_table, staged
+from cohortwise.schemas import (
+    ACTIVITY_TYPES,
+    CLICK_FEATURES,
+    ENROLMENT,
+    OUTCOME_FEATURES,
+    PRESENTATION,
+    TOTAL_COLUMNS,
+    activity_columns,
+)
 from cohortwise.sources.catalog import Catalog
+from cohortwise.sources.files import ScratchFolder
 from cohortwise.sources.outputs import Outputs
 from cohortwise.sources.store import Store
 from cohortwise.streaming import feeds
 from cohortwise.streaming.feeds import CATCH_UP, Trigger
 
-CLICK_FEATURES = [*TOTAL_COLUMNS, "overall_total_clicks"]
-
 # Beyond 128 groups in a task, Spark would sort the records rather than keep sets in a hash table.
 # These sets are small, so far more of them fit.
 HASH_SMALL_SETS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 10_000}
@@ -48,7 +55,7 @@ def keep_master_current(
 ) -> StreamingQuery:
     """Maintain ``master``: the distinct ``enrolments``, each from its first record with an activity type."""
     features = _running_features(clicks, sites, ACTIVITY_TYPES)
-    return _start(features, store, "master", lambda changed: enrolments.join(changed, ENROLMENT), trigger)
+    return _start(features, store, "master", _joiner(enrolments), trigger)
 
 
 def keep_risks_current(
@@ -59,19 +66,41 @@ def keep_risks_current(
     store: Store,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Maintain ``risk_scores`` for the ``watched`` enrolments, which bring the features that clicks do not."""
+    """Maintain ``risk_scores`` for the ``watched`` enrolments, which bring the features that clicks do not.
+
+    If the stored scores are those of another forest, everybody is first scored again from their stored totals.
+    """
 
     def rescore(enrolments: DataFrame) -> DataFrame:
         inputs = dict(zip(input_columns(CLICK_FEATURES), map(F.col, CLICK_FEATURES)))
+        enrolments = enrolments.withColumn("overall_total_clicks", overall_total_clicks())
         scored = forest.score(enrolments.fillna(0, CLICK_FEATURES).withColumns(inputs))
         return scored.select(*ENROLMENT, *TOTAL_COLUMNS, "probability", "prediction")
 
     totals = _running_totals(clicks, sites)
     if "risk_scores" not in store:
         # Those who never click are the ones to warn about, so everybody is scored from the start.
-        silent = watched.withColumns({name: F.lit(0).cast(totals.schema[name].dataType) for name in CLICK_FEATURES})
-        _upsert(store, "risk_scores", rescore(silent))
-    return _start(totals, store, "risk_scores", lambda changed: rescore(watched.join(changed, ENROLMENT)), trigger)
+        stale = watched.withColumns({name: F.lit(0).cast(totals.schema[name].dataType) for name in TOTAL_COLUMNS})
+    elif store.read("scored_by").first().digest != forest.digest:
+        stale = watched.join(store.read("risk_scores").select(*ENROLMENT, *TOTAL_COLUMNS), ENROLMENT)
+    else:
+        stale = None
+    if stale is not None:
+        scorer = small_table(watched.sparkSession, [("risk_scores", forest.digest)], "name string, digest string")
+        with store.change() as change, freeing_intermediates():
+            change.upsert("risk_scores", rescore(stale), ENROLMENT)
+            change.upsert("scored_by", scorer, ["name"])
+    with_features = _joiner(watched)
+    return _start(totals, store, "risk_scores", lambda changed: rescore(with_features(changed)), trigger)
+
+
+def _joiner(enrolments: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Lay static enrolments out by presentation, so that joining them to a batch reads only those it touches."""
+    lookup = Store(ScratchFolder(enrolments.sparkSession, "enrolments"))
+    with lookup.change() as change:
+        change.append("enrolments", enrolments, split_by=PRESENTATION)
+    lookup.root.discard_on_exit()
+    return lambda changed: lookup.read("enrolments", changed.select(PRESENTATION).distinct()).join(changed, ENROLMENT)
 
 
 def _running_totals(clicks: DataFrame, sites: DataFrame) -> DataFrame:
@@ -139,31 +168,40 @@ def _upsert(store: Store, table: str, enrolments: DataFrame) -> None:
 def stream_engagement_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Bring each enrolment's active days and mean clicks up to date with the click log."""
     catalog, store = Catalog(spark, source), Outputs(spark, output).store("live_engagement")
-    clicks = feeds.read_feed(catalog, "student_vle", store)
-    keep_totals_current(clicks, catalog.table("vle"), store).awaitTermination()
-    return store.read("engagement_totals")
+    clicks, sites = feeds.read_feed(catalog, "student_vle", store), catalog.table("vle")
+    keep_totals_current(clicks, sites, store).awaitTermination()
+    return feeds.table_so_far(store, "engagement_totals", like=lambda: _running_totals(clicks, sites))
 
 
 def stream_master_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Bring the wide master table up to date with the click log, instead of rebuilding it."""
     catalog, store = Catalog(spark, source), Outputs(spark, output).store("live_master")
     students, registrations, sites = catalog.tables("student_info", "student_registration", "vle")
-    enrolments = materialise(joins.registered_enrolments(students, registrations).drop(COPIES))
-    keep_master_current(feeds.read_feed(catalog, "student_vle", store), sites, enrolments, store).awaitTermination()
-    return store.read("master")
+    enrolments = joins.registered_enrolments(students, registrations).drop(COPIES)
+    clicks = feeds.read_feed(catalog, "student_vle", store)
+    keep_master_current(clicks, sites, enrolments, store).awaitTermination()
+    return feeds.table_so_far(
+        store, "master", like=lambda: enrolments.join(_running_features(clicks, sites, ACTIVITY_TYPES), ENROLMENT)
+    )
 
 
+@freeing_intermediates()
 def stream_risk_scores(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Bring the early-warning table up to date, rescoring the enrolments that have new click records.
 
-    The watched enrolments and their fixed features are stored on the first run, so their codes and caps
-    stay the same from then on.
+    The watched enrolments are stored on the first run and stay the same from then on. The model may change
+    between runs: all scores are then brought in line with the new one.
     """
     catalog, store = Catalog(spark, source), Outputs(spark, output).store("live_risks")
     if "watched" not in store:
-        _upsert(store, "watched", feature_matrix(spark, source).drop(LABEL, *input_columns(CLICK_FEATURES)))
-    clicks, forest = feeds.read_feed(catalog, "student_vle", store), load_forest(spark, model or source)
-    keep_risks_current(clicks, catalog.table("vle"), store.read("watched"), forest, store).awaitTermination()
+        static = [column for column in OUTCOME_SOURCES if column not in CLICK_FEATURES]
+        _upsert(store, "watched", enrolment_cohort(spark, source, static).filled)
+    cohort = Cohort(store.read("watched").withColumns(dict.fromkeys(TOTAL_COLUMNS, F.lit(0))), unique=True)
+    stored = load_model(spark, model or source)
+    features = [name for name in OUTCOME_FEATURES if name not in CLICK_FEATURES]
+    watched = stored.encoding_for(cohort).model_input(cohort.filled, features, ENROLMENT)
+    clicks = feeds.read_feed(catalog, "student_vle", store)
+    keep_risks_current(clicks, catalog.table("vle"), watched, stored.forest, store).awaitTermination()
     return store.read("risk_scores")

@@ -14,7 +14,7 @@ def test_codes_follow_code_point_order_however_many_there_are(spark, monkeypatch
         monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 3)
     rows = [(index, text, "same", None) for index, text in enumerate([*TEXTS, None])]
     table = spark.createDataFrame(rows, "id int, text string, constant string, empty string")
-    codebook, order = Codebook(table, ["text", "constant", "empty"]), sorted(set(TEXTS))
+    codebook, order = Codebook.of(table, ["text", "constant", "empty"]), sorted(set(TEXTS))
 
     encoded = codebook.encode(table)
     assert ("Join" in plan_of(encoded)) == joined
@@ -24,7 +24,7 @@ def test_codes_follow_code_point_order_however_many_there_are(spark, monkeypatch
 
 
 def test_an_unknown_category_gets_no_code(spark):
-    codebook = Codebook(spark.createDataFrame([("a",), ("c",)], "text string"), ["text"])
+    codebook = Codebook.of(spark.createDataFrame([("a",), ("c",)], "text string"), ["text"])
     assert_rows(codebook.encode(spark.createDataFrame([("b",), ("c",)], "text string")), [(None,), (1,)])
 
 

@@ -9,6 +9,8 @@ from cohortwise.plans import (
     engagement_sql,
     master,
     master_sql,
+    progress,
+    progress_sql,
     risk,
     risk_sql,
     scores,
@@ -59,11 +61,14 @@ SQL = {
     statistics.utilisation_summary: statistics_sql.UTILISATION,
     statistics.outcome_chi_square: statistics_sql.CHI_SQUARE,
     statistics.outcome_anova: statistics_sql.ANOVA,
+    progress.coursework_progress: progress_sql.COURSEWORK_PROGRESS,
+    progress.withdrawal_curve: progress_sql.WITHDRAWAL_CURVES,
     risk.forest_scoring: risk_sql.RISK_SCORES,
     risk.confusion_matrix: risk_sql.CONFUSION_MATRIX,
     risk.classification_metrics: risk_sql.CLASSIFICATION_METRICS,
     risk.probability_auc: risk_sql.RANKER_AUCS,
     risk.roc_curve: risk_sql.ROC_CURVE,
+    risk.risk_calibration: risk_sql.RISK_CALIBRATION,
     risk.metrics_by_group: risk_sql.METRICS_BY_GROUP,
     risk.shap_values: risk_sql.SHAPLEY_VALUES,
     risk.shap_waterfall: risk_sql.SHAPLEY_WATERFALLS,

@@ -44,3 +44,10 @@ def test_r2_may_be_negative_and_is_null_for_equal_labels(spark):
     table = spark.createDataFrame(rows, "part string, y double, guess double")
     summary = metrics.regression_summary(table, "y", "guess", ["part"]).select("part", "mse", "r2")
     assert_rows(summary, [("poor", 10.0, -9.0), ("flat", 1.0, None)])
+
+
+def test_calibration_puts_edges_in_the_higher_band_and_strays_in_the_outer_ones(spark):
+    table = spark.createDataFrame([(0, -30), (0, 899), (1, 900), (1, 3_000), (0, 3_300)], "y int, points bigint")
+    bands = metrics.calibration(table, "y", "points", full_marks=3_000)
+    expected = [(0, 1, 0.01), (2, 1, -899 / 3_000), (3, 1, 0.7), (9, 2, -0.55)]
+    assert_rows(bands.select("band", "n", "gap"), expected + [(band, 0, None) for band in (1, 4, 5, 6, 7, 8)])

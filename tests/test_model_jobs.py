@@ -7,11 +7,13 @@ import pytest
 
 from cohortwise.models.forest import ForestSettings
 from cohortwise.models.tuning import OUTCOME_GRID, candidates_of
-from cohortwise.plans import outcomes, profiles, risk, scores
+from cohortwise.plans import outcomes, profiles, progress, risk, scores
 from cohortwise.plans.cleaning_sql import FEATURE_MATRIX
 from cohortwise.plans.scores_sql import CLEANED_SUBMISSIONS
+from cohortwise.runtime import run_together
 from cohortwise.schemas import ENROLMENT, OUTCOME_FEATURES, SCORE_FEATURES, SUBMISSION
-from tests.support import frame, pairwise_auc, run_sql, runs
+from tests.datasets import awkward_college
+from tests.support import assert_rows, frame, pairwise_auc, plan_of, run_sql, runs, write_tables
 
 FEW_TREES = ForestSettings(n_trees=30)
 SHORT_GRID = {"max_depth": [2, 4], "feature_subset": ["third"], "n_trees": [10]}
@@ -118,6 +120,30 @@ def test_the_score_report_has_every_feature_and_a_useful_fit(job, source, result
     assert found["r2", ""] > 1 - submissions.baseline_error.mean() / submissions.score.var()
 
 
+@runs(partial(progress.early_warning_auc, settings=FEW_TREES), "medium")
+def test_early_forests_keep_up_with_counting_days(job, source, result):
+    found = frame(result, ["cutoff_day"])
+    assert tuple(found.index) == progress.CUTOFF_DAYS and found.n_enrolled.is_monotonic_decreasing
+    assert (found.forest_auc > found.days_auc - 0.1).all()
+
+
+def test_infinite_scores_count_as_none(spark, sources, tmp_path):
+    tables = awkward_college()
+    submitted = {row[:2] for row in tables["student_assessment"]}
+    added = [(0, number, 1, 0, (-1) ** number * float("inf")) for number in range(20) if (0, number) not in submitted]
+    spoilt = write_tables(tmp_path, **tables | {"student_assessment": tables["student_assessment"] + added})
+    jobs = [scores.score_clean_job, scores.score_correlation, scores.score_linear_regression, scores.predict_score]
+
+    def compare(score_job):
+        assert_rows(score_job(spark, spoilt), score_job(spark, sources["awkward"]))
+
+    run_together(spark, [partial(compare, score_job) for score_job in jobs])
+
+
+def test_scores_are_correlated_without_python(spark, sources):
+    assert "Arrow" not in plan_of(scores.score_correlation(spark, sources["awkward"]))
+
+
 # The number of rows that each job gives on empty tables, and on three enrolments without submissions.
 DEGENERATE_SIZES = {
     partial(outcomes.model_job, grid=SHORT_GRID): (20, 20),
@@ -127,6 +153,8 @@ DEGENERATE_SIZES = {
     partial(outcomes.activity_feature_importances, settings=FEW_TREES): (54, 54),
     partial(outcomes.outcome_model_comparison, settings=FEW_TREES): (3, 3),
     partial(outcomes.outcome_logistic_regression): (0, 3),
+    partial(outcomes.tuning_metric_choice, grid=SHORT_GRID): (3, 3),
+    partial(progress.early_warning_auc, settings=FEW_TREES): (5, 5),
     partial(risk.approx_shap_values): (0, 42),
     partial(scores.score_model_job, grid=SHORT_GRID): (57, 57),
     partial(scores.score_residuals): (0, 0),

@@ -5,19 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 from pyspark.errors import StreamingQueryException
 
+from cohortwise.models.forest import ForestSettings
+from cohortwise.plans import outcomes, risk
 from cohortwise.plans.engagement_sql import ENGAGEMENT_TOTALS
-from cohortwise.schemas import TABLES
-from cohortwise.sources.catalog import Catalog
-from cohortwise.sources.deliveries import delivered
+from cohortwise.schemas import ENROLMENT, TABLES
+from cohortwise.sources.catalog import Catalog, InputError
+from cohortwise.sources.deliveries import read_delivered
 from cohortwise.sources.files import Location
 from cohortwise.sources.outputs import Outputs
 from cohortwise.streaming import archives, clicks, daily, feeds
 from cohortwise.streaming.clicks_sql import CURRENT_MASTER, CURRENT_RISKS
 from cohortwise.streaming.daily_sql import DAILY_ACTIVITY
 from tests.datasets import COURSE, awkward_college, five_students
-from tests.support import arrow_table, assert_rows, run_sql, zipped
+from tests.support import arrow_table, assert_rows, run_sql, write_tables, zipped
 
 STREAMS = {
     clicks.stream_engagement_totals: ENGAGEMENT_TOTALS,
@@ -81,8 +84,9 @@ def test_a_later_file_rewrites_only_the_enrolments_in_it(spark, tmp_path):
 def test_a_live_query_follows_new_files_without_being_restarted(spark, tmp_path):
     catalog = Catalog(spark, with_click_folder(tmp_path / "in", five_students(), n_files=1))
     outputs = Outputs(spark, str(tmp_path / "out"))
-    feed = feeds.read_feed(catalog, "student_vle", outputs.store("days"))
-    query = daily.keep_days_current(feed, catalog.table("vle"), outputs.store("days"), {"processingTime": "0 seconds"})
+    trigger = {"processingTime": "0 seconds"}
+    feed = feeds.read_feed(catalog, "student_vle", outputs.store("days"), trigger)
+    query = daily.keep_days_current(feed, catalog.table("vle"), outputs.store("days"), trigger)
     try:
         query.processAllAvailable()
         add_clicks(tmp_path / "in", 1, [(*COURSE, 2, 3, -2, 5), (*COURSE, 4, 3, -2, None), (*COURSE, None, 3, -2, 1)])
@@ -120,5 +124,63 @@ def test_zip_files_are_loaded_once_across_stops_and_copies(spark, tmp_path, monk
     (inbox / "a again.zip").write_bytes((inbox / "a.zip").read_bytes())
     (inbox / "c.zip").write_bytes(zipped({"notes.csv": "text\nNA\n"}))
     assert_rows(archives.stream_archive_ingest(spark, str(inbox), str(output)), [("notes", 3, 3, 1, 0)])
-    notes = Outputs(spark, str(output)).store("live_deliveries").read(delivered("notes"))
+    notes = read_delivered(Outputs(spark, str(output)).store("live_deliveries"), "notes")
     assert_rows(notes.select("text"), [("a",), ("b",), (None,)])
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_later_csv_file_reaches_every_stream(spark, tmp_path, stream):
+    tables = five_students() | {"forest_leaves": awkward_college()["forest_leaves"]}
+    later = [(*COURSE, 2, 3, day, 4) for day in range(9)]
+    (tmp_path / "in" / "studentVle.csv").mkdir(parents=True)
+    for name in tables.keys() - {"student_vle"}:
+        pq.write_table(arrow_table(name, tables[name]), tmp_path / "in" / f"{name}.parquet")
+    for number, rows in enumerate([tables["student_vle"], later]):
+        reordered = arrow_table("student_vle", rows).select([5, 4, 3, 2, 1, 0])
+        csv.write_csv(reordered, tmp_path / "in" / "studentVle.csv" / f"{number}.csv")
+        found = stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    whole = write_tables(tmp_path / "whole", **tables | {"student_vle": tables["student_vle"] + later})
+    assert_rows(found, run_sql(STREAMS[stream], whole))
+
+
+@pytest.mark.parametrize(("suffix", "write"), [("csv", csv.write_csv), ("parquet", pq.write_table)])
+def test_a_stream_starts_on_an_empty_folder(spark, sources, tmp_path, suffix, write):
+    (log := tmp_path / f"student_vle.{suffix}").mkdir()
+    pq.write_table(arrow_table("vle", five_students()["vle"]), tmp_path / "vle.parquet")
+    assert clicks.stream_engagement_totals(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    assert daily.stream_daily_activity(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    assert archives.stream_archive_ingest(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    write(arrow_table("student_vle", five_students()["student_vle"]), log / f"first.{suffix}")
+    for stream in (clicks.stream_engagement_totals, daily.stream_daily_activity):
+        assert_rows(stream(spark, str(tmp_path), str(tmp_path / "out")), run_sql(STREAMS[stream], sources["five"]))
+
+
+def test_a_single_file_that_has_changed_stops_the_stream(spark, tmp_path):
+    source, output = write_tables(tmp_path / "in", **five_students()), str(tmp_path / "out")
+    for _ in range(2):
+        assert clicks.stream_engagement_totals(spark, source, output).count() == 4
+    write_tables(tmp_path / "in", **five_students() | {"student_vle": five_students()["student_vle"] * 2})
+    with pytest.raises(InputError, match="student_vle has changed"):
+        clicks.stream_engagement_totals(spark, source, output)
+
+
+def test_all_scores_follow_a_change_of_model(spark, sources, tmp_path):
+    source, model, columns = sources["awkward"], str(tmp_path / "model"), [*ENROLMENT, "probability", "prediction"]
+    clicks.stream_risk_scores(spark, source, str(tmp_path))
+    outcomes.forest_classifier(spark, sources["small"], model, ForestSettings(n_trees=5))
+    streamed = clicks.stream_risk_scores(spark, source, str(tmp_path), model)
+    assert_rows(streamed.select(columns), risk.forest_scoring(spark, source, model=model).select(columns))
+
+
+def test_a_batch_for_one_presentation_opens_no_stored_file_of_another(spark, tmp_path):
+    source, output = with_click_folder(tmp_path / "in", awkward_college(), n_files=1), tmp_path / "out"
+    daily.stream_daily_activity(spark, source, str(output))
+    for file in output.glob("live_days/tables/*/*/*/*.parquet"):
+        first_row = pq.ParquetFile(file).read().to_pylist()[0]
+        if (first_row["code_module"], first_row["code_presentation"]) != COURSE:
+            # Made-up damage, which any read of the file would run into.
+            file.write_bytes(b"not Parquet")
+    add_clicks(tmp_path / "in", 1, [(*COURSE, 1, 0, 200, 4)])
+    daily.stream_daily_activity(spark, source, str(output))
+    newest = Outputs(spark, str(output)).store("live_days").paths("daily_activity")[-1]
+    assert_rows(spark.read.parquet(newest).drop("_split"), [(*COURSE, "quiz", 200, 1, 4, 1)])
