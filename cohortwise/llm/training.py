@@ -40,7 +40,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class:
 
     marks = marks.withColumn("draw", F.xxhash64("id"))
     zeros, ones = (marks.where(F.col("label") == value).orderBy("draw").limit(rows_per_class) for value in (0, 1))
-    rows = docs.select(column(doc_id).alias("id"), text_of(text).alias("text")).join(F.broadcast(zeros.union(ones)), "id")
+    texts = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
+    rows = texts.join(F.broadcast(zeros.union(ones)), "id")
     rows = rows.groupBy("draw", "label").agg(F.max("text").alias("text"))
     return Sample(rows, (sizes.get(0, 0), sizes.get(1, 0)))
 

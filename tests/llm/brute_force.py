@@ -39,7 +39,7 @@ def near_duplicates(texts: Mapping[int, str | None], threshold: str, size: int)
         (a, b)
         for a, one in sets.items()
         for b, other in sets.items()
-        if a < b and one and min(len(one), len(other)) * ratio.denominator >= max(len(one), len(other)) * ratio.numerator
+        if a < b and one and min(len(one), len(other)) >= ratio * max(len(one), len(other))
         if len(one & other) >= ratio * len(one | other)
     ]
     return [(key, len(sets[key]), root, n_links) for key, (n_links, root) in components(sets, links).items()]

@@ -89,5 +89,6 @@ def test_the_job_gives_digests_of_ids_and_decoded_text(spark):
     source, wanted = data_folder("sf0.001"), []
     for row in pq.read_table(f"{source}/documents.parquet").to_pylist():
         ids, n_tokens, decoded = expected(FILES[0], row["text"])
-        wanted.append((row["doc_id"], n_tokens, *(hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode()))))
+        digests = [hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode())]
+        wanted.append((row["doc_id"], n_tokens, *digests))
     assert_rows(jobs.token_round_trip(spark, source), wanted)

@@ -49,7 +49,8 @@ def classifiers(labelled):
 def test_the_sample_is_bounded_and_ignores_partitioning_and_odd_labels(spark):
     docs = documents(spark, [(key, f"text {key}") for key in range(100)] * 2 + [(None, "no id")])
     marks = [(key, int(key < 3)) for key in range(90)] + [(2, 0), (None, 1), (95, None), (96, 7)]
-    samples = [draw_sample(docs.repartition(n), small_table(spark, marks, LABELS), "mark", 10, "doc_id", "text") for n in (1, 5)]
+    labels = small_table(spark, marks, LABELS)
+    samples = [draw_sample(docs.repartition(n), labels, "mark", 10, "doc_id", "text") for n in (1, 5)]
     assert samples[0].class_sizes == (87, 3)
     assert_rows(samples[0].rows.groupBy("label").count(), [(0, 10), (1, 3)])
     assert_rows(samples[0].rows, samples[1].rows)
@@ -92,7 +93,8 @@ def test_only_a_pair_table_can_learn_an_interaction():
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    weights = {name: rng.normal(0, 0.7, each.shape) for name, each in RecurrentNetwork.random(3, 2, rng).weights.items()}
+    shapes = {name: values.shape for name, values in RecurrentNetwork.random(3, 2, rng).weights.items()}
+    weights = {name: rng.normal(0, 0.7, shape) for name, shape in shapes.items()}
     network, inputs, d_log_odds = RecurrentNetwork(weights), rng.normal(size=(5, 3, 3)), rng.normal(size=3)
     mask = np.arange(5)[:, None] < [5, 1, 3]
     gradients, d_inputs = network.backward(network.forward(inputs, mask)[1], d_log_odds)
@@ -128,7 +130,8 @@ def test_the_network_learns_what_only_word_order_tells():
 
 
 @pytest.mark.parametrize(
-    ("scoring_job", "label", "fold"), [(jobs.quality_scores, "quality", (5, 0)), (jobs.toxicity_scores, "toxic", (4, 2))]
+    ("scoring_job", "label", "fold"),
+    [(jobs.quality_scores, "quality", (5, 0)), (jobs.toxicity_scores, "toxic", (4, 2))],
 )
 def test_the_jobs_are_right_about_held_out_documents(spark, scoring_job, label, fold):
     source = data_folder("sf0.1")

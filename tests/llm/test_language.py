@@ -42,7 +42,8 @@ def test_predictions_equal_those_of_plain_backoff(model):
                 return sum(math.log(own[f] / own.total() or 1e-7) for f in known) / len(known)
 
     rng = random.Random(9)
-    texts = [" ".join(prose(rng, 1, rng.choice(list(SYLLABLES))) + rng.choice(["", "q"]) for _ in "abc") for _ in range(99)]
+    mixed = [prose(rng, 1, rng.choice(list(SYLLABLES))) + rng.choice(["", "q"]) for _ in range(300)]
+    texts = [" ".join(rng.sample(mixed, 3)) for _ in range(99)]
     for text, lang, score in zip(texts, *model.predict(pa.array(texts))):
         totals = {other: sum(word_score(word, other) for word in text.split()) for other in SYLLABLES}
         assert totals[lang] == pytest.approx(max(totals.values()))

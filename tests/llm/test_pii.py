@@ -79,7 +79,7 @@ def test_all_dates_and_all_short_addresses_are_permuted(spark):
 def test_the_key_restores_texts_with_many_values_and_odd_rows_pass_through(spark):
     rng, kinds = random.Random(0), {value: kind for kind, values in VALID.items() for value in values}
     chosen = [rng.choices([*kinds, *INVALID], k=count) for count in [*range(1, 30), 3_000]]
-    texts = ["".join(f"{value}{rng.choice([', ', '. ', '!!', ' and ', ') ', '\n'])}" for value in own) for own in chosen]
+    texts = ["".join(value + rng.choice([", ", ". ", "!!", " and ", ") ", "\n"]) for value in own) for own in chosen]
     rows = [*enumerate(texts), *[(None, text) for text in ODD_TEXTS * 2]]
     hidden = pseudonymise(corpora.with_clashing_columns(documents(spark, rows)), KEY)
 
@@ -98,6 +98,8 @@ def test_the_job_leaves_no_valid_card_or_address_and_needs_neither_python_nor_a_
     source = data_folder("sf0.01")
     hidden = jobs.pseudonymised_documents(spark, source)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(hidden))
-    before, after = (" ".join(row.text for row in df.collect()) for df in (jobs.read_table(spark, source, "documents"), hidden))
-    private = [*filter(passes_luhn, re.findall(r"\b\d{16}\b", before)), *re.findall(r"\S+@\S+|\+1 \(\d+\) [\d-]+", before)]
+    docs = jobs.read_table(spark, source, "documents")
+    before, after = (" ".join(row.text for row in table.collect()) for table in (docs, hidden))
+    private = re.findall(r"\S+@\S+|\+1 \(\d+\) [\d-]+", before)
+    private += filter(passes_luhn, re.findall(r"\b\d{16}\b", before))
     assert len(private) > 20 and len(before) == len(after) and not any(value in after for value in private)
