@@ -55,7 +55,8 @@ def remove_repeats(
     spans = F.when(is_later_copy, whole).otherwise(F.coalesce(outcome["spans"], F.array()))
     kept = _outside(data, F.col("removed_spans"))
     marked = attach(docs, digest_of(data), found, "digest").withColumn("removed_spans", spans).drop(name)
-    return marked.withColumns({"n_bytes": n_bytes, "kept": kept}).withColumn("n_removed", F.expr("n_bytes - length(kept)"))
+    cut = marked.withColumns({"n_bytes": n_bytes, "kept": kept})
+    return cut.withColumn("n_removed", F.expr("n_bytes - length(kept)"))
 
 
 def _lay_out(steps: Steps, rows: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def _covered(runs: DataFrame, window: int) -> DataFrame:
         heads = np.flatnonzero(changes(origins) | (starts > np.roll(stops, 1)))
         spans = pa.StructArray.from_arrays([starts[heads], np.maximum.reduceat(stops, heads)], ["start", "stop"])
         texts = np.flatnonzero(changes(origins[heads]))
-        return pa.record_batch({"origin": origins[heads[texts]], "spans": list_array(spans, np.append(texts, len(heads)))})
+        spans = list_array(spans, np.append(texts, len(heads)))
+        return pa.record_batch({"origin": origins[heads[texts]], "spans": spans})
 
     return by_text(runs.select(RUN), merge, f"origin bigint, spans {SPANS}")
 

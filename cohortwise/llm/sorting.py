@@ -1,4 +1,4 @@
-"""Scanning sorted rows in ranges, so that neither a table nor a hot key has to fit one task."""
+"""Scanning sorted rows piece by piece, so that a table never has to fit one task."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise import runtime
-from cohortwise.llm.arrays import changes, portions
+from cohortwise.llm.arrays import changes
 from cohortwise.llm.steps import Steps
 
 
@@ -31,43 +31,14 @@ def running_sums(steps: Steps, df: DataFrame, order: Sequence[str], columns: Seq
     return summed.where(F.col(order[0]).isNotNull()).drop("range")
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Move the ends of batches, in which equal keys are adjacent, so that no group is divided."""
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Move the ends of batches, in which rows with equal keys are adjacent, so that no group is divided."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
-        last_group = _group_starts(batch, [key])[-1]
-        if last_group > 0 or (pending and pending[0][key][0] != batch[key][0]):
+        last_group = np.flatnonzero(changes(*[batch[key].to_numpy() for key in keys]))[-1]
+        if last_group > 0 or (pending and any(pending[0][key][0] != batch[key][0] for key in keys)):
             yield pa.concat_batches([*pending, batch[:last_group]])
             pending = []
         pending.append(batch[last_group:])
     if pending:
         yield pa.concat_batches(pending)
-
-
-def bounded_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], weight: str, limit: int
-) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Pass on one range of a sorted table, telling for each batch whether it consists of whole groups.
-
-    The first and last group of the range do not count as whole, as they may go on in the next range.
-    Neither does a group that weighs more than ``limit``, so memory stays bounded.
-    """
-    pending, is_divided = None, True
-    for batch in batches:
-        for rows in portions(batch[weight].to_numpy(), limit):
-            pending = batch[rows] if pending is None else pa.concat_batches([pending, batch[rows]])
-            starts = _group_starts(pending, keys)
-            if len(starts) > 1:
-                first_whole = starts[1] if is_divided else 0
-                yield pending[:first_whole], False
-                yield pending[first_whole : starts[-1]], True
-                pending, is_divided = pending[starts[-1] :], False
-            if pending[weight].to_numpy().sum() > limit:
-                yield pending[: len(pending) - 1], False
-                pending, is_divided = pending[len(pending) - 1 :], True
-    if pending is not None:
-        yield pending, False
-
-
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    return np.flatnonzero(changes(*[batch[key].to_numpy() for key in keys]))

@@ -12,27 +12,29 @@ alphabet. That makes the tables small:
   ``length`` consecutive positions each have the rank ``position - shift``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import binary_array, changes, flat_bytes, offsets_of, ranges, rows_of
+from cohortwise.llm.arrays import binary_array, changes, flat_bytes, offsets_of, portions, ranges, rows_of
 from cohortwise.llm.frames import in_portions
 from cohortwise.llm.minimizers import minimizer_runs
-from cohortwise.llm.sorting import bounded_groups, whole_groups
+from cohortwise.llm.sorting import whole_groups
 from cohortwise.llm.steps import Steps
 
 RUN = ["origin", "offset", "length"]
 RUN_SCHEMA = "origin bigint, offset bigint, length bigint"
 POSITION = "origin + offset"
 
-# A task ranks groups of up to this many positions in memory. Spark ranks larger ones position by position.
+# A task ranks groups of up to about this many positions in memory. Larger ones are ranked by joins.
 GROUP_POSITIONS = 1 << 19
+# To tell which those are, positions are drawn so that a group at the limit has this many.
+DRAWS_AT_LIMIT = 64
 # Runs of pairs are cut where the left rank reaches a multiple of this, so that equal pairs share a small group.
 RANK_BLOCK = 1 << 10
 
@@ -44,31 +46,31 @@ def rank_suffixes(steps: Steps, passages: DataFrame, depth: int, first_depth: in
     there is a gap between any two texts. Doubling ends early if all suffixes have become unique.
     """
     reached = min(first_depth, depth)
-    ranks, tables = _rank_by_bytes(steps, passages, reached)
+    ranks = _rank_by_bytes(steps, passages, reached)
+    tables = [ranks]
     while reached < depth and not ranks.isEmpty():
         step = min(reached, depth - reached)
-        pairs = by_text(ranks, partial(_pair_ranks, step), f"{RUN_SCHEMA}, left bigint, right bigint")
-        pairs = steps.write(pairs)
+        pairs = steps.write(by_text(ranks, partial(_pair_ranks, step), f"{RUN_SCHEMA}, left bigint, right bigint"))
         steps.drop(*tables)
         # If both halves first occur at the same distance from each other, that is the first occurrence of the whole.
         is_settled = F.col("right") - F.col("left") == step
-        ranks, tables = _rank_by_pairs(steps, pairs.where(~is_settled))
-        ranks = ranks.union(pairs.where(is_settled).selectExpr(*RUN, f"{POSITION} - left AS shift"))
-        tables, reached = [*tables, pairs], reached + step
+        reranked = _rank_by_pairs(steps, pairs.where(~is_settled))
+        ranks = reranked.union(pairs.where(is_settled).selectExpr(*RUN, f"{POSITION} - left AS shift"))
+        tables, reached = [pairs, reranked], reached + step
     return ranks
 
 
 def by_text(runs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply a function to batches that hold all runs of some texts, in the order of their positions."""
     ordered = runs.repartition("origin").sortWithinPartitions(F.expr(POSITION))
-    return ordered.mapInArrow(lambda batches: map(compute, whole_groups(batches, "origin")), schema)
+    return ordered.mapInArrow(lambda batches: map(compute, whole_groups(batches, ["origin"])), schema)
 
 
 def columns_of(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy() for name in names]
 
 
-def _rank_by_bytes(steps: Steps, passages: DataFrame, depth: int) -> tuple[DataFrame, list[DataFrame]]:
+def _rank_by_bytes(steps: Steps, passages: DataFrame, depth: int) -> DataFrame:
     """The first ranking compares the bytes themselves. Their minimizers bring equal prefixes together."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +80,8 @@ def _rank_by_bytes(steps: Steps, passages: DataFrame, depth: int) -> tuple[DataF
             origins, starts = (values[runs.text] for values in columns_of(batch, "origin", "offset"))
             sizes = runs.length + depth - 1
             texts = binary_array(data[ranges(offsets[runs.text] + runs.offset, sizes)], offsets_of(sizes))
-            yield pa.record_batch([origins, starts + runs.offset, runs.length, runs.minimizer, texts], [*RUN, "key", "text"])
+            columns = [origins, starts + runs.offset, runs.length, runs.minimizer, texts]
+            yield pa.record_batch(columns, [*RUN, "key", "text"])
 
     def prefixes(batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = flat_bytes(batch["text"])
@@ -88,7 +91,7 @@ def _rank_by_bytes(steps: Steps, passages: DataFrame, depth: int) -> tuple[DataF
     return _rank(steps, runs, ["key"], prefixes, f"substring(text, int(i) + 1, {depth})")
 
 
-def _rank_by_pairs(steps: Steps, pairs: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _rank_by_pairs(steps: Steps, pairs: DataFrame) -> DataFrame:
     def rank_pairs(batch: pa.RecordBatch) -> np.ndarray:
         left, right, lengths = columns_of(batch, "left", "right", "length")
         return np.stack([ranges(left, lengths), ranges(right, lengths)], 1)
@@ -97,37 +100,54 @@ def _rank_by_pairs(steps: Steps, pairs: DataFrame) -> tuple[DataFrame, list[Data
     return _rank(steps, keyed, ["block", "distance"], rank_pairs, "struct(left + i, right + i)")
 
 
-def _rank(
-    steps: Steps, runs: DataFrame, keys: Sequence[str], values_of: Callable, value_sql: str
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Sort runs, and rank each position by the first one with the same value. Also gives the tables it wrote.
+def _rank(steps: Steps, runs: DataFrame, keys: list[str], values_of: Callable, value_sql: str) -> DataFrame:
+    """Sort runs, and rank each position by the first one with the same value.
 
     Equal values have equal ``keys``. ``values_of`` gives a matrix row for each position of a batch, and
-    ``value_sql`` the same value for position ``i`` of a run. The position is part of the sort order, so a
-    hot key spreads over many tasks. Groups that no task sees whole are ranked by an aggregation and a join.
+    ``value_sql`` the same value for position ``i`` of a run.
     """
-    ordered = runs.orderBy(*keys, F.expr(POSITION))
-    schema = ordered.withColumn("shift", F.lit(None).cast("bigint")).schema
 
-    def rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, is_whole in bounded_groups(batches, keys, "length", GROUP_POSITIONS):
-            if len(batch):
-                fields = batch.schema.append(pa.field("shift", pa.int64()))
-                yield _with_nulls(_first_occurrences(batch, values_of(batch)) if is_whole else batch, fields)
+    def rank_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = (batch[rows] for batch in batches for rows in portions(batch["length"].to_numpy(), GROUP_POSITIONS))
+        return (_first_occurrences(batch, values_of(batch)) for batch in whole_groups(small, keys))
 
-    ranked = steps.write(ordered.mapInArrow(rank_range, schema))
-    divided = ranked.where("shift IS NULL").selectExpr("*", "explode(sequence(0, length - 1)) AS i")
-    divided = divided.selectExpr("origin", "offset + i AS offset", "1L AS length", f"{value_sql} AS value")
-    firsts = divided.groupBy("value").agg(F.min(F.expr(POSITION)).alias("rank"))
-    rest = divided.join(firsts, "value").selectExpr(*RUN, f"{POSITION} - rank AS shift")
-    rest = steps.write(rest.where("shift > 0"))
-    return ranked.where("shift > 0").select(*RUN, "shift").union(rest), [ranked, rest]
+    hot = steps.write(_hot_keys(runs, keys))
+    ordered = runs.join(hot, keys, "anti").repartition(*keys).sortWithinPartitions(*keys, F.expr(POSITION))
+    ranks = ordered.mapInArrow(rank_groups, f"{RUN_SCHEMA}, shift bigint")
+    if not hot.isEmpty():
+        ranks = ranks.union(_rank_by_joins(steps, steps.write(runs.join(hot, keys, "semi")), value_sql))
+    return steps.write(ranks)
+
+
+def _hot_keys(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many positions for one task. The estimate decides only where a group is ranked."""
+    spacing = max(1, GROUP_POSITIONS // DRAWS_AT_LIMIT)
+    drawn = runs.where(f"pmod(xxhash64({POSITION}), {spacing}) < length")
+    sizes = drawn.groupBy(keys).agg(F.expr(f"sum(greatest(length, {spacing})) AS n_positions"))
+    return sizes.where(F.col("n_positions") > GROUP_POSITIONS).select(keys)
+
+
+def _rank_by_joins(steps: Steps, runs: DataFrame, value_sql: str) -> DataFrame:
+    """Rank groups of any size. Of equal runs only the first is taken apart, and the others take over its ranks."""
+    content = [name for name in runs.columns if name not in ("origin", "offset")]
+    firsts = steps.write(runs.groupBy(content).agg(F.expr(f"min({POSITION}) AS first")))
+    points = firsts.selectExpr("*", "explode(sequence(0, length - 1)) AS i")
+    points = points.selectExpr("first", "i", f"{value_sql} AS value")
+    ranked = points.join(points.groupBy("value").agg(F.expr("min(first + i) AS rank")), "value")
+
+    # Consecutive positions whose ranks rise with them form one stretch.
+    line = ["first", F.expr("rank - i")]
+    ranked = ranked.withColumn("stretch", F.col("i") - F.row_number().over(Window.partitionBy(line).orderBy("i")))
+    extent = [F.min("i").alias("i"), F.count("*").alias("n"), F.min("rank").alias("rank")]
+    stretches = ranked.groupBy(*line, "stretch").agg(*extent)
+    parts = runs.join(firsts.join(stretches, "first"), content)
+    return parts.selectExpr("origin", "offset + i", "n", f"{POSITION} + i - rank AS shift").where("shift > 0")
 
 
 def _first_occurrences(batch: pa.RecordBatch, values: np.ndarray) -> pa.RecordBatch:
     """Rank whole groups, in which runs come in the order of their positions."""
     origins, offsets, lengths = columns_of(batch, *RUN)
-    values = pa.FixedSizeBinaryArray.from_buffers(pa.binary(values[0].nbytes), len(values), [None, pa.py_buffer(values)])
+    values = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(values), [None, pa.py_buffer(values)])
     # Arrow numbers the distinct values in the order in which they first appear.
     codes = values.dictionary_encode().indices.to_numpy()
     positions, rows = ranges(origins + offsets, lengths), rows_of(lengths)
@@ -151,7 +171,8 @@ def _pair_ranks(step: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         runs = np.maximum(np.searchsorted(starts, positions, "right") - 1, 0)
         return runs, np.where((starts[runs] <= positions) & (positions < stops[runs]), shifts[runs], 0)
 
-    cuts = np.sort(np.concatenate([starts, stops, np.maximum(starts - step, origins), np.maximum(stops - step, origins)]))
+    edges = np.concatenate([starts, stops])
+    cuts = np.sort(np.concatenate([edges, np.maximum(edges - step, np.tile(origins, 2))]))
     positions, lengths = cuts[:-1], np.diff(cuts)
     (left_runs, left_shifts), (right_runs, right_shifts) = look_up(positions), look_up(positions + step)
     origins = origins[np.where(left_shifts > 0, left_runs, right_runs)]
@@ -164,9 +185,3 @@ def _pair_ranks(step: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     lengths = np.minimum(block_starts + RANK_BLOCK - left[rows], lengths[rows]) - skipped
     offsets, left, right = (values[rows] + skipped for values in (positions - origins, left, right))
     return pa.record_batch([origins[rows], offsets, lengths, left, right], [*RUN, "left", "right"])
-
-
-def _with_nulls(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
-    present = set(batch.schema.names)
-    columns = [batch[field.name] if field.name in present else pa.nulls(len(batch), field.type) for field in schema]
-    return pa.record_batch(columns, schema.names)
