@@ -43,6 +43,9 @@ class Steps:
         df.createGlobalTempView(view)
         try:
             self._writer.table(f"{database}.{view}").write.parquet(folder.path)
+        except Exception:
+            folder.discard()
+            raise
         finally:
             self.spark.catalog.dropGlobalTempView(view)
         table = self.spark.read.schema(df.schema).parquet(folder.path)
