@@ -95,7 +95,9 @@ def link_similar_vectors(
         signed = signed.mapInArrow(hashing.signatures, "node bigint, family binary, signs array<bigint>")
         keys = signed.selectExpr("*", "posexplode(signs)").selectExpr("node", "struct(col, pos, family) AS key")
 
-        groups = similarity_groups(steps, items.drop("identity"), keys, partial(_cosine_links, threshold))
+        # Two vectors within half the angle of a third are within the whole angle of each other.
+        tests = [partial(_cosine_links, cosine) for cosine in (threshold, math.cos(math.acos(threshold) / 2) + 1e-12)]
+        groups = similarity_groups(steps, items, keys, *tests)
         outcome = F.struct("n_links", "component_id").alias(name := spare_name())
         found = steps.keep(with_groups(distinct, groups).where("n_links > 0").select("identity", outcome))
 

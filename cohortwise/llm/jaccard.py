@@ -41,7 +41,7 @@ def link_near_duplicates(
     has one shingle. A null text, or one without words, has none and links with nothing. Repeated rows link with
     each other, and rows that only share their id do not.
     """
-    rows, name = _with_outcomes(docs, threshold, shingle_size, doc_id, text)
+    rows, name = _with_outcomes(docs, threshold, shingle_size, doc_id, text, count_links=True)
     outcome = F.col(name)
     results = {
         "n_shingles": F.coalesce(outcome["size"], F.lit(0)),
@@ -58,7 +58,7 @@ def drop_near_duplicates(
 
     That holds for repeated rows and tied or null ids too. Rows without words are no one's duplicates and all stay.
     """
-    rows, name = _with_outcomes(docs, threshold, shingle_size, doc_id, text)
+    rows, name = _with_outcomes(docs, threshold, shingle_size, doc_id, text, count_links=False)
     outcome = F.col(name)
     is_first = outcome["leads"] & outcome["first_id"].eqNullSafe(column(doc_id))
     with Steps(docs.sparkSession) as steps:
@@ -84,7 +84,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
-def _with_outcomes(docs: DataFrame, threshold: float, size: int, doc_id: str, text: str) -> tuple[DataFrame, str]:
+def _with_outcomes(
+    docs: DataFrame, threshold: float, size: int, doc_id: str, text: str, count_links: bool
+) -> tuple[DataFrame, str]:
     """Add a struct with all that is known about the row's text, or null if it has no words. Also gives its name."""
     if not (0 < threshold <= 1 and size >= 1):
         raise ValueError("threshold must lie in (0, 1] and shingle_size must be positive")
@@ -100,8 +102,11 @@ def _with_outcomes(docs: DataFrame, threshold: float, size: int, doc_id: str, te
         items = steps.write(sets.dropDuplicates(["digest"]).join(hopeful, "digest").drop("digest"))
         wanted.destroy()
 
-        groups = similarity_groups(steps, items, _prefixes(items, ratio), partial(similar_sets, ratio))
-        outcome = F.struct("node", "first_id", "copies", "size", "n_links", "component_id", "leads").alias(name)
+        # Two sets within half the Jaccard distance of a third link. To share its component, linking with it is enough.
+        tests = [partial(similar_sets, least) for least in (ratio, (1 + ratio) / 2 if count_links else ratio)]
+        groups = similarity_groups(steps, items, _prefixes(items, ratio), *tests)
+        known = ["node", "first_id", "copies", "size", "component_id", "leads", *["n_links"] * count_links]
+        outcome = F.struct(*known).alias(name)
         return attach(docs, digest, steps.keep(with_groups(texts, groups).select("digest", outcome)), "digest"), name
 
 

@@ -4,6 +4,10 @@ Items that share a key must be compared. Each key is led by its smallest item, a
 form a *block*, so near copies that share many keys still meet only a few times. A large block is cut into
 slices, and every two slices form a *tile* for one task. A pair is judged in the first block that holds both
 items, so it counts once. A tile reports only a count of links and a spanning forest.
+
+Tiles grow with the square of a block. So the items of a large block are first compared with its leader, and
+those close to it form a *core*. By the triangle inequality these all link with each other, so they are counted
+rather than compared, and a tight group of near copies costs time in proportion to its size.
 """
 
 from collections.abc import Callable
@@ -26,20 +30,27 @@ TILE = ["block", "low_slice", "high_slice"]
 Compare = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
 
 
-def similarity_groups(steps: Steps, items: DataFrame, keys: DataFrame, compare: Compare) -> DataFrame:
+def similarity_groups(steps: Steps, items: DataFrame, keys: DataFrame, link: Compare, are_close: Compare) -> DataFrame:
     """Group ``items (node, first_id, copies, payload)`` by the links among those that share ``keys (node, key)``.
 
     An item stands for ``copies`` equal rows, whose smallest id is ``first_id``. The result has a row for each
     item with a link: its ``node``, the number ``n_linked`` of rows of other items that it links with, the
     smallest id of its group as ``component_id``, and whether it is the one item that ``leads`` the group.
-    """
-
-    def judge(tile: pa.Table) -> pa.Table:
-        return _judge_tile(tile, compare)
 
-    # Left to itself, Spark would reuse the partitioning by block and put all tiles of a block in one task.
-    tiles = _tiles(steps, items, keys).repartition(*TILE).groupBy(*TILE)
-    links = steps.write(tiles.applyInArrow(judge, "node bigint, neighbour bigint, n_linked bigint"))
+    The counts are right if any two items ``link`` that ``are_close`` to a third. The groups are right
+    as long as close items link.
+    """
+    members = _with_blocks(steps, items, keys)
+    crowded = members.selectExpr("explode(blocks) AS block", "load").groupBy("block").agg(F.sum("load").alias("total"))
+    crowded = steps.write(crowded.where("total > 1").selectExpr("block", "ceil(total) AS n_slices"))
+    if crowded.isEmpty():
+        links = _judge(_tiles(members.selectExpr("*", "bigint(NULL) AS core")), link)
+    else:
+        cores = steps.write(_cores(members, crowded, are_close))
+        sizes = cores.groupBy("core").agg(F.sum("copies").alias("n_rows"))
+        counted = cores.join(sizes, "core").selectExpr("node", "core", "n_rows - copies")
+        links = _judge(_tiles(members.join(cores.drop("copies"), "node", "left")), link).union(counted)
+    links = steps.write(links)
     roots = connected_components(steps, links.select("node", "neighbour"))
 
     linked = links.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
@@ -60,20 +71,59 @@ def with_groups(items: DataFrame, groups: DataFrame) -> DataFrame:
     return items.join(groups, "node", "left").withColumns(results).drop("n_linked")
 
 
-def _tiles(steps: Steps, items: DataFrame, keys: DataFrame) -> DataFrame:
+def _with_blocks(steps: Steps, items: DataFrame, keys: DataFrame) -> DataFrame:
+    """The items that share a key, with their sorted ``blocks`` and, as ``load``, the share of a slice they fill."""
     keys = steps.write(keys)
     leaders = keys.groupBy("key").agg(F.min("node").alias("block"), F.count("*").alias("n")).where("n > 1")
     blocks = keys.join(leaders, "key").groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    members = steps.write(items.join(blocks, "node").withColumn("size", F.size("payload")))
+    load = F.greatest(F.lit(1 / SLICE_ITEMS), F.size("payload") / SLICE_NUMBERS).alias("load")
+    members = steps.write(items.select("node", "copies", "payload", load).join(blocks, "node"))
     steps.drop(keys)
+    return members
+
 
+def _cores(members: DataFrame, crowded: DataFrame, are_close: Compare) -> DataFrame:
+    """The items that are close to the leader of their first block, if that is crowded, as ``(node, core, copies)``."""
+    followers = members.withColumn("block", F.col("blocks")[0]).join(crowded, "block").where("node != block")
+    followers = followers.selectExpr("*", "pmod(xxhash64(node), n_slices) AS low_slice", "true AS is_left")
+    leaders = members.withColumn("block", F.col("node")).join(crowded, "block")
+    leaders = leaders.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS low_slice", "false AS is_left")
+    tiles = followers.union(leaders).withColumn("earlier", F.slice("blocks", 1, 0))
+    close = _judge(tiles.selectExpr("*", "n_slices AS high_slice", "NOT is_left AS is_right"), are_close)
+    return close.where("node != neighbour").join(members, "node").selectExpr("node", "neighbour AS core", "copies")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy the members into tiles. A block's largest core takes its last slices, which never meet each other."""
     members = members.select("*", F.posexplode("blocks").alias("n_earlier", "block"))
-    n_slices = F.ceil(F.greatest(F.count("*") / SLICE_ITEMS, F.sum("size") / SLICE_NUMBERS)).alias("n_slices")
-    sliced = members.join(members.groupBy("block").agg(n_slices), "block")
-    sliced = sliced.selectExpr("*", "pmod(xxhash64(node), n_slices) AS own", "explode(sequence(0, n_slices - 1)) other")
-    tile = ["block", "least(own, other) AS low_slice", "greatest(own, other) AS high_slice"]
-    sides = ["own <= other AS is_left", "own >= other AS is_right"]
-    return sliced.selectExpr(*tile, *sides, "node", "copies", "payload", "slice(blocks, 1, n_earlier) AS earlier")
+    parts = members.groupBy("block", "core").agg(F.sum("load").alias("load"))
+    core_load = "coalesce(max(load) FILTER (WHERE core IS NOT NULL), 0)"
+    shapes = parts.groupBy("block").agg(
+        F.expr("max_by(core, struct(load, core)) FILTER (WHERE core IS NOT NULL) AS main_core"),
+        F.expr(f"ceil({core_load}) AS n_inner"),
+        F.expr(f"ceil(sum(load) - {core_load}) AS n_outer"),
+    )
+    own = "if(core = main_core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS own"
+    other = "explode(sequence(0, n_outer - 1 + if(core = main_core, 0, n_inner))) AS other"
+    return (
+        members.join(shapes.where("n_outer > 0"), "block")
+        .selectExpr("*", own, other)
+        .selectExpr("*", "least(own, other) AS low_slice", "greatest(own, other) AS high_slice")
+        .selectExpr("*", "own <= other AS is_left", "own >= other AS is_right")
+        # A core counts as one more earlier block, under a number that no real block has.
+        .withColumn("earlier", F.expr("array_compact(array_append(slice(blocks, 1, n_earlier), -1 - core))"))
+    )
+
+
+def _judge(tiles: DataFrame, compare: Compare) -> DataFrame:
+    """For each item that has links in a tile, their number and the smallest item that they lead to there."""
+
+    def judge(tile: pa.Table) -> pa.Table:
+        return _judge_tile(tile, compare)
+
+    # Left to itself, Spark would reuse the partitioning by block and put all tiles of a block in one task.
+    tiles = tiles.select(*TILE, "is_left", "is_right", "node", "copies", "payload", "earlier").repartition(*TILE)
+    return tiles.groupBy(*TILE).applyInArrow(judge, "node bigint, neighbour bigint, n_linked bigint")
 
 
 def _judge_tile(tile: pa.Table, compare: Compare) -> pa.Table:
