@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.runtime import side_session
+from cohortwise.runtime import free_with_scope, side_session
 from cohortwise.sources.files import ScratchFolder
 
 WRITER_SETTINGS = {
@@ -22,7 +22,9 @@ WRITER_SETTINGS = {
 class Steps:
     """Writes steps as tables in the shared checkpoint folder, and removes them when the ``with`` block ends.
 
-    A written step has no lineage and outlives lost executors, and ids handed out in it never change.
+    A written step has no lineage and outlives lost executors, and ids handed out in it never change. A summary
+    is also written before it is joined back to its rows: Spark splits a hot join key only if neither side is
+    an aggregate, and broadcasts a table only if its size on disk is small.
     """
 
     def __init__(self, spark: SparkSession):
@@ -53,9 +55,14 @@ class Steps:
         return table
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Like ``write``, for a table that the operator's result reads. It lasts until the application ends."""
+        """Like ``write``, for a table that the operator's result reads.
+
+        It lasts until the end of the caller's ``freeing_intermediates`` block, or else of the application.
+        """
         table = df if df in self._folders else self.write(df)
-        self._folders.pop(table).discard_on_exit()
+        folder = self._folders.pop(table)
+        folder.discard_on_exit()
+        free_with_scope(folder.discard)
         return table
 
     def drop(self, *tables: DataFrame) -> None:
