@@ -133,14 +133,14 @@ def _rank_by_joins(steps: Steps, runs: DataFrame, value_sql: str) -> DataFrame:
     firsts = steps.write(runs.groupBy(content).agg(F.expr(f"min({POSITION}) AS first")))
     points = firsts.selectExpr("*", "explode(sequence(0, length - 1)) AS i")
     points = points.selectExpr("first", "i", f"{value_sql} AS value")
-    ranked = points.join(points.groupBy("value").agg(F.expr("min(first + i) AS rank")), "value")
+    ranked = points.join(steps.write(points.groupBy("value").agg(F.expr("min(first + i) AS rank"))), "value")
 
     # Consecutive positions whose ranks rise with them form one stretch.
     line = ["first", F.expr("rank - i")]
     ranked = ranked.withColumn("stretch", F.col("i") - F.row_number().over(Window.partitionBy(line).orderBy("i")))
     extent = [F.min("i").alias("i"), F.count("*").alias("n"), F.min("rank").alias("rank")]
     stretches = ranked.groupBy(*line, "stretch").agg(*extent)
-    parts = runs.join(firsts.join(stretches, "first"), content)
+    parts = runs.join(steps.write(firsts.join(stretches, "first")), content)
     return parts.selectExpr("origin", "offset + i", "n", f"{POSITION} + i - rank AS shift").where("shift > 0")
 
 
