@@ -33,17 +33,21 @@ MAX_GRADIENT_NORM = 0.5
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Windows have ``window`` words and start every ``stride`` words. Worst windows are sought ``n_searches`` times."""
+    """Windows have ``window`` words and start every ``stride`` words. Worst windows are sought ``n_searches`` times.
+
+    In the share ``word_dropout`` of training windows the network sees only the characters, so it learns to use them.
+    """
 
     window: int = 128
     stride: int = 96
     embedding_size: int = 2
-    n_units: int = 8
+    n_units: int = 16
     n_searches: int = 4
     steps_per_search: int = 75
     batch_size: int = 64
     learning_rate: float = 0.03
     embedding_rate: float = 1.0
+    word_dropout: float = 0.25
     seed: int = 0
 
     def __post_init__(self):
@@ -186,13 +190,19 @@ def train_network(
         for _ in range(settings.steps_per_search):
             batch = np.concatenate([rng.choice(members, settings.batch_size // 2) for members in classes])
             codes, mask = windows.codes(worst_first[windows.offsets[batch]])
-            gradients = _learn_embeddings(model, spellings, codes, mask, labels[batch])
+            sees_words = rng.random(len(batch)) >= settings.word_dropout
+            gradients = _learn_embeddings(model, spellings, codes, mask, labels[batch], sees_words)
             optimiser.step(gradients, settings.learning_rate * (1 - optimiser.n_steps / n_steps))
     return model
 
 
 def _learn_embeddings(
-    model: ToxicityClassifier, spellings: Spellings, codes: np.ndarray, mask: np.ndarray, labels: np.ndarray
+    model: ToxicityClassifier,
+    spellings: Spellings,
+    codes: np.ndarray,
+    mask: np.ndarray,
+    labels: np.ndarray,
+    sees_words: np.ndarray,
 ) -> dict[str, np.ndarray]:
     """Take a step of plain gradient descent on both tables, and give the gradients of the network's weights.
 
@@ -200,10 +210,11 @@ def _learn_embeddings(
     """
     used, places = np.unique(codes, return_inverse=True)
     spellings = spellings.take(used)
-    log_odds, trace = model.network.forward(model.embed(spellings)[places], mask)
+    is_seen = np.column_stack([sees_words, np.ones_like(sees_words)]).repeat(model.settings.embedding_size, 1)
+    log_odds, trace = model.network.forward(model.embed(spellings)[places] * is_seen, mask)
     gradients, d_inputs = model.network.backward(trace, ((sigmoid(log_odds) - labels) / len(labels)).astype("f4"))
 
-    d_vectors = np.stack([np.bincount(places.ravel(), d.ravel()) for d in np.moveaxis(d_inputs, 2, 0)], 1)
+    d_vectors = np.stack([np.bincount(places.ravel(), d.ravel()) for d in np.moveaxis(d_inputs * is_seen, 2, 0)], 1)
     norm = math.sqrt(sum(np.square(gradient).sum() for gradient in [d_vectors, *gradients.values()]))
     scale = MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
     by_word, by_grams = np.split(model.settings.embedding_rate * scale * d_vectors.astype("f4"), 2, axis=1)
