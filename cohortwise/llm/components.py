@@ -16,26 +16,22 @@ def connected_components(steps: Steps, edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = steps.write(edges.where("node != root").distinct())
     while not _are_stars(edges):
-        lifted = steps.write(_large_star(edges))
-        earlier, edges = edges, steps.write(_small_star(lifted))
-        steps.drop(earlier, lifted)
+        for star in (_large_star, _small_star):
+            lowest = steps.write(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+            earlier, edges = edges, steps.write(star(edges, lowest))
+            steps.drop(earlier, lowest)
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours, and itself, to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
-    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    return edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

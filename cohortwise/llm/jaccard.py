@@ -104,7 +104,7 @@ def _with_outcomes(
 
         # Two sets within half the Jaccard distance of a third link. To share its component, linking with it is enough.
         tests = [partial(similar_sets, least) for least in (ratio, (1 + ratio) / 2 if count_links else ratio)]
-        groups = similarity_groups(steps, items, _prefixes(items, ratio), *tests)
+        groups = similarity_groups(steps, items, _prefixes(steps, items, ratio), *tests)
         known = ["node", "first_id", "copies", "size", "component_id", "leads", *["n_links"] * count_links]
         outcome = F.struct(*known).alias(name)
         return attach(docs, digest, steps.keep(with_groups(texts, groups).select("digest", outcome)), "digest"), name
@@ -136,10 +136,11 @@ def _without_loners(texts: DataFrame, ratio: Fraction) -> DataFrame:
     return counted.where(F.coalesce("n_own", F.lit(0)) <= _slack(ratio)).drop("n_own")
 
 
-def _prefixes(items: DataFrame, ratio: Fraction) -> DataFrame:
+def _prefixes(steps: Steps, items: DataFrame, ratio: Fraction) -> DataFrame:
     """Each set's rarest shingles, one more than a similar set can lack, as ``(node, key)``."""
     shingles = items.select("node", _slack(ratio).alias("slack"), F.explode("payload").alias("key"))
-    counted = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("frequency")), "key")
+    shared = steps.write(shingles.groupBy("key").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    counted = shingles.join(shared, "key", "left").fillna({"frequency": 1})
     place = F.row_number().over(Window.partitionBy("node").orderBy("frequency", "key"))
     return counted.withColumn("place", place).where("place <= slack + 1 AND frequency > 1").select("node", "key")
 

@@ -44,12 +44,12 @@ def similarity_groups(steps: Steps, items: DataFrame, keys: DataFrame, link: Com
     crowded = members.selectExpr("explode(blocks) AS block", "load").groupBy("block").agg(F.sum("load").alias("total"))
     crowded = steps.write(crowded.where("total > 1").selectExpr("block", "ceil(total) AS n_slices"))
     if crowded.isEmpty():
-        links = _judge(_tiles(members.selectExpr("*", "bigint(NULL) AS core")), link)
+        links = _judge(_tiles(steps, members.selectExpr("*", "bigint(NULL) AS core")), link)
     else:
         cores = steps.write(_cores(members, crowded, are_close))
         sizes = cores.groupBy("core").agg(F.sum("copies").alias("n_rows"))
-        counted = cores.join(sizes, "core").selectExpr("node", "core", "n_rows - copies")
-        links = _judge(_tiles(members.join(cores.drop("copies"), "node", "left")), link).union(counted)
+        counted = cores.join(steps.write(sizes), "core").selectExpr("node", "core", "n_rows - copies")
+        links = _judge(_tiles(steps, members.join(cores.drop("copies"), "node", "left")), link).union(counted)
     links = steps.write(links)
     roots = connected_components(steps, links.select("node", "neighbour"))
 
@@ -58,7 +58,7 @@ def similarity_groups(steps: Steps, items: DataFrame, keys: DataFrame, link: Com
     linked = steps.write(linked.withColumn("root", F.coalesce("root", "node")))
     heads = linked.groupBy("root").agg(F.expr("min(struct(isnull(first_id), first_id, node)) AS head"))
     columns = ["node", "n_linked", "head.first_id AS component_id", "head.node = node AS leads"]
-    return linked.join(heads, "root").selectExpr(*columns)
+    return linked.join(steps.write(heads), "root").selectExpr(*columns)
 
 
 def with_groups(items: DataFrame, groups: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _with_blocks(steps: Steps, items: DataFrame, keys: DataFrame) -> DataFrame:
     """The items that share a key, with their sorted ``blocks`` and, as ``load``, the share of a slice they fill."""
     keys = steps.write(keys)
     leaders = keys.groupBy("key").agg(F.min("node").alias("block"), F.count("*").alias("n")).where("n > 1")
-    blocks = keys.join(leaders, "key").groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    blocks = keys.join(steps.write(leaders), "key").groupBy("node").agg(F.expr("sort_array(collect_set(block)) blocks"))
     load = F.greatest(F.lit(1 / SLICE_ITEMS), F.size("payload") / SLICE_NUMBERS).alias("load")
     members = steps.write(items.select("node", "copies", "payload", load).join(blocks, "node"))
     steps.drop(keys)
@@ -93,7 +93,7 @@ def _cores(members: DataFrame, crowded: DataFrame, are_close: Compare) -> DataFr
     return close.where("node != neighbour").join(members, "node").selectExpr("node", "neighbour AS core", "copies")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(steps: Steps, members: DataFrame) -> DataFrame:
     """Copy the members into tiles. A block's largest core takes its last slices, which never meet each other."""
     members = members.select("*", F.posexplode("blocks").alias("n_earlier", "block"))
     parts = members.groupBy("block", "core").agg(F.sum("load").alias("load"))
@@ -106,7 +106,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     own = "if(core = main_core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS own"
     other = "explode(sequence(0, n_outer - 1 + if(core = main_core, 0, n_inner))) AS other"
     return (
-        members.join(shapes.where("n_outer > 0"), "block")
+        members.join(steps.write(shapes.where("n_outer > 0")), "block")
         .selectExpr("*", own, other)
         .selectExpr("*", "least(own, other) AS low_slice", "greatest(own, other) AS high_slice")
         .selectExpr("*", "own <= other AS is_left", "own >= other AS is_right")
