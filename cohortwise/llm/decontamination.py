@@ -22,6 +22,7 @@ from cohortwise.llm.steps import Steps
 from cohortwise.llm.words import Words, hash_at
 
 SEEDS = "digest binary, n_words bigint, seed bigint, first_word bigint, last_word bigint, context array<int>"
+OVERLAP = ["first_word", "last_word", "agreeing"]
 # What stands for the words beyond the ends of a text. The two differ from each other and from every word.
 BEYOND_DOCUMENT, BEYOND_ITEM = 0, 1
 
@@ -77,12 +78,13 @@ def flag_contamination(
 
         wanted = share(docs.sparkSession, KeyFilter.build(item_seeds, F.col("seed")))
         texts = docs.select(digest_of(text_of(text)).alias("digest"), text_of(text).alias("text"))
-        hits = texts.mapInArrow(partial(_seeds, rule, BEYOND_DOCUMENT, wanted), SEEDS).join(item_seeds, "seed")
-        verified = hits.withColumn("agreeing", _most_agreeing(rule)).where("agreeing >= needed")
+        hits = texts.mapInArrow(partial(_seeds, rule, BEYOND_DOCUMENT, wanted), SEEDS)
+        # Copies of a text, and repeats within one, are verified once.
+        hits = hits.groupBy("digest", "seed", "context").agg(*_extremes("first_word", "last_word"))
+        hits = hits.join(item_seeds, "seed").withColumn("agreeing", _most_agreeing(rule))
 
-        extent = {"first_word": F.min, "last_word": F.max, "agreeing": F.max}
-        found = verified.groupBy("digest", "item_id").agg(*[best(name).alias(name) for name, best in extent.items()])
-        overlaps = F.sort_array(F.collect_list(F.struct("item_id", *extent))).alias("overlaps")
+        found = hits.where("agreeing >= needed").groupBy("digest", "item_id").agg(*_extremes(*OVERLAP))
+        overlaps = F.sort_array(F.collect_list(F.struct("item_id", *OVERLAP))).alias("overlaps")
         found = steps.keep(found.groupBy("digest").agg(overlaps))
         wanted.destroy()
 
@@ -90,6 +92,10 @@ def flag_contamination(
     return attach(docs, digest_of(text_of(text)), found, "digest").withColumns(results)
 
 
+def _extremes(lowest: str, *highest: str) -> list[Column]:
+    return [F.min(lowest).alias(lowest), *(F.max(name).alias(name) for name in highest)]
+
+
 def _seeds(
     rule: OverlapRule, beyond: int, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
