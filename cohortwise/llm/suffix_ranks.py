@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrays import binary_array, changes, flat_bytes, offsets_of, portions, ranges, rows_of
-from cohortwise.llm.frames import in_portions
+from cohortwise.llm.frames import PORTION_BYTES, in_portions
 from cohortwise.llm.minimizers import minimizer_runs
 from cohortwise.llm.sorting import whole_groups
 from cohortwise.llm.steps import Steps
@@ -74,14 +74,15 @@ def _rank_by_bytes(steps: Steps, passages: DataFrame, depth: int) -> DataFrame:
     """The first ranking compares the bytes themselves. Their minimizers bring equal prefixes together."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, limit=GROUP_POSITIONS):
+        for batch in in_portions(batches):
             data, offsets = flat_bytes(batch["text"])
             runs = minimizer_runs(data, offsets, depth)
             origins, starts = (values[runs.text] for values in columns_of(batch, "origin", "offset"))
-            sizes = runs.length + depth - 1
-            texts = binary_array(data[ranges(offsets[runs.text] + runs.offset, sizes)], offsets_of(sizes))
-            columns = [origins, starts + runs.offset, runs.length, runs.minimizer, texts]
-            yield pa.record_batch(columns, [*RUN, "key", "text"])
+            keyed = pa.record_batch([origins, starts + runs.offset, runs.length, runs.minimizer], [*RUN, "key"])
+            firsts, sizes = offsets[runs.text] + runs.offset, runs.length + depth - 1
+            for rows in portions(sizes, PORTION_BYTES):
+                texts = binary_array(data[ranges(firsts[rows], sizes[rows])], offsets_of(sizes[rows]))
+                yield keyed[rows].append_column("text", texts)
 
     def prefixes(batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = flat_bytes(batch["text"])
@@ -140,7 +141,7 @@ def _rank_by_joins(steps: Steps, runs: DataFrame, value_sql: str) -> DataFrame:
     ranked = ranked.withColumn("stretch", F.col("i") - F.row_number().over(Window.partitionBy(line).orderBy("i")))
     extent = [F.min("i").alias("i"), F.count("*").alias("n"), F.min("rank").alias("rank")]
     stretches = ranked.groupBy(*line, "stretch").agg(*extent)
-    parts = runs.join(steps.write(firsts.join(stretches, "first")), content)
+    parts = runs.join(firsts, content).join(steps.write(stretches.select("first", "i", "n", "rank")), "first")
     return parts.selectExpr("origin", "offset + i", "n", f"{POSITION} + i - rank AS shift").where("shift > 0")
 
 

@@ -72,3 +72,9 @@ def test_the_job_reports_on_every_document(spark):
         for key, spans, n_bytes, kept, n_removed in expected_rows(texts, 100)
     ]
     assert_rows(jobs.repeated_passages(spark, source), wanted)
+
+
+def test_long_periodic_texts_form_hot_groups_and_keep_one_period(spark, monkeypatch):
+    monkeypatch.setattr(suffix_ranks, "GROUP_POSITIONS", 10_000)
+    cut = remove_repeats(documents(spark, {1: "a" * 150_000, 2: "ab " * 50_000, 3: "b a" * 40}))
+    assert_rows(cut.select("doc_id", "kept"), [(1, b"a"), (2, b"ab "), (3, b"")])
