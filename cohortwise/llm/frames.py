@@ -4,6 +4,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +57,10 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Pickled(payload))
 
 
-def in_portions(
-    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = PORTION_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches down to ``limit`` bytes of text."""
+def in_portions(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches down to ``PORTION_BYTES`` of text."""
     for batch in batches:
-        for rows in portions(byte_lengths(batch[text]), limit):
+        for rows in portions(byte_lengths(batch[text]), PORTION_BYTES):
             yield batch[rows]
 
 
@@ -73,11 +72,9 @@ def with_computed(df: DataFrame, values: Column, compute: Callable[[pa.Array], S
     @F.arrow_udf(struct)
     def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = []
             for rows in portions(byte_lengths(batch), PORTION_BYTES):
-                arrays = [pa.array(array, field.type) for array, field in zip(shared.value(batch[rows]), fields)]
-                parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-            yield pa.concat_arrays(parts)
+                arrays = [_as_arrow(array, field.type) for array, field in zip(shared.value(batch[rows]), fields)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Spark would run a deterministic function a second time for any filter on its result.
     packed = spare_name()
@@ -85,6 +82,10 @@ def with_computed(df: DataFrame, values: Column, compute: Callable[[pa.Array], S
     return computed.withColumns({name: F.col(packed)[name] for name in struct.names}).drop(packed)
 
 
+def _as_arrow(values: pa.Array | np.ndarray, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 class _Pickled:
     """Turns into the object that ``payload`` holds when it is unpickled."""
 
