@@ -40,7 +40,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_size:
     """Add ``token_ids`` and ``n_tokens``, as the tokenizer gives them for each whole text.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. No special tokens are added, and nothing
-    is truncated or padded. A null or empty text has no tokens.
+    is truncated or padded. A null or empty text has no tokens. Every row stays, repeated ones too, with all columns
+    that a result does not replace. An empty table stays empty.
 
     A text of up to ``leaf_size`` bytes is encoded where it lies. A longer one is halved, wherever the middle
     falls, until its pieces have ``leaf_size`` characters at most. These leaves are encoded in different tasks

@@ -67,7 +67,9 @@ def flag_contamination(
     from 0, and the most words that are ``agreeing`` in one window. Words are runs of letters and digits, in any case.
 
     An item with fewer than ``rule.min_agreeing`` words must appear whole. One that is shorter than every mask, or
-    null, is no evidence of a leak and matches nothing. Null and empty texts are clean. Repeated items count once.
+    null, is no evidence of a leak and matches nothing. Null and empty texts are clean. Repeated items count once,
+    and with an empty benchmark all texts are clean. Each row is judged by its own whole text and keeps its other
+    columns. An empty table stays empty.
     """
     with Steps(docs.sparkSession) as steps:
         items = benchmark.select(column(item_id).alias("item_id"), text_of(item_text).alias("text")).distinct()

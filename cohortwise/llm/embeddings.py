@@ -74,6 +74,7 @@ def link_similar_vectors(
     With ``within``, rows link only if they agree in that column and it is not null. Vectors of different lengths
     never link. One that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows link with each other. A null id names a component only if there is no other.
+    Columns that a result does not replace pass through, and an empty table stays empty.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")

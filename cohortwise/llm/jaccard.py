@@ -39,7 +39,8 @@ def link_near_duplicates(
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer than ``shingle_size`` words
     has one shingle. A null text, or one without words, has none and links with nothing. Repeated rows link with
-    each other, and rows that only share their id do not.
+    each other, and rows that only share their id do not. Texts of any length count whole. Columns that a
+    result does not replace pass through, and an empty table stays empty.
     """
     rows, name = _with_outcomes(docs, threshold, shingle_size, doc_id, text, count_links=True)
     outcome = F.col(name)

@@ -50,7 +50,8 @@ class LanguageModel:
         """Add ``lang_pred``, judged from every word of the text, and a confidence ``score`` from 0 to 1.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was
-        learned. Of languages that tie, the first in alphabetical order wins.
+        learned. Of languages that tie, the first in alphabetical order wins. Every row stays, repeated ones
+        too, with all columns that a result does not replace. An empty table stays empty.
         """
         return with_computed(docs, text_of(text), self.predict, "lang_pred string, score double")
 

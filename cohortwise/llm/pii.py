@@ -204,6 +204,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", formats: Sequenc
 
     A text keeps its length. What only looks like personal data stays as it is: a card number or IBAN with a
     wrong check digit, the 30th of February, an octet above 255. Null stays null and has no pseudonyms.
+    Every row stays, repeated ones too, with all columns that a result does not replace. An empty table stays empty.
 
     Whoever has ``key`` can ``restore`` the text. It is part of the query plan, so keep plans and event logs
     as private as the key, or mask it with ``spark.sql.redaction.string.regex``.

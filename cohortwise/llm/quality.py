@@ -22,7 +22,11 @@ class QualityClassifier:
     model: AdditiveModel
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score``, the probability of label 1 given the whole text. A null text scores like an empty one."""
+        """Add ``score``, the probability of label 1 given the whole text, however long.
+
+        A null text scores like an empty one. Every row stays, repeated ones too, and only an earlier ``score``
+        column is replaced. An empty table stays empty.
+        """
         return with_computed(docs, text_of(text), lambda texts: [self.predict(texts)], "score double")
 
     def predict(self, texts: pa.Array) -> np.ndarray:

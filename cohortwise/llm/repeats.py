@@ -29,7 +29,8 @@ def remove_repeats(
     binary, because a span can end inside a character.
 
     A null text is empty. Null ids come last. Rows with the same id and text are one document and get the same
-    result; different texts under one id are put in a fixed order by their digests.
+    result; different texts under one id are put in a fixed order by their digests. Texts of any length count whole.
+    Columns that a result does not replace pass through, and an empty table stays empty.
 
     Suffixes are ranked by their first ``first_depth`` bytes and then by prefix doubling, see ``suffix_ranks``.
     Later copies of a whole text stay out of that, and so do stretches that provably occur nowhere else.

@@ -119,7 +119,11 @@ class ToxicityClassifier:
     gram_table: np.ndarray | None = None
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score``, the probability that the worst window is toxic. A null text or one without words scores 0."""
+        """Add ``score``, the probability that the worst window of the whole text, however long, is toxic.
+
+        A null text or one without words scores 0. Every row stays, repeated ones too, and only an earlier
+        ``score`` column is replaced. An empty table stays empty.
+        """
         return with_computed(docs, text_of(text), lambda texts: [self.predict(texts)], "score double")
 
     def predict(self, texts: pa.Array) -> np.ndarray:

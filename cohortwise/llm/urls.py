@@ -32,7 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     and all subdomains if the URL's path starts with its own. It is named by its host and path, such as
     ``example.net/en/``, and the longest name wins. Among equally long ones the longer host wins, and then
     ``block``. Without a fitting rule, ``rule`` is null and the verdict is ``default``. A rule with a null path
-    fits every path, and one without a host or a known verdict is ignored.
+    fits every path, and one without a host or a known verdict is ignored. Every page stays, repeated ones too,
+    with all columns that a result does not replace. An empty table stays empty.
     """
     address = F.coalesce(column(url).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(address, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
