@@ -2,7 +2,9 @@
 
 The input folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes all the
 documents that the one before it kept, and all but the last return them with the same columns. A document with
-a null or empty text passes every filter and ends with no tokens. An empty table gives an empty result.
+a null or empty text passes every filter and ends with no tokens. Texts of any length count whole. Of repeated
+rows with words, and of near duplicates with the same id, the second stage keeps one. Extra columns pass through,
+except that the last stage replaces any named like its results. An empty table gives an empty result.
 """
 
 import argparse
