@@ -41,7 +41,7 @@ def remove_repeats(
     rows = docs.select(digest_of(data).alias("digest"), column(doc_id).alias("id"), data.alias("text"))
     rows = rows.where(F.length("text") >= min_length)
 
-    with Steps(docs.sparkSession) as steps:
+    with Steps(docs.sparkSession, few_files=True) as steps:
         layout = steps.write(_lay_out(steps, rows))
         texts = steps.write(rows.dropDuplicates(["digest"]).join(layout, "digest").select("origin", "text"))
         passages = steps.write(_possible_repeats(texts, min_length))

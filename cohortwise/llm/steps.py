@@ -1,5 +1,6 @@
 """Intermediate tables of operators that take several passes."""
 
+import math
 import uuid
 from typing import Self
 
@@ -17,6 +18,7 @@ WRITER_SETTINGS = {
     # Small row groups keep the buffers of writers small and let readers split the files evenly.
     "parquet.block.size": str(16 << 20),
 }
+PARTITIONS_PER_FILE = 3
 
 
 class Steps:
@@ -25,10 +27,14 @@ class Steps:
     A written step has no lineage and outlives lost executors, and ids handed out in it never change. A summary
     is also written before it is joined back to its rows: Spark splits a hot join key only if neither side is
     an aggregate, and broadcasts a table only if its size on disk is small.
+
+    Operators whose steps write far less than they shuffle ask for ``few_files``. A task then works through
+    several shuffle partitions in turn, instead of leaving a tiny file for each.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, few_files: bool = False):
         self.spark = spark
+        self._few_files = few_files
         self._writer = side_session(spark, WRITER_SETTINGS)
         self._folders: dict[DataFrame, ScratchFolder] = {}
 
@@ -42,7 +48,7 @@ class Steps:
         """Compute ``df`` now and return a scan of it."""
         folder, view = ScratchFolder(self.spark, "step"), f"step_{uuid.uuid4().hex}"
         database = self.spark.conf.get("spark.sql.globalTempDatabase")
-        df.createGlobalTempView(view)
+        (df.coalesce(self._n_files()) if self._few_files else df).createGlobalTempView(view)
         try:
             self._writer.table(f"{database}.{view}").write.parquet(folder.path)
         except Exception:
@@ -69,3 +75,7 @@ class Steps:
         """Remove steps that nothing will read again."""
         for table in tables:
             self._folders.pop(table).discard()
+
+    def _n_files(self) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(partitions / PARTITIONS_PER_FILE))
