@@ -30,6 +30,48 @@ PHONE_PATTERNS = (
     r"\+[1-9](?:[ .-]?\d){7,14}",
 )
 
+# The countries whose IBANs have each length (ISO 13616). The length tells where a number ends and the next word begins.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+IBAN_PATTERNS = (
+    *(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
+# A secret follows a label or the prefix of an issuer, and has 16 symbols or more, among them a letter and a digit.
+SECRET_LABEL = (
+    r"""(?i:(?:api[_-]?)?key|token|secret|passw(?:or)?d)["']? {0,8}[=:] {0,8}["']?"""
+    r"|Bearer |AKIA|gh[opsur]_|[rs]k_live_|xox[abp]-"
+)
+SECRET = r"(?=[\w+/-]*?[A-Za-z])(?=[\w+/-]*?\d)[\w+/-]{16,}+"
+
+# Public IPv6 addresses after their first digit, in full and with a run of zeros left out, and hardware addresses.
+HEX = "[0-9A-Fa-f]"
+IPV6_REST = rf"{HEX}{{3}}(?:(?::{HEX}{{1,4}}){{7}}|(?::{HEX}{{1,4}}){{1,5}}:(?::{HEX}{{1,4}}){{1,5}})"
+MAC_ADDRESS = rf"{HEX}{{2}}(?:(?::{HEX}{{2}}){{5}}|(?:-{HEX}{{2}}){{5}})"
+
+# Ranges of characters, in ascending order, within which symbols are permuted. The second set keeps hexadecimal valid.
+SYMBOL = "[A-Za-z0-9]"
+PLAIN_RANGES = ("09", "AZ", "az")
+HEX_RANGES = ("09", "AF", "GZ", "af", "gz")
+
 # The 73,049 days of the years 1900 to 2099 are exactly the combinations of two cells.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
@@ -164,33 +206,61 @@ def date_format(layout: str) -> Format:
     return Format("date", pattern, partial(_read_date, layout), partial(_write_date, layout))
 
 
-def _mailbox_codes(value: Column) -> Column:
-    return F.transform(_matches(F.substring_index(value, "@", 1), "[A-Za-z0-9]"), lambda symbol: F.ascii(symbol))
+def _range_of(symbol: Column, ranges: Sequence[str]) -> tuple[Column, Column]:
+    """The lowest code and the size of the range that holds a symbol."""
+    lowest = [F.when(F.ascii(symbol) <= ord(last), ord(first)) for first, last in ranges]
+    sizes = [F.when(F.ascii(symbol) <= ord(last), ord(last) - ord(first) + 1) for first, last in ranges]
+    return F.coalesce(*lowest), F.coalesce(*sizes)
 
 
-def _lowest_code(code: Column) -> Column:
-    return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+def _read_symbols(ranges: Sequence[str], value: Column) -> Column:
+    def cell(symbol: Column) -> Column:
+        lowest, size = _range_of(symbol, ranges)
+        return _cell(F.ascii(symbol) - lowest, size)
 
+    return F.transform(_matches(value, SYMBOL), cell)
 
-def _read_email(value: Column) -> Column:
-    """In the part before the @, ASCII letters become letters of the same case and digits become digits."""
 
-    def cell(code: Column) -> Column:
-        return _cell(code - _lowest_code(code), F.when(code >= ord("A"), 26).otherwise(10))
+def _write_symbols(ranges: Sequence[str], value: Column, digits: Column) -> Column:
+    symbols = F.zip_with(_matches(value, SYMBOL), digits, lambda old, new: F.char(_range_of(old, ranges)[0] + new))
+    return _refill(value, SYMBOL, symbols)
 
-    return F.transform(_mailbox_codes(value), cell)
+
+def _read_email(value: Column) -> Column:
+    """In the part before the @, ASCII letters become letters of the same case and digits become digits."""
+    return _read_symbols(PLAIN_RANGES, F.substring_index(value, "@", 1))
 
 
 def _write_email(value: Column, digits: Column) -> Column:
-    symbols = F.zip_with(_mailbox_codes(value), digits, lambda old, new: F.char(_lowest_code(old) + new))
-    mailbox = _refill(F.substring_index(value, "@", 1), "[A-Za-z0-9]", symbols)
+    mailbox = _write_symbols(PLAIN_RANGES, F.substring_index(value, "@", 1), digits)
     return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
+def code_format(kind: str, code: str, label: str = "") -> Format:
+    """Codes of the pattern ``code`` after the pattern ``label``, which stays.
+
+    Digits stay digits and letters keep their case. A to F stay among themselves, so hexadecimal stays hexadecimal.
+    Two codes are linked if they have the same symbols, whatever their label, case and separators.
+    """
+    head = f"^(?:{label})"
+
+    def read(value: Column) -> Column:
+        return _read_symbols(HEX_RANGES, F.regexp_replace(value, head, ""))
+
+    def write(value: Column, digits: Column) -> Column:
+        rewritten = _write_symbols(HEX_RANGES, F.regexp_replace(value, head, ""), digits)
+        return F.concat(F.regexp_extract(value, head, 0), rewritten)
+
+    return Format(kind, f"(?:{label})(?:{code})", read, write)
+
+
 # Where several patterns fit, the first one counts.
 FORMATS = (
     Format("email", r"[\w.%+\p{L}-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _read_email, _write_email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _read_iban, _write_iban),
+    code_format("secret", SECRET, SECRET_LABEL),
+    code_format("ipv6", IPV6_REST, "[23]"),
+    code_format("mac", MAC_ADDRESS),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(IBAN_PATTERNS)})", _read_iban, _write_iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _read_address, _write_address),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
@@ -203,7 +273,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", formats: Sequenc
     """Replace the personal data in ``text``, and add ``pseudonyms`` (kind and value, in order) and ``n_pseudonyms``.
 
     A text keeps its length. What only looks like personal data stays as it is: a card number or IBAN with a
-    wrong check digit, the 30th of February, an octet above 255. Null stays null and has no pseudonyms.
+    wrong check digit, the 30th of February, an octet above 255, a hash without a label such as ``token =``.
+    Texts of any length count whole. Null stays null, and like an empty text has no pseudonyms.
     Every row stays, repeated ones too, with all columns that a result does not replace. An empty table stays empty.
 
     Whoever has ``key`` can ``restore`` the text. It is part of the query plan, so keep plans and event logs
@@ -226,12 +297,17 @@ def _feistel(key: str, direction: int, kind: Column, cells: Column) -> Column:
     def turn(digits: Column, number: Column) -> Column:
         other_half = F.filter(digits, lambda _, i: i % 2 != number % 2).cast("array<string>")
 
-        def shifted(digit: Column, i: Column) -> Column:
-            message = F.concat_ws("|", F.lit(key), tweak, number.cast("string"), i.cast("string"), other_half)
-            shift = F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("bigint")
-            return F.pmod(digit + direction * shift, F.get(cells, i)["radix"]).cast("int")
+        def shift_half(digest: Column) -> Column:
+            def shifted(digit: Column, i: Column) -> Column:
+                shift = F.conv(F.substring(F.sha2(F.concat(digest, i.cast("string")), 256), 1, 15), 16, 10)
+                moved = F.pmod(digit + direction * shift.cast("bigint"), F.get(cells, i)["radix"]).cast("int")
+                return F.when(i % 2 == number % 2, moved).otherwise(digit)
+
+            return F.transform(digits, shifted)
 
-        return F.transform(digits, lambda digit, i: F.when(i % 2 == number % 2, shifted(digit, i)).otherwise(digit))
+        # As the argument of a function, the other half is hashed once and not for every cell.
+        digest = F.sha2(F.concat_ws("|", F.lit(key), tweak, number.cast("string"), other_half), 256)
+        return F.transform(F.array(digest), shift_half)[0]
 
     return F.aggregate(F.lit(list(range(FEISTEL_ROUNDS))[::direction]), cells["digit"], turn)
 

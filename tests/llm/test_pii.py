@@ -14,6 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import assert_rows, data_folder, plan_of
 
 KEY = "made-up key"
+HEX_SECRET = "0123456789abcdef" * 2
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4222222222222"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
@@ -22,9 +23,14 @@ VALID = {
     "ipv4": ["192.168.0.17", "255.255.255.255", "10.001.099.3"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"],
     "email": ["jo.81@mail7.example.com", "First_Last+tag@example.org", "zoë.1984@example.org"],
+    "ipv6": ["2001:db8:0:0:8:800:200c:417a", "2001:DB8::8a2e:370:7334"],
+    "mac": ["00:00:5e:00:53:af", "00-00-5E-00-53-AF"],
+    "secret": [f'token = "{HEX_SECRET}"', f"API_KEY={HEX_SECRET.upper()}", "Bearer made-up_Value/0123456789"],
 }
 INVALID = ["4111111111111112", "DE89370400440532013001", "000-12-3456", "666-12-3456", "256.1.1.1", "1.2.3.4.5"]
 INVALID += ["2023-02-29", "1899-12-31", "13/13/2020", "x4111111111111111", "0.4111111111111111", "version 4.0", "a@b"]
+INVALID += ["key: internationalisation", "token = short1", f"commit {HEX_SECRET}"]
+INVALID += ["face::add", "x[2000::2]", "12:30:45"]
 
 
 def passes_luhn(number: str) -> bool:
@@ -65,6 +71,26 @@ def test_equal_values_stay_linked_however_they_are_written(replaced):
     assert (replaced["29.02.2024"], replaced["02/29/2024"]) == (f"{day}.{month}.{year}", f"{month}/{day}/{year}")
 
 
+def test_a_secret_keeps_its_label_and_its_alphabet_and_stays_linked_under_another_label(replaced):
+    quoted, shouted, header = (replaced[value] for value in VALID["secret"])
+    pseudonym = re.fullmatch('token = "([0-9a-f]{32})"', quoted)[1]
+    assert pseudonym != HEX_SECRET and shouted == f"API_KEY={pseudonym.upper()}" and header.startswith("Bearer ")
+    assert replaced["00-00-5E-00-53-AF"] == replaced["00:00:5e:00:53:af"].upper().replace(":", "-")
+
+
+def test_a_very_long_secret_changes_to_its_end(spark):
+    [(old, new)] = pseudonyms_of(spark, [f"secret={HEX_SECRET * 1_000}"]).items()
+    assert shape(new) == shape(old) and HEX_SECRET not in new
+
+
+def test_the_words_around_a_value_do_not_hide_it(spark):
+    settings = {"BE68 5390 0754 7034": "IBAN {} BIC MADEUPXX", "DE89370400440532013000": "{}, 25 EUR"}
+    settings |= {"AT611904300234573201": "{} 2024", "4111111111111111": "key: {}"}
+    found = pseudonyms_of(spark, [*settings, *(setting.format(value) for value, setting in settings.items())])
+    for value, setting in settings.items():
+        assert found[value] != value and found[setting.format(value)] == setting.format(found[value])
+
+
 def test_another_key_gives_other_pseudonyms(spark, replaced):
     assert all(new != replaced[value] for value, new in pseudonyms_of(spark, VALID["card"], "another").items())
 
