@@ -2,26 +2,34 @@
 
 A known word scores its log frequency in each language. Any other word scores the mean log frequency of its
 known character n-grams of the greatest length that has any. A text takes the language with the best sum.
+
+A model that fits in memory is broadcast. A larger one stays a table and is joined with the words of the texts.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrays import offsets_of, reduce_rows, rows_of
-from cohortwise.llm.frames import MAX_SHARED_BYTES, column, in_portions, text_of, with_computed
+from cohortwise.llm.frames import MAX_SHARED_BYTES, attach, column, digest_of, in_portions, text_of, with_computed
 from cohortwise.llm.steps import Steps
 from cohortwise.llm.words import NOT_LETTER, Words, character_grams, hash_strings
 
 UNDETERMINED = "und"
 # The n-gram size under which whole words are counted.
 WHOLE_WORD = 0
+# What the tables of a broadcast model may take. The rest is left for its code.
+MAX_TABLE_BYTES = MAX_SHARED_BYTES - (1 << 20)
+
+GRAMS = "size int, key bigint, n bigint"
+GAINS = "collect_list(struct(lang, gain)) AS gains"
 
 
 @dataclass
@@ -82,34 +90,102 @@ class LanguageModel:
         return scores
 
 
+@dataclass
+class StoredLanguageModel:
+    """A model of any size, as a table of ``entries (size, key, gains)``.
+
+    ``gains`` lists the languages that know the word or n-gram, with how much more it scores there than elsewhere.
+    """
+
+    languages: list[str]
+    entries: DataFrame
+    longest_gram: int
+
+    def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Like ``LanguageModel.identify``, and with the same results up to rounding. Copies are scored once."""
+        digest = digest_of(text_of(text))
+        texts = docs.select(digest.alias("owner"), text_of(text).alias("text")).dropDuplicates(["owner"])
+        with Steps(docs.sparkSession) as steps:
+            uses = steps.write(texts.mapInArrow(_count_words, "owner binary, word string, n bigint"))
+            # Both sides are written, so Spark splits the rows of a frequent word over many tasks.
+            scored = uses.join(self._word_gains(steps, uses.select("word").distinct()), "word")
+            totals = scored.select("owner", "n", F.inline("gains")).groupBy("owner", "lang")
+            totals = totals.agg(F.expr("-round(sum(n * gain), 6) AS cost")).groupBy("owner")
+            ranked = totals.agg(F.expr("sort_array(collect_list(struct(cost, lang))) AS ranking"))
+            lengths = uses.groupBy("owner").agg(F.sum("n").alias("n_words"))
+            found = steps.keep(self._decide(lengths.join(ranked, "owner", "left")))
+        results = {"lang_pred": F.coalesce("lang_pred", F.lit(UNDETERMINED)), "score": F.coalesce("score", F.lit(0.0))}
+        return attach(docs, digest, found, "owner").withColumns(results)
+
+    def _word_gains(self, steps: Steps, words: DataFrame) -> DataFrame:
+        """The ``gains`` of each word. Every join passes only the words that it does not know on to the next."""
+        unseen, known = steps.write(words.selectExpr("word", "xxhash64(word) AS owner", "1L AS n")), []
+        for size in [WHOLE_WORD, *range(self.longest_gram, 0, -1)]:
+            grams = unseen.mapInArrow(partial(_count_grams, [size]), f"owner bigint, {GRAMS}")
+            hits = grams.join(self.entries.where(F.col("size") == size), "key")
+            hits = hits.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("owner")))
+            means = hits.select("owner", "share", F.inline("gains")).groupBy("owner", "lang")
+            means = means.agg(F.expr("sum(share * gain) AS gain")).groupBy("owner").agg(F.expr(GAINS))
+            tried = steps.write(unseen.join(means, "owner", "left"))
+            known.append(tried.where("gains IS NOT NULL").select("word", "gains"))
+            unseen = tried.where("gains IS NULL").drop("gains")
+            if unseen.isEmpty():
+                break
+        return steps.write(reduce(DataFrame.union, known))
+
+    def _decide(self, texts: DataFrame) -> DataFrame:
+        """Choose from each text's ``ranking``. A language that knows nothing of the text is not in it and costs 0."""
+        nothing_known = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(self.languages[0]).alias("lang")))
+        ranking = F.coalesce("ranking", nothing_known)
+
+        def odds(cost: Column) -> Column:
+            return F.exp((ranking[0]["cost"] - cost) / F.sqrt("n_words"))
+
+        unranked = (len(self.languages) - F.size(ranking)) * odds(F.lit(0.0))
+        total = F.aggregate(ranking, unranked, lambda so_far, entry: so_far + odds(entry["cost"]))
+        return texts.select("owner", ranking[0]["lang"].alias("lang_pred"), (1 / total).alias("score"))
+
+
 def fit_languages(
-    docs: DataFrame, text: str = "text", lang: str = "lang", longest_gram: int = 5, min_frequency: float = 1e-6
-) -> LanguageModel:
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    longest_gram: int = 5,
+    min_frequency: float = 1e-6,
+    max_broadcast_bytes: int = MAX_TABLE_BYTES,
+) -> LanguageModel | StoredLanguageModel:
     """Count the words and character n-grams of all rows whose language is not null.
 
     A word or n-gram is known in a language if its relative frequency there reaches ``min_frequency``. So a
     language has at most ``1 / min_frequency`` entries of each size, however large the corpus is. Rarer words
-    are scored by their n-grams.
+    are scored by their n-grams. A model that could exceed ``max_broadcast_bytes`` is left in Spark as a table.
     """
-    labelled = docs.select(column(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    words = labelled.mapInArrow(_count_words, "lang string, word string, n bigint")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = words.mapInArrow(partial(_count_grams, longest_gram), "lang string, size int, key bigint, n bigint")
+    if not 0 < min_frequency <= 1:
+        raise ValueError("min_frequency must lie in (0, 1]")
+    unknown_log = math.log(min_frequency / 10)
+    labelled = docs.select(column(lang).cast("string").alias("owner"), text_of(text).alias("text")).dropna()
+    words = labelled.mapInArrow(_count_words, "owner string, word string, n bigint")
+    words = words.groupBy("owner", "word").agg(F.sum("n").alias("n"))
+    counts = words.mapInArrow(partial(_count_grams, range(longest_gram + 1)), f"owner string, {GRAMS}")
     with Steps(docs.sparkSession) as steps:
-        counts = steps.write(counts.groupBy("lang", "size", "key").agg(F.sum("n").alias("n")))
+        counts = steps.write(counts.groupBy(F.col("owner").alias("lang"), "size", "key").agg(F.sum("n").alias("n")))
         totals = steps.write(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
         known = counts.join(totals, ["lang", "size"]).where(F.col("n") >= min_frequency * F.col("total"))
-        n_entries, n_languages = known.agg(F.count("*"), F.count_distinct("lang")).first()
-        if n_entries * (8 + 4 * n_languages) > MAX_SHARED_BYTES:
-            raise ValueError(f"{n_entries:,} entries in {n_languages} languages are too many; raise min_frequency")
-        entries = known.selectExpr("lang", "size", "key", "float(ln(n / total)) AS log").toArrow()
+        known = known.selectExpr("lang", "size", "key", "float(ln(n / total)) AS log")
+        n_entries = dict(known.groupBy("lang").count().collect())
+        if sum(n_entries.values()) * (8 + 4 * len(n_entries)) <= max_broadcast_bytes:
+            return _in_memory(known.toArrow(), longest_gram, unknown_log)
+        entries = known.withColumn("gain", F.col("log") - unknown_log).groupBy("size", "key").agg(F.expr(GAINS))
+        return StoredLanguageModel(sorted(n_entries), steps.keep(entries), longest_gram)
+
 
+def _in_memory(entries: pa.Table, longest_gram: int, unknown_log: float) -> LanguageModel:
     languages, columns = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     sizes, keys, logs = (entries[name].to_numpy() for name in ("size", "key", "log"))
 
     def frequencies(size: int) -> Frequencies:
         distinct, rows = np.unique(keys[sizes == size], return_inverse=True)
-        table = np.full((len(distinct), len(languages)), np.log(min_frequency / 10), np.float32)
+        table = np.full((len(distinct), len(languages)), unknown_log, np.float32)
         table[rows, columns[sizes == size]] = logs[sizes == size]
         return Frequencies(distinct, table)
 
@@ -123,23 +199,25 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of texts for each ``owner``, which is a language or a single text."""
     for batch in in_portions(batches):
-        words, languages = _words(batch["text"]), batch["lang"].dictionary_encode()
-        n_languages = len(languages.dictionary)
-        pairs = words.codes.astype(np.int64) * n_languages + np.repeat(languages.indices.to_numpy(), words.lengths)
+        words, owners = _words(batch["text"]), batch["owner"].dictionary_encode()
+        n_owners = len(owners.dictionary)
+        pairs = words.codes.astype(np.int64) * n_owners + np.repeat(owners.indices.to_numpy(), words.lengths)
         pairs, counts = np.unique(pairs, return_counts=True)
-        lang, word = languages.dictionary.take(pairs % n_languages), words.vocabulary.take(pairs // n_languages)
-        yield pa.record_batch({"lang": lang, "word": word, "n": counts})
+        owner, word = owners.dictionary.take(pairs % n_owners), words.vocabulary.take(pairs // n_owners)
+        yield pa.record_batch({"owner": owner, "word": word, "n": counts})
 
 
-def _count_grams(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of counted words for each ``owner``, which is a language or a single word."""
     for batch in in_portions(batches, "word"):
-        for size in range(longest_gram + 1):
+        for size in sizes:
             if size == WHOLE_WORD:
                 hashes, counts = hash_strings(batch["word"]), np.ones(len(batch), int)
             else:
                 hashes, counts = character_grams(batch["word"], size)
-            grams = batch.select(["lang", "n"]).take(rows_of(counts)).append_column("key", pa.array(hashes.view("i8")))
-            sums = pa.table(grams).group_by(["lang", "key"], use_threads=False).aggregate([("n", "sum")])
-            columns = [sums["lang"], np.full(len(sums), size, np.int32), sums["key"], sums["n_sum"]]
-            yield from pa.table(columns, ["lang", "size", "key", "n"]).to_batches()
+            grams = batch.select(["owner", "n"]).take(rows_of(counts)).append_column("key", pa.array(hashes.view("i8")))
+            sums = pa.table(grams).group_by(["owner", "key"], use_threads=False).aggregate([("n", "sum")])
+            columns = [sums["owner"], np.full(len(sums), size, np.int32), sums["key"], sums["n_sum"]]
+            yield from pa.table(columns, ["owner", "size", "key", "n"]).to_batches()

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cohortwise.llm import jobs
-from cohortwise.llm.language import fit_languages
+from cohortwise.llm.language import MAX_TABLE_BYTES, StoredLanguageModel, fit_languages
 from cohortwise.runtime import small_table
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose
@@ -68,8 +68,23 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert model.identify(documents(spark, {1: text})).first().lang_pred == "bb"
 
 
-def test_a_tie_goes_to_the_first_language(spark):
-    tied = fit_languages(small_table(spark, [("same", "zz"), ("same", "yy")], SCHEMA))
+def test_a_model_too_large_to_broadcast_gives_the_same_results_by_joins(spark, model):
+    stored = fit_languages(small_table(spark, TRAINING, SCHEMA), max_broadcast_bytes=0)
+    assert isinstance(stored, StoredLanguageModel)
+    rng = random.Random(4)
+    mixed = [prose(rng, 1, rng.choice(list(SYLLABLES))) + rng.choice(["", "q", "qaq"]) for _ in range(300)]
+    texts = [" ".join(rng.choices(mixed, k=rng.choice([1, 2, 5, 900]))) for _ in range(99)] + [*ODD_TEXTS, "qaq"] * 2
+    docs = corpora.with_clashing_columns(documents(spark, enumerate(texts))).selectExpr("*", "1 AS owner", "2 AS score")
+    found = corpora.without_clashing_columns(stored.identify(docs)).sort_by("doc_id")
+    languages, scores = model.predict(pa.array(texts))
+    assert found["lang_pred"].to_pylist() == languages.tolist()
+    assert found["score"].to_pylist() == pytest.approx(scores.tolist(), abs=1e-4)
+    assert stored.identify(documents(spark, {})).count() == 0
+
+
+@pytest.mark.parametrize("limit", [MAX_TABLE_BYTES, 0], ids=["broadcast", "joined"])
+def test_a_tie_goes_to_the_first_language(spark, limit):
+    tied = fit_languages(small_table(spark, [("same", "zz"), ("same", "yy")], SCHEMA), max_broadcast_bytes=limit)
     assert_rows(tied.identify(documents(spark, {1: "same"})), [(1, "same", "yy", 0.5)])
 
 
