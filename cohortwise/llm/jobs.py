@@ -65,9 +65,9 @@ def pseudonym_key(spark: SparkSession) -> str:
     return TRIAL_KEY
 
 
-def toxicity_classifier(docs: DataFrame, source: str) -> toxicity.ToxicityClassifier:
-    """Train on those of the documents that have a label and are not held out."""
-    labels = read_table(docs.sparkSession, source, "labels")
+def toxicity_classifier(spark: SparkSession, source: str) -> toxicity.ToxicityClassifier:
+    """Train on the documents that have a label and are not held out."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
     return toxicity.fit_toxicity(docs, labels.where(~held_out(*TOXICITY_FOLD)))
 
 
@@ -123,7 +123,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score the toxicity of every document, learning from the labels of three quarters of them."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    return _with_decisions(toxicity_classifier(docs, source).score(docs), held_out(*TOXICITY_FOLD))
+    return _with_decisions(toxicity_classifier(spark, source).score(docs), held_out(*TOXICITY_FOLD))
 
 
 def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_a_run_ends_with_the_tokens_of_the_clean_documents(spark, source):
     assert (rows[300].text, rows[300].n_tokens, rows[300].decoded) == (None, 0, "")
 
 
+def test_toxicity_is_learnt_from_the_labelled_corpus_whatever_ids_a_batch_has(spark, source):
+    rng = random.Random(9)
+    texts = {key: f"{prose(rng, 50)} grumblefix snarkwort" for key in (0, 1, 5_000)}
+    texts |= {key: prose(rng, 50) for key in (100, 101, 5_001)}
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, texts), source)
+    assert_rows(kept.select("doc_id"), [(100,), (101,), (5_001,)])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_passes_every_stage(spark, source, stage):
     assert stage(spark, documents(spark, {}), source).collect() == []
