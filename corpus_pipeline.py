@@ -22,8 +22,8 @@ from cohortwise.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a classifier, trained on the labelled ones among them, finds toxic."""
-    scored = jobs.toxicity_classifier(docs, sf_dir).score(_packed(docs))
+    """Remove the documents that are toxic to a classifier trained on the labelled documents of the input folder."""
+    scored = jobs.toxicity_classifier(spark, sf_dir).score(_packed(docs))
     return scored.where(F.col("score") < jobs.SCORE_THRESHOLD).select("document.*")
 
 
