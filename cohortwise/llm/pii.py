@@ -23,6 +23,9 @@ FEISTEL_ROUNDS = 10
 START = r"(?<![A-Za-z0-9])(?<!\d\.(?=\d))"
 END = r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
 
+# Card numbers in one, four or three groups. A year before a hyphenated number is not its first group.
+CARD_PATTERNS = (r"\d{13,19}", r"\d{4}(?! \d{4}(?:-\d{4}){3})(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
+
 # North American numbers, and international ones with and without an area code in brackets.
 PHONE_PATTERNS = (
     r"(?:\+[1-9]\d{0,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
@@ -261,7 +264,7 @@ FORMATS = (
     code_format("ipv6", IPV6_REST, "[23]"),
     code_format("mac", MAC_ADDRESS),
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(IBAN_PATTERNS)})", _read_iban, _write_iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
+    Format("card", "|".join(CARD_PATTERNS), _read_card, _write_card),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _read_address, _write_address),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
     *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),

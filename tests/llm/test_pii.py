@@ -85,7 +85,7 @@ def test_a_very_long_secret_changes_to_its_end(spark):
 
 def test_the_words_around_a_value_do_not_hide_it(spark):
     settings = {"BE68 5390 0754 7034": "IBAN {} BIC MADEUPXX", "DE89370400440532013000": "{}, 25 EUR"}
-    settings |= {"AT611904300234573201": "{} 2024", "4111111111111111": "key: {}"}
+    settings |= {"AT611904300234573201": "{} 2024", "4111111111111111": "key: {}", "5500-0000-0000-0004": "2024 {}"}
     found = pseudonyms_of(spark, [*settings, *(setting.format(value) for value, setting in settings.items())])
     for value, setting in settings.items():
         assert found[value] != value and found[setting.format(value)] == setting.format(found[value])
