@@ -61,6 +61,11 @@ def to_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index with places that are known to be valid. NumPy is twice as fast if it need not raise errors."""
+    return values.take(places, mode="wrap")
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """Turn each row of a matrix into an Arrow array."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

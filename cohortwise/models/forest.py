@@ -1,4 +1,4 @@
-"""Random forests: MLlib grows the trees, and this module trims, applies and exports them.
+"""Random forests: MLlib or, on many rows, ``histograms`` grows the trees. This module trims, applies and exports them.
 
 Classes are learnt as a regression on their 0/1 label. The variance of such a label is half its Gini
 impurity, so the splits are the same and a leaf's mean is its class share. MLlib's classifier would
@@ -31,6 +31,8 @@ MAX_DEPTH = 30
 
 # While it trains, MLlib caches integers per row and tree. With 600 trees, a partition's are 120 MB.
 MAX_TRAINING_ROWS_PER_TASK = 50_000
+# On more rows than this, those caches cost too much, and shallow forests are grown without them.
+MANY_ROWS = 100_000
 
 # How many of n features each split may choose from, before rounding down.
 FEATURE_SUBSETS = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda n: n / 3, "all": lambda n: n}
@@ -64,6 +66,10 @@ class ForestSettings:
     def features_per_split(self, n_features: int) -> int:
         return max(1, int(FEATURE_SUBSETS[self.feature_subset](n_features)))
 
+    def uses_mllib(self, n_rows: int) -> bool:
+        """MLlib grows forests on few rows, and those that are too deep or too finely binned for ``histograms``."""
+        return n_rows <= MANY_ROWS or self.max_depth > MAX_LEVELS or self.max_bins > MAX_BINS
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -82,6 +88,10 @@ class Problem:
     leading: Sequence[str] = ()
     max_fit_rows: int | None = None
 
+    def n_fitted(self, n_rows: int) -> int:
+        """How many of some training rows a forest is fitted on."""
+        return n_rows if self.max_fit_rows is None else min(n_rows, self.max_fit_rows)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -199,25 +209,45 @@ class _Regressor(RandomForestRegressor):
 def fit_forest(
     df: DataFrame, problem: Problem, settings: ForestSettings, seed: int = FOREST_SEED, alone: bool = True
 ) -> Forest:
-    """Grow a forest on the rows of ``df``. The same rows give the same forest. No rows predict 0."""
-    training = training_vectors(df, problem, alone)
-    if training is None:
+    """Grow a forest on the rows of ``df``. The same rows give the same forest. No rows predict 0.
+
+    MLlib and ``histograms`` bin, draw and split by the same rules, but each has its own random numbers.
+    """
+    df, n_rows = _fitted_rows(df, problem)
+    if n_rows == 0:
         own, zero = np.arange(settings.n_trees), np.zeros(settings.n_trees, np.int64)
         shape = {"tree": own, "depth": zero, "parent": own, "children": np.column_stack([own, own])}
         content = {"feature": zero, "threshold": zero + np.inf, "value": zero + 0.0, "n_rows": zero, "gain": zero + 0.0}
         return Forest(problem.features, settings, **shape, **content)
+    n_tried = settings.features_per_split(len(problem.features))
+    if not settings.uses_mllib(n_rows):
+        growth = Growth(settings.n_trees, settings.max_depth, settings.max_bins, n_tried, settings.bootstrap, seed)
+        nodes = grow_trees(df, problem.key, problem.features, problem.label, n_rows, growth)
+        _check_size(len(nodes["tree"]))
+        return Forest(problem.features, settings, **nodes).trimmed(settings)
     model = _Regressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         bootstrap=settings.bootstrap,
         cacheNodeIds=True,
-        featureSubsetStrategy=str(settings.features_per_split(len(problem.features))),
+        featureSubsetStrategy=str(n_tried),
         seed=seed,
-    ).fit(training)
+    ).fit(_as_vectors(df, problem, n_rows, alone))
     return read_trees(df.sparkSession, model, problem.features, settings)
 
 
+def _fitted_rows(df: DataFrame, problem: Problem) -> tuple[DataFrame, int]:
+    n_rows = df.count()
+    n_fitted = problem.n_fitted(n_rows)
+    return (uniform_sample(df, problem.key, n_fitted) if n_fitted < n_rows else df), n_fitted
+
+
+def _check_size(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"The forest has grown {n_nodes:,} nodes, and only {MAX_NODES:,} can be applied")
+
+
 def training_partitions(n_rows: int, alone: bool) -> int:
     """Every partition sends a histogram for every node, so partitions grow in number and size together.
 
@@ -229,11 +259,11 @@ def training_partitions(n_rows: int, alone: bool) -> int:
 
 def training_vectors(df: DataFrame, problem: Problem, alone: bool = True) -> DataFrame | None:
     """Lay rows out for MLlib's trees, in a way that depends on the rows alone. None if there are none."""
-    n_rows = df.count()
-    if n_rows == 0:
-        return None
-    if problem.max_fit_rows is not None and n_rows > problem.max_fit_rows:
-        df, n_rows = uniform_sample(df, problem.key, problem.max_fit_rows), problem.max_fit_rows
+    df, n_rows = _fitted_rows(df, problem)
+    return _as_vectors(df, problem, n_rows, alone) if n_rows else None
+
+
+def _as_vectors(df: DataFrame, problem: Problem, n_rows: int, alone: bool) -> DataFrame:
     return (
         df.repartition(training_partitions(n_rows, alone), *problem.key)
         .sortWithinPartitions(*input_columns(problem.leading), *problem.key)
@@ -245,8 +275,7 @@ def read_trees(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str], settings: ForestSettings
 ) -> Forest:
     """Fetch the nodes of an MLlib forest. Python can reach them only through the saved model."""
-    if model.totalNumNodes > MAX_NODES:
-        raise ValueError(f"The forest has grown {model.totalNumNodes:,} nodes, and only {MAX_NODES:,} can be applied")
+    _check_size(model.totalNumNodes)
     folder = ScratchFolder(spark, "forest")
     model.write().save(folder.path)
     nodes = (

@@ -41,6 +41,11 @@ def with_stratified_folds(
     return shuffled.withColumn("fold", F.expr(f"int((rank - 1) % {n_folds})")).drop("_draw", "rank")
 
 
+def sampled_share(df: DataFrame, key: Sequence[str], share: float, seed: int = SEED) -> DataFrame:
+    """Keep each row with the chance ``share``."""
+    return df.where(_draw(key, seed, "share") < share)
+
+
 def uniform_sample(df: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Draw exactly ``size`` rows, or all if there are fewer. Each task passes on only its lowest draws."""
     return df.orderBy(_draw(key, seed, "sample"), *key).limit(size)

@@ -33,6 +33,13 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
 
 
+@pytest.fixture
+def many_rows(monkeypatch):
+    """Make any rows count as too many to cache for each tree, and fail if a forest is fitted that way."""
+    monkeypatch.setattr("cohortwise.models.forest.MANY_ROWS", 0)
+    monkeypatch.setattr("cohortwise.models.forest._Regressor.fit", lambda *_: pytest.fail("Rows were cached per tree"))
+
+
 class Sources(dict):
     """Input locations by name. The sample folders are looked up only when a test asks for them."""
 
