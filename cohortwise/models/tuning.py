@@ -71,6 +71,8 @@ CLASSIFIER_METRICS = ["roc_auc", "accuracy", "f1"]
 # and executors cache a bag count and a node id for each row and tree.
 HEAP_BYTES_PER_NODE = 4_000
 CACHED_BYTES_PER_ROW_AND_TREE = 8
+# Forests that are grown from histograms cache nothing, and this many keep the cores busy between tree levels.
+UNCACHED_FITS_AT_ONCE = 5
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def out_of_fold(
 ) -> DataFrame:
     """Add ``predictions``: for each candidate, that of its forest fitted without the row's ``fold``."""
     spark, folded, width = folded.sparkSession, materialise(folded), len(problem.features)
-    n_rows = folded.count()
+    sizes = _fold_sizes(folded)
+    n_rows = sum(sizes.values())
     families: dict[tuple, list[int]] = {}
     for index, each in enumerate(candidates):
         families.setdefault((each.bootstrap, each.features_per_split(width), each.max_bins), []).append(index)
@@ -142,7 +145,8 @@ def out_of_fold(
         for fold in range(n_folds)
         for covering in settings
     ]
-    forests = run_together(spark, growing, fits_at_once(spark, settings, min(n_rows, problem.max_fit_rows or n_rows)))
+    fit_sizes = [problem.n_fitted(n_rows - sizes.get(fold, 0)) for fold in range(n_folds)]
+    forests = run_together(spark, growing, concurrent_fits(spark, settings, fit_sizes))
 
     def predict(own: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
         predictions = np.zeros((len(rows), len(candidates)))
@@ -193,6 +197,10 @@ def _try(folded: DataFrame, problem: Problem, grid: Grid, n_folds: int, measure:
     return Trials(folded.sparkSession, grid, summaries)
 
 
+def _fold_sizes(folded: DataFrame) -> dict[int, int]:
+    return dict(folded.groupBy("fold").count().collect())
+
+
 def _first_equivalents(candidates: Sequence[ForestSettings], n_features: int) -> list[ForestSettings]:
     """For each candidate, the first one that differs at most in how it names the same number of features."""
     first_name: dict[int, str] = {}
@@ -212,8 +220,14 @@ def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
     )
 
 
+def concurrent_fits(spark: SparkSession, settings: Sequence[ForestSettings], sizes: Sequence[int]) -> int:
+    """How many forests to grow side by side on training sets of some sizes. Only MLlib's are bound by memory."""
+    cached = [n_rows for n_rows in sizes if any(each.uses_mllib(n_rows) for each in settings)]
+    return fits_at_once(spark, settings, max(cached)) if cached else UNCACHED_FITS_AT_ONCE
+
+
 def fits_at_once(spark: SparkSession, settings: Sequence[ForestSettings], n_rows: int) -> int:
-    """Enough fits run side by side to keep all cores busy between tree levels, as far as heap and caches allow."""
+    """Enough MLlib fits run side by side to keep all cores busy between levels, as far as heap and caches allow."""
     wanted = max(2, 3 * spark.sparkContext.defaultParallelism // training_partitions(n_rows, alone=False))
     in_heap = HEAP_BYTES_PER_NODE * max(each.most_nodes(n_rows) for each in settings)
     in_caches = CACHED_BYTES_PER_ROW_AND_TREE * max(n_rows, 1) * max(each.n_trees for each in settings)
