@@ -169,7 +169,8 @@ def try_classifiers(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GR
     """Measure every candidate on every fold by all of ``CLASSIFIER_METRICS``."""
     with freeing_intermediates():
         folded = materialise(folded)
-        return _try(folded, problem, grid, n_folds, partial(probability_summary, max_group_rows=folded.count()))
+        largest = max(_fold_sizes(folded).values(), default=0)
+        return _try(folded, problem, grid, n_folds, partial(probability_summary, max_group_rows=largest))
 
 
 def search_by_auc(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GRID, n_folds: int = N_FOLDS) -> Search:

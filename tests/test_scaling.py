@@ -26,3 +26,11 @@ def test_large_fits_run_side_by_side_without_room_in_the_caches(spark, monkeypat
     assert tuning.concurrent_fits(spark, [ForestSettings()], [10**7] * 5) > 1
     assert tuning.concurrent_fits(spark, [ForestSettings()], [10**7, 10**5]) == 1
     assert tuning.concurrent_fits(spark, [ForestSettings(max_depth=20)], [10**7]) == 1
+
+
+def test_folds_that_each_fit_a_task_are_measured_without_ranges(folded, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr("cohortwise.operators.ordering._sum_in_ranges", lambda *_: pytest.fail("Cut into ranges"))
+    grid = {"bootstrap": [False], "max_depth": [1], "n_trees": range(1, 10)}
+    trials = tuning.try_classifiers(folded, BY_DAYS, grid, n_folds=2)
+    assert all(trials.mean(trials.best(metric), metric) == 1 for metric in tuning.CLASSIFIER_METRICS)
