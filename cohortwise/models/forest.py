@@ -17,7 +17,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.vectors import input_array, input_columns, map_rows
+from cohortwise.functions.vectors import input_array, input_columns, map_rows, pick
+from cohortwise.models.histograms import MAX_BINS, MAX_LEVELS, Growth, grow_trees
 from cohortwise.models.leaves import PERMILLE, Leaves
 from cohortwise.operators.sampling import uniform_sample
 from cohortwise.sources.files import ScratchFolder
@@ -139,8 +140,8 @@ class Forest:
         for root in np.flatnonzero(self.depth == 0):
             node = np.full(len(rows), root)
             for _ in range(self.settings.max_depth):
-                goes_right = flat.take(starts + self.feature.take(node)) > self.threshold.take(node)
-                node = self.children.take(node + node + goes_right)
+                tested = pick(flat, starts + pick(self.feature, node))
+                node = pick(self.children, node + node + (tested > pick(self.threshold, node)))
             total += values.take(node, axis=0)
         return total / n_trees
 

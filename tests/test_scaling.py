@@ -34,3 +34,8 @@ def test_folds_that_each_fit_a_task_are_measured_without_ranges(folded, monkeypa
     grid = {"bootstrap": [False], "max_depth": [1], "n_trees": range(1, 10)}
     trials = tuning.try_classifiers(folded, BY_DAYS, grid, n_folds=2)
     assert all(trials.mean(trials.best(metric), metric) == 1 for metric in tuning.CLASSIFIER_METRICS)
+
+
+def test_a_search_on_many_rows_scores_every_candidate_on_every_fold(folded, many_rows):
+    search = tuning.search_by_auc(folded, BY_DAYS, {"bootstrap": [False], "max_depth": [0, 2], "n_trees": [3]}, 2)
+    assert_rows(search.table.select("max_depth", "fold_aucs", "is_best"), [(0, [0.5] * 2, False), (2, [1] * 2, True)])
