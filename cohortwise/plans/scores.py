@@ -1,5 +1,7 @@
 """Describing and predicting assessment scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cohortwise.operators.correlation import correlations_with
 from cohortwise.operators.encoding import Indicators
 from cohortwise.operators.reshape import join_groups
 from cohortwise.plans.cohort import SUBMISSION_TABLES, Cohort, submission_cohort
-from cohortwise.runtime import freeing_intermediates, materialise
+from cohortwise.runtime import WIDE_ROW_SETTINGS, freeing_intermediates, hand_back, materialise, side_session
 from cohortwise.schemas import (
     ACTIVITY_COLUMNS,
     INDICATOR_COLUMNS,
@@ -115,7 +117,7 @@ def score_model_job(
     outputs.write_csv("score_grid_search", search.table)
     outputs.write_csv("score_predictions", predictions)
     outputs.write_csv("score_model_report", report)
-    return report
+    return hand_back(spark, report)
 
 
 def predict_score(
@@ -129,9 +131,14 @@ def predict_score(
     return predictions
 
 
+def _forest_input(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Scores with all their features, in a side session that suits such wide rows."""
+    cohort = submission_cohort(side_session(spark, WIDE_ROW_SETTINGS), source)
+    return cohort.model_input(SCORE_FEATURES, [*SUBMISSION, *keep, "score"])
+
+
 def _split_input(spark: SparkSession, source: str) -> DataFrame:
-    matrix = submission_cohort(spark, source).model_input(SCORE_FEATURES, [*SUBMISSION, "score"])
-    return sampling.with_split(matrix, SUBMISSION)
+    return sampling.with_split(_forest_input(spark, source), SUBMISSION)
 
 
 def score_residuals(spark: SparkSession, source: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,9 @@ from cohortwise.sources.files import ScratchFolder
 # The number of narrow rows that one task sorts or scores comfortably.
 ROWS_PER_TASK = 500_000
 
+# The JVM only interprets longer methods, so very wide stages run faster in separate pieces.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _materialised: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _changing_settings = threading.RLock()
 
@@ -127,6 +131,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
     return session
 
 
+def hand_back(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise a result of a side session, and return a scan of it that belongs to ``spark``."""
+    return spark.read.schema(df.schema).parquet(*map(unquote, materialise(df).inputFiles()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings for a short block, then put the earlier ones back. All threads see them meanwhile."""

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cohortwise.runtime import WIDE_ROW_SETTINGS
+
 # These have to be known when the session starts.
 AT_START = {
     # Most jobs share their first stages, and reusing the compiled code also keeps it warm in the JVM.
@@ -18,8 +20,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Click logs compress to a few bytes a record, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # The JVM only interprets longer methods, so very wide stages run faster in separate pieces.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROW_SETTINGS,
     # Split a hot join key even if the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of enrolments and belongs on disk rather than on the heap.

@@ -39,3 +39,17 @@ def test_folds_that_each_fit_a_task_are_measured_without_ranges(folded, monkeypa
 def test_a_search_on_many_rows_scores_every_candidate_on_every_fold(folded, many_rows):
     search = tuning.search_by_auc(folded, BY_DAYS, {"bootstrap": [False], "max_depth": [0, 2], "n_trees": [3]}, 2)
     assert_rows(search.table.select("max_depth", "fold_aucs", "is_best"), [(0, [0.5] * 2, False), (2, [1] * 2, True)])
+
+
+def test_scores_are_tuned_with_settings_for_wide_rows_in_any_session(spark, sources, many_rows, monkeypatch):
+    limit, seen, search = "spark.sql.codegen.hugeMethodLimit", [], tuning.search_by_mse
+
+    def watched_search(rows, *others):
+        seen.append(rows.sparkSession.conf.get(limit))
+        return search(rows, *others)
+
+    monkeypatch.setattr(tuning, "search_by_mse", watched_search)
+    plain = runtime.side_session(spark, {limit: "65535"})
+    report = scores.score_model_job(plain, sources["awkward"], grid={"max_depth": [0, 1], "n_trees": [4]})
+    assert seen == ["8000"] and plain.conf.get(limit) == "65535"
+    assert report.sparkSession is plain and report.count() == 57
