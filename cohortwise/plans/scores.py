@@ -144,10 +144,10 @@ def _split_input(spark: SparkSession, source: str) -> DataFrame:
 def score_residuals(spark: SparkSession, source: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Find where the score forest errs, from held-out residuals per module and assessment type."""
     groups = ["code_module", "assessment_type"]
-    matrix = submission_cohort(spark, source).model_input(SCORE_FEATURES, [*SUBMISSION, *groups, "score"])
+    matrix = _forest_input(spark, source, groups)
     predicted = tuning.out_of_fold(sampling.with_random_folds(matrix, SUBMISSION), SCORE_PROBLEM, [settings])
     held_out = predicted.selectExpr(*groups, "score", "predictions[0] AS prediction")
-    return metrics.regression_summary(held_out, "score", "prediction", groups).drop("r2")
+    return hand_back(spark, metrics.regression_summary(held_out, "score", "prediction", groups).drop("r2"))
 
 
 def score_linear_regression(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

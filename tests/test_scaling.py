@@ -53,3 +53,8 @@ def test_scores_are_tuned_with_settings_for_wide_rows_in_any_session(spark, sour
     report = scores.score_model_job(plain, sources["awkward"], grid={"max_depth": [0, 1], "n_trees": [4]})
     assert seen == ["8000"] and plain.conf.get(limit) == "65535"
     assert report.sparkSession is plain and report.count() == 57
+
+
+def test_residuals_of_many_rows_add_up(spark, sources, many_rows):
+    found = frame(scores.score_residuals(spark, sources["awkward"], STUMPS))
+    assert len(found) and (found.mean_prediction + found.mean_residual).to_numpy() == pytest.approx(found.mean_score)
