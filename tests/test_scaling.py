@@ -58,3 +58,9 @@ def test_scores_are_tuned_with_settings_for_wide_rows_in_any_session(spark, sour
 def test_residuals_of_many_rows_add_up(spark, sources, many_rows):
     found = frame(scores.score_residuals(spark, sources["awkward"], STUMPS))
     assert len(found) and (found.mean_prediction + found.mean_residual).to_numpy() == pytest.approx(found.mean_score)
+
+
+def test_every_fold_of_many_rows_gets_its_risks(spark, sources, many_rows):
+    found = frame(outcomes.cross_validate_outcome(spark, sources["awkward"], settings=ForestSettings(False, 0)))
+    others = {fold: found.dv[found.fold != fold].mean() for fold in range(5)}
+    assert set(found.fold) == set(others) and found.probability.to_numpy() == pytest.approx(found.fold.map(others))
