@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_columns
 from cohortwise.models.forest import ForestSettings, fit_forest
-from cohortwise.models.tuning import fits_at_once
+from cohortwise.models.tuning import concurrent_fits
 from cohortwise.operators import metrics, progress, sampling
 from cohortwise.operators.reshape import stack
 from cohortwise.plans.cohort import OUTCOME_SOURCES, enrolment_cohort
@@ -63,7 +63,8 @@ def early_warning_auc(
     def auc(scored: DataFrame, name: str) -> DataFrame:
         return metrics.roc_auc(scored, LABEL, "score", ["cutoff_day"], n_rows).selectExpr("cutoff_day", f"auc {name}")
 
-    predicted = run_together(spark, [partial(held_out, day) for day in days], fits_at_once(spark, [settings], n_rows))
+    sizes = [size for _, size in rows.where("split = 'train'").groupBy("cutoff_day").count().collect()]
+    predicted = run_together(spark, [partial(held_out, day) for day in days], concurrent_fits(spark, [settings], sizes))
     cohorts = rows.groupBy("cutoff_day").agg(
         F.expr("count(*) AS n_enrolled"),
         F.expr(f"count_if({LABEL} = 1) AS n_positive"),

@@ -64,3 +64,8 @@ def test_every_fold_of_many_rows_gets_its_risks(spark, sources, many_rows):
     found = frame(outcomes.cross_validate_outcome(spark, sources["awkward"], settings=ForestSettings(False, 0)))
     others = {fold: found.dv[found.fold != fold].mean() for fold in range(5)}
     assert set(found.fold) == set(others) and found.probability.to_numpy() == pytest.approx(found.fold.map(others))
+
+
+def test_every_cutoff_of_many_rows_gets_a_forest(spark, sources, many_rows):
+    found = frame(progress.early_warning_auc(spark, sources["small"], [28, 112], STUMPS))
+    assert len(found) == 2 and found.forest_auc.between(0, 1).all()
