@@ -128,7 +128,7 @@ def predict_score(
     forest = fit_forest(rows.where("split = 'train'"), SCORE_PROBLEM, settings)
     predictions = materialise(rows.select(*SUBMISSION, "score", "split", forest.prediction().alias("prediction")))
     Outputs(spark, output).write_csv("score_predictions", predictions.where("split = 'test'").drop("split"))
-    return predictions
+    return hand_back(spark, predictions)
 
 
 def _forest_input(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -69,3 +69,11 @@ def test_every_fold_of_many_rows_gets_its_risks(spark, sources, many_rows):
 def test_every_cutoff_of_many_rows_gets_a_forest(spark, sources, many_rows):
     found = frame(progress.early_warning_auc(spark, sources["small"], [28, 112], STUMPS))
     assert len(found) == 2 and found.forest_auc.between(0, 1).all()
+
+
+def test_scores_of_many_rows_are_predicted_within_the_training_range(spark, sources, many_rows):
+    predictions = scores.predict_score(spark, sources["awkward"], settings=STUMPS)
+    found = frame(predictions)
+    training = found.score[found.split == "train"]
+    assert len(training) and found.prediction.between(training.min(), training.max()).all()
+    assert predictions.sparkSession is spark
