@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql_text import literal
 from cohortwise.operators import records
-from cohortwise.runtime import run_together, small_table, staged
+from cohortwise.runtime import run_together, small_table, staged, task_count
 from cohortwise.schemas import FILE_STEMS, TABLES
 from cohortwise.sources.archives import content_digest, unpack
 from cohortwise.sources.store import Change, Store
@@ -22,6 +22,9 @@ from cohortwise.sources.store import Change, Store
 _PROVENANCE = [f"_{column}" for column in records.ORIGIN]
 _BY_TABLE = ["table_name"]
 
+# With their headers, this many fields take about the memory of a narrow row.
+FIELDS_PER_ROW = 3
+
 
 def same_id(archives: DataFrame) -> Column:
     """Archives are the same delivery if they have the same id."""
@@ -53,9 +56,9 @@ class Delivery:
         self._scratch = scratch
         self._writes: list[Callable[[], object]] = []
 
-    def append(self, table: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+    def append(self, table: str, rows: DataFrame, split_by: Sequence[str] = (), rebalance: bool = True) -> None:
         """Add rows to a table. All such writes run side by side when the delivery ends."""
-        self._writes.append(partial(self.change.append, table, rows, split_by))
+        self._writes.append(partial(self.change.append, table, rows, split_by, rebalance))
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str] = ()) -> None:
         """Like ``append``, but replacing the rows that have the same key."""
@@ -75,11 +78,17 @@ class Delivery:
         One job writes all tables, however many and wide they are, each to its own split of ``records``.
         Fields are kept by header, and ``read_delivered`` gives them as columns.
         """
-        self.append("files", records.account_for_files(self.chunks))
+        files = self.change.append("files", records.account_for_files(self.chunks))
         chunks = self.chunks.where("size(column_names) > 0").withColumn("column_names", _unrepeated("column_names"))
         headers = chunks.selectExpr("table_name", "posexplode(column_names) AS (place, header)")
         self.append("headers", headers.distinct())
-        self.append("records", records.good_records_as_maps(chunks), _BY_TABLE)
+
+        # A task sorts what it writes. Records that repeat their headers compress so well that Spark, which goes by
+        # shuffled bytes, would give it far too many. So the chunks are dealt out by the number of their fields.
+        n_fields = files.selectExpr("sum(n_rows * size(column_names))").first()[0] or 0
+        n_tasks = task_count(chunks.sparkSession, n_fields // FIELDS_PER_ROW, min_rows=50_000)
+        spread = chunks.repartition(n_tasks, "archive_id", "member", "first_record")
+        self.append("records", records.good_records_as_maps(spread), _BY_TABLE, rebalance=False)
 
     def finish(self) -> None:
         """Quarantine what could not be read, and carry out all writes."""

@@ -74,18 +74,23 @@ class Change:
         self.root = root
         self.tables = tables
 
-    def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **options) -> DataFrame:
-        """Add rows and return a scan of just those. Columns are matched by name, and new ones are added."""
-        return self._add(name, rows, Table(split_by=split_by), options)
+    def append(
+        self, name: str, rows: DataFrame, split_by: Sequence[str] = (), rebalance: bool = True, **options
+    ) -> DataFrame:
+        """Add rows and return a scan of just those. Columns are matched by name, and new ones are added.
+
+        The rows of a split table are first gathered by split. Turn ``rebalance`` off to keep their partitions.
+        """
+        return self._add(name, rows, Table(split_by=split_by), options, rebalance)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str] = ()) -> None:
         """Insert or replace rows, one per non-null key. Only they are written, and repeating them changes nothing."""
         self._add(name, rows, Table(key, split_by=split_by), {})
 
-    def _add(self, name: str, rows: DataFrame, layout: Table, options: dict) -> DataFrame:
+    def _add(self, name: str, rows: DataFrame, layout: Table, options: dict, rebalance: bool = True) -> DataFrame:
         """A table keeps the ``layout`` of its first write."""
         earlier, own_fields = self.tables.get(name, layout), rows.schema.jsonValue()["fields"]
-        folder = self._write(name, rows, earlier.split_by, options)
+        folder = self._write(name, rows, earlier.split_by, options, rebalance)
         fields = list({field["name"]: field for field in [*earlier.fields, *own_fields]}.values())
         table = earlier._replace(fields=fields, folders=[*earlier.folders, folder], n_writes=earlier.n_writes + 1)
         self.tables[name] = self._merge_newest(name, table)
@@ -100,10 +105,11 @@ class Change:
             table, count = table._replace(folders=[*older, merged]), count // FOLDERS_PER_MERGE
         return table
 
-    def _write(self, name: str, rows: DataFrame, split_by: Sequence[str], options: dict) -> str:
+    def _write(self, name: str, rows: DataFrame, split_by: Sequence[str], options: dict, rebalance: bool = True) -> str:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         if split_by:
-            rows = rows.withColumn("_split", _split_of(split_by)).hint("rebalance", "_split")
+            rows = rows.withColumn("_split", _split_of(split_by))
+            rows = rows.hint("rebalance", "_split") if rebalance else rows
         rows.write.options(**options).parquet((self.root / folder).path, partitionBy="_split" if split_by else None)
         return folder
 

@@ -77,3 +77,16 @@ def test_scores_of_many_rows_are_predicted_within_the_training_range(spark, sour
     training = found.score[found.split == "train"]
     assert len(training) and found.prediction.between(training.min(), training.max()).all()
     assert predictions.sparkSession is spark
+
+
+def test_the_records_of_one_table_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    # These archives are made up for the test.
+    contents = [zipped({"marks.csv": "a,b,c\n" + f"{number},1,2\n" * 10}) for number in range(60)]
+    archives = [(number, "a.zip", datetime(2024, 1, 1, tzinfo=UTC), content) for number, content in enumerate(contents)]
+    arrived = tmp_path / "in" / "csv_archives.parquet"
+    arrived.mkdir(parents=True)
+    pq.write_table(arrow_table("csv_archives", archives), arrived / "all.parquet")
+    assert_rows(stream_archive_ingest(spark, str(arrived.parent), str(tmp_path / "out")), [("marks", 60, 600, 0, 0)])
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/tables/records/**/*.parquet")]
+    assert sum(sizes) == 600 and max(sizes) <= 200
