@@ -46,9 +46,10 @@ def activity_uptake(enrolments: DataFrame, clicks: DataFrame, sites: DataFrame)
     enrolled = enrolments.select(ENROLMENT).distinct()
     offered = sites.where("activity_type IS NOT NULL").groupBy(offer).agg(F.count("*").alias("n_sites"))
     sizes = enrolled.groupBy(PRESENTATION).agg(F.count("*").alias("n_enrolled"))
+    # Spark would move a semi join below the aggregation, and so shuffle and sort the whole click log.
     used = (
         by_activity(clicks, sites)
-        .join(enrolled, ENROLMENT, "left_semi")
+        .join(enrolled, ENROLMENT)
         .groupBy(offer)
         .agg(F.expr("count_if(n_days > 0) AS n_users"), F.expr("sum(n_days) AS n_days"))
     )

@@ -66,6 +66,12 @@ def test_every_fold_of_many_rows_gets_its_risks(spark, sources, many_rows):
     assert set(found.fold) == set(others) and found.probability.to_numpy() == pytest.approx(found.fold.map(others))
 
 
+def test_uptake_reduces_the_clicks_before_it_joins_the_enrolled(spark, sources):
+    plan = plan_of(engagement.utilisation_by_presentation(spark, sources["awkward"])).splitlines()
+    joins = [place for place, line in enumerate(plan) if "Join" in line and "id_student" in line]
+    assert max(joins) < min(place for place, line in enumerate(plan) if "bit_or" in line)
+
+
 def test_every_cutoff_of_many_rows_gets_a_forest(spark, sources, many_rows):
     found = frame(progress.early_warning_auc(spark, sources["small"], [28, 112], STUMPS))
     assert len(found) == 2 and found.forest_auc.between(0, 1).all()
