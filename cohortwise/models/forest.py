@@ -6,7 +6,7 @@ merge sibling leaves that vote alike, and so blur the probabilities that rank st
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_array, input_columns, map_rows, pick
-from cohortwise.models.histograms import MAX_BINS, MAX_LEVELS, Growth, grow_trees
+from cohortwise.models.histograms import MAX_BINS, MAX_LEVELS, Fit, Growth, grow_forests
 from cohortwise.models.leaves import PERMILLE, Leaves
 from cohortwise.operators.sampling import uniform_sample
+from cohortwise.runtime import run_together
 from cohortwise.sources.files import ScratchFolder
 
 FOREST_SEED = 18
@@ -220,24 +221,51 @@ def fit_forest(
         shape = {"tree": own, "depth": zero, "parent": own, "children": np.column_stack([own, own])}
         content = {"feature": zero, "threshold": zero + np.inf, "value": zero + 0.0, "n_rows": zero, "gain": zero + 0.0}
         return Forest(problem.features, settings, **shape, **content)
-    n_tried = settings.features_per_split(len(problem.features))
     if not settings.uses_mllib(n_rows):
-        growth = Growth(settings.n_trees, settings.max_depth, settings.max_bins, n_tried, settings.bootstrap, seed)
-        nodes = grow_trees(df, problem.key, problem.features, problem.label, n_rows, growth)
-        _check_size(len(nodes["tree"]))
-        return Forest(problem.features, settings, **nodes).trimmed(settings)
+        return _grow_from_histograms(df, problem, [("true", n_rows, settings)], seed)[0]
     model = _Regressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         bootstrap=settings.bootstrap,
         cacheNodeIds=True,
-        featureSubsetStrategy=str(n_tried),
+        featureSubsetStrategy=str(settings.features_per_split(len(problem.features))),
         seed=seed,
     ).fit(_as_vectors(df, problem, n_rows, alone))
     return read_trees(df.sparkSession, model, problem.features, settings)
 
 
+def fit_forests(
+    df: DataFrame, problem: Problem, subsets: Mapping[str, int], settings: Sequence[ForestSettings], at_once: int
+) -> list[Forest]:
+    """What ``fit_forest`` gives for each subset of the rows, and within that for each of the ``settings``.
+
+    ``subsets`` has SQL conditions, each with the number of rows that meet it. Forests that are grown from
+    histograms share the passes that read and bin the table.
+    """
+    wanted = [(condition, n_rows, each) for condition, n_rows in subsets.items() for each in settings]
+    shared = [(rows, n, each) for rows, n, each in wanted if problem.n_fitted(n) == n and not each.uses_mllib(n)]
+    apart = [fit for fit in wanted if fit not in shared]
+    growing = [partial(fit_forest, df.where(condition), problem, each, alone=False) for condition, _, each in apart]
+    forests = dict(zip(apart, run_together(df.sparkSession, growing, at_once)))
+    if shared:
+        forests.update(zip(shared, _grow_from_histograms(df, problem, shared, FOREST_SEED, at_once)))
+    return [forests[fit] for fit in wanted]
+
+
+def _grow_from_histograms(
+    df: DataFrame, problem: Problem, wanted: Sequence[tuple[str, int, ForestSettings]], seed: int, at_once: int = 1
+) -> list[Forest]:
+    def growth(settings: ForestSettings) -> Growth:
+        n_tried = settings.features_per_split(len(problem.features))
+        return Growth(settings.n_trees, settings.max_depth, settings.max_bins, n_tried, settings.bootstrap, seed)
+
+    fits = [Fit(condition, n_rows, growth(settings)) for condition, n_rows, settings in wanted]
+    grown = grow_forests(df, problem.key, problem.features, problem.label, fits, at_once)
+    _check_size(max(len(nodes["tree"]) for nodes in grown))
+    return [Forest(problem.features, each, **nodes).trimmed(each) for (*_, each), nodes in zip(wanted, grown)]
+
+
 def _fitted_rows(df: DataFrame, problem: Problem) -> tuple[DataFrame, int]:
     n_rows = df.count()
     n_fitted = problem.n_fitted(n_rows)

@@ -1,11 +1,12 @@
 """Growing shallow forests on many rows, from histograms that Spark adds up.
 
-1. Spark replaces each feature by the number of its bin, one byte, and saves the rows in blocks.
+1. Spark replaces each feature by the number of its bin and saves the rows in blocks, once for all forests of a table.
 2. For each level, tasks send their blocks down all trees, and sum rows and labels by node, feature and bin.
 3. Spark groups those sums by tree and finds each node's best split. Only the splits are fetched.
 
 Every row counts in every level. Nothing is kept per row and tree: a row's node follows from the splits so far,
 and its bootstrap count from the hash of its key. So time is linear in the rows, and a task's memory is bounded.
+Rows of a block that agree in all bins may form one *point*: each is drawn on its own, but they descend together.
 
 Trees are laid out as heaps, in which node i has the children 2i + 1 and 2i + 2. A *tally* is a complex number
 that holds a count of rows and the sum of their labels, so that one addition updates both.
@@ -13,8 +14,9 @@ that holds a count of rows and the sum of their labels, so that one addition upd
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+import operator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.sql_text import quoted
 from cohortwise.functions.vectors import input_array, input_columns, pick, to_matrix
 from cohortwise.operators.sampling import sampled_share
-from cohortwise.runtime import staged, task_count
+from cohortwise.runtime import run_together, staged, task_count
 
 # The number of a bin, and that of a splitting node within its level, each fit a byte.
 MAX_BINS = 256
@@ -34,8 +36,12 @@ MAX_LEVELS = 9
 # A block of about this many rows goes down this many trees at a time.
 BLOCK_ROWS = 60_000
 TREES_PER_SWEEP = 32
-# Tallying this many rows at once keeps their arrays in the processor's cache.
-CACHED_ROWS = 12_000
+# Tallying this many points at once keeps their bins in the processor's cache.
+CACHED_ROWS = 120_000
+# Equal rows are merged if that leaves at most this share of a block.
+MAX_MERGED_SHARE = 0.75
+# Up to this many nodes, masking all points for each node is faster than a lookup for each point.
+MAX_MASKED_NODES = 16
 # Every task hands on histograms for all nodes, which pays only from this many rows on.
 MIN_ROWS_PER_TASK = 50_000
 # Trees are grown in groups whose histograms have at most this many tallies, or 64 MB.
@@ -43,7 +49,7 @@ MAX_TALLIES = 4_000_000
 # As in MLlib, the limits of the bins come from a sample of this many rows, or of the number of bins squared.
 ROWS_FOR_LIMITS = 10_000
 
-_BLOCK_SCHEMA = "bins binary, labels binary, hashes binary"
+_BLOCK_SCHEMA = "bins binary, points binary, labels binary, hashes binary, members binary"
 _HISTOGRAM_SCHEMA = "tree bigint, cells binary, tallies binary"
 
 
@@ -58,6 +64,39 @@ class Growth(NamedTuple):
     seed: int
 
 
+class Fit(NamedTuple):
+    """A forest to grow on the ``n_rows`` rows of a table that meet an SQL ``condition``."""
+
+    condition: str
+    n_rows: int
+    growth: Growth
+
+
+class Block(NamedTuple):
+    """Training rows in the order of their ``points``. ``bins`` has a row per feature and a column per point."""
+
+    bins: np.ndarray
+    points: np.ndarray
+    labels: np.ndarray
+    hashes: np.ndarray
+
+
+class View(NamedTuple):
+    """What a forest reads of the shared blocks: the rows of its ``subset``, in the ``own_bins`` of each feature."""
+
+    subset: int
+    own_bins: list[np.ndarray]
+
+    def read(self, saved: dict[str, bytes]) -> Block:
+        labels, hashes = np.frombuffer(saved["labels"]), np.frombuffer(saved["hashes"], np.uint64)
+        rows = np.flatnonzero(np.frombuffer(saved["members"], bool).reshape(-1, len(labels))[self.subset])
+        points = np.frombuffer(saved["points"], bool).cumsum()[rows] - 1
+        is_first = np.diff(points, prepend=-1) > 0
+        shared = np.frombuffer(saved["bins"], _bin_type(map(len, self.own_bins))).reshape(len(self.own_bins), -1)
+        bins = np.array(list(map(pick, self.own_bins, shared.take(points[is_first], axis=1))))
+        return Block(bins, is_first.cumsum() - 1, labels[rows], hashes[rows])
+
+
 class Heaps(NamedTuple):
     """Trees, with a row per tree and a column per node. Only nodes with a positive ``gain`` split."""
 
@@ -67,24 +106,46 @@ class Heaps(NamedTuple):
     tally: np.ndarray
 
 
-def grow_trees(
-    df: DataFrame, key: Sequence[str], features: Sequence[str], label: str, n_rows: int, growth: Growth
-) -> dict[str, np.ndarray]:
-    """Fit regression trees on the ``n_rows`` rows of ``df``, and give their nodes as the arrays of a ``Forest``."""
-    limits = _bin_limits(df, key, features, n_rows, growth.n_bins)
+def grow_forests(
+    df: DataFrame, key: Sequence[str], features: Sequence[str], label: str, fits: Sequence[Fit], at_once: int = 1
+) -> list[dict[str, np.ndarray]]:
+    """Fit regression trees for each of ``fits``, and give their nodes as the arrays of a ``Forest``.
+
+    The table is binned once, at the limits of all the forests together. Each forest joins those fine bins into
+    its own, so it comes out as if it had been grown alone.
+    """
+    spark, conditions = df.sparkSession, list(dict.fromkeys(fit.condition for fit in fits))
+
+    def find_limits(sample: DataFrame, fit: Fit) -> np.ndarray:
+        return _bin_limits(sample.where(fit.condition), key, features, fit.n_rows, fit.growth.n_bins)
+
+    share = max(_share_for_limits(fit.n_rows, fit.growth.n_bins) for fit in fits)
+    with staged(sampled_share(df, key, share)) as sample:
+        limits = run_together(spark, [partial(find_limits, sample, fit) for fit in fits])
+    edges = [np.unique(values[values < np.inf]) for values in np.hstack(limits)]
+
+    def grow(blocks: DataFrame, fit: Fit, own_limits: np.ndarray) -> dict[str, np.ndarray]:
+        view, growth = View(conditions.index(fit.condition), list(map(_own_bins, own_limits, edges))), fit.growth
+        per_tree = 2 ** max(growth.max_depth - 1, 0) * growth.features_per_split * growth.n_bins
+        trees, n_together = range(growth.n_trees), max(1, MAX_TALLIES // per_tree)
+        groups = [_grow(blocks, view, trees[start : start + n_together], growth) for start in trees[::n_together]]
+        return _as_nodes(Heaps(*map(np.concatenate, zip(*groups))), own_limits)
+
     numbers = [f"double({quoted(name)})" for name in [label, *input_columns(features)]]
-    rows = df.select(F.xxhash64(*key), *map(F.expr, numbers))
-    blocks = rows.mapInArrow(partial(_pack, limits), _BLOCK_SCHEMA)
-    per_tree = 2 ** max(growth.max_depth - 1, 0) * growth.features_per_split * growth.n_bins
-    trees, at_once = range(growth.n_trees), max(1, MAX_TALLIES // per_tree)
-    with staged(blocks.repartition(task_count(df.sparkSession, n_rows, MIN_ROWS_PER_TASK))) as blocks:
-        groups = [_grow(blocks, len(features), trees[start : start + at_once], growth) for start in trees[::at_once]]
-    return _as_nodes(Heaps(*map(np.concatenate, zip(*groups))), limits)
+    members = [f"({condition}) IS TRUE" for condition in conditions]
+    rows = df.select(F.xxhash64(*key), *map(F.expr, numbers + members))
+    blocks = rows.mapInArrow(partial(_pack, edges), _BLOCK_SCHEMA)
+    with staged(blocks.repartition(task_count(spark, max(fit.n_rows for fit in fits), MIN_ROWS_PER_TASK))) as blocks:
+        return run_together(spark, [partial(grow, blocks, *each) for each in zip(fits, limits)], at_once)
+
+
+def _share_for_limits(n_rows: int, n_bins: int) -> float:
+    return max(ROWS_FOR_LIMITS, n_bins**2) / n_rows
 
 
 def _bin_limits(df: DataFrame, key: Sequence[str], features: Sequence[str], n_rows: int, n_bins: int) -> np.ndarray:
     """For each feature, the upper limits of bins of about equal size. They lie midway between two values."""
-    drawn = sampled_share(df, key, max(ROWS_FOR_LIMITS, n_bins**2) / n_rows).select(input_array(features)).toArrow()
+    drawn = sampled_share(df, key, _share_for_limits(n_rows, n_bins)).select(input_array(features)).toArrow()
     limits, steps = np.full((len(features), n_bins), np.inf), np.arange(n_bins - 1)
     for own, column in zip(limits, to_matrix(drawn.column(0).combine_chunks(), len(features)).T):
         values, counts = np.unique(column, return_counts=True)
@@ -98,34 +159,57 @@ def _bin_limits(df: DataFrame, key: Sequence[str], features: Sequence[str], n_ro
     return limits
 
 
-def _pack(limits: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _in_blocks(batches):
-        hashes, labels, *columns = (column.to_numpy() for column in rows.columns)
-        bins = np.zeros((len(columns), len(rows)), np.uint8)
-        for feature, place in zip(*np.nonzero(limits < np.inf)):
-            bins[feature] += (columns[feature] > limits[feature, place]).view(np.uint8)
-        arrays = {"bins": bins, "labels": labels, "hashes": hashes}
+def _own_bins(limits: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each fine bin between ``edges``, the bin between ``limits`` that holds it."""
+    return np.append(0, np.searchsorted(limits[limits < np.inf], edges, "right")).astype(np.uint8)
+
+
+def _bin_type(n_bins: Iterable[int]) -> np.dtype:
+    return np.min_scalar_type(max(n_bins) - 1)
+
+
+def _pack(edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows into saved blocks, in which ``points`` marks the first row of each point. NaN is in the lowest bin."""
+    for rows in map(pa.concat_batches, _in_blocks(batches)):
+        hashes, labels, *columns = (column.to_numpy() for column in rows.columns[: 2 + len(edges)])
+        members = np.array([column.to_numpy(zero_copy_only=False) for column in rows.columns[2 + len(edges) :]])
+        bins = np.empty((len(edges), len(rows)), _bin_type(len(own) + 1 for own in edges))
+        for feature, column in enumerate(columns):
+            bins[feature] = np.searchsorted(edges[feature], np.fmax(column, -np.inf))
+        order, is_first = _merge_equal_rows(bins)
+        arrays = {"bins": bins.take(order[is_first], axis=1), "points": is_first}
+        arrays |= {"labels": labels[order], "hashes": hashes[order], "members": members.take(order, axis=1)}
         yield pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_equal_rows(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows, and which of them start a point. If few rows are equal, each is a point of its own."""
+    rows = np.ascontiguousarray(bins.T)
+    coded = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)]).dictionary_encode()
+    points = coded.indices.to_numpy() if len(coded.dictionary) <= MAX_MERGED_SHARE * len(rows) else np.arange(len(rows))
+    order = points.argsort(stable=True)
+    return order, np.diff(points[order], prepend=-1) > 0
+
+
+def _in_blocks(parts: Iterable, size_of: Callable[..., int] = len) -> Iterator[list]:
+    """Gather the parts that are not empty until they fill a block."""
     pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= BLOCK_ROWS:
-            yield pa.concat_batches(pending)
+    for part in filter(size_of, parts):
+        pending.append(part)
+        if sum(map(size_of, pending)) >= BLOCK_ROWS:
+            yield pending
             pending = []
     if pending:
-        yield pa.concat_batches(pending)
+        yield pending
 
 
 def _level(depth: int) -> slice:
     return slice(2**depth - 1, 2 ** (depth + 1) - 1)
 
 
-def _grow(blocks: DataFrame, width: int, trees: range, growth: Growth) -> Heaps:
+def _grow(blocks: DataFrame, view: View, trees: range, growth: Growth) -> Heaps:
     """Grow some trees together, in one job per level. A tree's draws depend only on the seed and its number."""
-    n_levels = max(growth.max_depth, 1)
+    n_levels, width = max(growth.max_depth, 1), len(view.own_bins)
     shape = (len(trees), _level(n_levels).stop)
     heaps = Heaps(np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape, complex))
     generators = [np.random.default_rng([growth.seed % 2**64, tree]) for tree in trees]
@@ -136,7 +220,7 @@ def _grow(blocks: DataFrame, width: int, trees: range, growth: Growth) -> Heaps:
         tried = np.array([each.random((2**depth, width)).argsort() for each in generators], np.min_scalar_type(width))
         tried = np.sort(tried[:, :, : growth.features_per_split])
         tests = (heaps.feature * MAX_BINS + heaps.last_left_bin)[:, : level.start]
-        sums = partial(_sum_up, tests, tried, multipliers if growth.bootstrap else None, growth.n_bins)
+        sums = partial(_sum_up, view, tests, tried, multipliers if growth.bootstrap else None, growth.n_bins)
         best = _best_splits(blocks.mapInArrow(sums, _HISTOGRAM_SCHEMA), (tried.shape[2], 2**depth, growth.n_bins))
 
         splits = is_open & (best["gain"] > 0) & (depth < growth.max_depth)
@@ -152,45 +236,69 @@ def _grow(blocks: DataFrame, width: int, trees: range, growth: Growth) -> Heaps:
 
 
 def _sum_up(
-    tests: np.ndarray, tried: np.ndarray, multipliers: np.ndarray | None, n_bins: int, batches: Iterable[pa.RecordBatch]
+    view: View,
+    tests: np.ndarray,
+    tried: np.ndarray,
+    multipliers: np.ndarray | None,
+    n_bins: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """For each tree, tally a task's rows by tried feature, node and bin. ``tests`` are the splits above the nodes."""
     n_trees, n_nodes, n_tried = tried.shape
-    histograms, times_drawn = np.zeros((n_trees, n_tried, n_nodes * n_bins), complex), _poisson_quantiles()
-    distinct, tests = np.unique(tests, return_inverse=True)
-    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        hashes, once = np.frombuffer(block["hashes"], np.uint64), 1 + 1j * np.frombuffer(block["labels"])
-        bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(once))
-        goes_right = np.array([np.packbits(bins[test // MAX_BINS] > test % MAX_BINS) for test in distinct.tolist()])
-        for trees in itertools.batched(range(n_trees), TREES_PER_SWEEP):
-            nodes = [_descend(goes_right, tests[tree], len(once)) for tree in trees]
-            for start in range(0, len(once), CACHED_ROWS):
-                some = slice(start, start + CACHED_ROWS)
-                own_bins, everyone = bins[:, some].copy(), np.arange(len(once[some]))
-                for tree, reached in zip(trees, nodes):
-                    rows, reached, tallies = everyone, reached[some], once[some]
-                    if multipliers is not None:
-                        counts = pick(times_drawn, (hashes[some] * multipliers[tree] >> 48).view(np.int64))
-                        rows = (counts > 0).nonzero()[0]
-                        reached, tallies = pick(reached, rows), pick(tallies, rows)
-                        tallies *= pick(counts, rows)
-                    _add_rows(histograms[tree], tried[tree], own_bins, rows, reached, tallies)
+    histograms = np.zeros((n_trees, n_tried, n_nodes, n_bins), complex)
+    for block in (view.read(row.as_py()) for batch in batches for row in batch.to_struct_array()):
+        if len(block.labels):
+            _add_block(histograms, block, tests, tried, multipliers)
     for tree, histogram in enumerate(histograms.reshape(n_trees, -1)):
         cells = np.flatnonzero(histogram.real > 0).astype(np.int32)
         yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "tallies": [histogram[cells].tobytes()]})
 
 
-def _add_rows(
-    histograms: np.ndarray, tried: np.ndarray, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tally: np.ndarray
+def _add_block(
+    histograms: np.ndarray, block: Block, tests: np.ndarray, tried: np.ndarray, multipliers: np.ndarray | None
 ) -> None:
-    """Add some rows to the histograms of one tree, each by the features that its own node tries."""
-    first_cells, nodes = nodes * np.uint16(histograms.shape[1] // len(tried)), nodes.astype(np.int64)
-    places = np.empty_like(rows)
-    for histogram, starts in zip(histograms, tried.T.astype(np.int64) * bins.shape[1]):
-        starts.take(nodes, mode="wrap", out=places)
-        places += rows
-        places[:] = first_cells + pick(bins, places)
-        np.add.at(histogram, places, tally)
+    """Add the rows of a block to the histograms of all trees."""
+    n_points, n_bins, times_drawn = block.bins.shape[1], histograms.shape[-1], _poisson_quantiles()
+    once, (distinct, tests) = block.labels ** [[0], [1]], np.unique(tests, return_inverse=True)
+    goes_right = np.array([np.packbits(block.bins[test // MAX_BINS] > test % MAX_BINS) for test in distinct.tolist()])
+    for trees in itertools.batched(range(len(tried)), TREES_PER_SWEEP):
+        nodes = [_descend(goes_right, tests[tree], n_points) for tree in trees]
+        for start in range(0, n_points, CACHED_ROWS):
+            some = slice(start, start + CACHED_ROWS)
+            rows = slice(*np.searchsorted(block.points, [some.start, some.stop]))
+            bins, points = np.ascontiguousarray(block.bins[:, some]), block.points[rows] - start
+            draws, drawn = np.empty(len(points), np.uint64), once[:, rows].copy()
+            for tree, reached in zip(trees, nodes):
+                if multipliers is not None:
+                    np.multiply(block.hashes[rows], multipliers[tree], out=draws)
+                    draws >>= 48
+                    np.multiply(once[:, rows], pick(times_drawn, draws.view(np.int64)), out=drawn)
+                weights = [np.bincount(points, each) for each in drawn] if len(points) > bins.shape[1] else drawn
+                own_bins = _tried_bins(tried[tree], bins, reached[some])
+                sums = [_sum_by_bin(reached[some], own_bins, each, tried.shape[1], n_bins) for each in weights]
+                histograms[tree] += sums[0] + 1j * sums[1]
+
+
+def _tried_bins(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
+    """Each point's bin of the first feature that its node tries, then of the second, and so on."""
+    if len(tried) > MAX_MASKED_NODES:
+        points, nodes = np.arange(len(nodes)), nodes.astype(np.intp)
+        return [pick(bins, pick(starts, nodes) + points) for starts in tried.T.astype(np.intp) * len(points)]
+    masks, found = [(nodes == node).view(np.uint8) for node in range(len(tried))], []
+    for features in tried.T.tolist():
+        trying: dict[int, np.ndarray] = {}
+        for feature, mask in zip(features, masks):
+            trying[feature] = trying[feature] | mask if feature in trying else mask
+        found.append(reduce(operator.ior, (bins[feature] * mask for feature, mask in trying.items())))
+    return found
+
+
+def _sum_by_bin(
+    nodes: np.ndarray, bins: Sequence[np.ndarray], weights: np.ndarray, n_nodes: int, n_bins: int
+) -> np.ndarray:
+    """Sum weights by feature, node and bin."""
+    first_cells = nodes.astype(np.uint16) * n_bins
+    return np.array([np.bincount(first_cells + own, weights, n_nodes * n_bins).reshape(-1, n_bins) for own in bins])
 
 
 def _poisson_quantiles() -> np.ndarray:

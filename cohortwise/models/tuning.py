@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortwise import runtime
 from cohortwise.functions.vectors import each_element, input_columns, map_rows
-from cohortwise.models.forest import Forest, ForestSettings, Problem, fit_forest, training_partitions
+from cohortwise.models.forest import Forest, ForestSettings, Problem, fit_forests, training_partitions
 from cohortwise.operators.metrics import probability_summary, regression_summary
 from cohortwise.operators.reshape import stack
 from cohortwise.operators.sampling import N_FOLDS
@@ -73,6 +73,8 @@ HEAP_BYTES_PER_NODE = 4_000
 CACHED_BYTES_PER_ROW_AND_TREE = 8
 # Forests that are grown from histograms cache nothing, and this many keep the cores busy between tree levels.
 UNCACHED_FITS_AT_ONCE = 5
+# Applying forests with at most this many nodes in all costs less than moving the rows would.
+MAX_NODES_IN_PLACE = 50_000
 
 
 @dataclass(frozen=True)
@@ -140,13 +142,10 @@ def out_of_fold(
         families.setdefault((each.bootstrap, each.features_per_split(width), each.max_bins), []).append(index)
 
     settings = [_covering([candidates[index] for index in members]) for members in families.values()]
-    growing = [
-        partial(fit_forest, folded.where(f"fold != {fold}"), problem, covering, alone=False)
-        for fold in range(n_folds)
-        for covering in settings
-    ]
-    fit_sizes = [problem.n_fitted(n_rows - sizes.get(fold, 0)) for fold in range(n_folds)]
-    forests = run_together(spark, growing, concurrent_fits(spark, settings, fit_sizes))
+    training = {f"fold != {fold}": n_rows - sizes.get(fold, 0) for fold in range(n_folds)}
+    at_once = concurrent_fits(spark, settings, [problem.n_fitted(size) for size in training.values()])
+    forests = fit_forests(folded, problem, training, settings, at_once)
+    by_fold, inputs = list(itertools.batched(forests, len(families))), input_columns(problem.features)
 
     def predict(own: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
         predictions = np.zeros((len(rows), len(candidates)))
@@ -154,15 +153,24 @@ def out_of_fold(
             predictions[:, members] = forest.predict(rows, [candidates[index] for index in members])
         return predictions
 
+    def predict_by_fold(rows: np.ndarray) -> np.ndarray:
+        predictions = np.zeros((len(rows), len(candidates)))
+        for fold, own in enumerate(by_fold):
+            is_held_out = rows[:, 0] == fold
+            predictions[is_held_out] = predict(own, rows[is_held_out, 1:])
+        return predictions
+
+    if n_rows > runtime.ROWS_PER_TASK and sum(len(forest.tree) for forest in forests) <= MAX_NODES_IN_PLACE:
+        rows = folded.where(folded["fold"].isin(*range(n_folds)))
+        return materialise(rows.withColumn("predictions", map_rows(["fold", *inputs], predict_by_fold)).drop(*inputs))
+
     # Each fold is scored by a job of its own, so a task holds only that fold's forests.
     def held_out(fold: int, own: Sequence[Forest]) -> DataFrame:
         n_tasks = math.ceil(task_count(spark, n_rows, min_rows=250) / n_folds)
         rows = folded.where(f"fold = {fold}").repartition(n_tasks, *problem.key)
-        predictions = map_rows(input_columns(problem.features), partial(predict, own))
-        return materialise(rows.withColumn("predictions", predictions).drop(*input_columns(problem.features)))
+        return materialise(rows.withColumn("predictions", map_rows(inputs, partial(predict, own))).drop(*inputs))
 
-    scoring = [partial(held_out, *each) for each in enumerate(itertools.batched(forests, len(families)))]
-    return stack(run_together(spark, scoring))
+    return stack(run_together(spark, [partial(held_out, *each) for each in enumerate(by_fold)]))
 
 
 def try_classifiers(folded: DataFrame, problem: Problem, grid: Grid = OUTCOME_GRID, n_folds: int = N_FOLDS) -> Trials:

@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import runtime
 from cohortwise.session import build_session
@@ -40,6 +40,20 @@ def many_rows(monkeypatch):
     monkeypatch.setattr("cohortwise.models.forest._Regressor.fit", lambda *_: pytest.fail("Rows were cached per tree"))
 
 
+@pytest.fixture
+def binnings(many_rows, monkeypatch) -> list[DataFrame]:
+    """The tables of binned rows that forests on many rows write."""
+    written = []
+
+    def watched_staged(df):
+        if "bins" in df.columns:
+            written.append(df)
+        return runtime.staged(df)
+
+    monkeypatch.setattr("cohortwise.models.histograms.staged", watched_staged)
+    return written
+
+
 class Sources(dict):
     """Input locations by name. The sample folders are looked up only when a test asks for them."""
 

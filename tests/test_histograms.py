@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from cohortwise.functions.vectors import input_columns
-from cohortwise.models.forest import Forest, ForestSettings, Problem, fit_forest
+from cohortwise.models import histograms, tuning
+from cohortwise.models.forest import FOREST_SEED, Forest, ForestSettings, Problem, fit_forest
+from tests.support import frame
 
 PROBLEM = Problem(["id"], ["signal", "mostly_zero", "steps", "constant"], "y")
 INPUTS = input_columns(PROBLEM.features)
@@ -68,3 +70,29 @@ def test_equal_labels_or_no_depth_leave_the_mean(spark, rows, many_rows, label,
     table = rows.eval(f"y = {label}")
     forest = fit_forest(spark.createDataFrame(table), PROBLEM, replace(NOT_RANDOM, max_depth=max_depth))
     assert forest.value == pytest.approx([table.y.mean()])
+
+
+@pytest.mark.parametrize("max_bins", [32, 200])
+def test_folds_are_binned_once_and_predicted_as_if_fitted_alone(spark, rows, binnings, monkeypatch, max_bins):
+    monkeypatch.setattr("cohortwise.runtime.ROWS_PER_TASK", 900)
+    rows, settings = rows.assign(fold=rows.id % 2), replace(RANDOM, max_depth=2, max_bins=max_bins)
+    table = spark.createDataFrame(rows).coalesce(2)
+    found = frame(tuning.out_of_fold(table, PROBLEM, [settings], 2), ["id"]).predictions.str[0].to_numpy()
+    assert len(binnings) == 1
+    for fold, held_out in rows.groupby("fold"):
+        alone = fit_forest(table.where(f"fold != {fold}"), PROBLEM, settings)
+        assert found[held_out.id] == pytest.approx(predictions(alone, held_out), rel=1e-12)
+
+
+def test_rows_with_equal_features_descend_together_but_are_drawn_apart(spark, rows, many_rows):
+    order, is_first = histograms._merge_equal_rows(np.array([[1, 2, 1, 1, 2], [0, 0, 0, 3, 0]], np.uint8))
+    assert order.tolist() == [0, 2, 1, 4, 3] and is_first.tolist() == [True, False, True, False, True]
+    table = spark.createDataFrame(rows.round(dict.fromkeys(INPUTS, 0))).coalesce(2)
+    forest = fit_forest(table, PROBLEM, replace(RANDOM, max_depth=2, n_trees=1))
+    known = table.selectExpr("*", "xxhash64(id) AS hash").toPandas()
+    multiplier = np.random.default_rng([FOREST_SEED, 0]).integers(2**64, dtype=np.uint64) | 1
+    draws = histograms._poisson_quantiles()[known.hash.to_numpy().view(np.uint64) * multiplier >> 48].astype(int)
+    leaves, matrix = forest.leaves(), known[INPUTS].to_numpy()[:, None]
+    inside = ((matrix > leaves.above) & (matrix <= leaves.at_most)).all(axis=2)
+    assert np.array_equal(forest.n_rows[np.isinf(forest.threshold)], draws @ inside)
+    assert leaves.value == pytest.approx(draws * known.y.to_numpy() @ inside / (draws @ inside))
