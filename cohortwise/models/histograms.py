@@ -42,6 +42,8 @@ CACHED_ROWS = 120_000
 MAX_MERGED_SHARE = 0.75
 # Up to this many nodes, masking all points for each node is faster than a lookup for each point.
 MAX_MASKED_NODES = 16
+# Within a block, a tally of whole labels is one number: the count of rows plus this many times the sum of labels.
+LABEL_UNIT = 2**22
 # Every task hands on histograms for all nodes, which pays only from this many rows on.
 MIN_ROWS_PER_TASK = 50_000
 # Trees are grown in groups whose histograms have at most this many tallies, or 64 MB.
@@ -259,7 +261,7 @@ def _add_block(
 ) -> None:
     """Add the rows of a block to the histograms of all trees."""
     n_points, n_bins, times_drawn = block.bins.shape[1], histograms.shape[-1], _poisson_quantiles()
-    once, (distinct, tests) = block.labels ** [[0], [1]], np.unique(tests, return_inverse=True)
+    once, (distinct, tests) = _weights(block.labels, int(times_drawn.max())), np.unique(tests, return_inverse=True)
     goes_right = np.array([np.packbits(block.bins[test // MAX_BINS] > test % MAX_BINS) for test in distinct.tolist()])
     for trees in itertools.batched(range(len(tried)), TREES_PER_SWEEP):
         nodes = [_descend(goes_right, tests[tree], n_points) for tree in trees]
@@ -276,7 +278,22 @@ def _add_block(
                 weights = [np.bincount(points, each) for each in drawn] if len(points) > bins.shape[1] else drawn
                 own_bins = _tried_bins(tried[tree], bins, reached[some])
                 sums = [_sum_by_bin(reached[some], own_bins, each, tried.shape[1], n_bins) for each in weights]
-                histograms[tree] += sums[0] + 1j * sums[1]
+                histograms[tree] += _as_tallies(sums)
+
+
+def _weights(labels: np.ndarray, most_draws: int) -> np.ndarray:
+    """Each row's count and label, as two lines of a matrix. They share one line if all its sums stay exact."""
+    is_small = most_draws * len(labels) < LABEL_UNIT and most_draws * np.abs(labels).sum() < 2**52 / LABEL_UNIT
+    is_exact = is_small and (labels == np.rint(labels)).all()
+    return np.array([1 + LABEL_UNIT * labels] if is_exact else [np.ones_like(labels), labels])
+
+
+def _as_tallies(sums: Sequence[np.ndarray]) -> np.ndarray:
+    """Turn sums of the lines of ``_weights`` into tallies."""
+    if len(sums) == 1:
+        labels = np.floor(sums[0] / LABEL_UNIT)
+        sums = [sums[0] - LABEL_UNIT * labels, labels]
+    return np.stack(sums, axis=-1).view(complex)[..., 0]
 
 
 def _tried_bins(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
@@ -296,9 +313,17 @@ def _tried_bins(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> list[
 def _sum_by_bin(
     nodes: np.ndarray, bins: Sequence[np.ndarray], weights: np.ndarray, n_nodes: int, n_bins: int
 ) -> np.ndarray:
-    """Sum weights by feature, node and bin."""
+    """Sum weights by feature, node and bin. Two features share a pass if the points outnumber their joint cells."""
+    in_pairs, sums = n_nodes * n_bins**2 <= min(len(nodes), 2**16), []
     first_cells = nodes.astype(np.uint16) * n_bins
-    return np.array([np.bincount(first_cells + own, weights, n_nodes * n_bins).reshape(-1, n_bins) for own in bins])
+    for first, *second in itertools.batched(bins, 2 if in_pairs else 1):
+        cells = first_cells + first
+        if second:
+            joint = np.bincount(cells * n_bins + second[0], weights, n_nodes * n_bins**2).reshape(-1, n_bins, n_bins)
+            sums += [np.einsum("nab->na", joint), np.einsum("nab->nb", joint)]
+        else:
+            sums.append(np.bincount(cells, weights, n_nodes * n_bins).reshape(-1, n_bins))
+    return np.array(sums)
 
 
 def _poisson_quantiles() -> np.ndarray:

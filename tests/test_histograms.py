@@ -1,6 +1,7 @@
 """Forests on many rows. A few hundred rows count as many here."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -96,3 +97,25 @@ def test_rows_with_equal_features_descend_together_but_are_drawn_apart(spark, ro
     inside = ((matrix > leaves.above) & (matrix <= leaves.at_most)).all(axis=2)
     assert np.array_equal(forest.n_rows[np.isinf(forest.threshold)], draws @ inside)
     assert leaves.value == pytest.approx(draws * known.y.to_numpy() @ inside / (draws @ inside))
+
+
+@pytest.mark.parametrize("depth", [0, 2, 5])
+@pytest.mark.parametrize(("values", "n_sums"), [([0, 1], 1), ([-70, 3, 100], 1), ([0.1, 2.5], 2), ([1, 2**33], 2)])
+def test_tallies_are_exact_and_whole_labels_share_their_passes(monkeypatch, depth, values, n_sums):
+    rng, n, n_bins = np.random.default_rng(depth), 3_000, 8
+    bins, labels = rng.integers(n_bins, size=(6, n), dtype=np.uint8), rng.choice(values, n).astype(float)
+    block = histograms.Block(bins, np.arange(n), labels, rng.integers(2**64, size=n, dtype=np.uint64))
+    feature, last_left_bin = rng.integers(6, size=(2, 2**depth - 1))
+    tried, nodes = rng.random((2**depth, 6)).argsort()[:, :3], np.zeros(n, int)
+    for _ in range(depth):
+        nodes = 2 * nodes + 1 + (bins[feature[nodes], block.points] > last_left_bin[nodes])
+    nodes, expected = nodes - len(feature), np.zeros((3, 2**depth, n_bins), complex)
+    tallies = histograms._poisson_quantiles()[block.hashes >> 48] * (1 + 1j * labels)
+    for own, features in zip(expected, tried[nodes].T):
+        np.add.at(own, (nodes, bins[features, block.points]), tallies)
+
+    found, tests = np.zeros_like(expected), feature * histograms.MAX_BINS + last_left_bin
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    histograms._add_block(found[None], block, tests[None], tried[None], np.ones(1, np.uint64))
+    assert found == pytest.approx(expected, rel=1e-13) and np.array_equal(found.real, expected.real)
+    assert np.bincount.call_count == 2 * n_sums
