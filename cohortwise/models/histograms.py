@@ -248,14 +248,24 @@ def _sum_up(
     """For each tree, tally a task's rows by tried feature, node and bin. ``tests`` are the splits above the nodes."""
     n_trees, n_nodes, n_tried = tried.shape
     histograms = np.zeros((n_trees, n_tried, n_nodes, n_bins), complex)
-    for block in (view.read(row.as_py()) for batch in batches for row in batch.to_struct_array()):
-        if len(block.labels):
-            _add_block(histograms, block, tests, tried, multipliers)
+    for block in _filled_up(view.read(row.as_py()) for batch in batches for row in batch.to_struct_array()):
+        _add_block(histograms, block, tests, tried, multipliers)
     for tree, histogram in enumerate(histograms.reshape(n_trees, -1)):
         cells = np.flatnonzero(histogram.real > 0).astype(np.int32)
         yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "tallies": [histogram[cells].tobytes()]})
 
 
+def _filled_up(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Join the parts that a forest has of several blocks, as each sweep through the trees has a fixed cost."""
+
+    def join(parts: list[Block]) -> Block:
+        starts = itertools.accumulate((part.bins.shape[1] for part in parts), initial=0)
+        moved = [part._replace(points=part.points + start) for part, start in zip(parts, starts)]
+        return Block(*map(np.hstack, zip(*moved)))
+
+    return map(join, _in_blocks(blocks, lambda block: block.bins.shape[1]))
+
+
 def _add_block(
     histograms: np.ndarray, block: Block, tests: np.ndarray, tried: np.ndarray, multipliers: np.ndarray | None
 ) -> None:

@@ -1,19 +1,18 @@
 """Following students through their course: coursework, withdrawals, and how early trouble can be foreseen."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_columns
-from cohortwise.models.forest import ForestSettings, fit_forest
+from cohortwise.models.forest import Forest, ForestSettings, fit_forests
 from cohortwise.models.tuning import concurrent_fits
 from cohortwise.operators import metrics, progress, sampling
 from cohortwise.operators.reshape import stack
 from cohortwise.plans.cohort import OUTCOME_SOURCES, enrolment_cohort
 from cohortwise.plans.outcomes import DEFAULT_FOREST, OUTCOME_PROBLEM
-from cohortwise.runtime import materialise, run_together, small_table
+from cohortwise.runtime import materialise, small_table
 from cohortwise.schemas import CLICK_FEATURES, DEMOGRAPHICS, ENROLMENT, GROUP_COLUMNS, LABEL, OUTCOME, PRESENTATION
 from cohortwise.sources.catalog import Catalog
 
@@ -54,17 +53,19 @@ def early_warning_auc(
         raise ValueError("At least one cutoff day is needed")
     rows, n_rows = _features_at_cutoffs(spark, source, days)
 
-    def held_out(day: int) -> DataFrame:
-        training, test = (rows.where(f"cutoff_day = {day} AND split = '{split}'") for split in ("train", "test"))
-        forest = fit_forest(training, OUTCOME_PROBLEM, settings, alone=False)
+    def held_out(day: int, forest: Forest) -> DataFrame:
+        test = rows.where(f"cutoff_day = {day} AND split = 'test'")
         scored = test.select("cutoff_day", LABEL, forest.prediction().alias("score"))
         return scored if forest.n_rows.any() else scored.limit(0)
 
     def auc(scored: DataFrame, name: str) -> DataFrame:
         return metrics.roc_auc(scored, LABEL, "score", ["cutoff_day"], n_rows).selectExpr("cutoff_day", f"auc {name}")
 
-    sizes = [size for _, size in rows.where("split = 'train'").groupBy("cutoff_day").count().collect()]
-    predicted = run_together(spark, [partial(held_out, day) for day in days], concurrent_fits(spark, [settings], sizes))
+    training = rows.where("split = 'train'")
+    sizes = dict(training.groupBy("cutoff_day").count().collect())
+    subsets = {f"cutoff_day = {day}": sizes.get(day, 0) for day in days}
+    at_once = concurrent_fits(spark, [settings], list(sizes.values()))
+    predicted = list(map(held_out, days, fit_forests(training, OUTCOME_PROBLEM, subsets, [settings], at_once)))
     cohorts = rows.groupBy("cutoff_day").agg(
         F.expr("count(*) AS n_enrolled"),
         F.expr(f"count_if({LABEL} = 1) AS n_positive"),

@@ -77,6 +77,13 @@ def test_every_cutoff_of_many_rows_gets_a_forest(spark, sources, many_rows):
     assert len(found) == 2 and found.forest_auc.between(0, 1).all()
 
 
+def test_cutoffs_are_binned_once_and_do_not_affect_each_other(spark, sources, binnings):
+    together = frame(progress.early_warning_auc(spark, sources["small"], [28, 112], STUMPS), ["cutoff_day"])
+    assert len(binnings) == 1
+    alone = frame(progress.early_warning_auc(spark, sources["small"], [28], STUMPS), ["cutoff_day"])
+    assert together.forest_auc[28] == pytest.approx(alone.forest_auc[28], rel=1e-12)
+
+
 def test_scores_of_many_rows_are_predicted_within_the_training_range(spark, sources, many_rows):
     predictions = scores.predict_score(spark, sources["awkward"], settings=STUMPS)
     found = frame(predictions)
