@@ -17,6 +17,8 @@ WRITER_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Small row groups keep the buffers of writers small and let readers split the files evenly.
     "parquet.block.size": str(16 << 20),
+    # A step is read only after its write has returned. On a local disk, a marker would cost two child processes.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 PARTITIONS_PER_FILE = 3
 
@@ -50,7 +52,8 @@ class Steps:
         database = self.spark.conf.get("spark.sql.globalTempDatabase")
         (df.coalesce(self._n_files()) if self._few_files else df).createGlobalTempView(view)
         try:
-            self._writer.table(f"{database}.{view}").write.parquet(folder.path)
+            folder.prepare_for_table()
+            self._writer.table(f"{database}.{view}").write.mode("append").parquet(folder.path)
         except Exception:
             folder.discard()
             raise

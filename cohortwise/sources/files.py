@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -86,6 +87,20 @@ class ScratchFolder(Location):
             root = context.getCheckpointDir()
         super().__init__(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
+    def prepare_for_table(self) -> None:
+        """On a local or mounted disk, make the folders that Spark's writers start with, as Hadoop would make them.
+
+        Without its native library, Hadoop starts ``chmod`` for each. A starting child shares the memory of the
+        JVM, so a monitor that adds up processes sees the application at twice its size, and may stop it.
+        """
+        if self._system.getUri().getScheme() != "file":
+            return
+        permissions = getattr(self.spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
+        mode, own = 0o777 & ~permissions.getUMask(self._system.getConf()).toShort(), self._handle.toUri().getPath()
+        for folder in (Path(own), Path(own, "_temporary"), Path(own, "_temporary", "0")):
+            folder.mkdir(parents=True)
+            folder.chmod(mode)
+
     def discard(self) -> None:
         self._system.delete(self._handle, True)
 

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortwise.llm import frames
 from cohortwise.llm.sorting import running_sums, whole_groups
@@ -47,3 +48,17 @@ def test_whole_groups_are_never_divided(seed):
     keys, batches = sorted_batches(seed)
     found = [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"])]
     assert sum(found, []) == keys and sum(len(set(part)) for part in found) == len(set(keys))
+
+
+def test_only_tasks_have_hadoop_create_the_files_and_folders_of_a_step(spark, monkeypatch):
+    write, were_ready = DataFrameWriter.parquet, []
+
+    def watched_write(writer, path):
+        were_ready.append(Path(urlparse(path).path, "_temporary", "0").is_dir())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    with Steps(spark) as steps:
+        table = steps.write(spark.range(3))
+        assert were_ready == [True] and table.count() == 3
+        assert all("part-" in file.name for file in folder_of(table).iterdir())
