@@ -6,7 +6,7 @@ merge sibling leaves that vote alike, and so blur the probabilities that rank st
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.vectors import input_array, input_columns, map_rows, pick
-from cohortwise.models.histograms import MAX_BINS, MAX_LEVELS, Fit, Growth, grow_forests
+from cohortwise.models.histograms import MAX_BINS, MAX_LEVELS, Fit, Growth, descend, grow_forests
 from cohortwise.models.leaves import PERMILLE, Leaves
 from cohortwise.operators.sampling import uniform_sample
 from cohortwise.runtime import run_together
@@ -36,6 +36,9 @@ MAX_TRAINING_ROWS_PER_TASK = 50_000
 # On more rows than this, those caches cost too much, and shallow forests are grown without them.
 MANY_ROWS = 100_000
 
+# A batch of rows goes down this many shallow trees at a time, which keeps their bitmaps in the processor's cache.
+TREES_PER_DESCENT = 8
+
 # How many of n features each split may choose from, before rounding down.
 FEATURE_SUBSETS = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda n: n / 3, "all": lambda n: n}
 
@@ -136,14 +139,10 @@ class Forest:
             level = np.flatnonzero(self.depth == depth)
             values[level] = np.where(splits[self.parent[level]], values[level], values[self.parent[level]])
 
-        flat, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         total = np.zeros((len(rows), len(variants)))
-        for root in np.flatnonzero(self.depth == 0):
-            node = np.full(len(rows), root)
-            for _ in range(self.settings.max_depth):
-                tested = pick(flat, starts + pick(self.feature, node))
-                node = pick(self.children, node + node + (tested > pick(self.threshold, node)))
-            total += values.take(node, axis=0)
+        by_tree = self._descend_by_bitmaps if self.settings.max_depth < MAX_LEVELS else self._descend_by_lookups
+        for reached in by_tree(rows, values):
+            total += reached
         return total / n_trees
 
     def prediction(self) -> Column:
@@ -191,6 +190,31 @@ class Forest:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    def _descend_by_lookups(self, rows: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the ``values`` of the leaves that the rows reach."""
+        flat, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        for root in np.flatnonzero(self.depth == 0):
+            node = np.full(len(rows), root)
+            for _ in range(self.settings.max_depth):
+                tested = pick(flat, starts + pick(self.feature, node))
+                node = pick(self.children, node + node + (tested > pick(self.threshold, node)))
+            yield values.take(node, axis=0)
+
+    def _descend_by_bitmaps(self, rows: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The same for shallow trees. They split at the limits of few bins, and each such test is made only once."""
+        levels = [np.flatnonzero(self.depth == 0)[:, None]]
+        for _ in range(self.settings.max_depth):
+            levels.append(self.children[levels[-1]].reshape(len(levels[0]), -1))
+        above, width = np.hstack(levels)[:, : 2**self.settings.max_depth - 1], len(self.features)
+        limits, ranks = np.unique(self.threshold[above], return_inverse=True)
+        distinct, tests = np.unique(ranks * width + self.feature[above], return_inverse=True)
+        columns = np.ascontiguousarray(rows.T)
+        goes_right = np.array([np.packbits(columns[test % width] > limits[test // width]) for test in distinct])
+        for start in range(0, len(tests), TREES_PER_DESCENT):
+            trees = slice(start, start + TREES_PER_DESCENT)
+            for leaves, reached in zip(levels[-1][trees], descend(goes_right, tests[trees].T, len(rows))):
+                yield values[leaves].take(reached, axis=0)
+
     def _splits(self, settings: ForestSettings) -> np.ndarray:
         """Which nodes split under stricter settings. If one does not, neither does any below it."""
         is_allowed = (self.depth < settings.max_depth) & (self.n_rows >= settings.min_split_rows)

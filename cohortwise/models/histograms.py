@@ -7,6 +7,8 @@
 Every row counts in every level. Nothing is kept per row and tree: a row's node follows from the splits so far,
 and its bootstrap count from the hash of its key. So time is linear in the rows, and a task's memory is bounded.
 Rows of a block that agree in all bins may form one *point*: each is drawn on its own, but they descend together.
+The forests of a cross-validation draw alike and mostly split alike, so they are grown as a *team*: each row is
+tallied once for all of them, and again only for a forest in which it reaches another node than in the first.
 
 Trees are laid out as heaps, in which node i has the children 2i + 1 and 2i + 2. A *tally* is a complex number
 that holds a count of rows and the sum of their labels, so that one addition updates both.
@@ -44,6 +46,11 @@ MAX_MERGED_SHARE = 0.75
 MAX_MASKED_NODES = 16
 # Within a block, a tally of whole labels is one number: the count of rows plus this many times the sum of labels.
 LABEL_UNIT = 2**22
+# Forests form a team if, grown apart, they would tally more than this many points for each row of the table.
+MIN_TEAM_OVERLAP = 2.5
+# A team sums this many blocks at once by fold, node and fine bin. In levels with more such cells, it works apart.
+TEAM_BLOCKS = 4
+MAX_TEAM_CELLS = 2**15
 # Every task hands on histograms for all nodes, which pays only from this many rows on.
 MIN_ROWS_PER_TASK = 50_000
 # Trees are grown in groups whose histograms have at most this many tallies, or 64 MB.
@@ -89,14 +96,20 @@ class View(NamedTuple):
     subset: int
     own_bins: list[np.ndarray]
 
-    def read(self, saved: dict[str, bytes]) -> Block:
+    def unpack(self, saved: dict[str, bytes]) -> tuple[Block, np.ndarray]:
+        """All rows of a block in their fine bins, and for each subset which of them belong to it."""
         labels, hashes = np.frombuffer(saved["labels"]), np.frombuffer(saved["hashes"], np.uint64)
-        rows = np.flatnonzero(np.frombuffer(saved["members"], bool).reshape(-1, len(labels))[self.subset])
-        points = np.frombuffer(saved["points"], bool).cumsum()[rows] - 1
+        bins = np.frombuffer(saved["bins"], _bin_type(map(len, self.own_bins))).reshape(len(self.own_bins), -1)
+        points = np.frombuffer(saved["points"], bool).cumsum() - 1
+        return Block(bins, points, labels, hashes), np.frombuffer(saved["members"], bool).reshape(-1, len(labels))
+
+    def read(self, saved: dict[str, bytes]) -> Block:
+        shared, members = self.unpack(saved)
+        rows = np.flatnonzero(members[self.subset])
+        points = shared.points[rows]
         is_first = np.diff(points, prepend=-1) > 0
-        shared = np.frombuffer(saved["bins"], _bin_type(map(len, self.own_bins))).reshape(len(self.own_bins), -1)
-        bins = np.array(list(map(pick, self.own_bins, shared.take(points[is_first], axis=1))))
-        return Block(bins, is_first.cumsum() - 1, labels[rows], hashes[rows])
+        bins = np.array(list(map(pick, self.own_bins, shared.bins.take(points[is_first], axis=1))))
+        return Block(bins, is_first.cumsum() - 1, shared.labels[rows], shared.hashes[rows])
 
 
 class Heaps(NamedTuple):
@@ -125,20 +138,41 @@ def grow_forests(
     with staged(sampled_share(df, key, share)) as sample:
         limits = run_together(spark, [partial(find_limits, sample, fit) for fit in fits])
     edges = [np.unique(values[values < np.inf]) for values in np.hstack(limits)]
+    views = [View(conditions.index(fit.condition), list(map(_own_bins, own, edges))) for fit, own in zip(fits, limits)]
 
-    def grow(blocks: DataFrame, fit: Fit, own_limits: np.ndarray) -> dict[str, np.ndarray]:
-        view, growth = View(conditions.index(fit.condition), list(map(_own_bins, own_limits, edges))), fit.growth
-        per_tree = 2 ** max(growth.max_depth - 1, 0) * growth.features_per_split * growth.n_bins
-        trees, n_together = range(growth.n_trees), max(1, MAX_TALLIES // per_tree)
-        groups = [_grow(blocks, view, trees[start : start + n_together], growth) for start in trees[::n_together]]
-        return _as_nodes(Heaps(*map(np.concatenate, zip(*groups))), own_limits)
+    def grow(blocks: DataFrame, team: list[int], trees: range) -> dict[int, Heaps]:
+        return dict(zip(team, _grow(blocks, [views[index] for index in team], trees, fits[team[0]].growth)))
 
     numbers = [f"double({quoted(name)})" for name in [label, *input_columns(features)]]
     members = [f"({condition}) IS TRUE" for condition in conditions]
     rows = df.select(F.xxhash64(*key), *map(F.expr, numbers + members))
     blocks = rows.mapInArrow(partial(_pack, edges), _BLOCK_SCHEMA)
     with staged(blocks.repartition(task_count(spark, max(fit.n_rows for fit in fits), MIN_ROWS_PER_TASK))) as blocks:
-        return run_together(spark, [partial(grow, blocks, *each) for each in zip(fits, limits)], at_once)
+        teams = _teams(blocks, fits, [len(own) + 1 for own in edges])
+        jobs = [(team, trees) for team in teams for trees in _tree_groups(fits[team[0]].growth, len(team))]
+        grown = run_together(spark, [partial(grow, blocks, *job) for job in jobs], at_once)
+    groups = [[heaps[index] for heaps in grown if index in heaps] for index in range(len(fits))]
+    return [_as_nodes(Heaps(*map(np.concatenate, zip(*heaps))), own) for heaps, own in zip(groups, limits)]
+
+
+def _teams(blocks: DataFrame, fits: Sequence[Fit], n_fine_bins: Sequence[int]) -> list[list[int]]:
+    """Divide the numbers of the fits into teams. A forest that would gain nothing from one is left on its own."""
+    if len(fits) == 1:
+        return [[0]]
+    n_rows, n_bytes = blocks.selectExpr("sum(length(points))", "sum(length(bins))").first()
+    n_points, teams = n_bytes // (len(n_fine_bins) * _bin_type(n_fine_bins).itemsize), []
+    for growth in dict.fromkeys(fit.growth for fit in fits):
+        alike = [index for index, fit in enumerate(fits) if fit.growth == growth]
+        overlap = sum(min(fits[index].n_rows, n_points) for index in alike) / n_rows
+        teams += [alike] if overlap > MIN_TEAM_OVERLAP else [[index] for index in alike]
+    return teams
+
+
+def _tree_groups(growth: Growth, n_forests: int) -> list[range]:
+    """The trees that are grown together. A team has a group for each of its forests, to keep as many cores busy."""
+    per_tree = n_forests * 2 ** max(growth.max_depth - 1, 0) * growth.features_per_split * growth.n_bins
+    trees, size = range(growth.n_trees), max(1, min(MAX_TALLIES // per_tree, math.ceil(growth.n_trees / n_forests)))
+    return [trees[start : start + size] for start in trees[::size]]
 
 
 def _share_for_limits(n_rows: int, n_bins: int) -> float:
@@ -209,36 +243,37 @@ def _level(depth: int) -> slice:
     return slice(2**depth - 1, 2 ** (depth + 1) - 1)
 
 
-def _grow(blocks: DataFrame, view: View, trees: range, growth: Growth) -> Heaps:
-    """Grow some trees together, in one job per level. A tree's draws depend only on the seed and its number."""
-    n_levels, width = max(growth.max_depth, 1), len(view.own_bins)
-    shape = (len(trees), _level(n_levels).stop)
+def _grow(blocks: DataFrame, views: Sequence[View], trees: range, growth: Growth) -> list[Heaps]:
+    """Grow some trees for each view, in one job per level. A tree's draws depend only on the seed and its number."""
+    n_levels, width = max(growth.max_depth, 1), len(views[0].own_bins)
+    shape = (len(views) * len(trees), _level(n_levels).stop)
     heaps = Heaps(np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape, complex))
     generators = [np.random.default_rng([growth.seed % 2**64, tree]) for tree in trees]
     multipliers = np.array([each.integers(2**64, dtype=np.uint64) | 1 for each in generators])
-    is_open = np.ones((len(trees), 1), bool)
+    is_open = np.ones((shape[0], 1), bool)
     for depth in range(n_levels):
         level = _level(depth)
         tried = np.array([each.random((2**depth, width)).argsort() for each in generators], np.min_scalar_type(width))
         tried = np.sort(tried[:, :, : growth.features_per_split])
         tests = (heaps.feature * MAX_BINS + heaps.last_left_bin)[:, : level.start]
-        sums = partial(_sum_up, view, tests, tried, multipliers if growth.bootstrap else None, growth.n_bins)
+        sums = partial(_sum_up, views, tests, tried, multipliers if growth.bootstrap else None, growth.n_bins)
         best = _best_splits(blocks.mapInArrow(sums, _HISTOGRAM_SCHEMA), (tried.shape[2], 2**depth, growth.n_bins))
 
         splits = is_open & (best["gain"] > 0) & (depth < growth.max_depth)
-        heaps.feature[:, level] = np.take_along_axis(tried, best["choice"][:, :, None], 2)[:, :, 0] * splits
+        chosen = np.take_along_axis(np.vstack([tried] * len(views)), best["choice"][:, :, None], 2)
+        heaps.feature[:, level] = chosen[:, :, 0] * splits
         heaps.last_left_bin[:, level] = best["last_left_bin"] * splits
         heaps.gain[:, level] = np.where(splits, best["gain"], 0)
         heaps.tally[:, level] = best["sides"].sum(axis=2)
-        heaps.tally[:, _level(depth + 1)] = best["sides"].reshape(len(trees), -1)
+        heaps.tally[:, _level(depth + 1)] = best["sides"].reshape(shape[0], -1)
         is_open = splits.repeat(2, axis=1)
         if not is_open.any():
             break
-    return heaps
+    return [Heaps(*own) for own in zip(*(np.split(values, len(views)) for values in heaps))]
 
 
 def _sum_up(
-    view: View,
+    views: Sequence[View],
     tests: np.ndarray,
     tried: np.ndarray,
     multipliers: np.ndarray | None,
@@ -246,10 +281,16 @@ def _sum_up(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """For each tree, tally a task's rows by tried feature, node and bin. ``tests`` are the splits above the nodes."""
-    n_trees, n_nodes, n_tried = tried.shape
+    n_trees, (_, n_nodes, n_tried) = len(tests), tried.shape
     histograms = np.zeros((n_trees, n_tried, n_nodes, n_bins), complex)
-    for block in _filled_up(view.read(row.as_py()) for batch in batches for row in batch.to_struct_array()):
-        _add_block(histograms, block, tests, tried, multipliers)
+    saved = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for some in itertools.batched(saved, TEAM_BLOCKS) if len(views) > 1 else [saved]:
+        if len(views) > 1 and (folded := _read_folds(some, views, n_nodes)):
+            _add_for_team(histograms, *folded, views, tests, tried, multipliers)
+            continue
+        for view, own, own_tests in zip(views, np.split(histograms, len(views)), np.split(tests, len(views))):
+            for block in _filled_up(map(view.read, some)):
+                _add_block(own, block, own_tests, tried, multipliers)
     for tree, histogram in enumerate(histograms.reshape(n_trees, -1)):
         cells = np.flatnonzero(histogram.real > 0).astype(np.int32)
         yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "tallies": [histogram[cells].tobytes()]})
@@ -274,7 +315,7 @@ def _add_block(
     once, (distinct, tests) = _weights(block.labels, int(times_drawn.max())), np.unique(tests, return_inverse=True)
     goes_right = np.array([np.packbits(block.bins[test // MAX_BINS] > test % MAX_BINS) for test in distinct.tolist()])
     for trees in itertools.batched(range(len(tried)), TREES_PER_SWEEP):
-        nodes = [_descend(goes_right, tests[tree], n_points) for tree in trees]
+        nodes = [descend(goes_right, tests[tree], n_points) for tree in trees]
         for start in range(0, n_points, CACHED_ROWS):
             some = slice(start, start + CACHED_ROWS)
             rows = slice(*np.searchsorted(block.points, [some.start, some.stop]))
@@ -291,6 +332,68 @@ def _add_block(
                 histograms[tree] += _as_tallies(sums)
 
 
+def _read_folds(saved: Iterable[dict], views: Sequence[View], n_nodes: int) -> tuple[Block, np.ndarray] | None:
+    """Some blocks as one with a point per row, and each row's fold: the number of the view that leaves it out.
+
+    None if the team must work apart: the rows form no folds, the level is too wide, or sums would be rounded.
+    """
+    if len(views) * n_nodes * max(map(len, views[0].own_bins)) > MAX_TEAM_CELLS:
+        return None
+    blocks, members = zip(*map(views[0].unpack, saved))
+    left_out = ~np.hstack(members)[[view.subset for view in views]]
+    labels, hashes = np.hstack([each.labels for each in blocks]), np.hstack([each.hashes for each in blocks])
+    if (left_out.sum(axis=0) != 1).any() or len(_weights(labels, int(_poisson_quantiles().max()))) > 1:
+        return None
+    bins = np.hstack([each.bins.take(each.points, axis=1) for each in blocks])
+    return Block(bins, np.arange(len(labels)), labels, hashes), left_out.argmax(axis=0).astype(np.uint16)
+
+
+def _add_for_team(
+    histograms: np.ndarray,
+    block: Block,
+    folds: np.ndarray,
+    views: Sequence[View],
+    tests: np.ndarray,
+    tried: np.ndarray,
+    multipliers: np.ndarray | None,
+) -> None:
+    """Add rows in fine bins to the histograms of a team. These and ``tests`` list the trees forest after forest."""
+    (n_trees, n_nodes, n_tried), n_fine = tried.shape, max(map(len, views[0].own_bins))
+    own_bins = np.array([[own.take(range(n_fine), mode="clip") for own in view.own_bins] for view in views])
+    feature, last_left_bin = np.divmod(tests, MAX_BINS)
+    goes_left = own_bins[np.arange(len(tests))[:, None] // n_trees, feature] <= last_left_bin[:, :, None]
+    distinct, tests = np.unique(feature * n_fine + goes_left.sum(axis=2) - 1, return_inverse=True)
+    goes_right = np.array([np.packbits(block.bins[test // n_fine] > test % n_fine) for test in distinct.tolist()])
+
+    times_drawn, learns, fold_starts = _poisson_quantiles(), folds != np.arange(len(views))[:, None], folds * n_nodes
+    (once,), draws = _weights(block.labels, int(times_drawn.max())), np.ones(len(folds), np.uint8)
+    weights = once.copy()
+    for tree in range(n_trees):
+        if multipliers is not None:
+            bits = np.multiply(block.hashes, multipliers[tree], out=weights.view(np.uint64))
+            bits >>= 48
+            draws = pick(times_drawn, bits.view(np.int64))
+            np.multiply(once, draws, out=weights)
+        first, *others = descend(goes_right, tests[tree::n_trees].T, len(folds))
+        bins, is_drawn = _tried_bins(tried[tree], block.bins, first), draws > 0
+        by_fold = _sum_by_bin(fold_starts + first, bins, weights, len(views) * n_nodes, n_fine)
+        by_fold = by_fold.reshape(n_tried, len(views), n_nodes, n_fine).swapaxes(0, 1)
+        sums = by_fold.sum(axis=0) - by_fold
+        for forest, nodes in enumerate(others, start=1):
+            rows = np.flatnonzero((nodes != first) & learns[forest] & is_drawn)
+            moved, nodes = pick(weights, rows), pick(nodes, rows)
+            sums[forest] -= _sum_by_bin(pick(first, rows), [pick(each, rows) for each in bins], moved, n_nodes, n_fine)
+            sums[forest] += _sum_by_bin(nodes, _looked_up(tried[tree], block.bins, nodes, rows), moved, n_nodes, n_fine)
+        histograms[tree::n_trees] += _as_tallies([_join_bins(sums, own_bins[:, tried[tree].T], histograms.shape[-1])])
+
+
+def _join_bins(sums: np.ndarray, own_bins: np.ndarray, n_bins: int) -> np.ndarray:
+    """Add up the fine bins of the last axis. ``own_bins`` has the same shape, and the bin that holds each."""
+    n_cells = math.prod(sums.shape[:-1]) * n_bins
+    cells = np.arange(0, n_cells, n_bins).reshape(*sums.shape[:-1], 1) + own_bins
+    return np.bincount(cells.ravel(), sums.ravel(), n_cells).reshape(*sums.shape[:-1], n_bins)
+
+
 def _weights(labels: np.ndarray, most_draws: int) -> np.ndarray:
     """Each row's count and label, as two lines of a matrix. They share one line if all its sums stay exact."""
     is_small = most_draws * len(labels) < LABEL_UNIT and most_draws * np.abs(labels).sum() < 2**52 / LABEL_UNIT
@@ -309,8 +412,7 @@ def _as_tallies(sums: Sequence[np.ndarray]) -> np.ndarray:
 def _tried_bins(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
     """Each point's bin of the first feature that its node tries, then of the second, and so on."""
     if len(tried) > MAX_MASKED_NODES:
-        points, nodes = np.arange(len(nodes)), nodes.astype(np.intp)
-        return [pick(bins, pick(starts, nodes) + points) for starts in tried.T.astype(np.intp) * len(points)]
+        return _looked_up(tried, bins, nodes, np.arange(len(nodes)))
     masks, found = [(nodes == node).view(np.uint8) for node in range(len(tried))], []
     for features in tried.T.tolist():
         trying: dict[int, np.ndarray] = {}
@@ -320,6 +422,12 @@ def _tried_bins(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> list[
     return found
 
 
+def _looked_up(tried: np.ndarray, bins: np.ndarray, nodes: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
+    """``_tried_bins`` for some of the points, which have reached ``nodes``."""
+    nodes = nodes.astype(np.intp)
+    return [pick(bins, pick(starts, nodes) + points) for starts in tried.T.astype(np.intp) * bins.shape[1]]
+
+
 def _sum_by_bin(
     nodes: np.ndarray, bins: Sequence[np.ndarray], weights: np.ndarray, n_nodes: int, n_bins: int
 ) -> np.ndarray:
@@ -342,13 +450,20 @@ def _poisson_quantiles() -> np.ndarray:
     return np.searchsorted(at_most, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _descend(goes_right: np.ndarray, tests: np.ndarray, n_rows: int) -> np.ndarray:
-    """Each row's node in the level below some splits. The rows of a node are a bitmap, so eight move at a time."""
-    nodes, members = np.zeros(n_rows, np.uint8), np.full((1, math.ceil(n_rows / 8)), 255, np.uint8)
-    for depth in range(len(tests).bit_length()):
-        right = members & goes_right[tests[_level(depth)]]
-        nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right), count=n_rows)
-        members = np.concatenate([members ^ right, right], axis=1).reshape(2 * len(right), -1)
+def descend(goes_right: np.ndarray, tests: np.ndarray, n_rows: int) -> np.ndarray:
+    """Each row's node in the level below some splits. The rows of a node are a bitmap, so eight move at a time.
+
+    ``tests`` is a heap of places in the bitmaps ``goes_right``. With a column per tree, each tree gives a line.
+    """
+    nodes, n_levels = np.zeros((*tests.shape[1:], n_rows), np.uint8), len(tests).bit_length()
+    members = np.full((1, math.ceil(n_rows / 8)), 255, np.uint8)
+    for depth in range(n_levels):
+        right = goes_right[tests[_level(depth)]]
+        right &= members
+        nodes += nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(right), axis=-1, count=n_rows)
+        if depth < n_levels - 1:
+            members = np.concatenate([members ^ right, right], axis=1).reshape(2 * len(right), *right.shape[1:])
     return nodes
 
 

@@ -18,6 +18,7 @@ from cohortwise.schemas import (
     CLICKS_PREFIX,
     DAYS_PREFIX,
     ENROLMENT,
+    PRESENTATION,
     SITE,
     TOTAL_COLUMNS,
     activity_columns,
@@ -49,8 +50,12 @@ def slotted_clicks(clicks: DataFrame, sites: DataFrame, activities: Sequence[str
 
     The slot is the type's place in ``activities``, from 1. Other types get 0, and no type gets null.
     """
-    slots = sites.selectExpr(*SITE, f"int(array_position({array_literal(activities)}, activity_type)) AS slot")
-    return clicks.where("id_student IS NOT NULL").join(slots, SITE)
+    slot = f"int(array_position({array_literal(activities)}, activity_type)) AS slot"
+    slots = sites.selectExpr("id_site", *[f"{code} AS _site_{code}" for code in PRESENTATION], slot)
+    # A site is found fastest by its number alone. With "=", Spark would also hash both codes of every record.
+    is_own_site = " AND ".join(f"{code} BETWEEN _site_{code} AND _site_{code}" for code in PRESENTATION)
+    records = clicks.where("id_student IS NOT NULL").join(slots, "id_site").where(is_own_site)
+    return records.drop(*[f"_site_{code}" for code in PRESENTATION])
 
 
 def tally(records: DataFrame, by: Sequence[str]) -> DataFrame:

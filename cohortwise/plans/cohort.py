@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise import runtime
 from cohortwise.functions import derived
 from cohortwise.functions.vectors import input_columns
 from cohortwise.operators import joins
@@ -152,10 +153,12 @@ def build_master(
     clicks: DataFrame,
     sites: DataFrame,
     columns: Sequence[str] | None = None,
+    sort_merge: bool = False,
 ) -> DataFrame:
     """The counted master table: registered enrolments with their demographics, outcome and engagement.
 
     Given the ``columns`` that will be read, it works out no more engagement than those need.
+    With ``sort_merge``, no table of enrolments is broadcast.
     """
     needed = set([*ACTIVITY_COLUMNS, *TOTAL_COLUMNS] if columns is None else columns)
     activities = [name for name in ACTIVITY_TYPES if needed.intersection(activity_columns([name]))]
@@ -163,6 +166,8 @@ def build_master(
         engagement = wide_features(clicks, sites, activities)
     else:
         engagement = active_enrolments(clicks, sites)
+    if sort_merge:
+        registrations, engagement = registrations.hint("merge"), engagement.hint("merge")
     return joins.enrolment_master(students, registrations, engagement)
 
 
@@ -183,7 +188,10 @@ def submission_cohort(spark: SparkSession, source: str, columns: Sequence[str] |
 def _master_for(
     columns: Sequence[str] | None, students: DataFrame, registrations: DataFrame, clicks: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    return build_master(_narrowed(students, columns), _narrowed(registrations, columns), clicks, sites, columns)
+    # Millions of enrolments compress well enough to pass for a small table, which Spark would broadcast.
+    are_many = registrations.count() > runtime.ROWS_PER_TASK
+    students, registrations = _narrowed(students, columns), _narrowed(registrations, columns)
+    return build_master(students, registrations, clicks, sites, columns, sort_merge=are_many)
 
 
 def _narrowed(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:

@@ -17,7 +17,15 @@ from cohortwise.operators import metrics, sampling
 from cohortwise.plans.cleaning import feature_matrix
 from cohortwise.plans.cohort import OUTCOME_SOURCES, Cohort, enrolment_cohort
 from cohortwise.plans.risk_model import load_model, save_model
-from cohortwise.runtime import freeing_intermediates, materialise, run_together, small_table
+from cohortwise.runtime import (
+    MANY_GROUPS_SETTINGS,
+    freeing_intermediates,
+    hand_back,
+    materialise,
+    run_together,
+    side_session,
+    small_table,
+)
 from cohortwise.schemas import ACTIVITY_COLUMNS, ENROLMENT, LABEL, OUTCOME, OUTCOME_FEATURES
 from cohortwise.sources.outputs import Outputs
 
@@ -168,12 +176,13 @@ def cross_validate_outcome(
     spark: SparkSession, source: str, output: str | None = None, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Give every enrolment a risk from a forest that never saw it, and save each fold's ROC AUC."""
-    folded = sampling.with_stratified_folds(feature_matrix(spark, source), ENROLMENT, LABEL)
+    rows = feature_matrix(side_session(spark, MANY_GROUPS_SETTINGS), source)
+    folded = sampling.with_stratified_folds(rows, ENROLMENT, LABEL)
     predicted = tuning.out_of_fold(folded, OUTCOME_PROBLEM, [settings])
     risks = materialise(predicted.selectExpr(*ENROLMENT, LABEL, "fold", "predictions[0] AS probability"))
     aucs = metrics.roc_auc(risks, LABEL, "probability", ["fold"]).rollup("fold").agg(F.avg("auc").alias("auc"))
     Outputs(spark, output).write_csv("fold_aucs", aucs.selectExpr("coalesce(string(fold), 'mean') AS fold", "auc"))
-    return risks
+    return hand_back(spark, risks)
 
 
 @freeing_intermediates()

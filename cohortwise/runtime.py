@@ -22,6 +22,8 @@ ROWS_PER_TASK = 500_000
 
 # The JVM only interprets longer methods, so very wide stages run faster in separate pieces.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Spark tries a small table of groups first. With a group per enrolment it is soon full, and only costs time.
+MANY_GROUPS_SETTINGS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 _materialised: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _changing_settings = threading.RLock()

@@ -1,6 +1,7 @@
 """Forests on many rows. A few hundred rows count as many here."""
 
 from dataclasses import replace
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 
 from cohortwise.functions.vectors import input_columns
 from cohortwise.models import histograms, tuning
-from cohortwise.models.forest import FOREST_SEED, Forest, ForestSettings, Problem, fit_forest
+from cohortwise.models.forest import FOREST_SEED, Forest, ForestSettings, Problem, fit_forest, fit_forests
+from cohortwise.runtime import run_together
 from tests.support import frame
 
 PROBLEM = Problem(["id"], ["signal", "mostly_zero", "steps", "constant"], "y")
@@ -85,6 +87,43 @@ def test_folds_are_binned_once_and_predicted_as_if_fitted_alone(spark, rows, bin
         assert found[held_out.id] == pytest.approx(predictions(alone, held_out), rel=1e-12)
 
 
+def training_sets(rows: pd.DataFrame, n_folds: int) -> dict[str, int]:
+    return {f"fold != {fold}": int((rows.fold != fold).sum()) for fold in range(n_folds)}
+
+
+def test_a_row_is_not_tallied_anew_for_each_fold_that_learns_from_it(spark, rows, many_rows, monkeypatch):
+    tallied, sum_by_bin = spark.sparkContext.accumulator(0), histograms._sum_by_bin
+
+    def counting_sum(nodes, *others):
+        tallied.add(len(nodes))
+        return sum_by_bin(nodes, *others)
+
+    monkeypatch.setattr(histograms, "_sum_by_bin", counting_sum)
+    rows, settings = rows.assign(fold=rows.id % 5, y=(rows.y > 2) * 1), replace(RANDOM, max_depth=2)
+    fit_forests(spark.createDataFrame(rows).coalesce(8), PROBLEM, training_sets(rows, 5), [settings], at_once=5)
+    assert 1 <= tallied.value / (len(rows) * settings.n_trees * settings.max_depth) < 1.5
+
+
+@pytest.mark.parametrize(
+    ("change", "settings"),
+    [
+        ("y = (y > 2) * 1", RANDOM),
+        ("y = y // 1 - 3", replace(RANDOM, bootstrap=False, max_depth=6, max_bins=200, n_trees=3)),
+        ("y = y / 3", replace(RANDOM, max_depth=2, n_trees=1)),
+        ("y = y // 1\nfold = id % 9", replace(RANDOM, max_depth=2, n_trees=1)),
+    ],
+    ids=["classes", "wide_levels", "fractions", "rows_outside_the_folds"],
+)
+def test_folds_that_are_grown_together_get_the_forests_they_get_alone(spark, rows, many_rows, change, settings):
+    rows = rows.assign(fold=rows.id % 4).eval(change)
+    table, subsets = spark.createDataFrame(rows).coalesce(2), training_sets(rows, 4)
+    together = fit_forests(table, PROBLEM, subsets, [settings], at_once=4)
+    alone = run_together(spark, [partial(fit_forest, table.where(each), PROBLEM, settings) for each in subsets])
+    for found, expected in zip(together, alone, strict=True):
+        assert np.array_equal(found.feature, expected.feature) and np.array_equal(found.threshold, expected.threshold)
+        assert np.array_equal(found.n_rows, expected.n_rows) and found.value == pytest.approx(expected.value, rel=1e-12)
+
+
 def test_rows_with_equal_features_descend_together_but_are_drawn_apart(spark, rows, many_rows):
     order, is_first = histograms._merge_equal_rows(np.array([[1, 2, 1, 1, 2], [0, 0, 0, 3, 0]], np.uint8))
     assert order.tolist() == [0, 2, 1, 4, 3] and is_first.tolist() == [True, False, True, False, True]

@@ -8,7 +8,7 @@ import pytest
 from cohortwise import runtime
 from cohortwise.models import tuning
 from cohortwise.models.forest import ForestSettings, Problem
-from cohortwise.plans import engagement, outcomes, progress, scores
+from cohortwise.plans import cohort, engagement, outcomes, progress, scores
 from cohortwise.streaming.archives import stream_archive_ingest
 from tests.support import arrow_table, assert_rows, frame, plan_of, zipped
 
@@ -66,6 +66,30 @@ def test_every_fold_of_many_rows_gets_its_risks(spark, sources, many_rows):
     assert set(found.fold) == set(others) and found.probability.to_numpy() == pytest.approx(found.fold.map(others))
 
 
+def test_folds_are_prepared_with_settings_for_many_groups_in_any_session(spark, sources, many_rows, monkeypatch):
+    seen, out_of_fold = [], tuning.out_of_fold
+
+    def settings_of(session):
+        return {key: session.conf.get(key, None) for key in runtime.MANY_GROUPS_SETTINGS}
+
+    def watched_folds(rows, *others):
+        seen.append(settings_of(rows.sparkSession))
+        return out_of_fold(rows, *others)
+
+    monkeypatch.setattr(tuning, "out_of_fold", watched_folds)
+    before = settings_of(spark)
+    risks = outcomes.cross_validate_outcome(spark, sources["awkward"], settings=STUMPS)
+    assert seen == [runtime.MANY_GROUPS_SETTINGS] and settings_of(spark) == before
+    assert risks.sparkSession is spark and set(frame(risks).fold) == set(range(5))
+
+
+def test_many_enrolments_are_not_broadcast_however_small_their_files_are(spark, sources, small_tasks, monkeypatch):
+    monkeypatch.setattr(cohort, "Cohort", lambda master, unique: master)
+    plan = plan_of(cohort.enrolment_cohort(spark, sources["small"], cohort.OUTCOME_SOURCES))
+    joins = [line for line in plan.splitlines() if "Join" in line and "id_student" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_uptake_reduces_the_clicks_before_it_joins_the_enrolled(spark, sources):
     plan = plan_of(engagement.utilisation_by_presentation(spark, sources["awkward"])).splitlines()
     joins = [place for place, line in enumerate(plan) if "Join" in line and "id_student" in line]
